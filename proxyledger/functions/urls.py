@@ -14,6 +14,8 @@ _NAME_ENDING = "[a-z0-9].[a-z]{2}"
 _LOOKS_LIKE_HOST = rf"(?is)\A(?:(?!{_NAME_ENDING})[a-z0-9][-.]?+)*+{_NAME_ENDING}"
 
 _SCHEME = r"\A[A-Za-z]+://"
+# After any scheme, everything up to the first slash, except a colon that only digits follow.
+_HOST = r"\A(?:[A-Za-z]++://)?+((?:[^/:]++|:(?![0-9]++(?:/|\z)))*+)"
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
@@ -34,8 +36,7 @@ def site_key(site: Column | str, strip_scheme: bool = False) -> Column:
 
 def host_of(site: Column | str) -> Column:
     """The host of a URL or tunnel target: no scheme, path or port, in lower case."""
-    authority = F.substring_index(without_scheme(site), "/", 1)
-    return ascii_lower(F.regexp_replace(authority, r":[0-9]+\z", ""))
+    return ascii_lower(F.regexp_extract(site, _HOST, 1))
 
 
 def path_of(site: Column | str) -> Column:

@@ -32,7 +32,7 @@ logger = logging.getLogger(__name__)
 DEFAULT_PROXY = 1
 
 # The writes of a load, in order. A `Progress` function is called with the name of each once it is done.
-STEPS = ("quarantine", "staging", "dimensions", "requests", "summaries", "audit")
+STEPS = ("staging", "dimensions", "requests", "summaries", "audit")
 Progress = Callable[[str], None]
 
 
@@ -107,10 +107,10 @@ def load_parsed(
     started = started or time.time()
     with warehouse.run() as run_id:
         counts = dict.fromkeys(proxies, LineCounts()) | count_lines(parsed)
+        writes = [partial(stage_records, warehouse, parsed.where(is_valid()), counts)]
         if any(count.rejected for count in counts.values()):
-            warehouse.append(QUARANTINE, rejected_lines(parsed))
-        progress("quarantine")
-        stage_records(warehouse, parsed.where(is_valid()), counts)
+            writes.append(partial(warehouse.append, QUARANTINE, rejected_lines(parsed)))
+        in_parallel(warehouse.spark, writes)
         progress("staging")
         added = _publish(warehouse, counts, progress)
         _append_audit_rows(warehouse, counts, added, started, batch_no)
@@ -132,10 +132,7 @@ def count_lines(parsed: DataFrame) -> dict[int, LineCounts]:
     counts = parsed.groupBy("numproxy").agg(
         F.count("*"), F.count_if(F.col("verdict") == BLANK), F.count_if(is_rejected())
     )
-    by_proxy = {numproxy: LineCounts(*numbers) for numproxy, *numbers in counts.collect()}
-    if None in by_proxy:
-        raise ValueError("some lines have no proxy number; log files belong in folders named numproxy=<n>")
-    return by_proxy
+    return {numproxy: LineCounts(*numbers) for numproxy, *numbers in counts.collect()}
 
 
 def stage_records(warehouse: Warehouse, records: DataFrame, proxies: Collection[int]) -> None:
@@ -144,7 +141,8 @@ def stage_records(warehouse: Warehouse, records: DataFrame, proxies: Collection[
         latest_days = {latest for latest in warehouse.last_days(TRAFFIC).items() if latest[0] in proxies}
         if latest_days:
             records = new_records(records, warehouse.read(TRAFFIC, latest_days), warehouse.dimensions())
-        warehouse.replace(STAGING, records, {(numproxy,) for numproxy in proxies})
+        warehouse.drop(STAGING, {(numproxy,) for numproxy in proxies})
+        warehouse.append(STAGING, records, shuffle=False)
 
 
 def add_unseen_members(warehouse: Warehouse, records: DataFrame) -> None:
@@ -153,7 +151,7 @@ def add_unseen_members(warehouse: Warehouse, records: DataFrame) -> None:
     def append(dimension: Dimension) -> None:
         count, last_id = counts[dimension.kind], warehouse.last_id(dimension)
         numbered = number_names(unseen.where(F.col("kind") == dimension.kind), count, last_id)
-        warehouse.append(dimension.table, numbered.toDF(dimension.id_column, dimension.name_column))
+        warehouse.append(dimension.table, numbered.toDF(dimension.id_column, dimension.name_column), shuffle=False)
         warehouse.reserve_ids(dimension, last_id + count)
 
     with warehouse.run():
@@ -192,9 +190,10 @@ def _publish(warehouse: Warehouse, proxies: Collection[int], progress: Progress)
     """Move the staged rows of the `proxies` into the star schema, and return how many each had."""
     partitions = {(numproxy,) for numproxy in proxies}
     staged = warehouse.read(STAGING, partitions)
-    added = dict(staged.groupBy("numproxy").count().collect())
-    if added:
-        add_unseen_members(warehouse, staged)
+    added: dict[int, int] = {}
+    if partitions & warehouse.partitions(STAGING):
+        work = [staged.groupBy("numproxy").count().collect, partial(add_unseen_members, warehouse, staged)]
+        added = dict(in_parallel(warehouse.spark, work)[0])
     progress("dimensions")
     added_days = append_requests(warehouse, staged) if added else set()
     warehouse.drop(STAGING, partitions)
@@ -220,4 +219,4 @@ def _append_audit_rows(
         outcome = (lines.read, lines.blank, lines.rejected, lines.valid - new, new)
         rows.append((*times, message, numproxy, batch_no, *outcome))
     if rows:
-        warehouse.append(LOAD_RUNS, small_frame(warehouse.spark, rows, LOAD_RUNS.ddl))
+        warehouse.append(LOAD_RUNS, small_frame(warehouse.spark, rows, LOAD_RUNS.ddl).coalesce(1), shuffle=False)

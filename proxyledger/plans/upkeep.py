@@ -163,7 +163,7 @@ def compact(warehouse: Warehouse, table: Table = TRAFFIC, rows_per_file: int = R
             rows = _with_new_file_no(warehouse, table, expected, files, rows_per_file)
             tasks = min(new_files, warehouse.spark.sparkContext.defaultParallelism + expected.total() // rows_per_file)
             warehouse.drop(table, expected)
-            warehouse.append(table, rows.repartition(tasks, *keys, "file_no"), rows_per_file)
+            warehouse.append(table, rows.repartition(tasks, *keys, "file_no"), shuffle=False, rows_per_file=rows_per_file)
             written = warehouse.scan(table, [folder for folder in warehouse.folders(table) if folder.run_id == run_id])
             if {tuple(row[:-1]): row[-1] for row in written.groupBy(keys).count().collect()} != expected:
                 raise RowCountError(f"compacting {table.name} would change its rows")

@@ -11,6 +11,7 @@ from proxyledger.session import default_setting, input_bytes
 
 SMALL_INPUT_BYTES = 16 * 1024 * 1024
 FOLDERS_WORTH_A_LISTING_JOB = 512
+FILE_OPEN_COST_BYTES = 256 * 1024
 
 
 def spread_over_folders(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,3 +29,12 @@ def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List a moderate number of folders directly, where Spark would start one task for each."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.threshold"
     return default_setting(spark, setting, str(FOLDERS_WORTH_A_LISTING_JOB))
+
+
+def packing_by_size(spark: SparkSession) -> AbstractContextManager[None]:
+    """Fill scan tasks by the files' real size.
+
+    By default every file counts 4 MiB extra, so tasks get equally many small files, and one of them
+    gets all those of the busiest proxy.
+    """
+    return default_setting(spark, "spark.sql.files.openCostInBytes", str(FILE_OPEN_COST_BYTES))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proxyledger.session import small_frame
 from proxyledger.sources.filesystem import NO_SIDE_FILES, Location
 from proxyledger.sources.scratch import work_folder
 
@@ -30,8 +31,14 @@ def read_log(spark: SparkSession, paths: str | Sequence[str], numproxy: int) ->
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all proxies in a log folder, each with its `numproxy`."""
-    if not Location(spark, folder).exists():
+    logs = Location(spark, folder)
+    if not logs.exists():
         raise FileNotFoundError(f"no log folder at {folder}")
+    strays = [name for name in logs.glob("[^._]*") if not name.startswith("numproxy=")]
+    if strays:
+        raise ValueError(f"{strays[0]} has no proxy number: log files belong in folders named numproxy=<n>")
+    if not logs.glob("numproxy=*/[^._]*"):
+        return small_frame(spark, [], "numproxy bigint, line string")
     lines = spark.read.schema("value string, numproxy bigint").text(folder, lineSep=_LINE_END)
     return lines.select("numproxy", F.col("value").alias("line"))
 
@@ -45,8 +52,9 @@ def stream_inbox(spark: SparkSession, inbox: str) -> DataFrame:
 def restore_log_files(archive: DataFrame, folders: Sequence[str] = ("numproxy",)) -> Location:
     """Write archived lines back to text files in a scratch folder, so that they can be loaded again."""
     target = work_folder(archive.sparkSession, "logs")
-    writer = archive.select(*folders, "line").write.mode("append").options(**NO_SIDE_FILES)
-    writer.partitionBy(list(folders)).text(target.path, lineSep=_LINE_END)
+    # Readers drop a byte order mark at the start of a file, so a line that begins with one must not come first.
+    lines = archive.select(*folders, "line").sortWithinPartitions(*folders, F.col("line").startswith("\N{BYTE ORDER MARK}"))
+    lines.write.mode("append").options(**NO_SIDE_FILES).partitionBy(list(folders)).text(target.path, lineSep=_LINE_END)
     return target
 
 

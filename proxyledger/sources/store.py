@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from proxyledger.schemas import Table
 from proxyledger.session import small_frame
 from proxyledger.sources.filesystem import NO_SIDE_FILES, Location, NewFolder
-from proxyledger.sources.layout import quick_listing, spread_over_folders
+from proxyledger.sources.layout import packing_by_size, quick_listing, spread_over_folders
 
 VERSIONS_FOLDER = "_versions"
 
@@ -100,7 +100,8 @@ class TableStore:
         before = self._to_json()
         self.run_id = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         try:
-            yield self.run_id
+            with packing_by_size(self.spark):
+                yield self.run_id
             if self._to_json() != before:
                 self._publish()
             self._remove_transient_folders()
@@ -111,19 +112,16 @@ class TableStore:
             self.run_id = None
             self._made_in_run = {}
 
-    def append(self, table: Table, rows: DataFrame, rows_per_file: int | None = None) -> set[Partition]:
+    def append(self, table: Table, rows: DataFrame, shuffle: bool = True, rows_per_file: int = 0) -> set[Partition]:
         """Add rows to a table, at most once per run, and return the partitions that got any.
 
-        A caller that passes `rows_per_file` has spread the rows over tasks itself.
+        Without `shuffle`, each task writes the rows it has, to files of at most `rows_per_file` rows.
         """
         run_folder = f"run_id={self._open_run()}"
         keys = list(table.folder_types)
-        types = {**table.types, **table.folder_types}
-        rows = self._with_folder_columns(table, rows).select([F.col(name).cast(kind) for name, kind in types.items()])
-        if rows_per_file:
-            writer = rows.write.option("maxRecordsPerFile", rows_per_file)
-        else:
-            writer = spread_over_folders(rows, keys).write
+        casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in (table.types | table.folder_types).items()]
+        rows = self._with_folder_columns(table, rows).selectExpr(*casts)
+        writer = (spread_over_folders(rows, keys) if shuffle else rows).write.option("maxRecordsPerFile", rows_per_file)
         target = self._made_in_run[table] = NewFolder(self.root / table.name, run_folder)
         writer.mode("append").options(**NO_SIDE_FILES).partitionBy(keys).parquet(target.path)
         written = (self.root / table.name).glob("/".join([run_folder, *(f"{key}=*" for key in keys)]))

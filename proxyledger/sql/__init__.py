@@ -18,9 +18,11 @@ _SHARED = Path(__file__).parent
 def statement_for(query: Callable[..., object]) -> str | None:
     """The complete statement for a query function, or None if SQL cannot state its result."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
-    body = path.read_text(encoding="utf-8")
+    return with_subqueries(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_subqueries(body: str) -> str:
+    """Put the shared subqueries that a statement reads in front of it."""
     subqueries = ",\n".join(f"{name} AS (\n{text})" for name, text in _subqueries(body).items())
     return f"WITH {subqueries}\nSELECT * FROM (\n{body})" if subqueries else body
 

@@ -23,6 +23,7 @@ from proxyledger.functions.clock import day_of
 from proxyledger.functions.text import digest
 from proxyledger.operators.parsing import parse_records
 from proxyledger.schemas import Table
+from proxyledger.sources.filesystem import NO_SIDE_FILES, Location
 from proxyledger.sources.log_files import restore_deliveries, stream_inbox
 from proxyledger.sources.scratch import scratch_scope, work_folder
 from proxyledger.sources.store import Partition, TableStore
@@ -57,10 +58,12 @@ class InboxFollower(ABC):
 
     def poll(self) -> int:
         """Take in everything that has arrived, and return the number of deliveries applied."""
+        if not Location(self.spark, self.inbox).glob("batch_no=*/numproxy=*"):
+            return 0
         applied = tuple(self.store.refresh().properties.get("applied", ()))
         poll_no = max([applied or (0,), *self._spooled()])[0] + 1
         arriving = self.prepare(stream_inbox(self.spark, self.inbox)).withColumn("poll_no", F.lit(poll_no))
-        writer = arriving.writeStream.partitionBy("poll_no", "batch_no").trigger(availableNow=True)
+        writer = arriving.writeStream.options(**NO_SIDE_FILES).partitionBy("poll_no", "batch_no").trigger(availableNow=True)
         checkpoint = self.store.root / "checkpoint"
         writer.start(self._spool.path, "parquet", checkpointLocation=checkpoint.path).awaitTermination()
         pending = [position for position in self._spooled() if position > applied]
