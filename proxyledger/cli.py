@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from proxyledger.catalog import QUERIES
 from proxyledger.operators.parsing import parse_records
-from proxyledger.plans import load, transfer, upkeep
+from proxyledger.plans import compaction, load, transfer, upkeep
 from proxyledger.schemas import LOAD_RUNS, QUARANTINE, TRAFFIC, WAREHOUSE_TABLES
 from proxyledger.session import build_session
 from proxyledger.sources.database import DIALECTS, Database, DatabaseOptions
@@ -92,8 +92,8 @@ def _upkeep(spark: SparkSession, options: argparse.Namespace) -> None:
         case "expire":
             upkeep.expire_requests(warehouse, options.retention_days)
         case "compact":
-            for table in (*transfer.STAR_SCHEMA, QUARANTINE):
-                upkeep.compact(warehouse, table)
+            for table in (*WAREHOUSE_TABLES, QUARANTINE):
+                compaction.compact(warehouse, table)
 
 
 def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -103,11 +103,11 @@ def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _retired(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print the folders that the warehouse no longer uses, so that their space can be freed."""
+    """Print the paths that the warehouse no longer uses, so that their space can be freed."""
     warehouse = _existing_warehouse(spark, options)
-    for table in (*WAREHOUSE_TABLES, QUARANTINE):
-        for folder in warehouse.retired_folders(table):
-            print(folder)
+    folders = [folder for table in (*WAREHOUSE_TABLES, QUARANTINE) for folder in warehouse.retired_folders(table)]
+    for path in folders + warehouse.retired_versions():
+        print(path)
 
 
 def _mirror(spark: SparkSession, options: argparse.Namespace) -> None:

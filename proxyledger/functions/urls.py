@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from proxyledger.functions.text import ascii_lower, unicode_lower
+from proxyledger.schemas import ESCAPED_QUOTE
 
 # Text looks like a host name if its start matches `[a-z0-9]+([-.][a-z0-9]+)*.[a-z]{2}`.
 # The JVM recurses once per label on that form and overflows its stack on very long names.
@@ -61,7 +62,7 @@ def content_type(mime: Column | str) -> Column:
 
 def raw_search_phrase(site: Column | str) -> Column:
     """The still encoded value of the first `q` parameter, without escaped quotes; empty if there is none."""
-    unquoted = F.replace(site, F.lit("&quot"), F.lit(""))
+    unquoted = F.replace(site, F.lit(ESCAPED_QUOTE), F.lit(""))
     return F.regexp_extract(query_of(unquoted), r"(?:\A|&)q=([^&]*)", 1)
 
 

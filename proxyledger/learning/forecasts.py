@@ -6,14 +6,14 @@ observations. Fitting them takes one aggregation of the requests, and each figur
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from proxyledger.functions.clock import DAY_MS, HOUR_MS, SECOND_MS, WEEK_HOURS, period_no, period_start, week_hour
+from proxyledger.functions.clock import DAY_MS, HOUR_MS, WEEK_HOURS, epoch_second, period_start, week_hour
 from proxyledger.functions.statuses import is_cache_hit
 from proxyledger.functions.urls import file_extension, path_of
 from proxyledger.operators.joins import lookup
-from proxyledger.operators.measures import host, latest_midnight_ms, sums
+from proxyledger.operators.measures import host, latest_midnight_ms, sum_if, sums
 from proxyledger.sources.scratch import materialize
 
 WEEK_MS = WEEK_HOURS * HOUR_MS
@@ -26,8 +26,8 @@ OBJECT_KINDS = (
 )
 HIT_RATE_PRIOR = 100
 
-# The observed hours at which a proxy's own departure from the common pattern counts half.
-PATTERN_PRIOR = 20
+# Hours above this quantile of a proxy's busy hours are taken for bursts, unless they recur every week.
+BURST_QUANTILE = 0.98
 
 
 def cache_hit_chances(traffic: DataFrame, statuses: DataFrame, test_days: int = 7) -> DataFrame:
@@ -55,50 +55,62 @@ def cache_hit_chances(traffic: DataFrame, statuses: DataFrame, test_days: int =
 
 
 def hourly_load_forecast(traffic: DataFrame) -> DataFrame:
-    """Each proxy's requests per hour in the last full week, beside a forecast from the time before it.
+    """Each proxy's requests per hour in the seven days before the latest, beside a forecast from earlier days.
 
-    The forecast is the proxy's mean level times the daily pattern of all proxies, on working days or
-    weekends. It is then corrected by how the proxy departs from that pattern at that time of day, and
-    in that very hour of the week.
+    An hour's forecast lies between the proxy's own mean in that hour of the week and the daily pattern
+    that all proxies share on working days or weekends. It leans on the own mean as far as the proxy's
+    departures from the pattern have repeated from week to week. The latest week sets the overall level.
     """
     cut_ms = latest_midnight_ms(traffic) - WEEK_MS
-    slots = _week_slots(traffic.where(F.col("ts_ms") < cut_ms + WEEK_MS), cut_ms)
-    level = F.sum("earlier").over(Window.partitionBy("numproxy")) / F.sum("weeks").over(Window.partitionBy("numproxy"))
+    by_proxy = Window.partitionBy("numproxy")
+    weeks, own_mean, shared = F.col("weeks"), F.col("own_mean"), F.col("level") * F.col("factor")
+    level = F.sum(own_mean * weeks).over(by_proxy) / F.sum(weeks).over(by_proxy)
     day_hour = F.col("slot") % 24 + F.when(F.col("slot") >= 5 * 24, 24).otherwise(0)
-    slots = materialize(slots.withColumns({"level": level, "day_hour": day_hour}))
-    factor = F.coalesce(F.try_divide(F.sum("earlier"), F.sum(F.col("level") * F.col("weeks"))), F.lit(1.0))
-    pattern = slots.groupBy("day_hour").agg(factor.alias("factor"))
-    fitted = slots.join(F.broadcast(pattern), "day_hour").withColumn("forecast", F.col("level") * F.col("factor"))
-    same_time = Window.partitionBy("numproxy", "day_hour")
+    slots = materialize(_week_slots(traffic, cut_ms).withColumns({"level": level, "day_hour": day_hour}))
+    factor = F.try_divide(F.sum(own_mean * weeks), F.sum(F.col("level") * weeks))
+    pattern = slots.groupBy("day_hour").agg(F.coalesce(factor, F.lit(1.0)).alias("factor"))
+
+    noise = F.try_divide(F.sum("scatter").over(by_proxy), F.sum(F.greatest(weeks - 1, F.lit(0))).over(by_proxy))
+    signal = F.greatest(F.avg((own_mean - shared) ** 2 - F.try_divide("noise", weeks)).over(by_proxy), F.lit(0.0))
+    trust = F.try_divide(signal * weeks, signal * weeks + F.col("noise"))
+    growth = F.try_divide(F.sum("latest").over(by_proxy), F.sum(F.when(weeks > 0, F.col("typical"))).over(by_proxy))
     return (
-        fitted.withColumn("forecast", _corrected(F.sum("earlier").over(same_time), F.sum("weeks").over(same_time)))
-        .withColumn("forecast", _corrected(F.col("earlier"), F.col("weeks")))
-        .select("numproxy", period_no("hour_ms", SECOND_MS).alias("hour_s"), "requests", "previous_week", "forecast")
+        lookup(slots, pattern, ["day_hour"], "inner")
+        .withColumn("noise", noise)
+        .withColumn("typical", shared + F.zeroifnull(trust * (own_mean - shared)))
+        .withColumn("forecast", F.col("typical") * F.zeroifnull(growth))
+        .select("numproxy", "hour_s", "requests", "previous_week", "forecast")
     )
 
 
-def _corrected(requests: Column, observed_hours: Column) -> Column:
-    return (requests + F.col("forecast") * PATTERN_PRIOR) / (observed_hours + PATTERN_PRIOR)
-
-
 def _week_slots(traffic: DataFrame, cut_ms: int) -> DataFrame:
-    """Per proxy with history and hour of the week: its requests before and after the cut, and the `weeks` seen."""
-    before = F.col("ts_ms") < cut_ms
+    """Per proxy with history and hour of the week: its requests after the cut, and statistics of those before."""
     counts = materialize(
-        traffic.groupBy("numproxy", week_hour("ts_ms").alias("slot")).agg(
-            F.min("ts_ms").alias("first_ms"),
-            F.count_if(before).alias("earlier"),
-            F.count_if(before & (F.col("ts_ms") >= cut_ms - WEEK_MS)).alias("previous_week"),
-            F.count_if(~before).alias("requests"),
-        )
+        traffic.where(F.col("ts_ms") < cut_ms + WEEK_MS)
+        .groupBy("numproxy", period_start("ts_ms", HOUR_MS).alias("hour_ms"))
+        .count()
     )
-    hours = F.sequence(F.lit(cut_ms).cast("bigint"), F.lit(cut_ms + WEEK_MS - HOUR_MS), F.lit(HOUR_MS))
+    calendar = F.sequence("since_ms", F.lit(cut_ms + WEEK_MS - HOUR_MS), F.lit(HOUR_MS))
+    earlier = F.col("hour_ms") < cut_ms
+    latest_week = earlier & (F.col("hour_ms") >= cut_ms - WEEK_MS)
+    busy = F.percentile_approx("count", BURST_QUANTILE).alias("busy")
+    recurring = F.min(F.when(earlier, F.col("count"))).over(Window.partitionBy("numproxy", "slot"))
     return (
-        counts.groupBy("numproxy")
-        .agg(period_start(F.min("first_ms"), DAY_MS).alias("since_ms"))
-        .where(F.col("since_ms") < cut_ms)
-        .withColumn("hour_ms", F.explode(hours))
-        .withColumns({"slot": week_hour("hour_ms"), "weeks": period_no(F.col("hour_ms") - F.col("since_ms"), WEEK_MS)})
-        .join(counts, ["numproxy", "slot"], "left")
-        .fillna(0)
+        counts.where(earlier)
+        .groupBy("numproxy")
+        .agg(period_start(F.min("hour_ms"), DAY_MS).alias("since_ms"), busy)
+        .withColumn("hour_ms", F.explode(calendar))
+        .join(counts, ["numproxy", "hour_ms"], "left")
+        .withColumns({"count": F.zeroifnull("count"), "slot": week_hour("hour_ms")})
+        .withColumn("usual", F.when(earlier, F.least("count", F.greatest("busy", recurring))))
+        .groupBy("numproxy", "slot")
+        .agg(
+            epoch_second(F.max("hour_ms")).alias("hour_s"),
+            sum_if(~earlier, "count").alias("requests"),
+            sum_if(latest_week, "count").alias("previous_week"),
+            sum_if(latest_week, "usual").alias("latest"),
+            F.count("usual").alias("weeks"),
+            F.avg("usual").alias("own_mean"),
+            (F.var_pop("usual") * F.count("usual")).alias("scatter"),
+        )
     )

@@ -58,7 +58,8 @@ def same_day_sets(
         .select("items")
     )
     support = (needed - 0.5) / max(baskets.count(), needed)
-    sets = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(traffic.sparkSession)).fit(baskets).freqItemsets
+    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(traffic.sparkSession))
+    sets = miner.fit(baskets).freqItemsets
     return sets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
         F.array_join(F.sort_array("items"), " ").alias("hosts"),
         F.size("items").alias("set_size"),

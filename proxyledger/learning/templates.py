@@ -14,6 +14,7 @@ from proxyledger.functions.text import digest
 from proxyledger.functions.urls import file_extension, path_of, query_of
 from proxyledger.operators.joins import lookup
 from proxyledger.operators.measures import host, sums, volume
+from proxyledger.schemas import ESCAPED_QUOTE
 from proxyledger.sources.scratch import materialize
 
 ID = "{id}"
@@ -74,6 +75,7 @@ def _masked(urls: DataFrame) -> DataFrame:
 
 
 def _parameters(query: Column) -> Column:
-    without_values = F.regexp_replace(F.regexp_replace(F.replace(query, F.lit("&quot")), "=[^&]*", "=*"), _IDENTIFIER, ID)
-    names = F.sort_array(F.array_distinct(F.array_remove(F.split(without_values, "&"), "")))
+    without_values = F.regexp_replace(F.replace(query, F.lit(ESCAPED_QUOTE)), "=[^&]*", f"={WILDCARD}")
+    pieces = F.split(F.regexp_replace(without_values, _IDENTIFIER, ID), "&")
+    names = F.sort_array(F.array_distinct(F.array_remove(pieces, "")))
     return F.when(query != "", F.concat(F.lit("?"), F.array_join(names, "&"))).otherwise("")

@@ -26,7 +26,9 @@ CLUSTER_ITERATIONS = 50
 PEER_PRIOR = 5
 
 
-def twins(traffic: DataFrame, logins: DataFrame, threshold: Fraction = Fraction(7, 10), min_hosts: int = 8) -> DataFrame:
+def twins(
+    traffic: DataFrame, logins: DataFrame, threshold: Fraction = Fraction(7, 10), min_hosts: int = 8
+) -> DataFrame:
     """Every pair of users with `min_hosts` hosts each, whose common hosts are `threshold` of those of either."""
     pairs = similar_sets(user_visits(traffic, logins).select("login", "host"), threshold, min_size=min_hosts)
     return pairs.toDF("login_a", "login_b", "shared_hosts", "similarity")
@@ -48,10 +50,11 @@ def rhythm_clusters(traffic: DataFrame, logins: DataFrame, clusters: int = 4, mi
         .where(F.col("requests") >= min_requests)
     )
     assigned = _with_cluster_no(users, clusters)
-    means = assigned.groupBy("cluster_no").agg(F.array(*(F.avg(F.col("profile")[each]) for each in HOURS)).alias("mean"))
-    squares = F.zip_with("profile", "mean", lambda share, mean: (share - mean) * (share - mean))
-    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    return assigned.join(F.broadcast(means), "cluster_no").select("login", "requests", "cluster_no", distance.alias("distance"))
+    mean = F.array(*(F.avg(F.col("profile")[each]) for each in HOURS))
+    one_per_cluster = F.broadcast(assigned.groupBy("cluster_no").agg(mean.alias("mean")))
+    squares = F.zip_with("profile", "mean", lambda share, usual: (share - usual) ** 2)
+    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square).alias("distance")
+    return assigned.join(one_per_cluster, "cluster_no").select("login", "requests", "cluster_no", distance)
 
 
 def unexpected_visits(traffic: DataFrame, logins: DataFrame, recent_days: int = 7) -> DataFrame:
@@ -75,11 +78,11 @@ def unexpected_visits(traffic: DataFrame, logins: DataFrame, recent_days: int =
         .agg(F.min("ts_ms").alias("first_ms"))
         .join(history, ["user", "item"], "anti")
     )
-    for table, keys in ((groups, ["user"]), (sizes, ["community"]), (habits, ["community", "item"]), (popularity, ["item"])):
-        visits = lookup(visits, table, keys)
+    with_peers = lookup(lookup(visits, groups, ["user"]), sizes, ["community"])
+    compared = lookup(lookup(with_peers, habits, ["community", "item"]), popularity, ["item"], key_source=visits)
     general = (F.col("all_visitors") + 0.5) / (groups.count() + 1)
     expected = (F.col("peer_visitors") + general * PEER_PRIOR) / (F.col("peers") + PEER_PRIOR)
-    return visits.fillna(0).select(
+    return compared.fillna(0).select(
         F.col("user").alias("login"),
         F.col("item").alias("host"),
         "first_ms",

@@ -80,14 +80,11 @@ def _merged(graph: DataFrame, users: DataFrame, items: DataFrame, total: int) ->
         .agg(F.sum("weight").alias("weight"))
         .join(volumes.toDF("a", "volume_a"), "a")
         .join(volumes.toDF("b", "volume_b"), "b")
-        .select("weight", F.least("volume_a", "volume_b").alias("small"), F.greatest("volume_a", "volume_b").alias("large"))
-    )
-    by_chance = F.col("small.used") * (F.col("large.offered") / total) + F.col("large.used") * (
-        F.col("small.offered") / total
-    )
-    gain = F.col("weight") - by_chance
-    moves = pairs.where(gain > 0).groupBy("small.community").agg(
-        F.max(F.struct(gain, "large.community"))["community"].alias("target")
+        .withColumns({"small": F.least("volume_a", "volume_b"), "large": F.greatest("volume_a", "volume_b")})
     )
+    small, large = F.col("small"), F.col("large")
+    gain = F.col("weight") - small["used"] * (large["offered"] / total) - large["used"] * (small["offered"] / total)
+    best = F.max(F.struct(gain, "large.community"))["community"]
+    moves = pairs.where(gain > 0).groupBy("small.community").agg(best.alias("target"))
     moved = lookup(items, materialize(moves), ["community"])
     return materialize(moved.select("item", "degree", F.coalesce("target", "community").alias("community")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proxyledger.operators.joins import lookup
+from proxyledger.operators.joins import lookup, repeated_lookup
 from proxyledger.sources.scratch import materialize
 
 
@@ -45,10 +45,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     share = F.zeroifnull(F.try_divide(F.col("weight") * damping, F.col("outflow"))).alias("share")
     shares = lookup(edges, outflows, ["source"], "inner").select(F.col("source").alias("node"), "target", share)
-    shares = materialize(shares)
+    along_edges = repeated_lookup(materialize(shares), ["node"], "inner")
     inflows = materialize(edges.select(F.col("target").alias("node"), F.lit(0.0).alias("inflow")).distinct())
     for _ in range(iterations):
-        flows = lookup(shares, scores(inflows), ["node"], "inner").groupBy(F.col("target").alias("node"))
+        flows = along_edges(scores(inflows)).groupBy(F.col("target").alias("node"))
         inflows = materialize(flows.agg(F.sum(F.col("score") * F.col("share")).alias("inflow")))
     return scores(inflows)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,20 +26,32 @@ def lookup(
 
     `key_source` names a DataFrame with the same keys as `rows` that is cheaper to count.
     """
-    keys = list(keys)
-    if fits_broadcast(table):
-        return rows.join(table, keys, how)
-    hot = F.broadcast(_lanes_of_hot_buckets(rows if key_source is None else key_source, keys))
+    return repeated_lookup(rows, keys, how, key_source)(table)
+
+
+def repeated_lookup(
+    rows: DataFrame, keys: Sequence[str], how: str = "left", key_source: DataFrame | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """A `lookup` of the same rows in one table after another, which counts their keys at most once."""
+
+    @cache
+    def hot_buckets() -> DataFrame:
+        return _lanes_of_hot_buckets(rows if key_source is None else key_source, keys)
 
     def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        bucketed = side.withColumn("_bucket", _bucket_of(keys)).join(hot, "_bucket", "left")
+        bucketed = side.withColumn("_bucket", _bucket_of(keys)).join(F.broadcast(hot_buckets()), "_bucket", "left")
         return bucketed.withColumn("_lane", lane).drop("_bucket", "_lanes")
 
-    # The partition number spreads even identical rows, and unlike a random number it survives a retry.
-    lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = with_lane(rows, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), lanes))
-    copied = with_lane(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+    def join(table: DataFrame) -> DataFrame:
+        if fits_broadcast(table):
+            return rows.join(table, list(keys), how)
+        # The partition number spreads even identical rows, and unlike a random number it survives a retry.
+        lanes = F.coalesce("_lanes", F.lit(1))
+        dealt = with_lane(rows, F.spark_partition_id() % lanes)
+        copied = with_lane(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
+        return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+
+    return join
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -114,9 +114,8 @@ def exact_percentiles(
     histogram = materialize(rows.groupBy(*keys, value).count())
     ranked = with_running(histogram, keys, value, block, below=sum_before("count"), n=sum_overall("count"))
     covered = (F.col("below") + F.col("count")) * 100
-    return ranked.groupBy(*keys, "n").agg(
-        *(F.min(F.when(covered >= F.col("n") * percent, F.col(value))).alias(name) for name, percent in percents.items())
-    )
+    enough = {name: covered >= F.col("n") * percent for name, percent in percents.items()}
+    return ranked.groupBy(*keys, "n").agg(*(F.min(F.when(enough[name], F.col(value))).alias(name) for name in enough))
 
 
 def with_session_start(spans: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:

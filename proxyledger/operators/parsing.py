@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proxyledger.functions.text import digest, is_wholly
+from proxyledger.schemas import ESCAPED_QUOTE
 
 BLANK = "blank"
 VALID = "valid"
@@ -32,9 +33,6 @@ FIELD_POSITIONS = {
 }
 _TEXT_FIELDS = ("ipaddress", "httpstatus", "http_method", "site", "login", "upstream", "mime")
 
-# Stored values hold this text in the place of either kind of quote.
-ESCAPED_QUOTE = "&quot"
-
 
 def escape_quotes(line: Column) -> Column:
     return F.replace(F.replace(line, F.lit("'"), F.lit(ESCAPED_QUOTE)), F.lit('"'), F.lit(ESCAPED_QUOTE))

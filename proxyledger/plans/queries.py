@@ -17,7 +17,7 @@ from proxyledger.operators.dimensions import decode, encode, stack_members
 from proxyledger.operators.parsing import classify_lines, is_valid, parse_records, rejected_lines
 from proxyledger.operators.resume import find_resume_points
 from proxyledger.operators.summaries import daily_totals, site_seconds, user_site_hours
-from proxyledger.plans import load, transfer, upkeep
+from proxyledger.plans import compaction, load, previews, transfer, upkeep
 from proxyledger.schemas import DIMENSIONS, LOAD_RUNS, LOGIN, QUARANTINE, STAGING, SUMMARY, TRAFFIC, USER_GRAIN
 from proxyledger.session import in_parallel, union_all
 from proxyledger.sources.database import embedded_database
@@ -28,6 +28,7 @@ from proxyledger.sources.warehouse import Warehouse
 
 DIMENSION_TABLES = tuple(dimension.table for dimension in DIMENSIONS)
 LOAD_INTERVAL_MS = 8 * HOUR_MS
+HALF_HOUR_ZONE = "Asia/Kolkata"
 
 
 class PlannedStop(Exception):
@@ -53,6 +54,18 @@ def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_resume_points(tables.traffic, tables.summary)
 
 
+def preview_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: what loading all log files would read, reject, skip and add for each proxy."""
+    tables = Tables(spark, data_dir)
+    return previews.load_outcome(tables.access_log, tables.traffic, tables.dimensions())
+
+
+def preview_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: the days that a summary refresh would redo, and how many rows it would discard and read."""
+    tables = Tables(spark, data_dir)
+    return previews.refresh_work(tables.traffic, tables.summary)
+
+
 def stage_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after the leftovers of each proxy with lines gave way to its records that are not stored yet."""
     tables = Tables(spark, data_dir)
@@ -104,6 +117,17 @@ def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_user.select("numproxy", "ts_s", "login", "ipaddress", "httpstatus", "site", "sizeinbytes")
 
 
+def local_time_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse whose hours and days are those of a half-hour time zone, and return what each day holds."""
+    warehouse = empty_warehouse(spark, HALF_HOUR_ZONE)
+    load.load_lines(warehouse, Tables(spark, data_dir).access_log)
+    return (
+        warehouse.scan(SUMMARY)
+        .groupBy("numproxy", F.col("day").alias("local_day"), "par")
+        .agg(F.count("*").alias("summary_rows"), F.sum("sizeinbytes").alias("total_bytes"))
+    )
+
+
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all log files into the warehouse, and return the requests that it had not seen."""
     tables = Tables(spark, data_dir)
@@ -220,7 +244,7 @@ def compact_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     for from_ms in range(0, DAY_MS, LOAD_INTERVAL_MS):
         with warehouse.run():
             warehouse.append(TRAFFIC, traffic.where(time_of_day.between(from_ms, from_ms + LOAD_INTERVAL_MS - 1)))
-    upkeep.compact(warehouse)
+    compaction.compact(warehouse)
     return (
         warehouse.scan(TRAFFIC)
         .withColumn("file", F.input_file_name())

@@ -1,5 +1,6 @@
 WITH stored AS (
-    SELECT ts_ms, numproxy, ipaddress, login, httpstatus, sizeinbytes, site, http_method, mime, count(*) AS stored_copies
+    SELECT ts_ms, numproxy, ipaddress, login, httpstatus, sizeinbytes, site, http_method, mime,
+           count(*) AS stored_copies
     FROM named_requests GROUP BY ALL
 ), additions AS (
     SELECT batch_no, numproxy, sum(greatest(copies - greatest(stored_copies, earlier_copies, 0), 0))::BIGINT AS n

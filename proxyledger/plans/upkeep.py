@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Collection
 from datetime import timedelta
 from functools import partial, reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proxyledger.functions.clock import day_of
@@ -21,15 +19,9 @@ from proxyledger.plans.load import add_unseen_members, append_requests, open_day
 from proxyledger.schemas import DIMENSIONS, LOGIN, LOGIN_MERGES, STAGING, STALE_DAYS, SUMMARY, TRAFFIC, Table
 from proxyledger.session import in_parallel
 from proxyledger.sources.scratch import materialize, scratch_scope
-from proxyledger.sources.store import Partition
 from proxyledger.sources.warehouse import ProxyDay, Warehouse
 
 RETENTION_DAYS = 14
-ROWS_PER_FILE = 5_000_000
-
-
-class RowCountError(RuntimeError):
-    """A copy does not hold as many rows as its source, so it is not used."""
 
 
 def refresh_open_days(warehouse: Warehouse) -> set[ProxyDay]:
@@ -44,9 +36,8 @@ def rebuild_broken_days(warehouse: Warehouse) -> set[ProxyDay]:
     """Redo the summaries of the days on which a grain's bytes differ from the requests', and return those days."""
     with warehouse.run():
         totals = daily_totals(warehouse.read(TRAFFIC), warehouse.read(SUMMARY), warehouse.time_zone)
-        expected = F.col("request_bytes")
-        sound = expected.isNull() | (expected.eqNullSafe(F.col("par1_bytes")) & expected.eqNullSafe(F.col("par2_bytes")))
-        broken = {tuple(row) for row in totals.where(~sound).select("numproxy", "day").collect()}
+        differing = totals.where("requests > 0 AND NOT (par1_bytes <=> request_bytes AND par2_bytes <=> request_bytes)")
+        broken = {tuple(row) for row in differing.select("numproxy", "day").collect()}
         summarise_days(warehouse, broken)
     return broken
 
@@ -135,7 +126,7 @@ def merge_logins(warehouse: Warehouse) -> DataFrame:
 
     with warehouse.run() as run_id:
         logins = warehouse.read(LOGIN.table).withColumn("folded", unicode_lower("login"))
-        grouped = logins.join(logins.groupBy("folded").agg(F.min("login_id").alias("surviving_id")), "folded")
+        grouped = lookup(logins, logins.groupBy("folded").agg(F.min("login_id").alias("surviving_id")), ["folded"])
         warehouse.append(LOGIN_MERGES, grouped.where(F.col("login_id") != F.col("surviving_id")))
         merges = warehouse.read_run(LOGIN_MERGES, run_id)
         keep_survivors = partial(warehouse.replace, LOGIN.table, logins.join(merges, "login_id", "anti"))
@@ -143,48 +134,6 @@ def merge_logins(warehouse: Warehouse) -> DataFrame:
     return merges
 
 
-def compact(warehouse: Warehouse, table: Table = TRAFFIC, rows_per_file: int = ROWS_PER_FILE) -> set[Partition]:
-    """Rewrite the partitions that are not in as few files of at most `rows_per_file` rows as possible.
-
-    A row's new file follows from its position in the old files, so nothing is sorted, and each file of
-    a large partition can have a task of its own. The old files are only given up once the new ones are
-    seen to hold as many rows. Returns the rewritten partitions.
-    """
-    keys = list(table.folder_types)
-    with scratch_scope(), warehouse.run() as run_id:
-        if not warehouse.folders(table):
-            return set()
-        files = materialize(rows_by_file(warehouse.scan(table), keys))
-        totals = files.groupBy(keys).agg(F.sum("rows").alias("n"), F.count("*").alias("files"), F.max("rows").alias("most"))
-        untidy = totals.where((F.col("files") > F.ceil(F.col("n") / rows_per_file)) | (F.col("most") > rows_per_file))
-        expected = Counter({tuple(row[: len(keys)]): row["n"] for row in untidy.collect()})
-        if expected:
-            new_files = sum(-(-rows // rows_per_file) for rows in expected.values())
-            rows = _with_new_file_no(warehouse, table, expected, files, rows_per_file)
-            tasks = min(new_files, warehouse.spark.sparkContext.defaultParallelism + expected.total() // rows_per_file)
-            warehouse.drop(table, expected)
-            warehouse.append(table, rows.repartition(tasks, *keys, "file_no"), shuffle=False, rows_per_file=rows_per_file)
-            written = warehouse.scan(table, [folder for folder in warehouse.folders(table) if folder.run_id == run_id])
-            if {tuple(row[:-1]): row[-1] for row in written.groupBy(keys).count().collect()} != expected:
-                raise RowCountError(f"compacting {table.name} would change its rows")
-    return set(expected)
-
-
-def rows_by_file(scan: DataFrame, keys: list[str]) -> DataFrame:
-    return scan.groupBy(*keys, F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("rows"))
-
-
-def _with_new_file_no(
-    warehouse: Warehouse, table: Table, partitions: Collection[Partition], files: DataFrame, rows_per_file: int
-) -> DataFrame:
-    earlier_files = Window.partitionBy(*table.folder_types).orderBy("file")
-    offsets = files.select("file", (F.sum("rows").over(earlier_files) - F.col("rows")).alias("offset"))
-    rows = warehouse.scan(table, [folder for folder in warehouse.folders(table) if folder.partition in partitions])
-    placed = rows.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row_no"))
-    position = F.col("offset") + F.col("row_no")
-    return lookup(placed, offsets, ["file"]).withColumn("file_no", F.call_function("div", position, F.lit(rows_per_file)))
-
-
 def _null_ids() -> Column:
     return reduce(add, (F.isnull(dimension.id_column).cast("int") for dimension in DIMENSIONS))
 

@@ -34,7 +34,8 @@ def peak_connections(lines: DataFrame) -> DataFrame:
     )
     hour = hour_start_s("at_ms")
     levels = with_running(changes, ["numproxy"], "at_ms", hour, open_before=sum_before("change"))
-    peak = F.max(F.struct((F.col("open_before") + F.col("change")).alias("level"), (-F.col("at_ms")).alias("earliness")))
+    level = F.col("open_before") + F.col("change")
+    peak = F.max(F.struct(level.alias("level"), (-F.col("at_ms")).alias("earliness")))
     return (
         levels.groupBy("numproxy", hour.alias("hour_s"))
         .agg(*sums("opened"), peak["level"].alias("peak_open"), (-peak["earliness"]).alias("peak_ms"))

@@ -16,7 +16,9 @@ VISITOR_SKETCHES = Table("visitor_sketches", "host string, utc_day date, sketch
 
 # 2^14 registers: at most 16 KiB per sketch, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size takes about 100 KiB and misses a rank by well under 0.1% of the rows.
+QUANTILE_SKETCH_SIZE = 4096
+MERGE_LANES = 256
 SIZE_QUANTILES = {"p50_bytes": 0.5, "p90_bytes": 0.9, "p99_bytes": 0.99}
 COUNTERS_PER_HEAVY_URL = 64
 
@@ -36,11 +38,19 @@ def weekly_visitors(sketches: DataFrame) -> DataFrame:
     )
 
 
-def size_quantiles(traffic: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Response-size quantiles per proxy and content type, off by at most one `accuracy`th of the rows."""
-    estimates = F.percentile_approx("sizeinbytes", list(SIZE_QUANTILES.values()), accuracy)
-    return traffic.groupBy("numproxy", content_type("mime").alias("content_type")).agg(
-        F.count("*").alias("requests"), *(estimates[place].alias(name) for place, name in enumerate(SIZE_QUANTILES))
+def size_quantiles(traffic: DataFrame) -> DataFrame:
+    """Estimated response-size quantiles per proxy and content type. Each is a size that occurs there.
+
+    Every scan task makes a sketch for a busy group, so they are merged in two steps and not by one task.
+    """
+    group = ["numproxy", "content_type"]
+    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), F.lit(list(SIZE_QUANTILES.values())))
+    return (
+        traffic.withColumns({"content_type": content_type("mime"), "lane": F.spark_partition_id() % MERGE_LANES})
+        .groupBy(*group, "lane")
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_bigint("sizeinbytes", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy(group)
+        .agg(F.sum("n").alias("requests"), *(quantiles[place].alias(name) for place, name in enumerate(SIZE_QUANTILES)))
     )
 
 

@@ -22,7 +22,7 @@ from proxyledger.functions.clock import (
     wall_clock_ms,
     week_hour,
 )
-from proxyledger.functions.statuses import is_cache_hit, is_denied
+from proxyledger.functions.statuses import http_code, is_cache_hit, is_denied
 from proxyledger.functions.urls import content_type
 from proxyledger.operators.joins import lookup
 from proxyledger.operators.measures import host, sum_if, sums, utc_day, volume
@@ -30,6 +30,7 @@ from proxyledger.operators.ordered import with_previous
 from proxyledger.session import small_frame, union_all
 
 REPORT_TIME_ZONES = ("Europe/Berlin", "Asia/Kolkata")
+LIFETIMES_S = (60, 600, 3_600, 86_400, 604_800)
 BILLING_SLOT_MS = 5 * MINUTE_MS
 BILLING_PERCENTILE = 95
 
@@ -59,8 +60,9 @@ def subtotals(traffic: DataFrame) -> DataFrame:
     # The cube multiplies its input by eight, so it gets one row per client instead of one per request.
     by_client = traffic.withColumn("content_type", content_type("mime")).groupBy(*axes, "ip_id").agg(*volume())
     cube = by_client.cube(*axes).agg(*sums("requests", "total_bytes"), F.count_distinct("ip_id").alias("clients"))
-    grand_total_of_nothing = small_frame(traffic.sparkSession, [(0, 0, 0)], "requests long, total_bytes long, clients long")
-    return union_all([cube, grand_total_of_nothing]).groupBy(axes).agg(*sums("requests", "total_bytes", "clients"))
+    # A cube of no rows has no grand total, so one of zeros is added to it.
+    zeros = small_frame(traffic.sparkSession, [(0, 0, 0)], "requests bigint, total_bytes bigint, clients bigint")
+    return union_all([cube, zeros]).groupBy(axes).agg(*sums(*zeros.columns))
 
 
 def week_profile(traffic: DataFrame) -> DataFrame:
@@ -90,10 +92,10 @@ def week_profile(traffic: DataFrame) -> DataFrame:
 def cache_hits(traffic: DataFrame, statuses: DataFrame) -> DataFrame:
     """Per proxy and day, the share of requests and bytes served from the cache. Tunnels and denials don't count."""
     outcomes = statuses.where(~is_denied("httpstatus")).select("status_id", is_cache_hit("httpstatus").alias("is_hit"))
-    cacheable = traffic.where(F.col("http_method") != "CONNECT").select("numproxy", utc_day(), "status_id", "sizeinbytes")
+    cacheable = traffic.where(F.col("http_method") != "CONNECT")
     return (
         lookup(cacheable, outcomes, ["status_id"], "inner")
-        .groupBy("numproxy", "utc_day")
+        .groupBy("numproxy", utc_day())
         .agg(*volume(), F.count_if("is_hit").alias("hits"), sum_if(F.col("is_hit"), "sizeinbytes").alias("hit_bytes"))
         .withColumn("hit_ratio", F.col("hits") / F.col("requests"))
         .withColumn("byte_hit_ratio", F.try_divide("hit_bytes", "total_bytes"))
@@ -122,6 +124,30 @@ def refetches(traffic: DataFrame, statuses: DataFrame, within_ms: int = HOUR_MS)
     )
 
 
+def savings_by_lifetime(traffic: DataFrame, statuses: DataFrame, lifetimes_s: Sequence[int] = LIFETIMES_S) -> DataFrame:
+    """What each proxy's cache could have served at best, had it kept every object so long after its last use.
+
+    Only complete answers to GET requests count. An object is a URL with one size, so a changed size is a miss.
+    """
+    complete = statuses.where(http_code("httpstatus") == "200").select("status_id")
+    cached_object = ["numproxy", "site", "sizeinbytes"]
+    gets = lookup(traffic.where(F.col("http_method") == "GET"), complete, ["status_id"], "inner")
+    uses = gets.groupBy(*cached_object, "ts_ms").count()
+    idle_ms = F.col("ts_ms") - F.col("previous.ts_ms")
+    hits = F.when(idle_ms <= F.col("lifetime_s") * SECOND_MS, F.col("count")).otherwise(F.col("count") - 1)
+    return (
+        with_previous(uses, cached_object, ["ts_ms"], period_no("ts_ms", HOUR_MS), ["ts_ms"])
+        .withColumn("lifetime_s", F.explode(F.lit(list(lifetimes_s)).cast("array<bigint>")))
+        .groupBy("numproxy", "lifetime_s")
+        .agg(
+            F.sum("count").alias("requests"),
+            F.sum(F.col("count") * F.col("sizeinbytes")).alias("total_bytes"),
+            F.sum(hits).alias("possible_hits"),
+            F.sum(hits * F.col("sizeinbytes")).alias("saved_bytes"),
+        )
+    )
+
+
 def billed_bandwidth(traffic: DataFrame) -> DataFrame:
     """Each proxy's weekly 95th percentile and peak of bytes per five minutes. Empty slots count as 0."""
     slots_per_week = WEEK_HOURS * HOUR_MS // BILLING_SLOT_MS
@@ -131,7 +157,8 @@ def billed_bandwidth(traffic: DataFrame) -> DataFrame:
     )
     empty_slots = F.array_repeat(F.lit(0).cast("bigint"), (slots_per_week - F.count("*")).cast("int"))
     weeks = slots.groupBy("numproxy", monday_of(day_of("slot_ms")).alias("week_start")).agg(
-        F.count("*").alias("busy_slots"), F.sort_array(F.concat(F.collect_list("bytes"), empty_slots)).alias("ascending")
+        F.count("*").alias("busy_slots"),
+        F.sort_array(F.concat(F.collect_list("bytes"), empty_slots)).alias("ascending"),
     )
     billed = F.element_at("ascending", billed_place)
     return weeks.select(

@@ -117,6 +117,12 @@ def repeated_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return proxies.refetches(tables.traffic, tables.statuses)
 
 
+def cache_lifetime_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests and bytes that each proxy's cache could save with lifetimes from a minute to a week."""
+    tables = Tables(spark, data_dir)
+    return proxies.savings_by_lifetime(tables.traffic, tables.statuses)
+
+
 def billable_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each proxy's weekly 95th-percentile bandwidth, the figure that uplinks are billed by."""
     return proxies.billed_bandwidth(Tables(spark, data_dir).traffic)

@@ -1,6 +1,7 @@
 WITH runs AS (
     SELECT datestart, max(dateend) - datestart AS duration,
-           regexp_extract(message, '^([0-9]{1,15}) entries read, of which new ([0-9]{1,15}) added$', ['r', 'a']) AS numbers
+           regexp_extract(message, '^([0-9]{1,15}) entries read, of which new ([0-9]{1,15}) added$',
+                          ['r', 'a']) AS numbers
     FROM load_runs GROUP BY datestart, message
 )
 SELECT CAST(epoch_ms(datestart * 1000) AS DATE) AS utc_day, count(*) AS runs,

@@ -9,7 +9,7 @@ from proxyledger.functions.addresses import UNKNOWN_SUBNET, subnet_of
 from proxyledger.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, day_of, day_of_second, month_label, period_no
 from proxyledger.operators.dimensions import decode, is_signed_in, signed_in_requests, stack_by_kind
 from proxyledger.operators.joins import lookup
-from proxyledger.operators.measures import host, sum_if, sums, utc_day, volume
+from proxyledger.operators.measures import host, sums, utc_day, volume
 from proxyledger.operators.ordered import magnitude_block, sum_before, sum_overall, top_per_key, with_running
 from proxyledger.operators.resume import refresh_cut_offs
 from proxyledger.schemas import ADDRESS, LOGIN, USER_GRAIN
@@ -153,13 +153,13 @@ def active_users(traffic: DataFrame, logins: DataFrame) -> DataFrame:
     id_days = traffic.select("login_id", utc_day()).distinct()
     calendar = traffic.agg(F.explode(F.sequence(day_of(F.min("ts_ms")), day_of(F.max("ts_ms")))).alias("utc_day"))
     history = Window.partitionBy("login").orderBy("utc_day")
-    days_to_next = F.datediff(F.lead("utc_day").over(history), "utc_day")
+    idle_until = F.least(F.datediff(F.lead("utc_day").over(history), "utc_day") - 1, F.lit(7))
     # An active day speaks for its user until their next one, for a week at most, so nobody counts twice.
     standing = (
         id_days.join(logins.where(is_signed_in()), "login_id")
         .select("login", "utc_day")
         .distinct()
-        .withColumns({"is_first": F.lag("utc_day").over(history).isNull(), "until": F.least(days_to_next - 1, F.lit(7))})
+        .withColumns({"is_first": F.lag("utc_day").over(history).isNull(), "until": idle_until})
         .withColumn("idle_days", F.explode(F.sequence(F.lit(0), "until")))
     )
     idle = F.col("idle_days")

@@ -140,7 +140,11 @@ def simultaneous_addresses(
     return (
         close.withColumn("gap_ms", F.least(gap_within, gap_across))
         .groupBy(pair)
-        .agg(F.sum("count").alias("close_requests"), F.min("ts_ms").alias("first_ms"), F.min("gap_ms").alias("min_gap_ms"))
+        .agg(
+            F.sum("count").alias("close_requests"),
+            F.min("ts_ms").alias("first_ms"),
+            F.min("gap_ms").alias("min_gap_ms"),
+        )
     )
 
 

@@ -3,7 +3,8 @@ WITH marked AS (
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY login ORDER BY ts_ms) AS session_no FROM marked
 )
-SELECT login, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS requests, sum(sizeinbytes)::BIGINT AS total_bytes,
+SELECT login, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS requests,
+       sum(sizeinbytes)::BIGINT AS total_bytes,
        count(DISTINCT host) AS hosts, first(host ORDER BY ts_ms, host) AS entry_host
 FROM numbered
 GROUP BY login, session_no

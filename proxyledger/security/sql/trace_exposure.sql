@@ -8,6 +8,7 @@ WITH RECURSIVE contacts AS (
 ), reach(kind, member_name, at_ms) AS (
     SELECT 'login', login, ts_ms FROM contacts WHERE suspect
     UNION
-    SELECT to_kind, to_name, ts_ms FROM reach JOIN passes ON from_kind = kind AND from_name = member_name AND ts_ms >= at_ms
+    SELECT to_kind, to_name, ts_ms
+    FROM reach JOIN passes ON from_kind = kind AND from_name = member_name AND ts_ms >= at_ms
 )
 SELECT kind, member_name, min(at_ms) AS exposed_ms FROM reach GROUP BY ALL

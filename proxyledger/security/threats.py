@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from proxyledger.functions.clock import MINUTE_MS, SECOND_MS
 from proxyledger.functions.statuses import is_denied
 from proxyledger.operators.dimensions import is_signed_in, signed_in_requests
-from proxyledger.operators.joins import lookup, spread
+from proxyledger.operators.joins import lookup, repeated_lookup, spread
 from proxyledger.operators.measures import host, sums, utc_day
 from proxyledger.operators.ordered import over_recent
 from proxyledger.schemas import ADDRESS, LOGIN
@@ -38,7 +38,11 @@ def denial_bursts(
         over_recent(instants, ["ipaddress"], span_ms, "level", level)
         .where(F.col("level") >= min_level)
         .groupBy("ipaddress", utc_day())
-        .agg(F.sum("count").alias("burst_requests"), F.min("ts_ms").alias("first_ms"), F.max("level").alias("peak_level"))
+        .agg(
+            F.sum("count").alias("burst_requests"),
+            F.min("ts_ms").alias("first_ms"),
+            F.max("level").alias("peak_level"),
+        )
     )
 
 
@@ -144,16 +148,18 @@ def exposure(
     Exposure passes between a login and an address with any request at or after it. Logins and addresses
     take turns, and only those whose time has just improved pass it on, until none does.
     """
-    suspect = signed_in_requests(traffic.where(F.col("sizeinbytes") >= suspect_bytes), logins, addresses)
+    requests = traffic.select("login_id", "ip_id", "ts_ms")
+    suspect = signed_in_requests(requests.where(traffic["sizeinbytes"] >= suspect_bytes), logins, addresses)
     seeds = materialize(suspect.groupBy("login").agg(F.min("ts_ms").alias("exposed_ms"), F.lit(True).alias("improved")))
-    later = traffic.select("login_id", "ip_id", "ts_ms").where(F.col("ts_ms") >= seeds.agg(F.min("exposed_ms")).first()[0])
-    contacts = materialize(signed_in_requests(later, logins, addresses))
-    exposed = {LOGIN: seeds, ADDRESS: seeds.withColumnRenamed("login", "ipaddress").limit(0)}
+    [first_ms] = seeds.agg(F.min("exposed_ms")).first()
+    contacts = materialize(signed_in_requests(requests.where(F.col("ts_ms") >= first_ms), logins, addresses))
+    contacts_of = {side: repeated_lookup(contacts, [side.name_column], "inner") for side in (LOGIN, ADDRESS)}
+    exposed = {LOGIN: seeds, ADDRESS: seeds.withColumnRenamed("login", "ipaddress").where(F.lit(False))}
     for source, target in cycle([(LOGIN, ADDRESS), (ADDRESS, LOGIN)]):
         carriers = exposed[source].where("improved")
         if carriers.isEmpty():
             break
-        reached = lookup(contacts, carriers, [source.name_column], "inner").where(F.col("ts_ms") >= F.col("exposed_ms"))
+        reached = contacts_of[source](carriers).where(F.col("ts_ms") >= F.col("exposed_ms"))
         earliest = F.least(F.min("exposed_ms"), F.min("ts_ms"))
         exposed[target] = materialize(
             union_all([exposed[target], reached.select(target.name_column, "ts_ms")])
@@ -161,6 +167,6 @@ def exposure(
             .agg(earliest.alias("exposed_ms"), (~earliest.eqNullSafe(F.min("exposed_ms"))).alias("improved"))
         )
     return union_all(
-        rows.select(F.lit(dimension.kind).alias("kind"), F.col(dimension.name_column).alias("member_name"), "exposed_ms")
-        for dimension, rows in exposed.items()
+        rows.select(F.lit(side.kind).alias("kind"), F.col(side.name_column).alias("member_name"), "exposed_ms")
+        for side, rows in exposed.items()
     )

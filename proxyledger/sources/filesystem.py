@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +22,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hadoop_path = self._hadoop("Path")(self.path)
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, child: str) -> Location:
@@ -34,8 +35,12 @@ class Location:
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match `pattern`, relative to it."""
         depth = pattern.count("/") + 1
-        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        matches = self._file_system.globStatus(self._hadoop("Path")(f"{self.path}/{pattern}"))
+        if not matches:
+            return []
+        # One joined text crosses over from the JVM far quicker than one object per path.
+        paths = self.spark._jvm.scala.Predef.genericWrapArray(self._hadoop("FileUtil").stat2Paths(matches))
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths.mkString("\0").split("\0"))
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
@@ -62,6 +67,9 @@ class Location:
             stream.close()
         draft.rename_to(self)
 
+    def _hadoop(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
 
 class NewFolder(Location):
     """A folder that did not exist before this object made it. No other path is ever deleted."""

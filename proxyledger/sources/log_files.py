@@ -53,7 +53,8 @@ def restore_log_files(archive: DataFrame, folders: Sequence[str] = ("numproxy",)
     """Write archived lines back to text files in a scratch folder, so that they can be loaded again."""
     target = work_folder(archive.sparkSession, "logs")
     # Readers drop a byte order mark at the start of a file, so a line that begins with one must not come first.
-    lines = archive.select(*folders, "line").sortWithinPartitions(*folders, F.col("line").startswith("\N{BYTE ORDER MARK}"))
+    has_mark = F.col("line").startswith("\N{BYTE ORDER MARK}")
+    lines = archive.select(*folders, "line").sortWithinPartitions(*folders, has_mark)
     lines.write.mode("append").options(**NO_SIDE_FILES).partitionBy(list(folders)).text(target.path, lineSep=_LINE_END)
     return target
 

@@ -16,7 +16,6 @@ from datetime import date
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from proxyledger.schemas import Table
 from proxyledger.session import small_frame
@@ -42,6 +41,10 @@ class ConcurrentRunError(RuntimeError):
     """Another run published first. Nothing of this run is visible, and it can be started again."""
 
 
+class RowCountError(RuntimeError):
+    """A copy does not hold as many rows as its source, so it is not used."""
+
+
 class TableStore:
     """The tables under one location, as last published, plus the changes of the open run."""
 
@@ -62,8 +65,15 @@ class TableStore:
         self._folders: dict[str, list[str]] = state.get("folders", {})
         return self
 
-    def folders(self, table: Table) -> list[Folder]:
-        return [_parse_folder(table, path) for path in self._folders.get(table.name, [])]
+    def folders(
+        self, table: Table, partitions: Collection[Partition] | None = None, run_id: str | None = None
+    ) -> list[Folder]:
+        """The folders in use: all of them, or those of some partitions, or those of one run."""
+        return [
+            folder
+            for folder in (_parse_folder(table, path) for path in self._folders.get(table.name, []))
+            if (partitions is None or folder.partition in partitions) and run_id in (None, folder.run_id)
+        ]
 
     def partitions(self, table: Table) -> set[Partition]:
         """The values of the folder columns that have rows. No data is read."""
@@ -71,13 +81,11 @@ class TableStore:
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions; the others are not even listed."""
-        wanted = [folder for folder in self.folders(table) if partitions is None or folder.partition in partitions]
-        return self.scan(table, wanted).select(table.columns)
+        return self.scan(table, self.folders(table, partitions)).selectExpr(*table.columns)
 
     def read_run(self, table: Table, run_id: str) -> DataFrame:
         """The rows that one run wrote to a table."""
-        wanted = [folder for folder in self.folders(table) if folder.run_id == run_id]
-        return self.scan(table, wanted).select(table.columns)
+        return self.scan(table, self.folders(table, run_id=run_id)).selectExpr(*table.columns)
 
     def scan(self, table: Table, folders: Iterable[Folder] | None = None) -> DataFrame:
         """The rows of a table, or of some of its folders, with `run_id` and the folder columns."""
@@ -149,6 +157,11 @@ class TableStore:
         unpublished = f"run_id={self.version + 1:08d}"
         return [f"{self.root.path}/{table.name}/{path}" for path in sorted(unused) if path < unpublished]
 
+    def retired_versions(self) -> list[str]:
+        """The folder lists of earlier runs. Only the latest is ever read."""
+        versions = self.root / VERSIONS_FOLDER
+        return [f"{versions.path}/{name}" for name in versions.glob("*.json")[:-1]]
+
     def _with_folder_columns(self, table: Table, rows: DataFrame) -> DataFrame:
         return rows
 

@@ -1,6 +1,7 @@
 -- Each record's copies per delivery, the most that an earlier delivery held, and the latest earlier time.
 SELECT *,
-       max(copies) OVER (PARTITION BY ts_ms, numproxy, ipaddress, login, httpstatus, sizeinbytes, site, http_method, mime
+       max(copies) OVER (PARTITION BY ts_ms, numproxy, ipaddress, login, httpstatus, sizeinbytes,
+                                      site, http_method, mime
                          ORDER BY batch_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_copies,
        max(ts_ms) OVER (PARTITION BY numproxy
                         ORDER BY batch_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_ms

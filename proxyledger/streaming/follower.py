@@ -11,13 +11,13 @@ in tables with one folder per day of event time, and a delivery reads only the d
 
 from __future__ import annotations
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from proxyledger.functions.clock import day_of
 from proxyledger.functions.text import digest
@@ -30,7 +30,8 @@ from proxyledger.sources.store import Partition, TableStore
 
 BY_DAY = "day date"
 
-_SPOOL_FOLDER = re.compile(r"/poll_no=(\d+)/batch_no=(-?\d+)/[^/]+$")
+# How long the stream's log remembers spooled files. It forgets only while spooling, when all are applied.
+SPOOL_RETENTION = "7d"
 
 
 class InboxFollower(ABC):
@@ -58,36 +59,44 @@ class InboxFollower(ABC):
 
     def poll(self) -> int:
         """Take in everything that has arrived, and return the number of deliveries applied."""
-        if not Location(self.spark, self.inbox).glob("batch_no=*/numproxy=*"):
+        if not Location(self.spark, self.inbox).glob("batch_no=*"):
             return 0
-        applied = tuple(self.store.refresh().properties.get("applied", ()))
-        poll_no = max([applied or (0,), *self._spooled()])[0] + 1
-        arriving = self.prepare(stream_inbox(self.spark, self.inbox)).withColumn("poll_no", F.lit(poll_no))
-        writer = arriving.writeStream.options(**NO_SIDE_FILES).partitionBy("poll_no", "batch_no").trigger(availableNow=True)
-        checkpoint = self.store.root / "checkpoint"
-        writer.start(self._spool.path, "parquet", checkpointLocation=checkpoint.path).awaitTermination()
-        pending = [position for position in self._spooled() if position > applied]
-        for position in pending:
-            self._apply(self.spark.read.schema(arriving.schema).parquet(self._spool.path), position)
-        return len(pending)
+        arriving = self.prepare(stream_inbox(self.spark, self.inbox))
+        schema = StructType([*arriving.schema, StructField("poll_no", IntegerType())])
+        left_by_stopped_poll = self._apply_spooled(schema)
+        (
+            arriving.withColumn("poll_no", F.lit(self._position()[0] + 1))
+            .writeStream.partitionBy("poll_no", "batch_no")
+            .options(checkpointLocation=(self.store.root / "checkpoint").path, retention=SPOOL_RETENTION)
+            .options(**NO_SIDE_FILES)
+            .trigger(availableNow=True)
+            .start(self._spool.path, "parquet")
+            .awaitTermination()
+        )
+        return left_by_stopped_poll + self._apply_spooled(schema)
 
     def result(self) -> DataFrame:
         return self.store.read(self.output)
 
-    def _apply(self, spool: DataFrame, position: tuple[int, int]) -> None:
-        poll_no, batch_no = position
-        with scratch_scope(), self.store.run():
-            if position > tuple(self.store.properties.get("applied", ())):
-                delivery = spool.where((F.col("poll_no") == poll_no) & (F.col("batch_no") == batch_no))
-                self.merge(delivery.drop("poll_no", "batch_no"), batch_no)
-                self.store.properties["applied"] = position
-
-    def _spooled(self) -> list[tuple[int, int]]:
-        """The poll and batch numbers of the deliveries that the stream has committed, in order."""
-        if not self._spool.glob("poll_no=*"):
-            return []
-        files = self.spark.read.schema("poll_no int, batch_no int").parquet(self._spool.path).inputFiles()
-        return sorted({(int(found[1]), int(found[2])) for found in map(_SPOOL_FOLDER.search, files)})
+    def _position(self) -> tuple[int, ...]:
+        """The poll and batch number of the last delivery applied."""
+        return tuple(self.store.properties.get("applied", [0]))
+
+    def _apply_spooled(self, schema: StructType) -> int:
+        """Apply, in order, the spooled deliveries after the position. Reads see only what the stream committed."""
+        self.store.refresh()
+        last_poll = self._position()[0]
+        folders = self._spool.glob(f"poll_no={{{last_poll},{last_poll + 1}}}/batch_no=*")
+        spooled = sorted(tuple(int(part.split("=")[1]) for part in folder.split("/")) for folder in folders)
+        pending = [position for position in spooled if position > self._position()]
+        for poll_no, batch_no in pending:
+            spool = self.spark.read.schema(schema).parquet(self._spool.path)
+            delivery = spool.where((F.col("poll_no") == poll_no) & (F.col("batch_no") == batch_no))
+            with scratch_scope(), self.store.run():
+                if (poll_no, batch_no) > self._position():
+                    self.merge(delivery.drop("poll_no", "batch_no"), batch_no)
+                    self.store.properties["applied"] = [poll_no, batch_no]
+        return len(pending)
 
 
 Follower = TypeVar("Follower", bound=InboxFollower)

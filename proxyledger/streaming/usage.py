@@ -82,7 +82,7 @@ class ClientSessions(InboxFollower):
                 F.sum("sizeinbytes").alias("total_bytes"),
             )
         )
-        within_reach = {day for day in self.store.partitions(self.output) if day >= min(days)}
+        within_reach = {day for day in self.store.partitions(self.output) if days and day >= min(days)}
         spans = self.store.read(self.output, within_reach).unionByName(fresh.select(self.output.columns))
         sessions = (
             with_session_start(spans, ["ipaddress"], self.gap_ms)

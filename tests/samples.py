@@ -30,10 +30,11 @@ _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
 LOGINS = ["-", "ann", "ann", "Ann", "bob", "ÉVA", "éva", "OFFICE\\cy", "o&quotneil", "\U0001d4b6l", "ｚl", "-"]
 LOGINS += [f"user{number}" for number in range(8)]
-ADDRESSES = ["192.0.2.1", "192.0.2.1", "192.0.2.255", "192.0.2.256", "192.0.02.3", "2001:DB8::7", "2001:0db8:0:00a0:1:2:3:4"]
-ADDRESSES += ["::", "::1", "1::", "1:2:3:4:5:6:7::", "1::3:4:5:6:7:8", "1:2:3:4::5:6:7:8", "1::2::3", "::ffff:1.2.3.4", "ann"]
-STATUSES = ["TCP_MISS/200", "TCP_MISS/200", "TCP_HIT/200", "TCP_DENIED/407", "TCP_DENIED/403", "TCP_MISS/503", "NONE/000"]
-STATUSES += ["TCP_REFRESH_UNMODIFIED/304", "tcp_hit/200", "NONE", "TCP_MISS/5000"]
+ADDRESSES = ["192.0.2.1", "192.0.2.1", "192.0.2.255", "192.0.2.256", "192.0.02.3", "2001:DB8::7"]
+ADDRESSES += ["2001:0db8:0:00a0:1:2:3:4", "::", "::1", "1::", "1:2:3:4:5:6:7::", "1::3:4:5:6:7:8"]
+ADDRESSES += ["1:2:3:4::5:6:7:8", "1::2::3", "::ffff:1.2.3.4", "ann"]
+STATUSES = ["TCP_MISS/200", "TCP_MISS/200", "TCP_HIT/200", "TCP_DENIED/407", "TCP_DENIED/403", "TCP_MISS/503"]
+STATUSES += ["NONE/000", "TCP_REFRESH_UNMODIFIED/304", "tcp_hit/200", "NONE", "TCP_MISS/5000"]
 SITES = [
     "www.example.test:443",
     "www.example.test:443",
@@ -173,7 +174,8 @@ def _summary_row(chance: random.Random, row: tuple) -> tuple:
 
 def _audit_row(chance: random.Random) -> tuple:
     start = MIDNIGHT_MS // 1000 + chance.choice([-1, 0, 1, 90_000, 200_000])
-    message = chance.choice(["7 entries read, of which new 3 added", "7 entries read, of which new 3 added\n", "stopped"])
+    usual = "7 entries read, of which new 3 added"
+    message = chance.choice([usual, f"{usual}\n", "stopped"])
     return (start, chance.choice([-62135596800, start, start + 900, start + 901]), message)
 
 

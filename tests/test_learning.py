@@ -83,7 +83,8 @@ def test_a_visit_to_another_team_is_more_surprising_than_one_at_home(spark, logi
 
 def test_rhythm_clusters_are_tight_and_their_distances_exact(sample):
     counts = defaultdict(lambda: np.zeros(24))
-    for login, hour, n in exact(sample, "SELECT login, ts_ms // 3600000 % 24, count(*) FROM user_requests GROUP BY ALL"):
+    hourly = "SELECT login, ts_ms // 3600000 % 24, count(*) FROM user_requests GROUP BY ALL"
+    for login, hour, n in exact(sample, hourly):
         counts[login][hour] = n
     rows = users.rhythm_clusters(sample.traffic, sample.logins).collect()
     assert {row.login: row.requests for row in rows} == {login: n.sum() for login, n in counts.items() if n.sum() >= 20}
@@ -144,6 +145,15 @@ def test_the_forecast_beats_last_week_without_seeing_the_test_week(sample):
     assert_same_rows(blind.collect(), [(*row[:2], row.forecast) for row in rows])
 
 
+@pytest.mark.parametrize("burst", [0, 5_000])
+def test_a_weekly_habit_is_forecast_and_a_single_burst_is_not(spark, burst):
+    hours = range(21 * 24 + 1)
+    rows = [request(MIDNIGHT_MS + hour * HOUR_MS) for hour in hours for _ in range(50 if hour % 168 == 40 else 2)]
+    rows += [request(MIDNIGHT_MS + 60 * HOUR_MS)] * burst
+    result = forecasts.hourly_load_forecast(small_frame(spark, rows, TRAFFIC.ddl)).collect()
+    assert [row.forecast for row in result] == pytest.approx([row.requests for row in result])
+
+
 def test_templates_mask_identifiers_and_learn_variable_names(spark):
     sites = [f"http://shop.test/blog/{name}/index.html" for name in ("ash", "birch", "cedar", "elm", "fir")]
     sites += [f"http://shop.test/api/v2/{kind}/{n}?token=t{n}&a=1" for kind in ("orders", "users") for n in range(9)]

@@ -137,7 +137,8 @@ def test_days_and_hours_follow_the_warehouse_time_zone(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "options", [{"numproxy": -1}, {"numproxy": "1"}, {"time_zone": "Mars/Olympus"}, {"log": ""}, {"log": "/no/such.log"}]
+    "options",
+    [{"numproxy": -1}, {"numproxy": "1"}, {"time_zone": "Mars/Olympus"}, {"log": ""}, {"log": "/no/such.log"}],
 )
 def test_bad_options_are_refused_before_any_write(spark, tmp_path, options):
     log, location = tmp_path / "access.log", tmp_path / "warehouse"

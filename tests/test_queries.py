@@ -1,4 +1,6 @@
-"""Every query against its SQL statement: on sample data, on awkward rows, and on no rows at all."""
+"""Every query against its SQL statement: on awkward rows, on sample data, and on no rows at all."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,24 +10,32 @@ from tests.comparing import assert_matches_statement
 
 STATED = [name for name, query in QUERIES.items() if statement_for(query)]
 READ_ONLY = [name for name in STATED if QUERIES[name].__module__.split(".")[1] not in ("plans", "streaming")]
+CASES = [
+    *(("awkward", name) for name in STATED),
+    *(("sample", name) for name in ["first_load", "incremental_load", *READ_ONLY]),
+    *(("empty", name) for name in STATED),
+]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_rows(spark, awkward_dir, name):
-    assert assert_matches_statement(spark, QUERIES[name], awkward_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, data_root, empty_dir):
+    """The selected cases, run a few at a time, because a query on so few rows leaves most cores idle."""
+    folders = {"awkward": awkward_dir, "sample": data_root / "sf0.01", "empty": empty_dir}
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(assert_matches_statement, spark, QUERIES[case[1]], folders[case[0]]) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ["first_load", "incremental_load", *READ_ONLY])
-def test_sample_data(spark, data_root, name):
-    assert assert_matches_statement(spark, QUERIES[name], data_root / "sf0.01") > 0
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_a_query_returns_what_its_statement_says(comparisons, case):
+    rows = comparisons[case].result()
+    assert rows > 0 or case[0] == "empty"
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        assert_matches_statement(spark, QUERIES[name], empty_dir)
-    else:
-        assert QUERIES[name](spark, str(empty_dir)).isEmpty()
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_estimates_and_models_of_no_rows_are_empty(spark, empty_dir, name):
+    assert QUERIES[name](spark, str(empty_dir)).isEmpty()
 
 
 @pytest.mark.usefixtures("no_broadcast")

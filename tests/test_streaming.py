@@ -5,7 +5,7 @@ import pytest
 from proxyledger.functions.clock import DAY_MS, MINUTE_MS
 from proxyledger.schemas import LOAD_RUNS, QUARANTINE, SUMMARY
 from proxyledger.streaming.alerts import ChallengeAnswers, ErrorWindows
-from proxyledger.streaming.loading import DistinctRecords, WarehouseLoader
+from proxyledger.streaming.loading import DistinctRecords, ProxyLag, WarehouseLoader
 from proxyledger.streaming.usage import ClientSessions, HourlyUsage, QuotaBlocklist
 from tests.comparing import rows_of
 from tests.samples import MIDNIGHT_MS, log_line
@@ -64,6 +64,18 @@ def test_a_replayed_micro_batch_is_not_spooled_again(inbox):
     assert rows_of(restarted.result(), "requests") == [(1,)]
 
 
+def test_files_of_a_stream_that_died_before_its_commit_are_not_applied(inbox, monkeypatch):
+    inbox.deliver(log_line(MIDNIGHT_MS))
+    dying = inbox.open(ProxyLag)
+    monkeypatch.setattr(dying, "merge", lambda rows, batch_no: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        dying.poll()
+    for log in ("checkpoint/commits", "spool/_spark_metadata"):
+        for commit in (inbox.folder / "live" / log).iterdir():
+            commit.unlink()
+    assert rows_of(inbox.polled(ProxyLag).result(), "batch_no", "records") == [(1, 1)]
+
+
 def test_deliveries_that_piled_up_are_applied_in_order(inbox):
     inbox.batch_no = 8
     inbox.deliver(log_line(5))

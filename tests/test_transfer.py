@@ -10,6 +10,7 @@ from proxyledger.schemas import LOGIN, SUMMARY, TRAFFIC
 from proxyledger.session import small_frame
 from proxyledger.sources.csv_files import read_csv, write_csv
 from proxyledger.sources.database import DatabaseOptions, embedded_database
+from proxyledger.sources.store import RowCountError
 from proxyledger.sources.tables import empty_warehouse, import_tables
 from tests.comparing import in_order, rows_of
 from tests.samples import MIDNIGHT_MS, request
@@ -69,7 +70,7 @@ def test_rows_of_a_stopped_call_or_a_repeated_task_are_not_doubled(filled, datab
 def test_an_import_is_exact_or_does_not_happen(spark, filled, database, monkeypatch):
     transfer.mirror_to_database(filled, database)
     copy = empty_warehouse(spark)
-    with monkeypatch.context() as patched, pytest.raises(upkeep.RowCountError):
+    with monkeypatch.context() as patched, pytest.raises(RowCountError):
         patched.setattr(database, "count", lambda name: 99)
         transfer.import_from_database(database, copy)
     transfer.import_from_database(database, copy)

@@ -4,8 +4,10 @@ import pytest
 
 from proxyledger.functions.clock import DAY_MS
 from proxyledger.plans import upkeep
+from proxyledger.plans.compaction import compact, rows_by_file
 from proxyledger.schemas import LOGIN, LOGIN_MERGES, STAGING, STALE_DAYS, SUMMARY, TRAFFIC
 from proxyledger.session import small_frame
+from proxyledger.sources.store import RowCountError
 from proxyledger.sources.tables import import_tables
 from tests.comparing import in_order, rows_of
 from tests.samples import MIDNIGHT_MS, request
@@ -82,16 +84,16 @@ def test_compaction_fills_files_to_the_limit_even_with_identical_rows(warehouse)
     fill(warehouse, {TRAFFIC: [request()] * 23 + [ON_MONDAY]})
     fill(warehouse, {TRAFFIC: [request(login_id=None)] * 2})
     before = rows_of(warehouse.read(TRAFFIC))
-    assert upkeep.compact(warehouse, rows_per_file=10) == rewritten(warehouse, TRAFFIC) == {SUNDAY}
-    assert rows_of(upkeep.rows_by_file(warehouse.scan(TRAFFIC), []), "rows") == in_order([(10,), (10,), (5,), (1,)])
+    assert compact(warehouse, rows_per_file=10) == rewritten(warehouse, TRAFFIC) == {SUNDAY}
+    assert rows_of(rows_by_file(warehouse.scan(TRAFFIC)), "rows") == in_order([(10,), (10,), (5,), (1,)])
     assert rows_of(warehouse.read(TRAFFIC)) == before
-    assert upkeep.compact(warehouse, rows_per_file=10) == set()
+    assert compact(warehouse, rows_per_file=10) == set()
 
 
 def test_a_table_without_partitions_can_be_compacted(warehouse):
     for member in [(1, "ann"), (2, "bob")]:
         fill(warehouse, {LOGIN.table: [member]})
-    upkeep.compact(warehouse, LOGIN.table)
+    compact(warehouse, LOGIN.table)
     assert len(warehouse.read(LOGIN.table).inputFiles()) == 1
     assert rows_of(warehouse.read(LOGIN.table)) == [(1, "ann"), (2, "bob")]
 
@@ -101,6 +103,6 @@ def test_compaction_keeps_the_old_files_if_rows_go_missing(warehouse, monkeypatc
         fill(warehouse, {TRAFFIC: [request()]})
     append = warehouse.append
     monkeypatch.setattr(warehouse, "append", lambda table, rows, **options: append(table, rows.limit(1), **options))
-    with pytest.raises(upkeep.RowCountError):
-        upkeep.compact(warehouse)
+    with pytest.raises(RowCountError):
+        compact(warehouse)
     assert warehouse.read(TRAFFIC).count() == 2
