@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +16,10 @@ from proxyledger.streaming.follower import (
     BY_DAY,
     InboxFollower,
     append_unseen,
-    days_touched,
+    days_of,
+    hours_touched,
     identified_records,
+    in_hours,
     seen_lines_table,
 )
 
@@ -43,10 +43,11 @@ class ErrorWindows(InboxFollower):
         return records.select("batch_no", *self.seen.columns)
 
     def merge(self, rows: DataFrame, batch_no: int) -> None:
-        days = days_touched(rows, (0, SLIDE_MS - WINDOW_MS))
+        hours = hours_touched(rows)
+        days = days_of(hours, back_ms=WINDOW_MS - SLIDE_MS)
         window = F.window(F.timestamp_millis("ts_ms"), f"{WINDOW_MS} milliseconds", f"{SLIDE_MS} milliseconds")
         fresh = (
-            append_unseen(self.store, self.seen, rows, days)
+            append_unseen(self.store, self.seen, rows, hours)
             .select("numproxy", window, F.lit(1).alias("requests"), F.col("is_error").cast("int").alias("errors"))
             .withColumn("window_s", F.unix_seconds("window.start"))
         )
@@ -73,14 +74,20 @@ class ChallengeAnswers(InboxFollower):
 
     def merge(self, rows: DataFrame, batch_no: int) -> None:
         answers = rows.where(~F.col("challenged")).distinct()
-        self.store.append(self.answers, answers.withColumn("day", day_of("ts_ms")))
-        days = days_touched(rows, (0, -ANSWER_WITHIN_MS))
-        challenges = union_all([self.store.read(self.output, days), rows.where("challenged")])
+        self.store.append(self.answers, answers.withColumn("day", day_of("ts_ms")), shuffle=False)
+        hours = hours_touched(rows)
+        days = days_of(hours, back_ms=ANSWER_WITHIN_MS)
+        stored = self.store.read(self.output, days)
+        # Only challenges in or just before the delivery's hours are matched again, with the answers near them.
+        affected = in_hours(hours) | in_hours(hours, ANSWER_WITHIN_MS)
+        challenges = union_all([stored.where(affected), rows.where("challenged")])
+        nearby = self.store.read(self.answers, days_of(hours, ANSWER_WITHIN_MS, ANSWER_WITHIN_MS))
         events = [
             challenges.select(*self.exchange, "ts_ms", F.lit(True).alias("challenged")),
-            self.store.read(self.answers, days | {(day + timedelta(1),) for (day,) in days}),
+            nearby.where(affected | in_hours(hours, -ANSWER_WITHIN_MS)),
         ]
-        self.store.replace(self.output, self._answered(union_all(events)).withColumn("day", day_of("ts_ms")), days)
+        revised = union_all([stored.where(~affected), self._answered(union_all(events))])
+        self.store.replace(self.output, revised.withColumn("day", day_of("ts_ms")), days)
 
     def _answered(self, events: DataFrame) -> DataFrame:
         """One row per distinct challenge among the events, with the next answer if that came in time."""

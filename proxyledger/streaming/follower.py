@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
+from datetime import date, timedelta
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from proxyledger.functions.clock import day_of
+from proxyledger.functions.clock import DAY_MS, HOUR_MS, day_of, period_start
 from proxyledger.functions.text import digest
 from proxyledger.operators.parsing import parse_records
 from proxyledger.schemas import Table
@@ -33,6 +34,8 @@ BY_DAY = "day date"
 # How long the stream's log remembers spooled files. It forgets only while spooling, when all are applied.
 SPOOL_RETENTION = "7d"
 
+_EPOCH = date(1970, 1, 1)
+
 
 class InboxFollower(ABC):
     """Keeps the table `output` at `location` current. A new object carries on where the last one stopped.
@@ -122,20 +125,37 @@ def seen_lines_table(ddl: str) -> Table:
     return Table("seen_lines", f"numproxy bigint, line_digest binary, ts_ms bigint, {ddl}", BY_DAY)
 
 
-def days_touched(rows: DataFrame, shifts_ms: Sequence[int] = (0,)) -> set[Partition]:
-    """The day partitions in which `ts_ms` falls when moved by any of the shifts."""
-    days = F.explode(F.array(*(day_of(F.col("ts_ms") + shift) for shift in shifts_ms)))
-    return {tuple(row) for row in rows.select(days).distinct().collect()}
+def hours_touched(rows: DataFrame) -> set[int]:
+    """The starts of the hours in which a delivery has rows, in epoch milliseconds."""
+    return {hour_ms for (hour_ms,) in rows.select(period_start("ts_ms", HOUR_MS)).distinct().collect()}
+
+
+def in_hours(hours: Collection[int], shift_ms: int = 0) -> Column:
+    """Whether `ts_ms`, moved by `shift_ms`, lies in one of the hours."""
+    return period_start(F.col("ts_ms") + shift_ms, HOUR_MS).isin(list(hours))
+
+
+def days_of(hours: Collection[int], back_ms: int = 0, ahead_ms: int = 0) -> set[Partition]:
+    """The day partitions that these hours lie in, if each is stretched back and ahead."""
+    return {
+        (_EPOCH + timedelta(day_no),)
+        for hour_ms in hours
+        for day_no in range((hour_ms - back_ms) // DAY_MS, (hour_ms + HOUR_MS - 1 + ahead_ms) // DAY_MS + 1)
+    }
 
 
 def append_unseen(
     store: TableStore,
     table: Table,
     rows: DataFrame,
-    days: Collection[Partition],
+    hours: Collection[int],
     identity: Sequence[str] = ("numproxy", "line_digest"),
 ) -> DataFrame:
-    """Append, once each, the rows that those days of `table` don't hold yet, and return them."""
-    unseen = rows.distinct().join(store.read(table, days), list(identity), "anti")
-    store.append(table, unseen.withColumn("day", day_of("ts_ms")))
+    """Append, once each, the rows that `table` does not hold yet, and return them.
+
+    A repeat has the time of its original, so only the stored rows of the delivery's `hours` are compared.
+    """
+    stored = store.read(table, days_of(hours)).where(in_hours(hours))
+    unseen = rows.distinct().join(stored, list(identity), "anti")
+    store.append(table, unseen.withColumn("day", day_of("ts_ms")), shuffle=False)
     return store.read_run(table, store.run_id)

@@ -12,7 +12,7 @@ from proxyledger.plans.load import load_parsed, parse_for_load
 from proxyledger.schemas import LOAD_RUNS, STAGING, TRAFFIC, Table
 from proxyledger.sources.scratch import materialize
 from proxyledger.sources.warehouse import Warehouse
-from proxyledger.streaming.follower import BY_DAY, InboxFollower, append_unseen, days_touched
+from proxyledger.streaming.follower import BY_DAY, InboxFollower, append_unseen, hours_touched
 
 
 class WarehouseLoader(InboxFollower):
@@ -45,7 +45,7 @@ class DistinctRecords(InboxFollower):
 
     def merge(self, rows: DataFrame, batch_no: int) -> None:
         labelled = rows.withColumn("first_batch", F.lit(batch_no))
-        append_unseen(self.store, self.output, labelled, days_touched(rows), STAGING.columns)
+        append_unseen(self.store, self.output, labelled, hours_touched(rows), STAGING.columns)
 
 
 class ProxyLag(InboxFollower):

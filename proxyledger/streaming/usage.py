@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from proxyledger.streaming.follower import (
     BY_DAY,
     InboxFollower,
     append_unseen,
-    days_touched,
+    days_of,
+    hours_touched,
     identified_records,
     seen_lines_table,
 )
@@ -38,8 +41,9 @@ class HourlyUsage(InboxFollower):
         return identified_records(lines).withColumn("site_key", site_key("site")).select("batch_no", *self.seen.columns)
 
     def merge(self, rows: DataFrame, batch_no: int) -> None:
-        days = days_touched(rows)
-        fresh = append_unseen(self.store, self.seen, rows, days).withColumns(
+        hours = hours_touched(rows)
+        days = days_of(hours)
+        fresh = append_unseen(self.store, self.seen, rows, hours).withColumns(
             {"hour_s": hour_start_s("ts_ms"), "requests": F.lit(1), "total_bytes": F.col("sizeinbytes")}
         )
         usage = (
@@ -71,9 +75,10 @@ class ClientSessions(InboxFollower):
         return identified_records(lines).select("batch_no", *self.seen.columns)
 
     def merge(self, rows: DataFrame, batch_no: int) -> None:
-        days = days_touched(rows, (0, -self.gap_ms))
+        hours = hours_touched(rows)
+        first_day = min(days_of(hours, back_ms=self.gap_ms), default=(date.max,))
         fresh = (
-            append_unseen(self.store, self.seen, rows, days)
+            append_unseen(self.store, self.seen, rows, hours)
             .groupBy("ipaddress", period_no("ts_ms", self.gap_ms))
             .agg(
                 F.min("ts_ms").alias("start_ms"),
@@ -82,7 +87,7 @@ class ClientSessions(InboxFollower):
                 F.sum("sizeinbytes").alias("total_bytes"),
             )
         )
-        within_reach = {day for day in self.store.partitions(self.output) if days and day >= min(days)}
+        within_reach = {day for day in self.store.partitions(self.output) if day >= first_day}
         spans = self.store.read(self.output, within_reach).unionByName(fresh.select(self.output.columns))
         sessions = (
             with_session_start(spans, ["ipaddress"], self.gap_ms)
@@ -113,9 +118,9 @@ class QuotaBlocklist(InboxFollower):
         return identified_records(lines).where(is_signed_in()).select("batch_no", *self.seen.columns)
 
     def merge(self, rows: DataFrame, batch_no: int) -> None:
-        days = days_touched(rows)
-        months = {(f"{day:%Y-%m}",) for (day,) in days}
-        fresh = append_unseen(self.store, self.seen, rows, days).withColumn("utc_month", month_label(day_of("ts_ms")))
+        hours = hours_touched(rows)
+        months = {(f"{day:%Y-%m}",) for (day,) in days_of(hours)}
+        fresh = append_unseen(self.store, self.seen, rows, hours).withColumn("utc_month", month_label(day_of("ts_ms")))
         earlier, arrived = F.zeroifnull(F.sum("used_bytes")), F.zeroifnull(F.sum("sizeinbytes"))
         usage = (
             union_all([self.store.read(self.usage, months), fresh])
