@@ -38,6 +38,16 @@ def escape_quotes(line: Column) -> Column:
     return F.replace(F.replace(line, F.lit("'"), F.lit(ESCAPED_QUOTE)), F.lit('"'), F.lit(ESCAPED_QUOTE))
 
 
+def split_fields(line: Column) -> Column:
+    """The pieces between runs of Unicode white space, with quotes escaped.
+
+    Nearly all lines are printable ASCII without quotes, and those are split at half the cost.
+    """
+    is_plain = line.rlike(r"\A[(-~ !#-&]*\z")
+    any_text = F.regexp_extract_all(escape_quotes(line), F.lit(r"\P{IsWhite_Space}+"), 0)
+    return F.when(is_plain, F.array_remove(F.split(line, " "), "")).otherwise(any_text)
+
+
 def is_blank(line: Column) -> Column:
     return line.isin("", "\r")
 
@@ -58,8 +68,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     `elapsed_ms` is null where a valid line has no usable number for it.
     """
     # Filters cannot move below a generator, so each line is split once and not once per filter.
-    pieces = F.regexp_extract_all(escape_quotes(F.col("line")), F.lit(r"\P{IsWhite_Space}+"), 0)
-    split = lines.withColumn("fields", F.explode(F.array(pieces)))
+    split = lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
     field = {name: F.get("fields", position) for name, position in FIELD_POSITIONS.items()}
     verdict = (
         F.when(is_blank(F.col("line")), BLANK)

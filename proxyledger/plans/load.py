@@ -179,11 +179,16 @@ def open_days(warehouse: Warehouse, proxies: Collection[int], added: Collection[
     return {(numproxy, day) for numproxy, day in stored if numproxy in first_open and day >= first_open[numproxy]}
 
 
-def summarise_days(warehouse: Warehouse, days: Collection[ProxyDay]) -> None:
-    """Replace both grains of these days by summarising their requests. A day without any ends up empty."""
-    if days:
-        with warehouse.run():
-            warehouse.replace(SUMMARY, summarise(warehouse.read(TRAFFIC, days), warehouse.time_zone), days)
+def summarise_days(warehouse: Warehouse, days: Collection[ProxyDay]) -> set[ProxyDay]:
+    """Replace both grains of these days by summarising their requests, and return the days redone.
+
+    A day without requests ends up empty. Expired days are left alone: their summaries are all that remains.
+    """
+    with warehouse.run():
+        redone = warehouse.unsealed(days)
+        if redone:
+            warehouse.replace(SUMMARY, summarise(warehouse.read(TRAFFIC, redone), warehouse.time_zone), redone)
+    return redone
 
 
 def _publish(warehouse: Warehouse, proxies: Collection[int], progress: Progress) -> dict[int, int]:

@@ -14,7 +14,7 @@ from proxyledger.functions.text import unicode_lower
 from proxyledger.operators.dimensions import encode
 from proxyledger.operators.joins import lookup
 from proxyledger.operators.resume import REQUEST_IDENTITY, high_water_marks
-from proxyledger.operators.summaries import daily_totals
+from proxyledger.operators.summaries import daily_totals, summarise
 from proxyledger.plans.load import add_unseen_members, append_requests, open_days, summarise_days
 from proxyledger.schemas import DIMENSIONS, LOGIN, LOGIN_MERGES, STAGING, STALE_DAYS, SUMMARY, TRAFFIC, Table
 from proxyledger.session import in_parallel
@@ -27,9 +27,8 @@ RETENTION_DAYS = 14
 def refresh_open_days(warehouse: Warehouse) -> set[ProxyDay]:
     """Redo every proxy's summaries from its last summarised day on, and return those days."""
     with warehouse.run():
-        days = open_days(warehouse, warehouse.last_days(TRAFFIC) | warehouse.last_days(SUMMARY))
-        summarise_days(warehouse, days)
-    return days
+        proxies = warehouse.last_days(TRAFFIC) | warehouse.last_days(SUMMARY)
+        return summarise_days(warehouse, open_days(warehouse, proxies))
 
 
 def rebuild_broken_days(warehouse: Warehouse) -> set[ProxyDay]:
@@ -37,15 +36,14 @@ def rebuild_broken_days(warehouse: Warehouse) -> set[ProxyDay]:
     with warehouse.run():
         totals = daily_totals(warehouse.read(TRAFFIC), warehouse.read(SUMMARY), warehouse.time_zone)
         differing = totals.where("requests > 0 AND NOT (par1_bytes <=> request_bytes AND par2_bytes <=> request_bytes)")
-        broken = {tuple(row) for row in differing.select("numproxy", "day").collect()}
-        summarise_days(warehouse, broken)
-    return broken
+        return summarise_days(warehouse, {tuple(row) for row in differing.select("numproxy", "day").collect()})
 
 
 def expire_requests(warehouse: Warehouse, retention_days: int = RETENTION_DAYS) -> set[ProxyDay]:
     """Keep the requests of the latest days only, and return the expired days.
 
-    Those are summarised afresh first, because afterwards their summaries are all that is left.
+    Those are summarised afresh first, because afterwards their summaries are all that is left. Requests
+    that were stored on a day after it had expired are added to its summaries instead.
     """
     if retention_days < 1:
         raise ValueError("at least the latest day must be kept")
@@ -53,8 +51,11 @@ def expire_requests(warehouse: Warehouse, retention_days: int = RETENTION_DAYS)
         stored = warehouse.partitions(TRAFFIC)
         latest = max((day for _, day in stored), default=None)
         expired = {(numproxy, day) for numproxy, day in stored if latest - day >= timedelta(retention_days)}
-        summarise_days(warehouse, expired)
-        warehouse.drop(TRAFFIC, expired)
+        if expired:
+            summaries = summarise(warehouse.read(TRAFFIC, expired), warehouse.time_zone)
+            warehouse.replace(SUMMARY, summaries, warehouse.unsealed(expired))
+            warehouse.drop(TRAFFIC, expired)
+            warehouse.seal(expired)
     return expired
 
 

@@ -10,11 +10,13 @@ class Table:
     """A table's name, its columns as DDL, and the columns that name its folders.
 
     A folder column that is not among `ddl`, such as `day`, is derived when rows are written.
+    Files are kept in `file_order`, so that filters on those columns can skip most of a file.
     """
 
     name: str
     ddl: str
     folder_ddl: str = ""
+    file_order: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -76,12 +78,14 @@ TRAFFIC = Table(
     "ts_ms bigint, numproxy bigint, ip_id bigint, login_id bigint, status_id bigint, "
     "sizeinbytes bigint, site string, http_method string, mime string",
     "numproxy bigint, day date",
+    file_order=("ts_ms",),
 )
 SUMMARY = Table(
     "traffic_summary",
     "ts_s bigint, numproxy bigint, par int, login_id bigint, ip_id bigint, status_id bigint, "
     "site string, sizeinbytes bigint",
     "numproxy bigint, day date",
+    file_order=("par", "ts_s"),
 )
 LOAD_RUNS = Table(
     "load_runs",

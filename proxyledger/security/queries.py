@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proxyledger.security import identity, threats
+from proxyledger.security import identity, sharing, threats
 from proxyledger.sources.tables import Tables
 
 
@@ -29,7 +29,7 @@ def attribute_anonymous_requests(spark: SparkSession, data_dir: str) -> DataFram
 def shared_login_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logins used from two addresses at nearly the same time, a sign of shared or stolen passwords."""
     tables = Tables(spark, data_dir)
-    return identity.simultaneous_addresses(tables.traffic, tables.logins, tables.addresses)
+    return sharing.simultaneous_addresses(tables.traffic, tables.logins, tables.addresses)
 
 
 def login_address_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,10 +128,14 @@ class TableStore:
         run_folder = f"run_id={self._open_run()}"
         keys = list(table.folder_types)
         casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in (table.types | table.folder_types).items()]
-        rows = self._with_folder_columns(table, rows).selectExpr(*casts)
-        writer = (spread_over_folders(rows, keys) if shuffle else rows).write.option("maxRecordsPerFile", rows_per_file)
+        rows = rows.selectExpr(*casts)
+        if shuffle:
+            rows = spread_over_folders(rows, keys)
+        if table.file_order:
+            rows = rows.sortWithinPartitions(*keys, *table.file_order)
         target = self._made_in_run[table] = NewFolder(self.root / table.name, run_folder)
-        writer.mode("append").options(**NO_SIDE_FILES).partitionBy(keys).parquet(target.path)
+        writer = rows.write.mode("append").options(maxRecordsPerFile=rows_per_file, **NO_SIDE_FILES)
+        writer.partitionBy(keys).parquet(target.path)
         written = (self.root / table.name).glob("/".join([run_folder, *(f"{key}=*" for key in keys)]))
         self._folders[table.name] = self._folders.get(table.name, []) + written
         return {_parse_folder(table, path).partition for path in written}
@@ -162,9 +166,6 @@ class TableStore:
         versions = self.root / VERSIONS_FOLDER
         return [f"{versions.path}/{name}" for name in versions.glob("*.json")[:-1]]
 
-    def _with_folder_columns(self, table: Table, rows: DataFrame) -> DataFrame:
-        return rows
-
     def _open_run(self) -> str:
         if not self.run_id:
             raise RuntimeError("tables can only be changed inside `with store.run():`")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from proxyledger.functions.clock import UTC, day_of, day_of_second
 from proxyledger.schemas import DIMENSIONS, SUMMARY, TRAFFIC, Dimension, Table
-from proxyledger.sources.store import TableStore
+from proxyledger.sources.store import Partition, TableStore
 
 ProxyDay = tuple[int, date]
 
@@ -22,7 +23,7 @@ class Warehouse(TableStore):
 
     def __init__(self, spark: SparkSession, location: str, time_zone: str | None = None) -> None:
         super().__init__(spark, location)
-        self.time_zone: str = self.properties.get("time_zone", time_zone or UTC)
+        self._initial_time_zone = time_zone or UTC
         if time_zone and time_zone != self.time_zone:
             raise ValueError(f"the warehouse keeps its days in {self.time_zone}, not in {time_zone}")
         try:
@@ -30,6 +31,18 @@ class Warehouse(TableStore):
         except ZoneInfoNotFoundError as error:
             raise ValueError(f"unknown time zone {self.time_zone}") from error
 
+    @property
+    def time_zone(self) -> str:
+        return self.properties.get("time_zone", self._initial_time_zone)
+
+    def append(self, table: Table, rows: DataFrame, shuffle: bool = True, rows_per_file: int = 0) -> set[Partition]:
+        self.properties["time_zone"] = self.time_zone
+        if table == TRAFFIC:
+            rows = rows.withColumn("day", day_of("ts_ms", self.time_zone))
+        elif table == SUMMARY:
+            rows = rows.withColumn("day", day_of_second("ts_s", self.time_zone))
+        return super().append(table, rows, shuffle, rows_per_file)
+
     def dimensions(self) -> dict[Dimension, DataFrame]:
         return {dimension: self.read(dimension.table) for dimension in DIMENSIONS}
 
@@ -50,10 +63,12 @@ class Warehouse(TableStore):
         if up_to > self.last_id(dimension):
             self.properties.setdefault("last_ids", {})[dimension.kind] = up_to
 
-    def _with_folder_columns(self, table: Table, rows: DataFrame) -> DataFrame:
-        self.properties["time_zone"] = self.time_zone
-        if table == TRAFFIC:
-            return rows.withColumn("day", day_of("ts_ms", self.time_zone))
-        if table == SUMMARY:
-            return rows.withColumn("day", day_of_second("ts_s", self.time_zone))
-        return rows
+    def unsealed(self, days: Collection[ProxyDay]) -> set[ProxyDay]:
+        """Those of the days that have not lost requests to expiry, so that their summaries can be made again."""
+        sealed = self.properties.get("sealed_through", {})
+        return {(numproxy, day) for numproxy, day in days if day.isoformat() > sealed.get(str(numproxy), "")}
+
+    def seal(self, days: Collection[ProxyDay]) -> None:
+        """Record that each proxy's summaries up to these days cover requests that are no longer stored."""
+        for numproxy, day in sorted(self.unsealed(days)):
+            self.properties.setdefault("sealed_through", {})[str(numproxy)] = day.isoformat()

@@ -54,6 +54,16 @@ def test_expiry_keeps_the_bytes_and_writes_no_kept_day(warehouse):
     assert upkeep.expire_requests(warehouse) == set() and warehouse.version == 2
 
 
+def test_no_later_job_loses_the_bytes_of_an_expired_day(warehouse):
+    fill(warehouse, {TRAFFIC: [request(), request(MIDNIGHT_MS + 14 * DAY_MS, numproxy=2)]})
+    upkeep.expire_requests(warehouse)
+    assert SUNDAY not in upkeep.refresh_open_days(warehouse)
+    fill(warehouse, {TRAFFIC: [request(sizeinbytes=5)]})
+    assert SUNDAY not in upkeep.rebuild_broken_days(warehouse)
+    upkeep.expire_requests(warehouse)
+    assert rows_of(warehouse.read(SUMMARY, {SUNDAY}).groupBy("par").sum("sizeinbytes")) == [(1, 105), (2, 105)]
+
+
 def test_a_backfill_touches_only_its_days_and_only_once(spark, warehouse):
     fill(warehouse, {TRAFFIC: [ON_MONDAY]})
     late = records(spark, (MIDNIGHT_MS, "ann"), (MIDNIGHT_MS, "ann"), (MIDNIGHT_MS + 2 * DAY_MS, "ann"))
