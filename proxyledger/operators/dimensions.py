@@ -57,13 +57,26 @@ def number_names(names: DataFrame, count: int, last_id: int) -> DataFrame:
     return ranked.select((F.col("rank").cast("bigint") + last_id + 1).alias("member_id"), "member_name")
 
 
-def encode(records: DataFrame, members: Members) -> DataFrame:
-    """Swap names for ids. An unlisted name gives null, and a name stored twice gives its smallest id."""
-    encoded = records
+def ids_by_name(records: DataFrame, members: Members) -> Members:
+    """The smallest id of each name, since racing loads can have stored a name twice.
+
+    A large dimension is cut down to the names in `records`, which often makes it small enough to broadcast.
+    """
+    smallest = {}
     for dimension, rows in members.items():
         name = dimension.name_column
         ids = rows.groupBy(name).agg(F.min(dimension.id_column).alias(dimension.id_column))
-        encoded = lookup(encoded, _narrowed(ids, records, name), [name], key_source=records).drop(name)
+        if not fits_broadcast(ids):
+            ids = materialize(ids.join(records.select(name).distinct(), name, "semi"))
+        smallest[dimension] = ids
+    return smallest
+
+
+def encode(records: DataFrame, ids: Members) -> DataFrame:
+    """Swap names for the `ids` that `ids_by_name` gave. An unlisted name gives null."""
+    encoded = records
+    for dimension, rows in ids.items():
+        encoded = lookup(encoded, rows, [dimension.name_column], key_source=records).drop(dimension.name_column)
     return encoded
 
 
@@ -87,8 +100,3 @@ def signed_in_requests(requests: DataFrame, logins: DataFrame, addresses: DataFr
     if addresses is None:
         return named
     return lookup(named, addresses, [ADDRESS.id_column], "inner", key_source=requests).drop(ADDRESS.id_column)
-
-
-def _narrowed(ids: DataFrame, records: DataFrame, name: str) -> DataFrame:
-    """Cut a large dimension down to the names in use, which often makes it small enough to broadcast."""
-    return ids if fits_broadcast(ids) else materialize(ids.join(records.select(name).distinct(), name, "semi"))

@@ -17,12 +17,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxyledger.operators.dimensions import encode, number_names, unseen_names
+from proxyledger.functions.clock import day_of
+from proxyledger.operators.dimensions import encode, ids_by_name, number_names, unseen_names
 from proxyledger.operators.parsing import BLANK, classify_lines, is_rejected, is_valid, rejected_lines
 from proxyledger.operators.resume import new_records
 from proxyledger.operators.summaries import summarise
 from proxyledger.schemas import AUDIT_MESSAGE, DIMENSIONS, LOAD_RUNS, QUARANTINE, STAGING, SUMMARY, TRAFFIC, Dimension
-from proxyledger.session import in_parallel, small_frame
+from proxyledger.session import fits_broadcast, in_parallel, small_frame
+from proxyledger.sources.layout import is_clustered
 from proxyledger.sources.log_files import read_log
 from proxyledger.sources.scratch import materialize, scratch_scope
 from proxyledger.sources.warehouse import ProxyDay, Warehouse
@@ -160,9 +162,15 @@ def add_unseen_members(warehouse: Warehouse, records: DataFrame) -> None:
         in_parallel(warehouse.spark, [partial(append, each) for each in DIMENSIONS if each.kind in counts])
 
 
-def append_requests(warehouse: Warehouse, records: DataFrame) -> set[ProxyDay]:
-    """Store records whose names are all in the dimensions, and return the days they belong to."""
-    return warehouse.append(TRAFFIC, encode(records, warehouse.dimensions()))
+def append_requests(warehouse: Warehouse, records: DataFrame, clustered: bool = False) -> set[ProxyDay]:
+    """Store records whose names are all in the dimensions, and return the days they belong to.
+
+    Records that are `clustered` by proxy and day, as those of log files are, need no shuffle at all,
+    unless a dimension is too large to broadcast.
+    """
+    ids = ids_by_name(records, warehouse.dimensions())
+    stays_clustered = clustered and all(map(fits_broadcast, ids.values()))
+    return warehouse.append(TRAFFIC, encode(records, ids), shuffle=not stays_clustered)
 
 
 def open_days(warehouse: Warehouse, proxies: Collection[int], added: Collection[ProxyDay] = ()) -> set[ProxyDay]:
@@ -194,18 +202,24 @@ def summarise_days(warehouse: Warehouse, days: Collection[ProxyDay]) -> set[Prox
 def _publish(warehouse: Warehouse, proxies: Collection[int], progress: Progress) -> dict[int, int]:
     """Move the staged rows of the `proxies` into the star schema, and return how many each had."""
     partitions = {(numproxy,) for numproxy in proxies}
-    staged = warehouse.read(STAGING, partitions)
-    added: dict[int, int] = {}
-    if partitions & warehouse.partitions(STAGING):
-        work = [staged.groupBy("numproxy").count().collect, partial(add_unseen_members, warehouse, staged)]
-        added = dict(in_parallel(warehouse.spark, work)[0])
-    progress("dimensions")
-    added_days = append_requests(warehouse, staged) if added else set()
-    warehouse.drop(STAGING, partitions)
+    added, added_days = [], set()
+    if warehouse.folders(STAGING, partitions):
+        staged = warehouse.read(STAGING, partitions)
+        added, clustered, _ = in_parallel(
+            warehouse.spark,
+            [
+                staged.groupBy("numproxy").count().collect,
+                partial(is_clustered, staged.select("numproxy", day_of("ts_ms", warehouse.time_zone))),
+                partial(add_unseen_members, warehouse, staged),
+            ],
+        )
+        progress("dimensions")
+        added_days = append_requests(warehouse, staged, clustered)
+        warehouse.drop(STAGING, partitions)
     progress("requests")
     summarise_days(warehouse, open_days(warehouse, proxies, added_days))
     progress("summaries")
-    return added
+    return dict(added)
 
 
 def _append_audit_rows(

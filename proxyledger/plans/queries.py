@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxyledger.functions.clock import DAY_MS, HOUR_MS, period_start
-from proxyledger.operators.dimensions import decode, encode, stack_members
+from proxyledger.operators.dimensions import decode, encode, ids_by_name, stack_members
 from proxyledger.operators.parsing import classify_lines, is_valid, parse_records, rejected_lines
 from proxyledger.operators.resume import find_resume_points
 from proxyledger.operators.summaries import daily_totals, site_seconds, user_site_hours
@@ -95,7 +95,7 @@ def extend_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_staged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged records as rows for the request table, by the dimensions as they are."""
     tables = Tables(spark, data_dir)
-    return encode(tables.staging, tables.dimensions()).select(TRAFFIC.columns)
+    return encode(tables.staging, ids_by_name(tables.staging, tables.dimensions())).select(TRAFFIC.columns)
 
 
 def hourly_user_site_usage(spark: SparkSession, data_dir: str) -> DataFrame:

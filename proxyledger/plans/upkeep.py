@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from proxyledger.functions.clock import day_of
 from proxyledger.functions.text import unicode_lower
-from proxyledger.operators.dimensions import encode
+from proxyledger.operators.dimensions import Members, encode, ids_by_name
 from proxyledger.operators.joins import lookup
 from proxyledger.operators.resume import REQUEST_IDENTITY, high_water_marks
 from proxyledger.operators.summaries import daily_totals, summarise
@@ -79,14 +79,7 @@ def fill_missing_ids(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """
     with warehouse.run():
         incomplete = materialize(warehouse.read(TRAFFIC).where(_null_ids() > 0))
-        wanted = incomplete.select(*REQUEST_IDENTITY).distinct()
-        names = [dimension.name_column for dimension in DIMENSIONS]
-        sources = lookup(records.select(*REQUEST_IDENTITY, *names), wanted, REQUEST_IDENTITY, "inner")
-        agreed = sources.groupBy(*REQUEST_IDENTITY).agg(
-            *(F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in names)
-        )
-        found = F.struct(*(dimension.id_column for dimension in DIMENSIONS)).alias("found")
-        fixes = materialize(encode(materialize(agreed), warehouse.dimensions()).select(*REQUEST_IDENTITY, found))
+        fixes = materialize(_logged_ids(incomplete, records, warehouse.dimensions()))
         repaired = _with_fixes(incomplete, fixes)
         days = warehouse.proxy_days(repaired.where(F.col("filled_ids") > 0))
         if days:
@@ -139,6 +132,19 @@ def _null_ids() -> Column:
     return reduce(add, (F.isnull(dimension.id_column).cast("int") for dimension in DIMENSIONS))
 
 
+def _logged_ids(requests: DataFrame, records: DataFrame, members: Members) -> DataFrame:
+    """Per distinct request, the struct `found` with the id of each name on which all its records agree."""
+    names = [dimension.name_column for dimension in members]
+    wanted = requests.select(*REQUEST_IDENTITY).distinct()
+    agreed = materialize(
+        lookup(records.select(*REQUEST_IDENTITY, *names), wanted, REQUEST_IDENTITY, "inner")
+        .groupBy(*REQUEST_IDENTITY)
+        .agg(*(F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in names))
+    )
+    found = F.struct(*(dimension.id_column for dimension in members)).alias("found")
+    return encode(agreed, ids_by_name(agreed, members)).select(*REQUEST_IDENTITY, found)
+
+
 def _with_fixes(requests: DataFrame, fixes: DataFrame) -> DataFrame:
     ids = {d.id_column: F.coalesce(d.id_column, F.col("found")[d.id_column]) for d in DIMENSIONS}
     fixed = lookup(requests, fixes, REQUEST_IDENTITY).withColumns({"null_before": _null_ids(), **ids})

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from proxyledger.session import default_setting, input_bytes
+from proxyledger.session import default_setting, input_bytes, task_bytes
 
-SMALL_INPUT_BYTES = 16 * 1024 * 1024
+# Roughly how much larger rows are in a shuffle than in a Parquet file.
+SHUFFLE_GROWTH = 4
 FOLDERS_WORTH_A_LISTING_JOB = 512
 FILE_OPEN_COST_BYTES = 256 * 1024
 
@@ -17,14 +19,21 @@ FILE_OPEN_COST_BYTES = 256 * 1024
 def spread_over_folders(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle rows so that a small folder gets one file and a large one is written by many tasks.
 
-    Rebalancing goes by bytes. A small input has no folder worth splitting, and its time goes into
-    creating files, so its folders are dealt out to all cores instead.
+    Rebalancing goes by bytes. An input that is smaller than one task's share has no folder worth
+    splitting, and its time goes into creating files, so its folders are dealt out to all cores instead.
     """
-    if keys and input_bytes(rows) <= SMALL_INPUT_BYTES:
+    if keys and input_bytes(rows) * SHUFFLE_GROWTH <= task_bytes(rows.sparkSession):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
     return rows.hint("rebalance", *keys)
 
 
+def is_clustered(folder_keys: DataFrame) -> bool:
+    """Whether rows already lie so close together by folder that writing them as they are gives few files."""
+    pieces = folder_keys.select(F.spark_partition_id().alias("task"), F.xxhash64("*").alias("folder")).distinct()
+    files, tasks, folders = pieces.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("folder")).first()
+    return files <= 2 * (tasks + folders)
+
+
 def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List a moderate number of folders directly, where Spark would start one task for each."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.threshold"

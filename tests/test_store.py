@@ -4,6 +4,7 @@ import pytest
 
 from proxyledger.schemas import Table
 from proxyledger.session import in_parallel, small_frame
+from proxyledger.sources.layout import is_clustered
 from proxyledger.sources.scratch import materialize, scratch_scope, shared_root, work_folder
 from proxyledger.sources.store import ConcurrentRunError, TableStore
 from tests.comparing import rows_of
@@ -69,6 +70,12 @@ def test_changes_need_a_run(store):
         store.drop(NOTES, {(1,)})
 
 
+def test_only_rows_in_folder_order_count_as_clustered(spark):
+    rows = spark.range(1000, numPartitions=10)
+    assert is_clustered(rows.selectExpr("id div 30"))
+    assert not is_clustered(rows.selectExpr("id % 30"))
+
+
 def test_a_scope_frees_only_the_scratch_folders_made_in_it(spark):
     kept = materialize(spark.range(3))
     with scratch_scope():
