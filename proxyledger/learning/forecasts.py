@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from proxyledger.functions.clock import DAY_MS, HOUR_MS, WEEK_HOURS, epoch_second, period_start, week_hour
+from proxyledger.functions.clock import DAY_MS, HOUR_MS, WEEK_HOURS, epoch_second, period_no, period_start, week_hour
 from proxyledger.functions.statuses import is_cache_hit
 from proxyledger.functions.urls import file_extension, path_of
 from proxyledger.operators.joins import lookup
@@ -89,28 +89,31 @@ def _week_slots(traffic: DataFrame, cut_ms: int) -> DataFrame:
         traffic.where(F.col("ts_ms") < cut_ms + WEEK_MS)
         .groupBy("numproxy", period_start("ts_ms", HOUR_MS).alias("hour_ms"))
         .count()
-    )
-    calendar = F.sequence("since_ms", F.lit(cut_ms + WEEK_MS - HOUR_MS), F.lit(HOUR_MS))
+    ).withColumn("slot", week_hour("hour_ms"))
     earlier = F.col("hour_ms") < cut_ms
-    latest_week = earlier & (F.col("hour_ms") >= cut_ms - WEEK_MS)
-    busy = F.percentile_approx("count", BURST_QUANTILE).alias("busy")
-    recurring = F.min(F.when(earlier, F.col("count"))).over(Window.partitionBy("numproxy", "slot"))
-    return (
+    test_week = F.sequence(F.lit(cut_ms).cast("bigint"), F.lit(cut_ms + WEEK_MS - HOUR_MS), F.lit(HOUR_MS))
+    slots = (
         counts.where(earlier)
         .groupBy("numproxy")
-        .agg(period_start(F.min("hour_ms"), DAY_MS).alias("since_ms"), busy)
-        .withColumn("hour_ms", F.explode(calendar))
-        .join(counts, ["numproxy", "hour_ms"], "left")
-        .withColumns({"count": F.zeroifnull("count"), "slot": week_hour("hour_ms")})
-        .withColumn("usual", F.when(earlier, F.least("count", F.greatest("busy", recurring))))
-        .groupBy("numproxy", "slot")
+        .agg(F.min("hour_ms").alias("first_ms"), F.percentile_approx("count", BURST_QUANTILE).alias("busy"))
+        .withColumn("slot_ms", F.explode(test_week))
+        .withColumn("slot", week_hour("slot_ms"))
+        .withColumn("weeks", period_no(F.col("slot_ms") - period_start("first_ms", DAY_MS), WEEK_MS))
+    )
+    by_slot = Window.partitionBy("numproxy", "slot")
+    every_week = F.count_if(earlier).over(by_slot) == F.col("weeks")
+    recurring = F.when(every_week, F.min(F.when(earlier, F.col("count"))).over(by_slot))
+    latest_week = earlier & (F.col("hour_ms") >= cut_ms - WEEK_MS)
+    own_mean = F.try_divide(sum_if(earlier, "usual"), "weeks")
+    return (
+        slots.join(counts, ["numproxy", "slot"], "left")
+        .withColumn("usual", F.least("count", F.greatest("busy", recurring)))
+        .groupBy("numproxy", "slot", "weeks", epoch_second("slot_ms").alias("hour_s"))
         .agg(
-            epoch_second(F.max("hour_ms")).alias("hour_s"),
             sum_if(~earlier, "count").alias("requests"),
             sum_if(latest_week, "count").alias("previous_week"),
             sum_if(latest_week, "usual").alias("latest"),
-            F.count("usual").alias("weeks"),
-            F.avg("usual").alias("own_mean"),
-            (F.var_pop("usual") * F.count("usual")).alias("scatter"),
+            own_mean.alias("own_mean"),
+            F.greatest(sum_if(earlier, F.col("usual") ** 2) - own_mean**2 * F.col("weeks"), F.lit(0)).alias("scatter"),
         )
     )

@@ -3,6 +3,7 @@
 Numbers, hashes and long tokens are recognised by their form. Other variable parts, such as article
 names, are learned: among a host's URLs of one shape, a place in the path is variable if many different
 names stand there, and a name keeps its own template only if it holds a large share of them.
+A host with too few URLs to tell follows the majority of the hosts that have enough of that shape.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from proxyledger.functions.text import digest
 from proxyledger.functions.urls import file_extension, path_of, query_of
 from proxyledger.operators.joins import lookup
-from proxyledger.operators.measures import host, sums, volume
+from proxyledger.operators.measures import host, sum_if, sums, volume
 from proxyledger.schemas import ESCAPED_QUOTE
 from proxyledger.sources.scratch import materialize
 
@@ -40,15 +41,9 @@ def url_templates(traffic: DataFrame, min_variants: int = 5, literal_percent: in
     urls = traffic.where(F.col("http_method") != "CONNECT").groupBy("site").agg(F.lit(1).alias("urls"), *volume())
     paths = materialize(_masked(urls).groupBy(*shape, "stem").agg(*figures).withColumn("path_id", digest("stem")))
 
-    place = [*shape, "place"]
     segments = paths.select(*shape, "path_id", F.posexplode(F.split("stem", "/")).alias("place", "name"))
-    names = materialize(segments.groupBy(*place, "name").agg(F.count("*").alias("uses")))
-    places = names.groupBy(place).agg(F.count("*").alias("variants"), F.sum("uses").alias("all_uses"))
-    variable = lookup(names, places.where(F.col("variants") >= min_variants), place, "inner").where(
-        F.col("uses") * 100 < F.col("all_uses") * literal_percent
-    )
     wildcards = (
-        lookup(segments, materialize(variable), [*place, "name"], "inner")
+        lookup(segments, _variable_names(segments, min_variants, literal_percent), [*shape, "place", "name"], "inner")
         .groupBy(*shape, "path_id")
         .agg(F.collect_list("place").alias("variable_places"))
     )
@@ -59,6 +54,20 @@ def url_templates(traffic: DataFrame, min_variants: int = 5, literal_percent: in
     return paths.join(wildcards, [*shape, "path_id"], "left").groupBy("host", template.alias("template")).agg(*figures)
 
 
+def _variable_names(segments: DataFrame, min_variants: int, literal_percent: int) -> DataFrame:
+    """The names that give way to a wildcard, per host, shape and place."""
+    anywhere = ["depth", "ending", "place"]
+    place = ["host", *anywhere]
+    names = materialize(segments.groupBy(*place, "name").agg(F.count("*").alias("uses")))
+    places = names.groupBy(place).agg((F.count("*") >= min_variants).alias("varies"), F.sum("uses").alias("paths"))
+    usually_varies = sum_if(F.col("varies"), "paths") * 2 > F.sum("paths")
+    votes = places.where(F.col("paths") >= min_variants).groupBy(anywhere).agg(usually_varies.alias("usually_varies"))
+    is_rare = F.col("varies") & (F.col("uses") * 100 < F.col("paths") * literal_percent)
+    follows_others = (F.col("paths") < 2 * min_variants) & F.col("usually_varies")
+    judged = lookup(lookup(names, places, place, "inner"), votes, anywhere, key_source=names)
+    return materialize(judged.where(is_rare | follows_others).select(*place, "name"))
+
+
 def _masked(urls: DataFrame) -> DataFrame:
     """Split each URL into its path without identifiers, `stem`, and an `ending` of extension and parameter names."""
     path = F.coalesce(F.nullif(path_of("site"), F.lit("")), F.lit("/"))

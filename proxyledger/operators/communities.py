@@ -19,6 +19,9 @@ from proxyledger.sources.scratch import materialize
 
 SWEEPS = 4
 
+# Many communities merge at once, so each must gain this share of its own links. Chance ties then merge nothing.
+MIN_MERGE_GAIN = 0.1
+
 
 class Communities(NamedTuple):
     """The `community` and summed link weight, `degree`, of each `user` and of each `item`."""
@@ -85,6 +88,7 @@ def _merged(graph: DataFrame, users: DataFrame, items: DataFrame, total: int) ->
     small, large = F.col("small"), F.col("large")
     gain = F.col("weight") - small["used"] * (large["offered"] / total) - large["used"] * (small["offered"] / total)
     best = F.max(F.struct(gain, "large.community"))["community"]
-    moves = pairs.where(gain > 0).groupBy("small.community").agg(best.alias("target"))
+    worthwhile = gain > (small["used"] + small["offered"]) * MIN_MERGE_GAIN
+    moves = pairs.where(worthwhile).groupBy("small.community").agg(best.alias("target"))
     moved = lookup(items, materialize(moves), ["community"])
     return materialize(moved.select("item", "degree", F.coalesce("target", "community").alias("community")))

@@ -45,7 +45,9 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """The lines of the files that appear in an inbox, as a stream, each with `batch_no` and `numproxy`."""
-    lines = spark.readStream.schema("value string, batch_no int, numproxy bigint").text(inbox, lineSep=_LINE_END)
+    # By default Spark passes over a file that was last changed a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    lines = reader.schema("value string, batch_no int, numproxy bigint").text(inbox, lineSep=_LINE_END)
     return lines.select("batch_no", "numproxy", F.col("value").alias("line"))
 
 

@@ -62,7 +62,7 @@ class InboxFollower(ABC):
 
     def poll(self) -> int:
         """Take in everything that has arrived, and return the number of deliveries applied."""
-        if not Location(self.spark, self.inbox).glob("batch_no=*"):
+        if not Location(self.spark, self.inbox).glob("batch_no=*/numproxy=*/[^._]*"):
             return 0
         arriving = self.prepare(stream_inbox(self.spark, self.inbox))
         schema = StructType([*arriving.schema, StructField("poll_no", IntegerType())])

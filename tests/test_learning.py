@@ -169,6 +169,12 @@ def test_templates_mask_identifiers_and_learn_variable_names(spark):
     ]
 
 
+def test_a_host_with_few_urls_follows_those_with_many(spark):
+    sites = [f"http://big.test/news/{name}.html" for name in "abcdefghij"] + ["http://small.test/press/k.html"]
+    found = templates.url_templates(small_frame(spark, [request(site=site) for site in sites], TRAFFIC.ddl))
+    assert rows_of(found, "host", "template") == [("big.test", "/news/*.html"), ("small.test", "/press/*.html")]
+
+
 def test_templates_account_for_every_request(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
     totals = "SELECT count(DISTINCT site), count(*), sum(sizeinbytes) FROM traffic WHERE http_method <> 'CONNECT'"

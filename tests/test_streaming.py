@@ -1,5 +1,7 @@
 """The log lines here are made up for the tests."""
 
+import os
+
 import pytest
 
 from proxyledger.functions.clock import DAY_MS, MINUTE_MS
@@ -22,6 +24,7 @@ class Inbox:
         logs = self.folder / "inbox" / f"batch_no={self.batch_no}" / "numproxy=1"
         logs.mkdir(parents=True)
         (logs / "access.log").write_text("".join(f"{line}\n" for line in lines))
+        return logs / "access.log"
 
     def open(self, follower, **options):
         return follower(self.spark, str(self.folder / "inbox"), str(self.folder / "live"), **options)
@@ -83,6 +86,13 @@ def test_deliveries_that_piled_up_are_applied_in_order(inbox):
     assert rows_of(inbox.polled(DistinctRecords).result(), "ts_ms", "first_batch") == [(4, 10), (5, 9)]
 
 
+def test_empty_and_very_old_files_are_taken_in(inbox):
+    inbox.deliver()
+    assert inbox.open(DistinctRecords).poll() == 0
+    os.utime(inbox.deliver(log_line(5)), (1, 1))
+    assert rows_of(inbox.polled(DistinctRecords).result(), "ts_ms") == [(5,)]
+
+
 def test_a_late_record_rewrites_only_its_day(inbox):
     inbox.deliver(log_line(MIDNIGHT_MS), log_line(MIDNIGHT_MS + 30 * DAY_MS))
     untouched = max(inbox.polled(HourlyUsage).store.folders(HourlyUsage.output))
