@@ -15,7 +15,7 @@ from proxyledger.operators.parsing import parse_records
 from proxyledger.plans import compaction, load, transfer, upkeep
 from proxyledger.schemas import LOAD_RUNS, QUARANTINE, TRAFFIC, WAREHOUSE_TABLES
 from proxyledger.session import build_session
-from proxyledger.sources.database import DIALECTS, Database, DatabaseOptions
+from proxyledger.sources.database import DIALECTS, EMBEDDED, Database, DatabaseOptions
 from proxyledger.sources.log_files import read_log_folder
 from proxyledger.sources.warehouse import Warehouse
 from proxyledger.streaming.alerts import ChallengeAnswers, ErrorWindows
@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("proxyledger").setLevel(options.log_level.upper())
     try:
         options.command(build_session(options.master), options)
-    except (ValueError, FileNotFoundError) as refusal:
+    except (ValueError, FileNotFoundError, ConnectionError) as refusal:
         parser.error(str(refusal))
     return 0
 
@@ -194,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_database_options(parser: argparse.ArgumentParser) -> None:
     defaults = DatabaseOptions()
     group = parser.add_argument_group("database", f"The password is read from ${PASSWORD_VARIABLE}.")
-    group.add_argument("--db-kind", choices=DIALECTS, default=defaults.kind)
+    group.add_argument("--db-kind", choices=sorted(DIALECTS.keys() - {EMBEDDED}), default=defaults.kind)
     group.add_argument("--db-user", default=defaults.user)
     group.add_argument("--db-host", default=defaults.host)
     group.add_argument("--db-name", default=defaults.name)

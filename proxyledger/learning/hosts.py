@@ -9,13 +9,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proxyledger.functions.clock import MINUTE_MS, period_no
+from proxyledger.functions.clock import MINUTE_MS
 from proxyledger.operators.communities import find_communities
 from proxyledger.operators.dimensions import signed_in_requests
 from proxyledger.operators.graphs import page_rank
 from proxyledger.operators.joins import lookup
 from proxyledger.operators.measures import host, utc_day
-from proxyledger.operators.ordered import with_previous
+from proxyledger.operators.ordered import time_block, with_previous
 from proxyledger.operators.similarity import similar_sets
 from proxyledger.session import shuffle_partitions
 from proxyledger.sources.scratch import materialize
@@ -74,7 +74,7 @@ def centrality(traffic: DataFrame, logins: DataFrame, iterations: int = 20, damp
     moved = (F.col("previous.host") != F.col("host")) & (F.col("ts_ms") - F.col("previous.ts_ms") <= MOVE_WITHIN_MS)
     source = F.when(moved, F.col("previous.host")).otherwise(F.col("host"))
     edges = materialize(
-        with_previous(steps, ["login"], order, period_no("ts_ms", 10 * MINUTE_MS), order)
+        with_previous(steps, ["login"], order, time_block(), order)
         .groupBy(source.alias("source"), F.col("host").alias("target"))
         .agg(F.count_if(moved).alias("weight"))
     )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proxyledger.operators.joins import lookup, repeated_lookup
+from proxyledger.session import union_all
 from proxyledger.sources.scratch import materialize
 
 
@@ -34,23 +37,33 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The `score` of each `node` after a fixed number of iterations from an even start.
 
     `edges` has `source`, `target` and `weight`, and every node is the target of one, if only of weight 0.
-    Only what flows along edges is stored. The rest of the score, including that of nodes without
-    a way out, is the same for everyone, and follows from the scores adding up to 1.
+
+    Each iteration moves scores along the edges and hands all nodes an even share of what is left,
+    including that of nodes without a way out. So the result is a weighted sum of walks: what 0, 1, 2
+    or more steps make of one unit at every node. A step is then one join and one aggregation, and
+    the weights follow at the end from the scores adding up to 1.
     """
+    moves = edges.where(F.col("weight") > 0).withColumnRenamed("source", "node")
+    outflows = moves.groupBy("node").agg(F.sum("weight").alias("outflow"))
+    share = (F.col("weight") * damping / F.col("outflow")).alias("share")
+    shares = materialize(lookup(moves, outflows, ["node"], "inner").select("node", "target", share))
+    along_edges = repeated_lookup(shares, ["node"], "inner")
+    walks = [materialize(edges.select(F.col("target").alias("node"), F.lit(1.0).alias("mass")).distinct())]
+    for _ in range(iterations):
+        arrivals = along_edges(walks[-1]).groupBy(F.col("target").alias("node"))
+        walks.append(materialize(arrivals.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))))
+    stacked = union_all(walk.withColumn("steps", F.lit(steps)) for steps, walk in enumerate(walks))
+    weights = _walk_weights(dict(stacked.groupBy("steps").sum("mass").collect()), iterations)
+    return stacked.groupBy("node").agg(F.sum(F.col("mass") * F.lit(weights)[F.col("steps")]).alias("score"))
 
-    def scores(inflows: DataFrame) -> DataFrame:
-        even_share = inflows.select((1 - F.sum("inflow")) / F.count("*")).scalar()
-        return inflows.select("node", (F.col("inflow") + even_share).alias("score"))
 
-    outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    share = F.zeroifnull(F.try_divide(F.col("weight") * damping, F.col("outflow"))).alias("share")
-    shares = lookup(edges, outflows, ["source"], "inner").select(F.col("source").alias("node"), "target", share)
-    along_edges = repeated_lookup(materialize(shares), ["node"], "inner")
-    inflows = materialize(edges.select(F.col("target").alias("node"), F.lit(0.0).alias("inflow")).distinct())
-    for _ in range(iterations):
-        flows = along_edges(scores(inflows)).groupBy(F.col("target").alias("node"))
-        inflows = materialize(flows.agg(F.sum(F.col("score") * F.col("share")).alias("inflow")))
-    return scores(inflows)
+def _walk_weights(total_mass: Mapping[int, float], iterations: int) -> list[float]:
+    """By number of steps, the even share that was handed out so many iterations before the end."""
+    weights: list[float] = []
+    for _ in range(iterations + 1):
+        under_way = sum(weight * total_mass.get(steps, 0) for steps, weight in enumerate(weights, 1))
+        weights.insert(0, (1 - under_way) / total_mass.get(0, 1))
+    return weights
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

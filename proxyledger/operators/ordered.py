@@ -16,9 +16,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from proxyledger.functions.clock import HOUR_MS, period_no
+from proxyledger.functions.clock import MINUTE_MS, period_no
 from proxyledger.sources.scratch import materialize
 
+# At most 600,000 instants in a block, and about 50,000 blocks in a year.
+BLOCK_MS = 10 * MINUTE_MS
+
 
 class Running(NamedTuple):
     """An aggregate over a key's earlier rows, or over all of them, and how to merge two parts of it."""
@@ -38,6 +41,11 @@ def max_before(value: Column | str) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def min_before(value: Column | str) -> Running:
+    """The minimum over the key's earlier rows; null for its first."""
+    return Running(value, F.min, F.least)
+
+
 def sum_overall(value: Column | str) -> Running:
     return Running(value, F.sum, None)
 
@@ -100,7 +108,7 @@ def over_recent(
     `time` is `ts_ms` unless given; pass its negative to look ahead.
     """
     time = F.col("ts_ms") if time is None else time
-    width = max(HOUR_MS, 4 * reach_ms)
+    width = max(BLOCK_MS, 2 * reach_ms)
     own_block = period_no(time, width)
     blocked = rows.withColumn("_block", F.explode(F.sequence(own_block, period_no(time + reach_ms, width))))
     computed = blocked.withColumn(name, compute(Window.partitionBy(*keys, "_block").orderBy(time)))
@@ -137,6 +145,10 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
+def time_block(ms: Column | str = "ts_ms") -> Column:
+    return period_no(ms, BLOCK_MS)
+
+
 def magnitude_block(value: Column | str, per_e_fold: int = 1024) -> Column:
     """Blocks of equal relative width, for amounts that range over many orders of magnitude."""
     return F.floor(F.asinh(value) * per_e_fold)

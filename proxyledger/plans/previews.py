@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from proxyledger.functions.clock import day_of_second
 from proxyledger.operators.dimensions import Members, stack_by_kind, stack_members
+from proxyledger.operators.joins import lookup
 from proxyledger.operators.measures import sums, utc_day, volume
-from proxyledger.operators.parsing import BLANK, is_rejected, is_valid
-from proxyledger.operators.resume import new_records
+from proxyledger.operators.parsing import BLANK, is_rejected, is_valid, parse_records
+from proxyledger.operators.resume import REQUEST_IDENTITY, high_water_marks, new_records
 from proxyledger.plans.load import parse_for_load
 from proxyledger.session import union_all
 from proxyledger.sources.scratch import materialize
@@ -37,6 +38,31 @@ def load_outcome(lines: DataFrame, traffic: DataFrame, members: Members) -> Data
     )
 
 
+def losses_by_delivery(archive: DataFrame, traffic: DataFrame) -> DataFrame:
+    """The distinct requests that one load per delivery would skip as too old although they were never stored.
+
+    Most skipped records are harmless repeats. These are the others: late lines, files that come out
+    of order, and whatever follows a clock that jumped ahead. Each counts in its first delivery.
+    """
+    records = materialize(parse_records(archive).select("batch_no", *REQUEST_IDENTITY))
+    earlier = Window.partitionBy("numproxy").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
+    marks = materialize(
+        records.groupBy("numproxy", "batch_no")
+        .agg(F.max("ts_ms").alias("latest_ms"))
+        .join(high_water_marks(traffic), "numproxy", "left")
+        .select("numproxy", "batch_no", F.greatest("mark_ms", F.max("latest_ms").over(earlier)).alias("mark_ms"))
+    )
+    first_seen = records.groupBy(*REQUEST_IDENTITY).agg(F.min("batch_no").alias("batch_no"))
+    too_old = lookup(first_seen, marks, ["numproxy", "batch_no"], "inner", key_source=records).where("ts_ms < mark_ms")
+    [oldest_ms] = records.agg(F.min("ts_ms")).first()
+    stored = traffic.where(F.col("ts_ms") >= oldest_ms).select(*REQUEST_IDENTITY).distinct()
+    return (
+        too_old.join(stored, list(REQUEST_IDENTITY), "anti")
+        .groupBy("batch_no", "numproxy", "mark_ms")
+        .agg(*volume(), F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"))
+    )
+
+
 def refresh_work(traffic: DataFrame, summary: DataFrame) -> DataFrame:
     """The proxy days that a refresh would redo, with the summary rows it would discard and the requests it reads."""
     stored = summary.select("numproxy", day_of_second("ts_s").alias("utc_day"), F.lit(1).alias("discarded_rows"))

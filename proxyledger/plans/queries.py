@@ -60,6 +60,12 @@ def preview_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return previews.load_outcome(tables.access_log, tables.traffic, tables.dimensions())
 
 
+def preview_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: the requests that loading each delivery in turn would lose, which call for a backfill."""
+    tables = Tables(spark, data_dir)
+    return previews.losses_by_delivery(tables.access_log, tables.traffic)
+
+
 def preview_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the days that a summary refresh would redo, and how many rows it would discard and read."""
     tables = Tables(spark, data_dir)

@@ -10,7 +10,7 @@ from proxyledger.functions.text import digest
 from proxyledger.operators.dimensions import Members, stack_by_kind, stack_members
 from proxyledger.operators.joins import lookup
 from proxyledger.operators.measures import sum_if, sums
-from proxyledger.operators.ordered import max_before, sum_before, with_running
+from proxyledger.operators.ordered import max_before, sum_before, time_block, with_running
 from proxyledger.operators.parsing import BLANK, classify_lines, is_rejected, is_valid, parse_records
 from proxyledger.operators.summaries import daily_totals
 from proxyledger.schemas import AUDIT_MESSAGE
@@ -155,6 +155,6 @@ def silences(traffic: DataFrame, longer_than_ms: int = HOUR_MS) -> DataFrame:
         F.when(F.col("near_bound"), F.col("ts_ms")).otherwise(F.col("period")).alias("ts_ms"), F.lit(1).alias("n")
     )
     timeline = materialize(union_all([times, bounds.select("ts_ms")]).groupBy("ts_ms").agg(F.count("n").alias("n")))
-    counted = with_running(timeline, [], "ts_ms", period_no("ts_ms", HOUR_MS), earlier=sum_before("n"))
+    counted = with_running(timeline, [], "ts_ms", time_block(), earlier=sum_before("n"))
     signed = F.when(F.col("ts_ms") == F.col("until_ms"), F.col("earlier")).otherwise(-F.col("earlier"))
     return bounds.join(counted, "ts_ms").groupBy(gaps.columns).agg(F.sum(signed).alias("other_requests"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from proxyledger.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, hour_start_s, period_no, period_start
 from proxyledger.operators.measures import sums
-from proxyledger.operators.ordered import exact_percentiles, sum_before, with_running
+from proxyledger.operators.ordered import exact_percentiles, sum_before, time_block, with_running
 from proxyledger.operators.parsing import distinct_lines, parse_records
 from proxyledger.sources.scratch import materialize
 
@@ -32,12 +32,11 @@ def peak_connections(lines: DataFrame) -> DataFrame:
         .groupBy("numproxy", "at_ms")
         .agg(*sums("change"), F.count_if(F.col("change") > 0).alias("opened"))
     )
-    hour = hour_start_s("at_ms")
-    levels = with_running(changes, ["numproxy"], "at_ms", hour, open_before=sum_before("change"))
+    levels = with_running(changes, ["numproxy"], "at_ms", time_block("at_ms"), open_before=sum_before("change"))
     level = F.col("open_before") + F.col("change")
     peak = F.max(F.struct(level.alias("level"), (-F.col("at_ms")).alias("earliness")))
     return (
-        levels.groupBy("numproxy", hour.alias("hour_s"))
+        levels.groupBy("numproxy", hour_start_s("at_ms").alias("hour_s"))
         .agg(*sums("opened"), peak["level"].alias("peak_open"), (-peak["earliness"]).alias("peak_ms"))
         .where(F.col("opened") > 0)
     )

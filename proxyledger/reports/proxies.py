@@ -26,7 +26,7 @@ from proxyledger.functions.statuses import http_code, is_cache_hit, is_denied
 from proxyledger.functions.urls import content_type
 from proxyledger.operators.joins import lookup
 from proxyledger.operators.measures import host, sum_if, sums, utc_day, volume
-from proxyledger.operators.ordered import with_previous
+from proxyledger.operators.ordered import time_block, with_previous
 from proxyledger.session import small_frame, union_all
 
 REPORT_TIME_ZONES = ("Europe/Berlin", "Asia/Kolkata")
@@ -113,7 +113,7 @@ def refetches(traffic: DataFrame, statuses: DataFrame, within_ms: int = HOUR_MS)
     )
     repeats = F.when(same_again, F.col("count")).otherwise(F.col("count") - 1)
     return (
-        with_previous(fetches, ["numproxy", "site"], order, period_no("ts_ms", HOUR_MS), order)
+        with_previous(fetches, ["numproxy", "site"], order, time_block(), order)
         .groupBy(host())
         .agg(
             F.sum("count").alias("fetches"),
@@ -136,7 +136,7 @@ def savings_by_lifetime(traffic: DataFrame, statuses: DataFrame, lifetimes_s: Se
     idle_ms = F.col("ts_ms") - F.col("previous.ts_ms")
     hits = F.when(idle_ms <= F.col("lifetime_s") * SECOND_MS, F.col("count")).otherwise(F.col("count") - 1)
     return (
-        with_previous(uses, cached_object, ["ts_ms"], period_no("ts_ms", HOUR_MS), ["ts_ms"])
+        with_previous(uses, cached_object, ["ts_ms"], time_block(), ["ts_ms"])
         .withColumn("lifetime_s", F.explode(F.lit(list(lifetimes_s)).cast("array<bigint>")))
         .groupBy("numproxy", "lifetime_s")
         .agg(

@@ -90,6 +90,12 @@ def host_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.status_breakdown(tables.traffic, tables.statuses)
 
 
+def host_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a host gave nothing but server errors, and when it recovered."""
+    tables = Tables(spark, data_dir)
+    return sites.outages(tables.traffic, tables.statuses)
+
+
 def local_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic by local clock hour and day, across clock changes and in half-hour time zones."""
     return proxies.local_hours(Tables(spark, data_dir).traffic)

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proxyledger.functions.clock import day_of, hour_start_s, monday_of
-from proxyledger.functions.statuses import http_code, is_denied
+from proxyledger.functions.statuses import http_code, is_denied, is_server_error
 from proxyledger.functions.urls import decode_search_phrase, raw_search_phrase, site_key
 from proxyledger.operators.dimensions import decode, is_signed_in
+from proxyledger.operators.joins import lookup
 from proxyledger.operators.measures import host, sums, utc_day, volume
-from proxyledger.operators.ordered import top_per_key
+from proxyledger.operators.ordered import min_before, time_block, top_per_key, with_running
 from proxyledger.schemas import LOGIN, STATUS
+from proxyledger.sources.scratch import materialize
 
 STATUS_CLASSES = ("2", "3", "4", "5")
 
@@ -101,3 +103,26 @@ def status_breakdown(traffic: DataFrame, statuses: DataFrame) -> DataFrame:
         )
         .withColumn("failure_share", F.col("n_5xx") / F.col("requests"))
     )
+
+
+def outages(traffic: DataFrame, statuses: DataFrame, min_errors: int = 3) -> DataFrame:
+    """Each host's runs of at least `min_errors` server errors without a success, and when one next came.
+
+    A success is a 2xx or 3xx answer that did not come from the cache. Other answers say nothing about
+    the host, and a millisecond with a success counts as one in which the host was up.
+    """
+    failed = is_server_error("httpstatus")
+    succeeded = http_code("httpstatus").rlike("^[23]") & ~F.col("httpstatus").contains("HIT")
+    outcomes = statuses.where(failed | succeeded).select("status_id", succeeded.alias("is_up"))
+    answers = lookup(traffic.select(host(), "ts_ms", "status_id"), outcomes, ["status_id"], "inner")
+    instants = materialize(answers.groupBy("host", "ts_ms").agg(F.max("is_up").alias("is_up"), F.count("*").alias("n")))
+    # Going back in time, the errors of one run are those that share their next success.
+    next_success = min_before(F.when(F.col("is_up"), F.col("ts_ms")))
+    return (
+        with_running(instants, ["host"], F.desc("ts_ms"), -time_block(), recovered_ms=next_success)
+        .where(~F.col("is_up"))
+        .groupBy("host", "recovered_ms")
+        .agg(F.min("ts_ms").alias("from_ms"), F.max("ts_ms").alias("last_error_ms"), F.sum("n").alias("errors"))
+        .where(F.col("errors") >= min_errors)
+        .select("host", "from_ms", "last_error_ms", "recovered_ms", "errors")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proxyledger.functions.clock import HOUR_MS, MINUTE_MS, period_no
+from proxyledger.functions.clock import MINUTE_MS, period_no
 from proxyledger.operators.dimensions import decode, is_signed_in, signed_in_requests
 from proxyledger.operators.graphs import connected_components
 from proxyledger.operators.joins import lookup
@@ -16,6 +16,7 @@ from proxyledger.operators.ordered import (
     over_recent,
     sum_before,
     sum_overall,
+    time_block,
     with_next,
     with_running,
     with_session_start,
@@ -56,19 +57,18 @@ def user_sessions(traffic: DataFrame, logins: DataFrame, gap_ms: int = BROWSING_
 def tenancies(traffic: DataFrame, logins: DataFrame, addresses: DataFrame) -> DataFrame:
     """The runs of an address's sightings with one login: from when, last seen when, and until the next one."""
     requests = signed_in_requests(traffic.select("login_id", "ip_id", "ts_ms"), logins, addresses)
-    hour = period_no("ts_ms", HOUR_MS)
     sightings = with_running(
         materialize(requests.groupBy("ipaddress", "ts_ms").agg(F.min("login").alias("login"))),
         ["ipaddress"],
         "ts_ms",
-        hour,
+        time_block(),
         previous=max_before(F.struct("ts_ms", "login")),
         position=sum_before(F.lit(1)),
         all_sightings=sum_overall(F.lit(1)),
         final_ms=max_overall("ts_ms"),
     )
     handovers = sightings.where(~F.col("login").eqNullSafe(F.col("previous.login")))
-    return with_next(handovers, ["ipaddress"], ["ts_ms"], hour, ["ts_ms", "previous", "position"]).select(
+    return with_next(handovers, ["ipaddress"], ["ts_ms"], time_block(), ["ts_ms", "previous", "position"]).select(
         "ipaddress",
         F.col("ts_ms").alias("from_ms"),
         "login",

@@ -1,6 +1,6 @@
 """Partitioned Parquet tables that change together or not at all.
 
-A load writes to seven tables, and Parquet has no transactions. So a run never touches existing
+A load writes to eight tables, and Parquet has no transactions. So a run never touches existing
 files: Spark writes its rows to new folders, `<table>/run_id=<run>/<partition>`, and the run ends by
 publishing one small file that lists the folders now in use. A run that stops earlier leaves nothing
 that readers can see, and of two runs that overlap only the first can publish.
@@ -24,6 +24,7 @@ from proxyledger.sources.layout import packing_by_size, quick_listing, spread_ov
 
 VERSIONS_FOLDER = "_versions"
 
+_WILDCARDS = set("*?[]{}\\")
 _PARSERS = {"bigint": int, "int": int, "date": date.fromisoformat, "string": str}
 
 Partition = tuple[Any, ...]
@@ -49,6 +50,8 @@ class TableStore:
     """The tables under one location, as last published, plus the changes of the open run."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        if _WILDCARDS & set(str(location)):
+            raise ValueError(f"a store's location cannot hold wildcards: {location}")
         self.spark = spark
         self.root = Location(spark, location)
         self.run_id: str | None = None
@@ -57,10 +60,8 @@ class TableStore:
 
     def refresh(self) -> Self:
         """Catch up with what has been published. Every run begins with this."""
-        versions = self.root / VERSIONS_FOLDER
-        names = versions.glob("*.json")
-        state = json.loads((versions / names[-1]).read_text()) if names else {}
-        self.version = int(names[-1].removesuffix(".json")) if names else 0
+        self.version = max(self._versions(), default=0)
+        state = json.loads(self._version_file(self.version).read_text()) if self.version else {}
         self.properties: dict[str, Any] = state.get("properties", {})
         self._folders: dict[str, list[str]] = state.get("folders", {})
         return self
@@ -163,8 +164,13 @@ class TableStore:
 
     def retired_versions(self) -> list[str]:
         """The folder lists of earlier runs. Only the latest is ever read."""
-        versions = self.root / VERSIONS_FOLDER
-        return [f"{versions.path}/{name}" for name in versions.glob("*.json")[:-1]]
+        return [self._version_file(version).path for version in self._versions()[:-1]]
+
+    def _versions(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in (self.root / VERSIONS_FOLDER).glob("*.json")]
+
+    def _version_file(self, version: int) -> Location:
+        return self.root / f"{VERSIONS_FOLDER}/{version:08d}.json"
 
     def _open_run(self) -> str:
         if not self.run_id:
@@ -182,10 +188,14 @@ class TableStore:
         return json.dumps({"properties": self.properties, "folders": folders}, indent=1, sort_keys=True)
 
     def _publish(self) -> None:
+        overtaken = ConcurrentRunError(f"another run has changed {self.root.path}")
+        # A rival's file may since have been cleared away, so its absence alone proves nothing.
+        if max(self._versions(), default=0) != self.version:
+            raise overtaken
         try:
-            (self.root / VERSIONS_FOLDER / f"{self.version + 1:08d}.json").create_text(self._to_json())
+            self._version_file(self.version + 1).create_text(self._to_json())
         except FileExistsError as error:
-            raise ConcurrentRunError(f"another run has changed {self.root.path}") from error
+            raise overtaken from error
         self.version += 1
 
 

@@ -11,7 +11,7 @@ from proxyledger.operators.dimensions import Members, is_signed_in, stack_by_kin
 from proxyledger.operators.ordered import over_recent
 from proxyledger.operators.parsing import parse_records
 from proxyledger.schemas import Table
-from proxyledger.session import union_all
+from proxyledger.session import fits_broadcast, union_all
 from proxyledger.streaming.follower import (
     BY_DAY,
     InboxFollower,
@@ -117,7 +117,10 @@ class UnknownClients(InboxFollower):
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         names = {dimension.kind: dimension.name_column for dimension in self.members}
-        return stack_by_kind(parse_records(lines), names, "member_name", "batch_no", "ts_ms")
+        sightings = stack_by_kind(parse_records(lines), names, "member_name", "batch_no", "ts_ms")
+        # Small dimensions keep known names out of the spool. Large ones are only joined to distinct names later.
+        known = stack_members(self.members)
+        return sightings.join(known, ["kind", "member_name"], "anti") if fits_broadcast(known) else sightings
 
     def merge(self, rows: DataFrame, batch_no: int) -> None:
         name = ["kind", "member_name"]

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from proxyledger.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from proxyledger.operators.dimensions import decode
@@ -110,6 +111,17 @@ def test_a_load_can_be_stopped_after_every_write(spark, warehouse):
     assert [warehouse.read(table).count() for table in (TRAFFIC, SUMMARY, QUARANTINE, STAGING)] == [2, 4, 1, 0]
 
 
+def test_a_task_that_dies_after_writing_some_rows_doubles_none(spark, warehouse):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    lines = lines_of(spark, *(log_line(MIDNIGHT_MS + ms) for ms in range(50))).coalesce(2)
+    load_lines(warehouse, lines.mapInArrow(die_on_first_attempt, lines.schema))
+    assert warehouse.read(TRAFFIC).count() == 50
+
+
 def test_the_id_of_a_deleted_member_is_not_given_out_again(spark, warehouse):
     contents = {
         TRAFFIC: [request(login_id=7, ip_id=None)],

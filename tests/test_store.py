@@ -51,6 +51,22 @@ def test_the_slower_of_two_runs_is_refused(spark, store):
     assert store.partitions(NOTES) == {(1,)}
 
 
+def test_a_slow_run_is_refused_even_after_old_versions_were_cleared_away(spark, store):
+    rival = TableStore(spark, store.root.path)
+    with pytest.raises(ConcurrentRunError), store.run():
+        store.drop(NOTES, {(1,)})
+        for change in range(2):
+            with rival.run():
+                rival.properties["change"] = change
+        for path in rival.retired_versions():
+            Path(path).unlink()
+
+
+def test_a_location_with_wildcards_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="wildcards"):
+        TableStore(spark, str(tmp_path / "store[1]"))
+
+
 def test_retired_folders_spare_live_and_unpublished_ones(spark, store):
     with store.run():
         store.drop(NOTES, {(1,)})

@@ -9,7 +9,7 @@ from proxyledger.plans import transfer, upkeep
 from proxyledger.schemas import LOGIN, SUMMARY, TRAFFIC
 from proxyledger.session import small_frame
 from proxyledger.sources.csv_files import read_csv, write_csv
-from proxyledger.sources.database import DatabaseOptions, embedded_database
+from proxyledger.sources.database import DIALECTS, Database, DatabaseOptions, embedded_database
 from proxyledger.sources.store import RowCountError
 from proxyledger.sources.tables import empty_warehouse, import_tables
 from tests.comparing import in_order, rows_of
@@ -39,6 +39,13 @@ def test_bad_connection_options_are_refused(options):
         DatabaseOptions(**options)
 
 
+def test_a_missing_connector_is_reported_without_the_password(spark, monkeypatch):
+    monkeypatch.setitem(DIALECTS, "postgres", DIALECTS["postgres"]._replace(connector="no.such.Connector"))
+    with pytest.raises(ConnectionError, match="no.such.Connector") as refusal:
+        Database(spark, DatabaseOptions("postgres", password=PASSWORD))
+    assert PASSWORD not in str(refusal.value)
+
+
 def test_the_mirror_follows_the_warehouse_without_logging_the_password(filled, database, caplog):
     caplog.set_level(logging.DEBUG, logger="proxyledger")
     transfer.mirror_to_database(filled, database)
