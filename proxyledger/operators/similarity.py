@@ -34,7 +34,10 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_shared: int =
     )
     sized = lookup(distinct, sizes, ["name"], "inner")
     frequencies = sized.groupBy("item").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
-    shareable = materialize(lookup(sized, materialize(frequencies), ["item"], "inner"))
+    # Numbers sort, join and intersect much faster than names. They are stored, so a retry cannot change them.
+    numbered = materialize(frequencies.withColumn("number", F.monotonically_increasing_id()))
+    shareable = lookup(sized, numbered, ["item"], "inner").withColumn("item", F.col("number"))
+    shareable = materialize(shareable.drop("number"))
 
     largest = sizes.agg(F.max("size")).first()[0] or 1
     pairs = _count_shared(_candidates(shareable, threshold, min_shared), shareable, -(-largest // ITEMS_PER_CHUNK))

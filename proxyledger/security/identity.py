@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proxyledger.functions.clock import MINUTE_MS, period_no
@@ -55,25 +55,29 @@ def user_sessions(traffic: DataFrame, logins: DataFrame, gap_ms: int = BROWSING_
 
 
 def tenancies(traffic: DataFrame, logins: DataFrame, addresses: DataFrame) -> DataFrame:
-    """The runs of an address's sightings with one login: from when, last seen when, and until the next one."""
+    """The runs of an address's sightings with one login: from when, last seen when, and until the next one.
+
+    Runs are first found within blocks of time. Only those pieces are then joined across blocks.
+    """
     requests = signed_in_requests(traffic.select("login_id", "ip_id", "ts_ms"), logins, addresses)
-    sightings = with_running(
-        materialize(requests.groupBy("ipaddress", "ts_ms").agg(F.min("login").alias("login"))),
+    pieces = with_running(
+        materialize(_runs_within_blocks(requests)),
         ["ipaddress"],
-        "ts_ms",
-        time_block(),
-        previous=max_before(F.struct("ts_ms", "login")),
-        position=sum_before(F.lit(1)),
-        all_sightings=sum_overall(F.lit(1)),
-        final_ms=max_overall("ts_ms"),
+        "from_ms",
+        time_block("from_ms"),
+        previous=max_before(F.struct("last_ms", "login")),
+        position=sum_before("sightings"),
+        all_sightings=sum_overall("sightings"),
+        final_ms=max_overall("last_ms"),
     )
-    handovers = sightings.where(~F.col("login").eqNullSafe(F.col("previous.login")))
-    return with_next(handovers, ["ipaddress"], ["ts_ms"], time_block(), ["ts_ms", "previous", "position"]).select(
+    handovers = pieces.where(~F.col("login").eqNullSafe(F.col("previous.login")))
+    of_next = ["from_ms", "previous", "position"]
+    return with_next(handovers, ["ipaddress"], ["from_ms"], time_block("from_ms"), of_next).select(
         "ipaddress",
-        F.col("ts_ms").alias("from_ms"),
+        "from_ms",
         "login",
-        F.coalesce("next.previous.ts_ms", "final_ms").alias("last_seen_ms"),
-        F.col("next.ts_ms").alias("until_ms"),
+        F.coalesce("next.previous.last_ms", "final_ms").alias("last_seen_ms"),
+        F.col("next.from_ms").alias("until_ms"),
         (F.coalesce("next.position", "all_sightings") - F.col("position")).alias("sightings"),
     )
 
@@ -121,3 +125,23 @@ def linked_logins(traffic: DataFrame, logins: DataFrame, addresses: DataFrame) -
         F.count("*").alias("group_logins"), F.sum("addresses").alias("group_addresses")
     )
     return lookup(members, groups, ["group_login"], "inner").select("login", *groups.columns)
+
+
+def _runs_within_blocks(requests: DataFrame) -> DataFrame:
+    """An address has one sighting per millisecond, of the smallest login that it then had."""
+    in_block = Window.partitionBy("ipaddress", "block").orderBy("ts_ms", "login")
+
+    def changes(column: str) -> Column:
+        return ~F.lag(column).over(in_block).eqNullSafe(F.col(column))
+
+    return (
+        requests.distinct()
+        .withColumn("block", time_block())
+        .withColumn("is_sighting", changes("ts_ms"))
+        .where("is_sighting")
+        .withColumn("from_ms", F.when(changes("login"), F.col("ts_ms")))
+        .withColumn("from_ms", F.max("from_ms").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("ipaddress", "block", "from_ms", "login")
+        .agg(F.max("ts_ms").alias("last_ms"), F.count("*").alias("sightings"))
+        .drop("block")
+    )

@@ -8,12 +8,12 @@ instants in the periods before and after, so no close pair is lost at a boundary
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proxyledger.functions.clock import MINUTE_MS, period_no
 from proxyledger.operators.dimensions import signed_in_requests
-from proxyledger.operators.joins import spread
+from proxyledger.operators.joins import lookup, spread
 from proxyledger.sources.scratch import materialize
 
 SIMULTANEOUS_MS = 5 * MINUTE_MS
@@ -27,7 +27,9 @@ def simultaneous_addresses(
     Each comes with the number of its requests that have such a partner, the first of them, and the least gap.
     """
     requests = signed_in_requests(traffic.select("login_id", "ip_id", "ts_ms"), logins, addresses)
-    cells = spread(materialize(_cells(requests, within_ms)), ["login", "period"])
+    requests = requests.withColumn("period", period_no("ts_ms", within_ms))
+    contested = lookup(requests, materialize(_contested_periods(requests)), ["login", "period"], "inner")
+    cells = spread(materialize(_cells(contested)), ["login", "period"])
     a, b = F.col("a"), F.col("b")
     gap_across = F.least(_gap_across_periods(a, b), _gap_across_periods(b, a))
     both_active = _is_active(a) & _is_active(b)
@@ -47,7 +49,22 @@ def simultaneous_addresses(
     )
 
 
-def _cells(requests: DataFrame, period_ms: int) -> DataFrame:
+def _contested_periods(requests: DataFrame) -> DataFrame:
+    """The few periods in or next to which a login used more than one address. No other can hold a pair."""
+    nearby = Window.partitionBy("login").orderBy("period").rangeBetween(-1, 1)
+    return (
+        requests.select("login", "period", "ipaddress")
+        .distinct()
+        .groupBy("login", "period")
+        .agg(F.min("ipaddress").alias("lowest"), F.count("*").alias("addresses"))
+        .withColumn("several", F.max("addresses").over(nearby) > 1)
+        .withColumn("changing", F.min("lowest").over(nearby) != F.max("lowest").over(nearby))
+        .where("several OR changing")
+        .select("login", "period")
+    )
+
+
+def _cells(requests: DataFrame) -> DataFrame:
     """One `cell` per login, period and address that the login used in or next to that period."""
     shift = F.col("shift")
     cell = F.struct(
@@ -56,9 +73,9 @@ def _cells(requests: DataFrame, period_ms: int) -> DataFrame:
         F.min(F.when(shift == -1, F.array_min("instants.ts_ms"))).alias("after_ms"),
     )
     return (
-        requests.groupBy("login", "ipaddress", "ts_ms")
+        requests.groupBy("login", "ipaddress", "period", "ts_ms")
         .count()
-        .groupBy("login", "ipaddress", period_no("ts_ms", period_ms).alias("period"))
+        .groupBy("login", "ipaddress", "period")
         .agg(F.collect_list(F.struct("ts_ms", "count")).alias("instants"))
         .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
         .groupBy("login", (F.col("period") + shift).alias("period"), "ipaddress")
