@@ -19,6 +19,7 @@ from proxyledger.sources.database import DIALECTS, EMBEDDED, Database, DatabaseO
 from proxyledger.sources.log_files import read_log_folder
 from proxyledger.sources.warehouse import Warehouse
 from proxyledger.streaming.alerts import ChallengeAnswers, ErrorWindows
+from proxyledger.streaming.follower import spent_spool_paths
 from proxyledger.streaming.loading import DistinctRecords, ProxyLag, WarehouseLoader
 from proxyledger.streaming.usage import ClientSessions, HourlyUsage, QuotaBlocklist
 
@@ -103,10 +104,9 @@ def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _retired(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print the paths that the warehouse no longer uses, so that their space can be freed."""
-    warehouse = _existing_warehouse(spark, options)
-    folders = [folder for table in (*WAREHOUSE_TABLES, QUARANTINE) for folder in warehouse.retired_folders(table)]
-    for path in folders + warehouse.retired_versions():
+    """Print the paths that a warehouse or live table no longer uses, so that their space can be freed."""
+    store = _existing_warehouse(spark, options)
+    for path in store.retired_paths() + spent_spool_paths(store):
         print(path)
 
 

@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from proxyledger.frames import fits_broadcast, union_all
 from proxyledger.operators.joins import lookup
 from proxyledger.operators.ordered import sum_before, with_running
 from proxyledger.schemas import ADDRESS, LOGIN, NO_LOGIN, Dimension
-from proxyledger.session import fits_broadcast, union_all
 from proxyledger.sources.scratch import materialize
 
 NAMES_PER_TASK = 1_000_000

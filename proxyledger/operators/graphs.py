@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proxyledger.frames import union_all
 from proxyledger.operators.joins import lookup, repeated_lookup
-from proxyledger.session import union_all
 from proxyledger.sources.scratch import materialize
 
 

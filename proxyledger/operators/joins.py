@@ -8,7 +8,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proxyledger.session import fits_broadcast, shuffle_partitions
+from proxyledger.frames import fits_broadcast
+from proxyledger.session import shuffle_partitions
 from proxyledger.sources.scratch import materialize
 
 KEY_BUCKETS = 1 << 16

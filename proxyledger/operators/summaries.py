@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proxyledger.frames import union_all
 from proxyledger.functions.clock import UTC, day_of, day_of_second, epoch_second, hour_start_s, wall_clock_ms
 from proxyledger.functions.urls import site_key
 from proxyledger.schemas import SITE_GRAIN, SUMMARY, USER_GRAIN
-from proxyledger.session import union_all
 
 
 def user_site_hours(traffic: DataFrame, time_zone: str = UTC) -> DataFrame:

@@ -17,13 +17,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proxyledger.frames import fits_broadcast, small_frame
 from proxyledger.functions.clock import day_of
 from proxyledger.operators.dimensions import encode, ids_by_name, number_names, unseen_names
 from proxyledger.operators.parsing import BLANK, classify_lines, is_rejected, is_valid, rejected_lines
 from proxyledger.operators.resume import new_records
 from proxyledger.operators.summaries import summarise
 from proxyledger.schemas import AUDIT_MESSAGE, DIMENSIONS, LOAD_RUNS, QUARANTINE, STAGING, SUMMARY, TRAFFIC, Dimension
-from proxyledger.session import fits_broadcast, in_parallel, small_frame
+from proxyledger.session import in_parallel
 from proxyledger.sources.layout import is_clustered
 from proxyledger.sources.log_files import read_log
 from proxyledger.sources.scratch import materialize, scratch_scope

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from proxyledger.frames import union_all
 from proxyledger.functions.clock import day_of_second
 from proxyledger.operators.dimensions import Members, stack_by_kind, stack_members
 from proxyledger.operators.joins import lookup
@@ -12,7 +13,6 @@ from proxyledger.operators.measures import sums, utc_day, volume
 from proxyledger.operators.parsing import BLANK, is_rejected, is_valid, parse_records
 from proxyledger.operators.resume import REQUEST_IDENTITY, high_water_marks, new_records
 from proxyledger.plans.load import parse_for_load
-from proxyledger.session import union_all
 from proxyledger.sources.scratch import materialize
 
 

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proxyledger.frames import union_all
 from proxyledger.functions.clock import DAY_MS, HOUR_MS, period_start
 from proxyledger.operators.dimensions import decode, encode, ids_by_name, stack_members
 from proxyledger.operators.parsing import classify_lines, is_valid, parse_records, rejected_lines
@@ -19,7 +20,7 @@ from proxyledger.operators.resume import find_resume_points
 from proxyledger.operators.summaries import daily_totals, site_seconds, user_site_hours
 from proxyledger.plans import compaction, load, previews, transfer, upkeep
 from proxyledger.schemas import DIMENSIONS, LOAD_RUNS, LOGIN, QUARANTINE, STAGING, SUMMARY, TRAFFIC, USER_GRAIN
-from proxyledger.session import in_parallel, union_all
+from proxyledger.session import in_parallel
 from proxyledger.sources.database import embedded_database
 from proxyledger.sources.log_files import read_log_folder, restore_deliveries, restore_log_files
 from proxyledger.sources.scratch import materialize, work_folder

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from proxyledger.frames import small_frame, union_all
 from proxyledger.functions.clock import HOUR_MS, day_of_second, period_no, period_start
 from proxyledger.functions.text import digest
 from proxyledger.operators.dimensions import Members, stack_by_kind, stack_members
@@ -14,7 +15,6 @@ from proxyledger.operators.ordered import max_before, sum_before, time_block, wi
 from proxyledger.operators.parsing import BLANK, classify_lines, is_rejected, is_valid, parse_records
 from proxyledger.operators.summaries import daily_totals
 from proxyledger.schemas import AUDIT_MESSAGE
-from proxyledger.session import small_frame, union_all
 from proxyledger.sources.scratch import materialize
 
 LINES_PER_BLOCK = 50_000

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proxyledger.frames import small_frame, union_all
 from proxyledger.functions.clock import (
     HOUR_MS,
     MINUTE_MS,
@@ -27,7 +28,6 @@ from proxyledger.functions.urls import content_type
 from proxyledger.operators.joins import lookup
 from proxyledger.operators.measures import host, sum_if, sums, utc_day, volume
 from proxyledger.operators.ordered import time_block, with_previous
-from proxyledger.session import small_frame, union_all
 
 REPORT_TIME_ZONES = ("Europe/Berlin", "Asia/Kolkata")
 LIFETIMES_S = (60, 600, 3_600, 86_400, 604_800)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from proxyledger.frames import union_all
 from proxyledger.functions.addresses import UNKNOWN_SUBNET, subnet_of
 from proxyledger.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, day_of, day_of_second, month_label, period_no
 from proxyledger.operators.dimensions import decode, is_signed_in, signed_in_requests, stack_by_kind
@@ -13,7 +14,6 @@ from proxyledger.operators.measures import host, sums, utc_day, volume
 from proxyledger.operators.ordered import magnitude_block, sum_before, sum_overall, top_per_key, with_running
 from proxyledger.operators.resume import refresh_cut_offs
 from proxyledger.schemas import ADDRESS, LOGIN, USER_GRAIN
-from proxyledger.session import union_all
 from proxyledger.sources.scratch import materialize
 
 DAILY_QUOTA_BYTES = 10_000_000

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from proxyledger.frames import union_all
 from proxyledger.functions.clock import MINUTE_MS, period_no
 from proxyledger.operators.dimensions import decode, is_signed_in, signed_in_requests
 from proxyledger.operators.graphs import connected_components
@@ -22,7 +23,6 @@ from proxyledger.operators.ordered import (
     with_session_start,
 )
 from proxyledger.schemas import ADDRESS
-from proxyledger.session import union_all
 from proxyledger.sources.scratch import materialize
 
 BROWSING_GAP_MS = 30 * MINUTE_MS

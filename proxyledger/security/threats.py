@@ -7,6 +7,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from proxyledger.frames import union_all
 from proxyledger.functions.clock import MINUTE_MS, SECOND_MS
 from proxyledger.functions.statuses import is_denied
 from proxyledger.operators.dimensions import is_signed_in, signed_in_requests
@@ -14,7 +15,6 @@ from proxyledger.operators.joins import lookup, repeated_lookup, spread
 from proxyledger.operators.measures import host, sums, utc_day
 from proxyledger.operators.ordered import over_recent
 from proxyledger.schemas import ADDRESS, LOGIN
-from proxyledger.session import union_all
 from proxyledger.sources.scratch import materialize
 
 SUSPECT_TRANSFER_BYTES = 1_000_000_000

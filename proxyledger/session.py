@@ -1,19 +1,15 @@
-"""Spark session set-up, and small helpers for working with a session."""
+"""Start a Spark session, read its settings and run actions on it side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from functools import reduce
 from typing import Any
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 # A load builds a few hundred small plans, and loads repeat: keep their compiled code and skip call-site tracing.
 STARTUP_SETTINGS = {
@@ -22,7 +18,7 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# These only affect speed. No result depends on a session setting, not even on its time zone.
+# These only affect speed. No exact result depends on a session setting, not even on its time zone.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -66,32 +62,8 @@ def task_bytes(spark: SparkSession) -> int:
     return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark expects `rows` to have is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all the sources that `rows` is computed from."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
-    """Turn a few rows of job metadata into a DataFrame that needs no Python worker to read."""
-    schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions together, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
-
-
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, matched by column name; a column that a part lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

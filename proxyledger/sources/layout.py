@@ -8,7 +8,8 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxyledger.session import default_setting, input_bytes, task_bytes
+from proxyledger.frames import input_bytes
+from proxyledger.session import default_setting, task_bytes
 
 # Roughly how much larger rows are in a shuffle than in a Parquet file.
 SHUFFLE_GROWTH = 4

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxyledger.session import small_frame
+from proxyledger.frames import small_frame
 from proxyledger.sources.filesystem import NO_SIDE_FILES, Location
 from proxyledger.sources.scratch import work_folder
 

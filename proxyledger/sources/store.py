@@ -17,8 +17,8 @@ from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from proxyledger.frames import small_frame
 from proxyledger.schemas import Table
-from proxyledger.session import small_frame
 from proxyledger.sources.filesystem import NO_SIDE_FILES, Location, NewFolder
 from proxyledger.sources.layout import packing_by_size, quick_listing, spread_over_folders
 
@@ -142,7 +142,7 @@ class TableStore:
         return {_parse_folder(table, path).partition for path in written}
 
     def drop(self, table: Table, partitions: Collection[Partition]) -> None:
-        """Take partitions out of a table. Their files stay until `retired_folders` are cleared away."""
+        """Take partitions out of a table. Their files stay until `retired_paths` are cleared away."""
         self._open_run()
         if table.name in self._folders:
             self._folders[table.name] = [f.path for f in self.folders(table) if f.partition not in partitions]
@@ -152,19 +152,22 @@ class TableStore:
         self.drop(table, self.partitions(table) if partitions is None else partitions)
         self.append(table, rows)
 
-    def retired_folders(self, table: Table) -> list[str]:
-        """The folders that were dropped, replaced or left by stopped runs, and whose space can be freed.
+    def retired_paths(self) -> list[str]:
+        """What was dropped, replaced or left by stopped runs, and the folder lists of earlier runs.
 
-        They are listed rather than deleted, because a report that began earlier may still read them.
+        Their space can be freed. They are listed rather than deleted, because a report that began
+        earlier may still read them.
         """
-        pattern = "/".join(f"{key}=*" for key in ["run_id", *table.folder_types])
-        unused = set((self.root / table.name).glob(pattern)) - set(self._folders.get(table.name, []))
-        unpublished = f"run_id={self.version + 1:08d}"
-        return [f"{self.root.path}/{table.name}/{path}" for path in sorted(unused) if path < unpublished]
-
-    def retired_versions(self) -> list[str]:
-        """The folder lists of earlier runs. Only the latest is ever read."""
-        return [self._version_file(version).path for version in self._versions()[:-1]]
+        retired = [self._version_file(version).path for version in self._versions() if version < self.version]
+        for run_path in self.root.glob("*/run_id=*"):
+            name, run_folder = run_path.split("/")
+            in_use = {path for path in self._folders.get(name, []) if path.startswith(run_folder)}
+            if in_use:
+                siblings = (self.root / name).glob(run_folder + "/*=*" * min(in_use).count("/"))
+                retired += [f"{self.root.path}/{name}/{path}" for path in siblings if path not in in_use]
+            elif run_folder < f"run_id={self.version + 1:08d}":
+                retired.append(f"{self.root.path}/{run_path}")
+        return retired
 
     def _versions(self) -> list[int]:
         return [int(name.removesuffix(".json")) for name in (self.root / VERSIONS_FOLDER).glob("*.json")]

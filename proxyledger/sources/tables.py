@@ -8,6 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proxyledger.frames import union_all
 from proxyledger.schemas import (
     ACCESS_LOG,
     ADDRESS,
@@ -22,7 +23,7 @@ from proxyledger.schemas import (
     Dimension,
     Table,
 )
-from proxyledger.session import in_parallel, union_all
+from proxyledger.session import in_parallel
 from proxyledger.sources.filesystem import Location
 from proxyledger.sources.scratch import work_folder
 from proxyledger.sources.store import VERSIONS_FOLDER

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proxyledger.frames import fits_broadcast, union_all
 from proxyledger.functions.clock import MINUTE_MS, SECOND_MS, day_of, day_of_second
 from proxyledger.functions.statuses import is_challenge, is_server_error
 from proxyledger.operators.dimensions import Members, is_signed_in, stack_by_kind, stack_members
 from proxyledger.operators.ordered import over_recent
 from proxyledger.operators.parsing import parse_records
 from proxyledger.schemas import Table
-from proxyledger.session import fits_broadcast, union_all
-from proxyledger.streaming.follower import (
+from proxyledger.streaming.follower import InboxFollower
+from proxyledger.streaming.state import (
     BY_DAY,
-    InboxFollower,
     append_unseen,
     days_of,
     hours_touched,

@@ -3,39 +3,28 @@
 A Structured Streaming query finds the new files, parses them, and appends the result to a Parquet
 spool. Each spooled delivery is then merged into the tables in one run, which also records how far
 the spool has been applied. A stop at any point, or a replay, therefore neither loses nor doubles rows.
-
-Records can be days late and one proxy's clock can run ahead of the others, so a watermark would
-drop rows, and a state store without one would hold every line ever seen. The state therefore lies
-in tables with one folder per day of event time, and a delivery reads only the days it touches.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
-from datetime import date, timedelta
-from typing import TypeVar
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from proxyledger.functions.clock import DAY_MS, HOUR_MS, day_of, period_start
-from proxyledger.functions.text import digest
-from proxyledger.operators.parsing import parse_records
 from proxyledger.schemas import Table
 from proxyledger.sources.filesystem import NO_SIDE_FILES, Location
 from proxyledger.sources.log_files import restore_deliveries, stream_inbox
 from proxyledger.sources.scratch import scratch_scope, work_folder
-from proxyledger.sources.store import Partition, TableStore
+from proxyledger.sources.store import TableStore
 
-BY_DAY = "day date"
+SPOOL_FOLDER = "spool"
 
 # How long the stream's log remembers spooled files. It forgets only while spooling, when all are applied.
 SPOOL_RETENTION = "7d"
 
-_EPOCH = date(1970, 1, 1)
-
 
 class InboxFollower(ABC):
     """Keeps the table `output` at `location` current. A new object carries on where the last one stopped.
@@ -50,7 +39,7 @@ class InboxFollower(ABC):
         self.spark = spark
         self.inbox = inbox
         self.store = self.store_type(spark, location)
-        self._spool = self.store.root / "spool"
+        self._spool = self.store.root / SPOOL_FOLDER
 
     @abstractmethod
     def prepare(self, lines: DataFrame) -> DataFrame:
@@ -68,7 +57,7 @@ class InboxFollower(ABC):
         schema = StructType([*arriving.schema, StructField("poll_no", IntegerType())])
         left_by_stopped_poll = self._apply_spooled(schema)
         (
-            arriving.withColumn("poll_no", F.lit(self._position()[0] + 1))
+            arriving.withColumn("poll_no", F.lit(_position(self.store)[0] + 1))
             .writeStream.partitionBy("poll_no", "batch_no")
             .options(checkpointLocation=(self.store.root / "checkpoint").path, retention=SPOOL_RETENTION)
             .options(**NO_SIDE_FILES)
@@ -81,31 +70,30 @@ class InboxFollower(ABC):
     def result(self) -> DataFrame:
         return self.store.read(self.output)
 
-    def _position(self) -> tuple[int, ...]:
-        """The poll and batch number of the last delivery applied."""
-        return tuple(self.store.properties.get("applied", [0]))
-
     def _apply_spooled(self, schema: StructType) -> int:
         """Apply, in order, the spooled deliveries after the position. Reads see only what the stream committed."""
         self.store.refresh()
-        last_poll = self._position()[0]
+        last_poll = _position(self.store)[0]
         folders = self._spool.glob(f"poll_no={{{last_poll},{last_poll + 1}}}/batch_no=*")
         spooled = sorted(tuple(int(part.split("=")[1]) for part in folder.split("/")) for folder in folders)
-        pending = [position for position in spooled if position > self._position()]
+        pending = [position for position in spooled if position > _position(self.store)]
         for poll_no, batch_no in pending:
             spool = self.spark.read.schema(schema).parquet(self._spool.path)
             delivery = spool.where((F.col("poll_no") == poll_no) & (F.col("batch_no") == batch_no))
             with scratch_scope(), self.store.run():
-                if (poll_no, batch_no) > self._position():
+                if (poll_no, batch_no) > _position(self.store):
                     self.merge(delivery.drop("poll_no", "batch_no"), batch_no)
                     self.store.properties["applied"] = [poll_no, batch_no]
         return len(pending)
 
 
-Follower = TypeVar("Follower", bound=InboxFollower)
+def spent_spool_paths(store: TableStore) -> list[str]:
+    """The spool folders of a follower's store that have been applied, so that their space can be freed."""
+    spool, last_poll = store.root / SPOOL_FOLDER, _position(store)[0]
+    return [f"{spool.path}/{name}" for name in spool.glob("poll_no=*") if int(name.split("=")[1]) < last_poll]
 
 
-def replay(archive: DataFrame, open_follower: Callable[[SparkSession, str, str], Follower]) -> Follower:
+def replay(archive: DataFrame, open_follower: Callable[[SparkSession, str, str], InboxFollower]) -> InboxFollower:
     """Deliver archived logs to a scratch inbox one by one. Each is met by a restarted follower."""
     spark = archive.sparkSession
     inbox, location = work_folder(spark, "inbox"), work_folder(spark, "live").path
@@ -115,47 +103,6 @@ def replay(archive: DataFrame, open_follower: Callable[[SparkSession, str, str],
     return open_follower(spark, inbox.path, location)
 
 
-def identified_records(lines: DataFrame) -> DataFrame:
-    """Valid lines with a `line_digest`, which together with `numproxy` recognises a line that comes again."""
-    return parse_records(lines).withColumn("line_digest", digest("line"))
-
-
-def seen_lines_table(ddl: str) -> Table:
-    """The memory of the lines already counted, with the columns `ddl` that a follower needs of each."""
-    return Table("seen_lines", f"numproxy bigint, line_digest binary, ts_ms bigint, {ddl}", BY_DAY)
-
-
-def hours_touched(rows: DataFrame) -> set[int]:
-    """The starts of the hours in which a delivery has rows, in epoch milliseconds."""
-    return {hour_ms for (hour_ms,) in rows.select(period_start("ts_ms", HOUR_MS)).distinct().collect()}
-
-
-def in_hours(hours: Collection[int], shift_ms: int = 0) -> Column:
-    """Whether `ts_ms`, moved by `shift_ms`, lies in one of the hours."""
-    return period_start(F.col("ts_ms") + shift_ms, HOUR_MS).isin(list(hours))
-
-
-def days_of(hours: Collection[int], back_ms: int = 0, ahead_ms: int = 0) -> set[Partition]:
-    """The day partitions that these hours lie in, if each is stretched back and ahead."""
-    return {
-        (_EPOCH + timedelta(day_no),)
-        for hour_ms in hours
-        for day_no in range((hour_ms - back_ms) // DAY_MS, (hour_ms + HOUR_MS - 1 + ahead_ms) // DAY_MS + 1)
-    }
-
-
-def append_unseen(
-    store: TableStore,
-    table: Table,
-    rows: DataFrame,
-    hours: Collection[int],
-    identity: Sequence[str] = ("numproxy", "line_digest"),
-) -> DataFrame:
-    """Append, once each, the rows that `table` does not hold yet, and return them.
-
-    A repeat has the time of its original, so only the stored rows of the delivery's `hours` are compared.
-    """
-    stored = store.read(table, days_of(hours)).where(in_hours(hours))
-    unseen = rows.distinct().join(stored, list(identity), "anti")
-    store.append(table, unseen.withColumn("day", day_of("ts_ms")), shuffle=False)
-    return store.read_run(table, store.run_id)
+def _position(store: TableStore) -> tuple[int, ...]:
+    """The poll and batch number of the last delivery applied."""
+    return tuple(store.properties.get("applied", [0]))

@@ -12,7 +12,8 @@ from proxyledger.plans.load import load_parsed, parse_for_load
 from proxyledger.schemas import LOAD_RUNS, STAGING, TRAFFIC, Table
 from proxyledger.sources.scratch import materialize
 from proxyledger.sources.warehouse import Warehouse
-from proxyledger.streaming.follower import BY_DAY, InboxFollower, append_unseen, hours_touched
+from proxyledger.streaming.follower import InboxFollower
+from proxyledger.streaming.state import BY_DAY, append_unseen, hours_touched
 
 
 class WarehouseLoader(InboxFollower):

@@ -7,15 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proxyledger.frames import union_all
 from proxyledger.functions.clock import MINUTE_MS, day_of, day_of_second, hour_start_s, month_label, period_no
 from proxyledger.functions.urls import site_key
 from proxyledger.operators.dimensions import is_signed_in
 from proxyledger.operators.ordered import with_session_start
 from proxyledger.schemas import Table
-from proxyledger.session import union_all
-from proxyledger.streaming.follower import (
+from proxyledger.streaming.follower import InboxFollower
+from proxyledger.streaming.state import (
     BY_DAY,
-    InboxFollower,
     append_unseen,
     days_of,
     hours_touched,

@@ -5,10 +5,10 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import functions as F
 
+from proxyledger.frames import small_frame
 from proxyledger.functions import clock, urls
 from proxyledger.functions.addresses import subnet_of
 from proxyledger.functions.text import ascii_lower, unicode_lower
-from proxyledger.session import small_frame
 
 
 def apply(spark, function, values, kind="string"):

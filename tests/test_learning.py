@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from proxyledger.frames import small_frame
 from proxyledger.functions.clock import DAY_MS, HOUR_MS
 from proxyledger.learning import forecasts, hosts, templates, users
 from proxyledger.operators.measures import latest_midnight_ms
 from proxyledger.schemas import LOGIN, STATUS, TRAFFIC
-from proxyledger.session import small_frame
 from proxyledger.sources.tables import Tables
 from proxyledger.sql import with_subqueries
 from tests.comparing import assert_same_rows, connect, rows_of

@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
+from proxyledger.frames import small_frame
 from proxyledger.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from proxyledger.operators.dimensions import decode
 from proxyledger.plans.load import STEPS, load_lines, load_log
 from proxyledger.schemas import ADDRESS, LOAD_RUNS, LOGIN, QUARANTINE, STAGING, STATUS, SUMMARY, TRAFFIC
-from proxyledger.session import small_frame
 from proxyledger.sources.tables import import_tables
 from proxyledger.sources.warehouse import Warehouse
 from tests.comparing import rows_of

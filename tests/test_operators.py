@@ -7,10 +7,11 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from proxyledger.frames import small_frame
 from proxyledger.functions.clock import HOUR_MS, period_no
 from proxyledger.operators import dimensions, joins, ordered, similarity
 from proxyledger.operators.graphs import connected_components
-from proxyledger.session import default_setting, small_frame
+from proxyledger.session import default_setting
 from tests.comparing import assert_same_rows, in_order, rows_of
 
 

@@ -4,8 +4,8 @@ import gzip
 
 import pytest
 
+from proxyledger.frames import small_frame
 from proxyledger.operators.parsing import classify_lines, parse_records
-from proxyledger.session import small_frame
 from proxyledger.sources.log_files import read_log, read_log_folder, restore_log_files
 from tests.comparing import in_order, rows_of
 from tests.samples import log_line

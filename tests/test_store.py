@@ -2,8 +2,9 @@ from pathlib import Path
 
 import pytest
 
+from proxyledger.frames import small_frame
 from proxyledger.schemas import Table
-from proxyledger.session import in_parallel, small_frame
+from proxyledger.session import in_parallel
 from proxyledger.sources.layout import is_clustered
 from proxyledger.sources.scratch import materialize, scratch_scope, shared_root, work_folder
 from proxyledger.sources.store import ConcurrentRunError, TableStore
@@ -58,7 +59,7 @@ def test_a_slow_run_is_refused_even_after_old_versions_were_cleared_away(spark,
         for change in range(2):
             with rival.run():
                 rival.properties["change"] = change
-        for path in rival.retired_versions():
+        for path in rival.retired_paths():
             Path(path).unlink()
 
 
@@ -67,13 +68,19 @@ def test_a_location_with_wildcards_is_refused(spark, tmp_path):
         TableStore(spark, str(tmp_path / "store[1]"))
 
 
-def test_retired_folders_spare_live_and_unpublished_ones(spark, store):
+def test_retired_paths_spare_live_and_unpublished_folders(spark, store):
+    dropped, kept = store.folders(NOTES)
+    with pytest.raises(KeyboardInterrupt), store.run() as stopped_run:
+        store.append(NOTES, notes(spark, (2, "lost")))
+        raise KeyboardInterrupt
     with store.run():
-        store.drop(NOTES, {(1,)})
+        store.drop(NOTES, {dropped.partition})
     with store.run():
         store.append(NOTES, notes(spark, (3, "c")))
-        [retired] = TableStore(spark, store.root.path).retired_folders(NOTES)
-    assert retired.endswith("shelf=1") and Path(retired).is_dir()
+        retired = TableStore(spark, store.root.path).retired_paths()
+    expected = ["_versions/00000001.json", f"notes/{dropped.path}", f"notes/run_id={stopped_run}"]
+    assert retired == [f"{store.root.path}/{path}" for path in expected]
+    assert all(Path(path).exists() for path in retired) and kept in store.folders(NOTES)
 
 
 def test_only_the_wanted_partitions_are_read(store):

@@ -1,12 +1,14 @@
 """The log lines here are made up for the tests."""
 
 import os
+import shutil
 
 import pytest
 
 from proxyledger.functions.clock import DAY_MS, MINUTE_MS
 from proxyledger.schemas import LOAD_RUNS, QUARANTINE, SUMMARY
 from proxyledger.streaming.alerts import ChallengeAnswers, ErrorWindows
+from proxyledger.streaming.follower import spent_spool_paths
 from proxyledger.streaming.loading import DistinctRecords, ProxyLag, WarehouseLoader
 from proxyledger.streaming.usage import ClientSessions, HourlyUsage, QuotaBlocklist
 from tests.comparing import rows_of
@@ -102,6 +104,17 @@ def test_a_late_record_rewrites_only_its_day(inbox):
     assert untouched in usage.store.folders(HourlyUsage.output)
 
 
+def test_a_follower_carries_on_once_retired_paths_are_cleared_away(inbox):
+    for ts_ms in (1, 2):
+        inbox.deliver(log_line(ts_ms))
+        store = inbox.polled(HourlyUsage).store
+    [spent] = spent_spool_paths(store)
+    for path in [spent, *store.retired_paths()]:
+        (shutil.rmtree if os.path.isdir(path) else os.remove)(path)
+    inbox.deliver(log_line(1), log_line(3))
+    assert rows_of(inbox.polled(HourlyUsage).result(), "requests") == [(3,)]
+
+
 def test_a_late_record_joins_two_sessions_across_midnight(inbox):
     start, gap = MIDNIGHT_MS - MINUTE_MS, 15 * MINUTE_MS
     inbox.deliver(log_line(start), log_line(start + 2 * gap))

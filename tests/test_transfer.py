@@ -4,10 +4,10 @@ import logging
 
 import pytest
 
+from proxyledger.frames import small_frame
 from proxyledger.functions.clock import DAY_MS
 from proxyledger.plans import transfer, upkeep
 from proxyledger.schemas import LOGIN, SUMMARY, TRAFFIC
-from proxyledger.session import small_frame
 from proxyledger.sources.csv_files import read_csv, write_csv
 from proxyledger.sources.database import DIALECTS, Database, DatabaseOptions, embedded_database
 from proxyledger.sources.store import RowCountError

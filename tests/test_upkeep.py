@@ -2,11 +2,11 @@ from datetime import date
 
 import pytest
 
+from proxyledger.frames import small_frame
 from proxyledger.functions.clock import DAY_MS
 from proxyledger.plans import upkeep
 from proxyledger.plans.compaction import compact, rows_by_file
 from proxyledger.schemas import LOGIN, LOGIN_MERGES, STAGING, STALE_DAYS, SUMMARY, TRAFFIC
-from proxyledger.session import small_frame
 from proxyledger.sources.store import RowCountError
 from proxyledger.sources.tables import import_tables
 from tests.comparing import in_order, rows_of
