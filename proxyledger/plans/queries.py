@@ -76,7 +76,7 @@ def preview_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after the leftovers of each proxy with lines gave way to its records that are not stored yet."""
     tables = Tables(spark, data_dir)
-    copy = partial(tables.working_copy, [STAGING, TRAFFIC, *DIMENSION_TABLES])
+    copy = partial(tables.copy_beside_requests, [STAGING, *DIMENSION_TABLES])
     warehouse, parsed = in_parallel(spark, [copy, partial(materialize, load.parse_for_load(tables.access_log))])
     load.stage_records(warehouse, parsed.where(is_valid()), load.count_lines(parsed))
     return warehouse.read(STAGING)
@@ -192,14 +192,14 @@ def publish_staged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary table after each proxy's last summarised day and all later ones were redone."""
-    warehouse = Tables(spark, data_dir).working_copy([TRAFFIC, SUMMARY])
+    warehouse = Tables(spark, data_dir).copy_beside_requests([SUMMARY])
     upkeep.refresh_open_days(warehouse)
     return warehouse.read(SUMMARY)
 
 
 def repair_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary table after the days with missing, short or doubled rows were redone."""
-    warehouse = Tables(spark, data_dir).working_copy([TRAFFIC, SUMMARY])
+    warehouse = Tables(spark, data_dir).copy_beside_requests([SUMMARY])
     upkeep.rebuild_broken_days(warehouse)
     return warehouse.read(SUMMARY)
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxyledger.frames import union_all
+from proxyledger.functions.clock import DAY_MS, day_of
 from proxyledger.schemas import (
     ACCESS_LOG,
     ADDRESS,
@@ -26,7 +28,7 @@ from proxyledger.schemas import (
 from proxyledger.session import in_parallel
 from proxyledger.sources.filesystem import Location
 from proxyledger.sources.scratch import work_folder
-from proxyledger.sources.store import VERSIONS_FOLDER
+from proxyledger.sources.store import VERSIONS_FOLDER, Partition
 from proxyledger.sources.warehouse import Warehouse
 
 
@@ -79,16 +81,54 @@ class Tables:
 
     def working_copy(self, tables: Sequence[Table] = WAREHOUSE_TABLES) -> Warehouse:
         """Copy tables into a scratch warehouse, on which a job can be tried without changing the original."""
-        warehouse = empty_warehouse(self.spark, self._warehouse.time_zone if self._warehouse else None)
+        warehouse = empty_warehouse(self.spark, self._time_zone)
         import_tables(warehouse, {table: self.read(table) for table in tables})
         return warehouse
 
+    def copy_beside_requests(self, tables: Sequence[Table]) -> Warehouse:
+        """A `working_copy` for jobs that only read the requests, which are by far the largest table."""
+        warehouse = _BorrowedRequests(self.traffic, work_folder(self.spark, "warehouse").path, self._time_zone)
+        import_tables(warehouse, {table: self.read(table) for table in tables})
+        return warehouse
+
+    @property
+    def _time_zone(self) -> str | None:
+        return self._warehouse.time_zone if self._warehouse else None
+
     @cached_property
     def _warehouse(self) -> Warehouse | None:
         is_warehouse = Location(self.spark, f"{self.data_dir}/{VERSIONS_FOLDER}").exists()
         return Warehouse(self.spark, self.data_dir) if is_warehouse else None
 
 
+class _BorrowedRequests(Warehouse):
+    """A warehouse that reads its requests where they are, and can therefore not change them."""
+
+    def __init__(self, requests: DataFrame, location: str, time_zone: str | None) -> None:
+        super().__init__(requests.sparkSession, location, time_zone)
+        self._requests = requests
+        self._request_days = self.proxy_days(requests)
+
+    def append(self, table: Table, rows: DataFrame, shuffle: bool = True, rows_per_file: int = 0) -> set[Partition]:
+        if table == TRAFFIC:
+            raise ValueError("borrowed requests cannot be changed")
+        return super().append(table, rows, shuffle, rows_per_file)
+
+    def partitions(self, table: Table) -> set[Partition]:
+        return set(self._request_days) if table == TRAFFIC else super().partitions(table)
+
+    def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
+        if table != TRAFFIC:
+            return super().read(table, partitions)
+        if partitions is None:
+            return self._requests
+        first_day = min((day for _, day in partitions), default=date.min)
+        # The bound reaches the files. It lies a day early, so that it holds in every time zone.
+        recent = self._requests.where(F.col("ts_ms") >= (F.unix_date(F.lit(first_day)).cast("bigint") - 1) * DAY_MS)
+        partition = F.concat_ws("/", "numproxy", day_of("ts_ms", self.time_zone))
+        return recent.where(partition.isin([f"{numproxy}/{day}" for numproxy, day in partitions]))
+
+
 def empty_warehouse(spark: SparkSession, time_zone: str | None = None) -> Warehouse:
     """A new warehouse in the shared scratch folder."""
     return Warehouse(spark, work_folder(spark, "warehouse").path, time_zone)

@@ -8,7 +8,8 @@ from proxyledger.plans import upkeep
 from proxyledger.plans.compaction import compact, rows_by_file
 from proxyledger.schemas import LOGIN, LOGIN_MERGES, STAGING, STALE_DAYS, SUMMARY, TRAFFIC
 from proxyledger.sources.store import RowCountError
-from proxyledger.sources.tables import import_tables
+from proxyledger.sources.tables import Tables, import_tables
+from proxyledger.sources.warehouse import Warehouse
 from tests.comparing import in_order, rows_of
 from tests.samples import MIDNIGHT_MS, request
 
@@ -37,6 +38,16 @@ def test_a_refresh_empties_open_days_without_requests(warehouse):
     assert warehouse.partitions(SUMMARY) == {(1, date(2024, 10, 26)), MONDAY}
 
 
+def test_a_trial_on_a_local_time_warehouse_leaves_the_original_alone(spark, tmp_path):
+    original = Warehouse(spark, str(tmp_path), "Pacific/Auckland")
+    fill(original, {TRAFFIC: [request(MIDNIGHT_MS - 1)]})
+    trial = Tables(spark, tmp_path).copy_beside_requests([SUMMARY])
+    assert upkeep.refresh_open_days(trial) == trial.partitions(SUMMARY) == {SUNDAY}
+    assert original.refresh().version == 1
+    with pytest.raises(ValueError, match="borrowed"):
+        fill(trial, {TRAFFIC: [request()]})
+
+
 def test_removing_repeats_makes_summaries_stale_until_they_are_repaired(warehouse):
     fill(warehouse, {TRAFFIC: [request(login_id=None)] * 3 + [ON_MONDAY]})
     assert upkeep.rebuild_broken_days(warehouse) == {SUNDAY, MONDAY}
