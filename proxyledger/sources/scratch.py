@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,12 +52,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free the work folders made inside the block at its end, so that a long-lived job doesn't pile them up."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the work folders made inside the block at its end, so that a long-lived job doesn't pile them up.
+
+    The block is handed a `materialize` for its result, whose table outlives it.
+    """
+    outside = copy_context()
     made: list[NewFolder] = []
     token = _scope.set(made)
     try:
-        yield
+        yield lambda rows: outside.run(materialize, rows)
     finally:
         _scope.reset(token)
         for folder in made:
