@@ -154,6 +154,8 @@ def span_features() -> dict[str, Column]:
         "has_valid_octets": _is_ipv4(F.translate(value, "[]", "")),
         "glued_before": before.rlike(r"([\pL0-9]|[0-9][.,-])\z"),
         "glued_after": after.rlike(r"^([\pL0-9]|[.,-][0-9])"),
+        "number_before": before.rlike(r"[0-9] \z"),
+        "number_after": after.rlike("^ [0-9]"),
         "after_own_cue": F.coalesce(*(F.when(F.col("kind") == kind, _follows_cue(kind)) for kind in KINDS)),
         "after_harmless_cue": _follows_cue("harmless"),
     }

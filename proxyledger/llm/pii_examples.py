@@ -45,7 +45,7 @@ SPELLINGS = (
         ("email", None),
         (
             "~~~~~.~~~~@~~~~~~.com",
-            "~~~é~~@~~~~.fr",
+            "~~~~~é@~~~~.fr",
             "~~~~## @ ~~~~~.org",
             "~~~~~ [at] ~~~~~~ [dot] com",
             "~~~.~~~~(at)~~~~~.de",
@@ -96,7 +96,7 @@ SPELLINGS = (
             "%# %# %# %# %#",
             "978-#-##-######-#",
             "978##########",
-            "#.#.#.#.##",
+            "#.#.9##.#.##",
             "%.#.9##.#",
             "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&",
             "~~~~~~-~~~~-20##",
@@ -104,7 +104,6 @@ SPELLINGS = (
             "~~~~~~ at ~~~~~~.com",
         ),
     ),
-    Spellings(None, ("harmless",), ("#.#.##.#",)),
 )
 
 
