@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +40,8 @@ RULES = {
 RUNGS_PER_DOUBLING = 8
 TIGHTEST_RUNG, LOOSEST_RUNG = -16, 32
 
+_WINDOW_WORDS = ("first", "second", "third")
+
 
 @dataclass(frozen=True)
 class Risk:
@@ -162,21 +166,19 @@ def _factor(rung: Column) -> Column:
 
 
 def _sorted_windows(words: Column) -> Column:
-    """All three-word windows with their starts, equal ones side by side. The hash only makes the sort cheap."""
-
-    def window(word: Column, start: Column) -> Column:
-        three = word, F.get(words, start + 1), F.get(words, start + 2)
-        return F.struct(F.hash(*three).alias("hash"), F.concat_ws(" ", *three).alias("words"), start.alias("start"))
-
-    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), window))
+    """All three-word windows with their starts, equal ones side by side."""
+    count = F.greatest(F.size(words) - 2, F.lit(0))
+    shifted = (F.slice(words, place, count).alias(name) for place, name in enumerate(_WINDOW_WORDS, 1))
+    return F.sort_array(F.slice(F.arrays_zip(*shifted, F.sequence(F.lit(0), count).alias("start")), 1, count))
 
 
 def _repeat_starts(windows: Column) -> Column:
-    def has_twin(window: Column, place: Column) -> Column:
-        before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-        return (window["words"] == before["words"]) | (window["words"] == after["words"])
+    def equals_next(place: Column) -> Column:
+        return reduce(and_, (F.get(windows, place)[name] == F.get(windows, place + 1)[name] for name in _WINDOW_WORDS[::-1]))
 
-    return F.sort_array(F.filter(windows, has_twin)["start"])
+    twins = F.filter(F.sequence(F.lit(0), F.size(windows)), equals_next)
+    starts = F.transform(twins, lambda place: F.array(windows[place]["start"], windows[place + 1]["start"]))
+    return F.sort_array(F.flatten(starts))
 
 
 def _words_covered(starts: Column) -> Column:
