@@ -21,7 +21,7 @@ from proxyledger.llm.corpus import document_key, working_space
 from proxyledger.llm.ordinal import SparseRows, chances_above, fit_ordinal
 from proxyledger.sources.scratch import materialize
 
-PREFIX_BYTES = (3, 4, 5, 6)
+PREFIX_BYTES = range(3, 8)
 # The likelihood-ratio statistic that a term unrelated to the labels exceeds about once in ten thousand.
 LEAST_EVIDENCE = 15.0
 
