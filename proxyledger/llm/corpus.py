@@ -48,12 +48,25 @@ def unpack_with_text(packed: DataFrame, text: Column) -> DataFrame:
     return packed.select("row", text.alias("new_text")).select(row.alias("row")).select("row.*")
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, without computing or copying `value` again for each element of an array function in `use`."""
+    return F.transform(F.array(value), use)[0]
+
+
 def without_spans(data: Column, spans: Column) -> Column:
     """The bytes of `data` outside `spans`: disjoint (start, end) byte ranges in ascending order."""
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.octet_length(data)))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
-    return F.array_join(pieces, "").cast("binary")
+    return F.array_join(byte_ranges(data, starts, ends).cast("array<string>"), "").cast("binary")
+
+
+def byte_ranges(data: Column, starts: Column, ends: Column) -> Column:
+    """The bytes of `data` from each start up to its end."""
+
+    def cut(own: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(own, start + 1, end - start))
+
+    return computed_once(data, cut)
 
 
 @contextmanager

@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 
 from proxyledger.frames import small_frame
 from proxyledger.llm.arrays import mix, rows_in, runs
-from proxyledger.llm.corpus import SPACE, WORD, document_key, unpack_with_text, whole_row, whole_text, working_space
+from proxyledger.llm.corpus import (
+    SPACE,
+    WORD,
+    computed_once,
+    document_key,
+    unpack_with_text,
+    whole_row,
+    whole_text,
+    working_space,
+)
 from proxyledger.operators.ordered import sum_before, with_running
 from proxyledger.sources.scratch import materialize
 
@@ -225,7 +234,7 @@ def _block_pieces(packed: DataFrame, block_words: int) -> DataFrame:
 
 
 def _with_words(text: Column, word_pattern: str) -> Column:
-    """The column `pieces`, each with its `words`. The outer transform only makes sure that the text is split once."""
+    """The column `pieces`, each with its `words`."""
 
     def fill(words: Column) -> Column:
         def cut(piece: Column) -> Column:
@@ -233,4 +242,4 @@ def _with_words(text: Column, word_pattern: str) -> Column:
 
         return F.transform("pieces", lambda piece: piece.withField("words", cut(piece)))
 
-    return F.transform(F.array(F.regexp_extract_all(text, F.lit(word_pattern), 0)), fill)[0]
+    return computed_once(F.regexp_extract_all(text, F.lit(word_pattern), 0), fill)

@@ -133,7 +133,8 @@ def _linkable(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
 def _tiles_across_blocks(members: DataFrame) -> DataFrame:
     """Each block of strays meets every block. Blocks of the main component need not meet each other."""
     is_stray = F.col("component_id") != F.col("main")
-    block = F.when(is_stray, _block_among("stray_blocks")).otherwise(F.col("stray_blocks") + _block_among("main_blocks"))
+    main_block = F.col("stray_blocks") + _block_among("main_blocks")
+    block = F.when(is_stray, _block_among("stray_blocks")).otherwise(main_block)
     partners = F.col("stray_blocks") + F.when(is_stray, F.col("main_blocks")).otherwise(0)
     meetings = members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     tile = F.array("pivot", F.least(block, "partner"), F.greatest(block, "partner"))

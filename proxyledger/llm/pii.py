@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from proxyledger.llm.arrays import sigmoid
 from proxyledger.llm.boosting import Tree, fit_calibration, fit_trees, margin_sql, margins_of
-from proxyledger.llm.corpus import document_key, unpack_with_text, whole_row, whole_text, working_space
+from proxyledger.llm.corpus import byte_ranges, document_key, unpack_with_text, whole_row, whole_text, working_space
 from proxyledger.llm.pii_candidates import KINDS, propose_spans, span_features
 from proxyledger.sources.scratch import materialize
 
@@ -78,19 +78,19 @@ def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
     text = F.col("row.text")
     outer = F.filter("spans", lambda span: span["end"] > span["covered"])
     marked = _with_spans(documents, whole_row(), model).select("row", outer.alias("spans"))
-    # With four bytes to a code point, a cut need not walk through the text before it.
-    wide = marked.withColumn("wide", F.when(F.size("spans") > 0, F.encode(text, "UTF-32")))
+    labels = F.transform("spans.kind", lambda kind: F.concat(F.lit("["), F.upper(kind), F.lit("]")))
+    starts = F.array_prepend("spans.end", 0)
+    ends = F.array_append("spans.start", F.length(text))
+    parts = F.zip_with(_text_ranges(text, starts, ends), labels, lambda gap, label: F.concat_ws("", gap, label))
+    return unpack_with_text(marked, F.when(F.size("spans") > 0, F.array_join(parts, "")).otherwise(text))
 
-    def between(start: Column, end: Column) -> Column:
-        piece = F.substring("wide", 4 * start + 1, 4 * F.greatest(end - start, F.lit(0)))
-        return F.decode(F.concat(F.lit("\N{BYTE ORDER MARK}".encode("utf-32-be")), piece), "UTF-32")
 
-    def up_to_and_with(span: Column) -> Column:
-        return F.concat(between(span["covered"], span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
-
-    rest = between(F.element_at("spans", -1)["end"], F.length(text))
-    redacted = F.concat(F.array_join(F.transform("spans", up_to_and_with), ""), rest)
-    return unpack_with_text(wide, F.when(F.size("spans") > 0, redacted).otherwise(text))
+def _text_ranges(text: Column, starts: Column, ends: Column) -> Column:
+    """Ranges of code points. With four bytes to each, a cut need not walk through the text before it."""
+    in_bytes = (F.transform(places, lambda place: 4 * place) for places in (starts, ends))
+    mark = F.lit("\N{BYTE ORDER MARK}".encode("utf-32-be"))
+    pieces = byte_ranges(F.encode(text, "UTF-32"), *in_bytes)
+    return F.transform(pieces, lambda piece: F.decode(F.concat(mark, piece), "UTF-32"))
 
 
 def _with_spans(documents: DataFrame, row: Column, model: SpanModel) -> DataFrame:
@@ -100,7 +100,7 @@ def _with_spans(documents: DataFrame, row: Column, model: SpanModel) -> DataFram
         scored = materialize(_scored(propose_spans(documents.select(key, whole_text().alias("text"))), model))
         thresholds = F.create_map(*(F.lit(part) for pair in model.thresholds.items() for part in pair))
         accepted = scored.where(F.col("confirmed") | (F.col("chance") >= thresholds[F.col("kind")]))
-        in_order = Window.partitionBy("key").orderBy("start", F.desc("end"), F.desc("confirmed"), F.desc("chance"), "kind")
+        in_order = Window.partitionBy("key").orderBy("start", *map(F.desc, ("end", "confirmed", "chance")), "kind")
         reach = F.zeroifnull(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
         chosen = accepted.withColumn("covered", reach).where(F.col("confirmed") | (F.col("end") > F.col("covered")))
         span = F.struct("start", "end", "kind", "confirmed", "chance", "covered")

@@ -12,7 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone", "secret")
+from proxyledger.llm.corpus import computed_once
+
+CHECKED_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*CHECKED_KINDS, "secret")
 CONTEXT_CHARS = 24
 
 # Words before a value that speak for or against its being personal.
@@ -22,7 +25,7 @@ CUES = {
     "card": ("card", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"),
     "phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
     "secret": ("password", "passwd", "token", "secret", "key", "bearer", "passwort", "contraseña"),
-    "harmless": ("version", "order", "invoice", "isbn", "ref", "total", "commit", "checksum", "date", "item", "section"),
+    "harmless": tuple("version order invoice isbn ref total commit checksum date item section".split()),
 }
 
 _OCTET = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -46,7 +49,8 @@ def luhn_sum(digits: Column) -> Column:
     """The Luhn sum of a string of digits. That of a valid number is a multiple of ten."""
 
     def worth(digit: Column, place: Column) -> Column:
-        return F.ascii(F.when(place % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit)) - ord("0")
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.ascii(F.when(place % 2 == 1, doubled).otherwise(digit)) - ord("0")
 
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), worth), F.lit(0), lambda total, one: total + one)
 
@@ -85,17 +89,17 @@ def propose_spans(texts: DataFrame) -> DataFrame:
     A row has `key`, `kind`, `start` and `end` in code points, the `value`, the text `before` and
     `after` it, and whether the generator's own check has `confirmed` it.
     """
-    text, values, gaps = F.col("text"), F.col("values"), F.col("gaps")
-    hinted = texts.select(
-        "key", "text", text.rlike("[0-9]").alias("has_digit"), text.rlike(r"@|[\[(](?i:at|dot)[\])]| (?i:dot) ").alias("has_at")
-    )
+    text, values, gaps = F.col("text"), F.col("found.values"), F.col("found.gaps")
+    has_at = text.rlike(r"@|[\[(](?i:at|dot)[\])]| (?i:dot) ").alias("has_at")
+    hinted = texts.select("key", "text", text.rlike("[0-9]").alias("has_digit"), has_at)
 
     def matches(generator: Generator) -> Column:
         def with_gaps(found: Column) -> Column:
-            return F.struct(found.alias("values"), F.when(F.size(found) > 0, F.split(text, generator.pattern)).alias("gaps"))
+            between = F.when(F.size(found) > 0, F.split(text, generator.pattern))
+            return F.struct(found.alias("values"), between.alias("gaps"))
 
         worth_trying = F.col("has_at" if generator.kind == "email" else "has_digit")
-        return F.transform(F.array(F.when(worth_trying, F.regexp_extract_all(text, F.lit(generator.pattern), 0))), with_gaps)
+        return computed_once(F.when(worth_trying, F.regexp_extract_all(text, F.lit(generator.pattern), 0)), with_gaps)
 
     def in_context(value: Column, place: Column) -> Column:
         return F.struct(
@@ -106,12 +110,13 @@ def propose_spans(texts: DataFrame) -> DataFrame:
             F.left(gaps[place + 1], F.lit(CONTEXT_CHARS)).alias("after"),
         )
 
-    found = hinted.select("key", F.posexplode(F.concat(*map(matches, GENERATORS))).alias("generator", "found"))
-    spans = found.select("key", "generator", "found.*").select("key", "generator", F.inline(F.transform(values, in_context)))
+    found = hinted.select("key", F.posexplode(F.array(*map(matches, GENERATORS))).alias("generator", "found"))
+    spans = found.select("key", "generator", F.inline(F.transform(values, in_context)))
     # Regular expressions in SQL give no positions, so they are summed up from the gaps and matches.
     end = F.sum("advance").over(Window.partitionBy("key", "generator").orderBy("place")).cast("int")
     placed = spans.distinct().repartition("key").withColumn("end", end)
-    checks = [F.when(F.col("generator") == no, one.check(F.col("value"))) for no, one in enumerate(GENERATORS) if one.check]
+    checked = {number: generator.check for number, generator in enumerate(GENERATORS) if generator.check}
+    checks = [F.when(F.col("generator") == number, check(F.col("value"))) for number, check in checked.items()]
     return placed.select(
         "key",
         F.lit([generator.kind for generator in GENERATORS])[F.col("generator")].alias("kind"),

@@ -81,7 +81,8 @@ def measure_quality(documents: DataFrame, stratum: str = "lang") -> DataFrame:
         F.regexp_extract_all(whole_text(), F.lit(WORD), 0).alias("words"),
         F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
-    repeats = split.withColumn("windows", _sorted_windows(words)).withColumn("repeats", _repeat_starts(F.col("windows")))
+    windows = split.withColumn("windows", _sorted_windows(words))
+    repeats = windows.withColumn("repeats", _repeat_starts(F.col("windows")))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
@@ -174,7 +175,8 @@ def _sorted_windows(words: Column) -> Column:
 
 def _repeat_starts(windows: Column) -> Column:
     def equals_next(place: Column) -> Column:
-        return reduce(and_, (F.get(windows, place)[name] == F.get(windows, place + 1)[name] for name in _WINDOW_WORDS[::-1]))
+        own, following = F.get(windows, place), F.get(windows, place + 1)
+        return reduce(and_, (own[name] == following[name] for name in reversed(_WINDOW_WORDS)))
 
     twins = F.filter(F.sequence(F.lit(0), F.size(windows)), equals_next)
     starts = F.transform(twins, lambda place: F.array(windows[place]["start"], windows[place + 1]["start"]))

@@ -10,7 +10,7 @@ from proxyledger.llm.decontamination import find_contamination
 from proxyledger.llm.mixing import Recipe, plan_mix, words_taken
 from proxyledger.llm.near_duplicates import Likeness, near_duplicate_groups
 from proxyledger.llm.pii import find_personal_data, fit_span_model
-from proxyledger.llm.pii_candidates import KINDS
+from proxyledger.llm.pii_candidates import CHECKED_KINDS, KINDS
 from proxyledger.llm.pii_examples import plant_examples
 from proxyledger.llm.quality import judge_quality
 from proxyledger.llm.repeats import remove_repeats
@@ -36,7 +36,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     found = find_personal_data(documents, fit_span_model(plant_examples(documents)))
     confirmed = F.filter("spans", lambda span: span["confirmed"])
-    counts = (F.size(_of_kind(confirmed, kind)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone"))
+    counts = (F.size(_of_kind(confirmed, kind)).cast("long").alias(f"n_{kind}") for kind in CHECKED_KINDS)
     return found.select(
         "doc_id",
         *counts,
@@ -110,4 +110,5 @@ def _of_kind(spans: Column, kind: str) -> Column:
 def _listed(spans: Column) -> Column:
     """`kind:start:end` by kind and then by start, with commas between."""
     by_kind = F.concat(*(_of_kind(spans, kind) for kind in KINDS))
-    return F.array_join(F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")

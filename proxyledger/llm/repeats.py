@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proxyledger.llm.arrays import GOLDEN_RATIO, batches_of, bounds_of, mix, rows_in, runs, text_slices
-from proxyledger.llm.corpus import document_key, whole_text, without_spans, working_space
+from proxyledger.llm.corpus import byte_ranges, document_key, whole_text, without_spans, working_space
 from proxyledger.llm.suffix_array import suffix_array
 from proxyledger.operators.joins import lookup, spread
 from proxyledger.sources.scratch import materialize, scratch_scope
@@ -71,7 +71,8 @@ def _repeated_windows(strings: DataFrame, length: int, grams: Sequence[int], arr
     )
     crowded = undecided.where(too_large).select(F.col("digest").alias("key"), "data")
     if not crowded.isEmpty():
-        found = found.union(_repeated_windows(materialize(crowded.hint("rebalance")), length, longer_grams, array_bytes))
+        crowded = materialize(crowded.hint("rebalance"))
+        found = found.union(_repeated_windows(crowded, length, longer_grams, array_bytes))
     all_windows = F.array(F.struct(F.lit(0).alias("first"), (F.col("size") - length).alias("last")))
     verdicts = distinct.join(_ranges_by_key(found).withColumnRenamed("key", "digest"), "digest", "left").select(
         "digest", F.inline(F.when(F.col("copies") > 1, all_windows).otherwise(F.col("ranges")))
@@ -93,11 +94,12 @@ def _undecided_segments(distinct: DataFrame, strings: DataFrame) -> DataFrame:
     """The bytes of the distinct segments of each anchor, unless all of them have copies anyway."""
     anchors = distinct.groupBy("anchor").agg(F.sum("size").alias("anchor_bytes"), F.min("copies").alias("fewest"))
     wanted = lookup(distinct, materialize(anchors.where(F.col("fewest") == 1).drop("fewest")), ["anchor"], "inner")
-    cut = F.struct("anchor", "anchor_bytes", "digest", "sample.start", "size")
-    cuts = materialize(wanted.groupBy("sample.key").agg(F.collect_list(cut).alias("cuts")))
-    pieces = F.transform("cuts", lambda at: at.withField("data", F.substring("data", at["start"] + 1, at["size"])))
-    segments = strings.join(cuts, "key").select(F.inline(pieces))
-    return materialize(segments.drop("start", "size").distinct())
+    end = (F.col("sample.start") + F.col("size")).alias("end")
+    cut = F.struct("anchor", "anchor_bytes", "digest", "sample.start", end)
+    cuts = materialize(wanted.groupBy("sample.key").agg(F.collect_list(cut).alias("cut")))
+    pieces = byte_ranges(F.col("data"), F.col("cut.start"), F.col("cut.end")).alias("data")
+    segments = strings.join(cuts, "key").select(F.inline(F.arrays_zip("cut", pieces)))
+    return materialize(segments.select("cut.anchor", "cut.anchor_bytes", "cut.digest", "data").distinct())
 
 
 def _ranges_by_key(starts: DataFrame) -> DataFrame:
@@ -112,9 +114,8 @@ def _covered(ranges: Column, length: int) -> Column:
 
     opening = F.filter(ranges, lambda own, place: apart(F.get(ranges, place - 1), own))
     closing = F.filter(ranges, lambda own, place: apart(own, F.get(ranges, place + 1)))
-    return F.zip_with(
-        opening, closing, lambda left, right: F.struct(left["first"].alias("start"), (right["last"] + length).alias("end"))
-    )
+    ends = F.transform(closing["last"], lambda last: last + length)
+    return F.arrays_zip(opening["first"].alias("start"), ends.alias("end"))
 
 
 def _cut_segments(length: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

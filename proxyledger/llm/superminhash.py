@@ -37,25 +37,25 @@ def signatures(elements: np.ndarray, sizes: np.ndarray, slots: int = SIGNATURE_S
     """
     lowest = np.full((len(sizes), slots), _EMPTY, np.uint32)
     owner = np.repeat(np.arange(len(sizes)), sizes)
+    # A large set is full after the first step, and is spared the memory for its permutations.
+    slot, value = _step(elements, 0, slots)
+    np.minimum.at(lowest.ravel(), owner * slots + slot, value)
+    running = (sizes > 0) & (lowest.max(axis=1) == _EMPTY)
+    elements, owner = elements[running[owner]], owner[running[owner]]
     permutations = np.tile(np.arange(slots, dtype=np.uint8), len(elements))
     permutation_start = np.arange(len(elements)) * slots
-    states = elements.copy()
-    running = sizes > 0
     for rank in range(slots):
-        if not len(states):
+        if not len(elements):
             break
-        states += GOLDEN_RATIO
-        fraction, choice = mix(states).view(np.uint32).reshape(-1, 2).T
-        here = permutation_start + rank
-        swapped = here + (choice.astype(np.int64) * (slots - rank) >> 32)
-        slot = permutations[swapped]
-        permutations[swapped] = permutations[here]
-        np.minimum.at(lowest.ravel(), owner * slots + slot, np.uint32(rank << 24) | fraction >> np.uint32(8))
+        place, value = _step(elements, rank, slots)
+        slot = permutations[permutation_start + place]
+        permutations[permutation_start + place] = permutations[permutation_start + rank]
+        np.minimum.at(lowest.ravel(), owner * slots + slot, value)
         unfinished = lowest[running].max(axis=1) == _EMPTY
         if not unfinished.all():
             running[np.flatnonzero(running)] = unfinished
             goes_on = running[owner]
-            states, owner, permutation_start = states[goes_on], owner[goes_on], permutation_start[goes_on]
+            elements, owner, permutation_start = elements[goes_on], owner[goes_on], permutation_start[goes_on]
     return lowest
 
 
@@ -70,3 +70,9 @@ def band_keys(signature_rows: np.ndarray, width: int) -> np.ndarray:
     sets, slots = signature_rows.shape
     scrambled = mix(signature_rows | np.arange(slots, dtype=np.uint64) << np.uint64(32))
     return scrambled[:, : slots - slots % width].reshape(sets, -1, width).sum(axis=2).view(np.int64)
+
+
+def _step(elements: np.ndarray, rank: int, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The place that each element's permutation swaps into `rank`, and the value offered to the slot found there."""
+    fraction, choice = mix(elements + np.array([rank + 1], np.uint64) * GOLDEN_RATIO).view(np.uint32).reshape(-1, 2).T
+    return rank + (choice.astype(np.int64) * (slots - rank) >> 32), np.uint32(rank << 24) | fraction >> np.uint32(8)

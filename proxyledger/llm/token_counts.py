@@ -74,7 +74,8 @@ def read_piece_scores(model_file: str, folder: str | None = None) -> dict[str, f
     if not all(score.is_integer() for score in scores.values()):
         return scores
     harmonic = sum(1 / rank for rank in range(1, len(scores) + 1))
-    return {piece: -math.log(rank * harmonic) for rank, piece in enumerate(sorted(scores, key=scores.get, reverse=True), 1)}
+    by_rank = sorted(scores, key=scores.get, reverse=True)
+    return {piece: -math.log(rank * harmonic) for rank, piece in enumerate(by_rank, 1)}
 
 
 def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
@@ -156,7 +157,8 @@ def _forward(trie: _Trie, vocabulary: UnigramVocabulary) -> tuple[np.ndarray, np
     for stretch in np.array_split(tails, len(tails) // 50_000 + 1):
         options = np.concatenate([np.stack(found, axis=1) for found in _last_pieces(trie, stretch, vocabulary)])
         for node, before, piece_cost in options[np.argsort(options[:, 0])].tolist():
-            costs[node], tokens[node] = min((costs[node], tokens[node]), (costs[before] + piece_cost, tokens[before] + 1))
+            offer = costs[before] + piece_cost, tokens[before] + 1
+            costs[node], tokens[node] = min((costs[node], tokens[node]), offer)
     return tokens, costs
 
 

@@ -25,6 +25,8 @@ PREFIX_BYTES = range(3, 8)
 # The likelihood-ratio statistic that a term unrelated to the labels exceeds about once in ten thousand.
 LEAST_EVIDENCE = 15.0
 
+_ENCODED = "key binary, grade int, terms array<long>, values array<double>"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -61,10 +63,10 @@ def fit_toxicity(
     With fewer than two grades the model predicts the one it saw, or 0.
     """
     with working_space(documents.sparkSession):
-        sample = _labelled_sample(documents, labels.select("doc_id", F.col(grade).cast("int").alias("grade")), sample_size)
+        graded = labels.select("doc_id", F.col(grade).cast("int").alias("grade"))
+        sample = _labelled_sample(documents, graded, sample_size)
         terms = HashSet(_telling_terms(sample, max_terms))
-        encoded = sample.mapInArrow(partial(_encode, terms), "key binary, grade int, terms array<long>, values array<double>")
-        table = encoded.toArrow().sort_by("key").combine_chunks()
+        table = sample.mapInArrow(partial(_encode, terms), _ENCODED).toArrow().sort_by("key").combine_chunks()
     grades = table["grade"].to_numpy()
     if len(np.unique(grades)) < 2:
         return ToxicityModel(terms, np.zeros(len(terms.hashes)), np.zeros(0), np.array([grades.max(initial=0)]))
@@ -114,7 +116,8 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, sample_size: int)
     present = graded.join(documents.select("doc_id"), "doc_id", "semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return materialize(texts.groupBy("text").agg(F.min(document_key("text")).alias("key"), F.max("grade").alias("grade")))
+    key = F.min(document_key("text")).alias("key")
+    return materialize(texts.groupBy("text").agg(key, F.max("grade").alias("grade")))
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:

@@ -92,7 +92,7 @@ def write_archives(pages: DataFrame, path: str, layout: Layout = Layout(), captu
         contents = materialize(large.select("page_id", "content"))
         groups = contents.groupBy("content").agg(F.max("page_id").alias("original"), F.count("*").alias("pages"))
         originals = materialize(groups.where(F.col("pages") > 1).drop("pages"))
-        paired = lookup(rows, originals, ["content"], key_source=contents).select("page_id", "url", "payload", "original")
+        paired = lookup(rows, originals, ["content"], key_source=contents).drop("content")
         lines = paired.mapInArrow(members, "member binary").select(F.col("member").cast("string"))
         writer = lines.write.options(maxRecordsPerFile=layout.records_per_file, **NO_SIDE_FILES)
         writer.text(path, compression="none", lineSep="\0")

@@ -81,7 +81,8 @@ def test_a_benchmark_too_large_to_broadcast_takes_more_passes(spark, corpus):
 
 def test_passages_or_documents_are_removed(spark):
     rows = [(1, "é, The Answer; is 42!", 21), (1, "é, The Answer; is 42!", 21), (None, "clean", -1), (2, None, None)]
-    documents = with_clashing_columns(frame_of(spark, "documents", [(id_, text, None, None, n) for id_, text, n in rows]))
+    full_rows = [(doc_id, text, None, None, n_chars) for doc_id, text, n_chars in rows]
+    documents = with_clashing_columns(frame_of(spark, "documents", full_rows))
     benchmark = frame_of(spark, "benchmark", [(1, "the answer is")])
     cut, kept = cut_benchmark_passages(documents, benchmark), drop_contaminated(documents, benchmark)
     assert cut.dtypes == kept.dtypes == documents.dtypes

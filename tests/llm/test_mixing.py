@@ -7,7 +7,15 @@ import numpy as np
 import pytest
 
 from proxyledger.llm import queries
-from proxyledger.llm.mixing import Recipe, capped_targets, mixed_blocks, mixed_documents, permuted, plan_mix, words_taken
+from proxyledger.llm.mixing import (
+    Recipe,
+    capped_targets,
+    mixed_blocks,
+    mixed_documents,
+    permuted,
+    plan_mix,
+    words_taken,
+)
 from tests.comparing import rows_of
 from tests.llm.samples import ODD_TEXTS, frame_of, prose, with_clashing_columns, words_of, write_corpus
 
@@ -79,6 +87,7 @@ def test_targets_stop_at_the_cap_even_if_the_total_is_missed():
 
 @pytest.mark.parametrize("count", [1, 2, 3, 16, 17, 1000])
 def test_permutations_hit_every_index_once(count):
-    first, second = (permuted(np.arange(count), np.full(count, count), np.full(count, key, np.uint64)) for key in (7, 99))
+    keys = (np.full(count, key, np.uint64) for key in (7, 99))
+    first, second = (permuted(np.arange(count), np.full(count, count), key) for key in keys)
     assert sorted(first) == sorted(second) == list(range(count))
     assert count < 16 or (first != second).mean() > 0.5

@@ -17,7 +17,15 @@ from proxyledger.llm.boosting import fit_calibration, fit_trees, margin_sql, mar
 from proxyledger.llm.pii import find_personal_data, fit_span_model, redact
 from proxyledger.llm.pii_examples import plant_examples
 from tests.comparing import in_order, rows_of
-from tests.llm.samples import ODD_TEXTS, document_rows, documents_of, frame_of, prose, with_clashing_columns, write_corpus
+from tests.llm.samples import (
+    ODD_TEXTS,
+    document_rows,
+    documents_of,
+    frame_of,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
 
 
 def passes_luhn(digits):
@@ -56,10 +64,12 @@ def model(examples):
 
 def test_confirmed_spans_match_the_plain_patterns(spark, tmp_path):
     rng = random.Random(2)
-    parts = [*"@.._-+  (é😀\n1a", "0", "255", "256", "a@b.c", "1.2.", "+1 555 ", "4111111111111111", "4111 1111-1111 1111"]
+    cards = ["4111111111111111", "4111 1111-1111 1111"]
+    parts = [*"@.._-+  (é😀\n1a", "0", "255", "256", "a@b.c", "1.2.", "+1 555 ", *cards]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "0001.2.3.4.5.6.7.8", "x@y.z " * 5000]
     texts += ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(600)]
-    result = queries.personal_data(spark, write_corpus(tmp_path, documents=document_rows(texts))).orderBy("doc_id").collect()
+    folder = write_corpus(tmp_path, documents=document_rows(texts))
+    result = queries.personal_data(spark, folder).orderBy("doc_id").collect()
     for text, row in zip(texts, result, strict=True):
         by_kind = strict_spans(text).values()
         spans = [span for own in by_kind for span in own]
@@ -76,7 +86,8 @@ def test_model_adds_spellings_and_leaves_look_alikes(spark, model):
         "phone: 4155550132": "phone: [PHONE]",
         "﻿host 192.0.2.1﻿": "﻿host [IP]﻿",
     }
-    harmless = [None, "", "order 4155550132", "on 2024-03-15 we met at noon. Then", "commit 9f86d081884c7d659a", "v 2.0"]
+    harmless = [None, "", "order 4155550132", "on 2024-03-15 we met at noon. Then"]
+    harmless += ["commit 9f86d081884c7d659a", "v 2.0"]
     rows = [(None, text, None, None, None) for text in [*changed, *harmless] * 2]
     documents = with_clashing_columns(frame_of(spark, "documents", rows))
     redacted = redact(documents, model)

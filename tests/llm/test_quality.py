@@ -31,7 +31,7 @@ def test_counts_match_brute_force_and_only_base_rules_apply_without_labels(spark
     half, long_text = prose(rng, 25), prose(rng, 60_000)
     texts = [
         *ODD_TEXTS,
-        *("".join(rng.choices(["a", "b", "B", " ", " ", "\n", "\r\n", "#|", "😀"], k=rng.randint(0, 400))) for _ in range(80)),
+        *("".join(rng.choices([*"abB  \n", "\r\n", "#|", "😀"], k=rng.randint(0, 400))) for _ in range(80)),
         prose(rng, 49),
         prose(rng, 50),
         f"{half} {prose(rng, 50)} {half}",
@@ -65,7 +65,8 @@ def test_every_certified_cutoff_keeps_its_promise(spark):
 def test_strata_with_few_labels_get_no_cutoff(spark):
     rng = random.Random(3)
     strata = ["en"] * 150 + [None] * 150 + ["rare"] * 30
-    rows = [(no, prose(rng, 60).replace(" ", " " if no % 10 else "## "), lang, None, None) for no, lang in enumerate(strata)]
+    texts = [prose(rng, 60).replace(" ", " " if no % 10 else "## ") for no in range(len(strata))]
+    rows = [(no, texts[no], lang, None, None) for no, lang in enumerate(strata)]
     labels = [(no, int(no % 10 > 0), None) for no in range(len(rows))] * 4 + [(None, 1, 1), (1, None, None)]
     documents = with_clashing_columns(frame_of(spark, "documents", rows + rows[300:] * 4))
     judged = judge_quality(documents, frame_of(spark, "labels", labels))
@@ -76,6 +77,7 @@ def test_strata_with_few_labels_get_no_cutoff(spark):
 def test_held_out_accuracy_on_sample_data(spark, data_root):
     documents, labels = (read_table(spark, data_root / "sf0.1", name) for name in ("documents", "labels"))
     held_out = F.pmod(F.hash("doc_id"), 4) == 0
-    judged = judge_quality(documents, labels.where(~held_out)).where("not base_failed").join(labels.where(held_out), "doc_id")
+    judged = judge_quality(documents, labels.where(~held_out)).where("not base_failed")
+    judged = judged.join(labels.where(held_out), "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.97 and kept[0] < 0.1

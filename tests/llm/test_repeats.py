@@ -13,7 +13,15 @@ from proxyledger.llm import queries
 from proxyledger.llm.repeats import remove_repeats
 from proxyledger.llm.suffix_array import suffix_array
 from tests.comparing import in_order, rows_of
-from tests.llm.samples import ODD_TEXTS, document_rows, documents_of, frame_of, prose, with_clashing_columns, write_corpus
+from tests.llm.samples import (
+    ODD_TEXTS,
+    document_rows,
+    documents_of,
+    frame_of,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
 
 
 def brute_force(texts, length):

@@ -40,7 +40,8 @@ def test_cuts_are_optimal_although_groups_are_fetched_one_by_one(sizes, shards):
 def test_query_keeps_equal_texts_together_and_numbers_slots(spark, tmp_path):
     rng = random.Random(1)
     texts = [*ODD_TEXTS, *(prose(rng, rng.randint(1, 60)) for _ in range(3000)), *[prose(rng, 30)] * 1500]
-    rows = queries.balanced_shards(spark, write_corpus(tmp_path, documents=document_rows(texts))).orderBy("doc_id").collect()
+    folder = write_corpus(tmp_path, documents=document_rows(texts))
+    rows = queries.balanced_shards(spark, folder).orderBy("doc_id").collect()
     data = [(text or "").encode() for text in texts]
     assert [(*row[:4], row.grown_shard) for row in rows] == [
         (no, len(own) + 8, zlib.crc32(own), "bytes", None) for no, own in enumerate(data)
@@ -52,7 +53,8 @@ def test_query_keeps_equal_texts_together_and_numbers_slots(spark, tmp_path):
 
 
 def test_shards_are_nearly_equal_on_sample_data(spark, data_root):
-    sizes = [size for _, size in queries.balanced_shards(spark, data_root / "sf0.1").groupBy("shard").sum("size").collect()]
+    shards = queries.balanced_shards(spark, data_root / "sf0.1").groupBy("shard")
+    sizes = [size for _, size in shards.sum("size").collect()]
     assert len(sizes) == 24 and max(sizes) < 1.1 * min(sizes)
 
 

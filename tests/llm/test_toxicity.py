@@ -42,7 +42,8 @@ def test_expected_severity_follows_the_grade_of_new_texts(spark, model):
     rng = random.Random(2)
     grades = [0, 1, 2, 3] * 10
     scored = score_toxicity(documents_of(spark, [graded_text(rng, grade) for grade in grades]), model)
-    assert [(round(row.severity), row.toxic) for row in scored.orderBy("doc_id").collect()] == [(g, g > 0) for g in grades]
+    predicted = [(round(row.severity), row.toxic) for row in scored.orderBy("doc_id").collect()]
+    assert predicted == [(grade, grade > 0) for grade in grades]
 
 
 def test_whole_texts_count_and_odd_rows_stay(spark, model):

@@ -10,7 +10,14 @@ import pytest
 
 from proxyledger.llm import queries
 from proxyledger.llm.warc import Layout, list_captures, read_archives, write_archives
-from proxyledger.llm.warc_format import Damaged, chunked_response, format_record, http_header, http_payload, split_records
+from proxyledger.llm.warc_format import (
+    Damaged,
+    chunked_response,
+    format_record,
+    http_header,
+    http_payload,
+    split_records,
+)
 from tests.comparing import in_order, rows_of
 from tests.llm.samples import ODD_TEXTS, frame_of, prose, with_clashing_columns, write_corpus
 
@@ -41,10 +48,12 @@ def test_segments_are_joined_across_files(spark, tmp_path, no_broadcast):
     write_archives(with_clashing_columns(frame_of(spark, "pages", rows)), str(tmp_path / "out"), layout)
     files = list((tmp_path / "out").glob("*.warc.gz"))
     assert len(files) > 5
-    assert all(len(list(split_records([zlib.decompressobj(31).decompress(file.read_bytes())]))) == 1 for file in files if file.stat().st_size)
+    first_members = [zlib.decompressobj(31).decompress(file.read_bytes()) for file in files if file.stat().st_size]
+    assert all(len(list(split_records([member]))) == 1 for member in first_members)
     records = read_archives(spark, str(tmp_path / "out"))
     assert rows_of(records, "page_id", "payload") == in_order((id_, id_ and html.encode()) for id_, _, html in rows)
-    assert rows_of(list_captures(records), "page_id", "refers_to") == [(1, None), (1, None), (2, None), (3, None), (None, 1)]
+    references = rows_of(list_captures(records), "page_id", "refers_to")
+    assert references == [(1, None), (1, None), (2, None), (3, None), (None, 1)]
 
 
 def test_damage_is_named_and_spares_other_records(spark, tmp_path):
@@ -86,11 +95,13 @@ def test_damage_is_named_and_spares_other_records(spark, tmp_path):
 def test_records_can_arrive_a_byte_at_a_time():
     blocks = [b"", IMPOSTOR.encode(), b"\xff\0"]
     data = b"".join(format_record({"WARC-Type": "resource"}, block) for block in blocks)
-    assert [record[1:] for record in split_records(bytes([byte]) for byte in data)] == [(block, None) for block in blocks]
+    records = split_records(bytes([byte]) for byte in data)
+    assert [(record.block, record.fault) for record in records] == [(block, None) for block in blocks]
 
 
 def test_chunk_extensions_and_trailers_are_skipped():
-    assert http_payload(http_header(True) + b"A;name=value\r\n0123456789\r\n00\r\nExpires: never\r\n\r\n") == b"0123456789"
+    framed = b"A;name=value\r\n0123456789\r\n00\r\nExpires: never\r\n\r\n"
+    assert http_payload(http_header(True) + framed) == b"0123456789"
     assert http_payload(http_header(False) + b"2\r\nab") == b"2\r\nab"
     with pytest.raises(Damaged, match="bad_chunks"):
         http_payload(http_header(True) + b"2\r\nabc\r\n0\r\n\r\n")
