@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proxyledger.frames import union_all
-from proxyledger.operators.joins import lookup, repeated_lookup
-from proxyledger.sources.scratch import materialize
+from proxyledger.operators.joins import lookup, on_shelves_of, repeated_lookup, shelf_of
+from proxyledger.sources.scratch import materialize, next_step, release
+
+STEPS_PER_FOLD = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,15 +26,39 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(oriented.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
         hops = lookup(edges, _lowest_neighbours(edges).withColumnRenamed("node", "root"), ["root"])
-        edges = materialize(hops.select("node", F.coalesce("lowest", "root").alias("root")))
+        edges = next_step(edges, hops.select("node", F.coalesce("lowest", "root").alias("root")))
         merged = lookup(edges, _lowest_neighbours(edges), ["node"], "inner").select(
             F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root")).alias("node"),
             F.col("lowest").alias("root"),
         )
-        edges = materialize(merged.distinct())
+        edges = next_step(edges, merged.distinct())
     return edges
 
 
+def earliest_arrivals(contacts: DataFrame, starts: DataFrame) -> DataFrame:
+    """The earliest `since_ms` at which each `node` is reached from `starts`, along contacts in time order.
+
+    `contacts` is a stored table of distinct (a, b, ts_ms), and `starts` has one row per node. A hop reads
+    only the shelves of the nodes whose time has just improved, and writes only its own improvements.
+    """
+    shortcuts = _both_ways(contacts.union(_simultaneous_chains(contacts))).select("*", shelf_of("node"))
+    links = materialize(shortcuts.orderBy("shelf", "ts_ms"))
+    steps = [materialize(starts)]
+    while (earliest_ms := steps[-1].agg(F.min("since_ms")).first()[0]) is not None:
+        nearby = on_shelves_of(links, steps[-1], "node").where(F.col("ts_ms") >= earliest_ms)
+        passed_on = lookup(nearby, steps[-1], ["node"], "inner").where(F.col("ts_ms") >= F.col("since_ms"))
+        offers = passed_on.groupBy("other").agg(F.min("ts_ms").alias("ts_ms"))
+        no_better = (F.col("other") == F.col("node")) & (F.col("ts_ms") >= F.col("since_ms"))
+        improved = materialize(offers.join(union_all(steps), no_better, "anti").toDF("node", "since_ms"))
+        if len(steps) == STEPS_PER_FOLD:
+            folded = materialize(_earliest(steps))
+            release(*steps)
+            steps = [folded]
+        steps.append(improved)
+    release(links)
+    return _earliest(steps)
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The `score` of each `node` after a fixed number of iterations from an even start.
 
@@ -47,16 +73,34 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     outflows = moves.groupBy("node").agg(F.sum("weight").alias("outflow"))
     share = (F.col("weight") * damping / F.col("outflow")).alias("share")
     shares = materialize(lookup(moves, outflows, ["node"], "inner").select("node", "target", share))
-    along_edges = repeated_lookup(shares, ["node"], "inner")
     walks = [materialize(edges.select(F.col("target").alias("node"), F.lit(1.0).alias("mass")).distinct())]
-    for _ in range(iterations):
-        arrivals = along_edges(walks[-1]).groupBy(F.col("target").alias("node"))
-        walks.append(materialize(arrivals.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))))
+    with repeated_lookup(shares, ["node"], "inner") as along_edges:
+        for _ in range(iterations):
+            arrivals = along_edges(walks[-1]).groupBy(F.col("target").alias("node"))
+            walks.append(materialize(arrivals.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))))
     stacked = union_all(walk.withColumn("steps", F.lit(steps)) for steps, walk in enumerate(walks))
     weights = _walk_weights(dict(stacked.groupBy("steps").sum("mass").collect()), iterations)
     return stacked.groupBy("node").agg(F.sum(F.col("mass") * F.lit(weights)[F.col("steps")]).alias("score"))
 
 
+def _both_ways(contacts: DataFrame) -> DataFrame:
+    ends = (F.struct(F.col(one).alias("node"), F.col(other).alias("other")) for one, other in ("ab", "ba"))
+    return contacts.select(F.inline(F.array(*ends)), "ts_ms")
+
+
+def _simultaneous_chains(contacts: DataFrame) -> DataFrame:
+    """Contacts that tie all nodes of a chain within one millisecond to one of them, so that two hops cross it."""
+    ends = _both_ways(contacts)
+    junctions = materialize(ends.groupBy("node", "ts_ms").count().where(F.col("count") > 1).drop("count"))
+    at_instant = (F.struct(F.col(end).alias("name"), "ts_ms").alias(end) for end in ("node", "other"))
+    chains = connected_components(lookup(ends, junctions, ["node", "ts_ms"], "semi").select(*at_instant))
+    return chains.select(F.col("node.name").alias("a"), F.col("root.name").alias("b"), "node.ts_ms")
+
+
+def _earliest(steps: list[DataFrame]) -> DataFrame:
+    return union_all(steps).groupBy("node").agg(F.min("since_ms").alias("since_ms"))
+
+
 def _walk_weights(total_mass: Mapping[int, float], iterations: int) -> list[float]:
     """By number of steps, the even share that was handed out so many iterations before the end."""
     weights: list[float] = []

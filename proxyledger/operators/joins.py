@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from proxyledger.sources.scratch import materialize
 
 KEY_BUCKETS = 1 << 16
 COPIES_PER_TASK = 100_000
+SHELVES = 1024
 
 
 def lookup(
@@ -27,32 +29,33 @@ def lookup(
 
     `key_source` names a DataFrame with the same keys as `rows` that is cheaper to count.
     """
-    return repeated_lookup(rows, keys, how, key_source)(table)
+    if fits_broadcast(table):
+        return rows.join(table, list(keys), how)
+    lanes = _Lanes(rows if key_source is None else key_source, keys)
+    return lanes.join(lanes.dealt(rows), table, how)
 
 
+@contextmanager
 def repeated_lookup(
-    rows: DataFrame, keys: Sequence[str], how: str = "left", key_source: DataFrame | None = None
-) -> Callable[[DataFrame], DataFrame]:
-    """A `lookup` of the same rows in one table after another, which counts their keys at most once."""
+    rows: DataFrame, keys: Sequence[str], how: str = "left"
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `lookup` of the same rows in one table after another, which shuffles and sorts them at most once."""
 
     @cache
-    def hot_buckets() -> DataFrame:
-        return _lanes_of_hot_buckets(rows if key_source is None else key_source, keys)
-
-    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        bucketed = side.withColumn("_bucket", _bucket_of(keys)).join(F.broadcast(hot_buckets()), "_bucket", "left")
-        return bucketed.withColumn("_lane", lane).drop("_bucket", "_lanes")
+    def prepared() -> tuple[_Lanes, DataFrame]:
+        lanes = _Lanes(rows, keys)
+        dealt = spread(lanes.dealt(rows), [*keys, "_lane"]).sortWithinPartitions(*keys, "_lane").persist()
+        cleanup.callback(dealt.unpersist)
+        return lanes, dealt
 
     def join(table: DataFrame) -> DataFrame:
         if fits_broadcast(table):
             return rows.join(table, list(keys), how)
-        # The partition number spreads even identical rows, and unlike a random number it survives a retry.
-        lanes = F.coalesce("_lanes", F.lit(1))
-        dealt = with_lane(rows, F.spark_partition_id() % lanes)
-        copied = with_lane(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
-        return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+        lanes, dealt = prepared()
+        return lanes.join(dealt, table, how)
 
-    return join
+    with ExitStack() as cleanup:
+        yield join
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,13 +72,38 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     return dealt.withColumn("_copy", F.explode(F.sequence("_first", last_copy))).drop(copies, "_first", "_copy")
 
 
-def _bucket_of(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+def shelf_of(key: str) -> Column:
+    """A hash of `key` by which to sort a stored table, so that `on_shelves_of` can skip most of its files."""
+    return F.pmod(F.xxhash64(key), F.lit(SHELVES)).cast("int").alias("shelf")
+
+
+def on_shelves_of(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of `table` whose `shelf` is that of a `key` in `wanted`. The filter reaches the files."""
+    shelves = [str(shelf) for (shelf,) in wanted.select(shelf_of(key)).distinct().collect()]
+    return table.where(f"shelf IN ({', '.join(shelves)})" if shelves else "false")
+
 
+class _Lanes:
+    """The lanes of hot keys: at most `KEY_BUCKETS` rows, for the hashes with over a quarter of a partition's share."""
 
-def _lanes_of_hot_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most `KEY_BUCKETS` rows: the buckets of keys that exceed a quarter of one shuffle partition's share."""
-    counts = rows.groupBy(_bucket_of(keys).alias("_bucket")).count()
-    share = F.col("count") / counts.select(F.sum("count")).scalar()
-    lanes = F.ceil(share * min(4 * shuffle_partitions(rows.sparkSession), KEY_BUCKETS // 4)).cast("int")
-    return materialize(counts.select("_bucket", lanes.alias("_lanes")).where(F.col("_lanes") > 1))
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = keys
+        # A join finds an int equal to a bigint, but their hashes differ. So both sides are hashed as one type.
+        typed = [F.col(field.name).try_cast(field.dataType.simpleString()) for field in rows.select(*keys).schema]
+        self._bucket = F.pmod(F.xxhash64(*typed), F.lit(KEY_BUCKETS))
+        counts = rows.groupBy(self._bucket.alias("_bucket")).count()
+        share = F.col("count") / counts.select(F.sum("count")).scalar()
+        lanes = F.ceil(share * min(4 * shuffle_partitions(rows.sparkSession), KEY_BUCKETS // 4)).cast("int")
+        self._hot = materialize(counts.select("_bucket", lanes.alias("_lanes")).where(F.col("_lanes") > 1))
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        # The partition number spreads even identical rows, and unlike a random number it survives a retry.
+        return self._with_lane(rows, F.spark_partition_id() % F.coalesce("_lanes", F.lit(1)))
+
+    def join(self, dealt: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        copied = self._with_lane(table, F.explode(F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)))
+        return dealt.join(copied, [*self._keys, "_lane"], how).drop("_lane")
+
+    def _with_lane(self, side: DataFrame, lane: Column) -> DataFrame:
+        bucketed = side.withColumn("_bucket", self._bucket).join(F.broadcast(self._hot), "_bucket", "left")
+        return bucketed.withColumn("_lane", lane).drop("_bucket", "_lanes")

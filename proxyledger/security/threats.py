@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from itertools import cycle
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from proxyledger.frames import union_all
 from proxyledger.functions.clock import MINUTE_MS, SECOND_MS
 from proxyledger.functions.statuses import is_denied
 from proxyledger.operators.dimensions import is_signed_in, signed_in_requests
-from proxyledger.operators.joins import lookup, repeated_lookup, spread
+from proxyledger.operators.graphs import earliest_arrivals
+from proxyledger.operators.joins import lookup, spread
 from proxyledger.operators.measures import host, sums, utc_day
 from proxyledger.operators.ordered import over_recent
-from proxyledger.schemas import ADDRESS, LOGIN
-from proxyledger.sources.scratch import materialize
+from proxyledger.schemas import ADDRESS, LOGIN, Dimension
+from proxyledger.sources.scratch import materialize, scratch_scope
 
 SUSPECT_TRANSFER_BYTES = 1_000_000_000
 HOST_NAME_LENGTHS = (6, 253)
@@ -145,28 +143,19 @@ def exposure(
 ) -> DataFrame:
     """The earliest time at which each login and address could have been reached from a suspect transfer.
 
-    Exposure passes between a login and an address with any request at or after it. Logins and addresses
-    take turns, and only those whose time has just improved pass it on, until none does.
+    Exposure passes between a login and an address with any request at or after it, down chains of any length.
     """
+
+    def node(side: Dimension, name: str) -> Column:
+        return F.concat(F.lit(f"{side.kind} "), side.name_column).alias(name)
+
     requests = traffic.select("login_id", "ip_id", "ts_ms")
-    suspect = signed_in_requests(requests.where(traffic["sizeinbytes"] >= suspect_bytes), logins, addresses)
-    seeds = materialize(suspect.groupBy("login").agg(F.min("ts_ms").alias("exposed_ms"), F.lit(True).alias("improved")))
-    [first_ms] = seeds.agg(F.min("exposed_ms")).first()
-    contacts = materialize(signed_in_requests(requests.where(F.col("ts_ms") >= first_ms), logins, addresses))
-    contacts_of = {side: repeated_lookup(contacts, [side.name_column], "inner") for side in (LOGIN, ADDRESS)}
-    exposed = {LOGIN: seeds, ADDRESS: seeds.withColumnRenamed("login", "ipaddress").where(F.lit(False))}
-    for source, target in cycle([(LOGIN, ADDRESS), (ADDRESS, LOGIN)]):
-        carriers = exposed[source].where("improved")
-        if carriers.isEmpty():
-            break
-        reached = contacts_of[source](carriers).where(F.col("ts_ms") >= F.col("exposed_ms"))
-        earliest = F.least(F.min("exposed_ms"), F.min("ts_ms"))
-        exposed[target] = materialize(
-            union_all([exposed[target], reached.select(target.name_column, "ts_ms")])
-            .groupBy(target.name_column)
-            .agg(earliest.alias("exposed_ms"), (~earliest.eqNullSafe(F.min("exposed_ms"))).alias("improved"))
-        )
-    return union_all(
-        rows.select(F.lit(side.kind).alias("kind"), F.col(side.name_column).alias("member_name"), "exposed_ms")
-        for side, rows in exposed.items()
-    )
+    with scratch_scope() as keep:
+        suspect = signed_in_requests(requests.where(traffic["sizeinbytes"] >= suspect_bytes), logins, addresses)
+        starts = materialize(suspect.groupBy(node(LOGIN, "node")).agg(F.min("ts_ms").alias("since_ms")))
+        [first_ms] = starts.agg(F.min("since_ms")).first()
+        later = signed_in_requests(requests.where(F.col("ts_ms") >= first_ms), logins, addresses)
+        contacts = materialize(later.select(node(LOGIN, "a"), node(ADDRESS, "b"), "ts_ms").distinct())
+        parts = F.split("node", " ", 2)
+        reached = earliest_arrivals(contacts, starts).select(parts[0], parts[1], "since_ms")
+        return keep(reached.toDF("kind", "member_name", "exposed_ms"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +28,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
 }
 
+_settings_lock = threading.Lock()
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The recommended settings apply wherever the caller and the cluster set nothing."""
@@ -41,15 +46,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Use `value` for a tuning setting inside the block, unless the session has a value of its own."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+    """Use `value` for a tuning setting inside the block, unless the session has a value of its own.
+
+    Settings are shared by all threads, so the first block to start sets it and the last to end unsets it.
+    """
+    with _settings_lock:
+        is_ours = _setting_users[spark, name] > 0 or spark.conf.get(name, None) is None
+        if is_ours:
+            _setting_users[spark, name] += 1
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        with _settings_lock:
+            if is_ours:
+                _setting_users[spark, name] -= 1
+                if not _setting_users[spark, name]:
+                    del _setting_users[spark, name]
+                    spark.conf.unset(name)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

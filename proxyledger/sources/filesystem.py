@@ -83,6 +83,9 @@ class NewFolder(Location):
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._hadoop_path)
 
+    def remove_part(self, child: str) -> None:
+        self._file_system.delete((self / child)._hadoop_path, True)
+
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
         self._file_system.cancelDeleteOnExit(self._hadoop_path)

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from proxyledger.sources.filesystem import NO_SIDE_FILES, Location, NewFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -23,9 +25,11 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="proxyledger-"))
+    own = NewFolder(Location(spark, tempfile.gettempdir()), f"proxyledger-{uuid.uuid4().hex}")
+    own.remove_at_exit()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 
@@ -46,9 +50,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     and has a known size, from which joins decide whether to broadcast it.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, "table").path
-    rows.write.mode("append").options(**NO_SIDE_FILES).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = work_folder(spark, "table")
+    rows.write.mode("append").options(**NO_SIDE_FILES).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of `materialize` that nothing will read again, such as the last step of an iteration."""
+    for table in tables:
+        _folder_of.pop(table).remove()
+
+
+def next_step(step: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize `rows`, and then release the `step` that they were computed from."""
+    table = materialize(rows)
+    release(step)
+    return table
 
 
 @contextmanager
