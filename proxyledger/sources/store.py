@@ -2,17 +2,19 @@
 
 A load writes to eight tables, and Parquet has no transactions. So a run never touches existing
 files: Spark writes its rows to new folders, `<table>/run_id=<run>/<partition>`, and the run ends by
-publishing one small file that lists the folders now in use. A run that stops earlier leaves nothing
-that readers can see, and of two runs that overlap only the first can publish.
+publishing one small file that lists the folders it added and dropped. A run that stops earlier leaves
+nothing that readers can see, and of two runs that overlap only the first can publish.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from functools import cache
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,8 @@ from proxyledger.sources.filesystem import NO_SIDE_FILES, Location, NewFolder
 from proxyledger.sources.layout import packing_by_size, quick_listing, spread_over_folders
 
 VERSIONS_FOLDER = "_versions"
+# One version in so many lists all folders, so that a new reader need not go back further.
+FULL_LIST_EVERY = 64
 
 _WILDCARDS = set("*?[]{}\\")
 _PARSERS = {"bigint": int, "int": int, "date": date.fromisoformat, "string": str}
@@ -55,15 +59,27 @@ class TableStore:
         self.spark = spark
         self.root = Location(spark, location)
         self.run_id: str | None = None
-        self._made_in_run: dict[Table, NewFolder] = {}
+        self._made: dict[tuple[Table, str], tuple[NewFolder, list[str]]] = {}
+        self._forget()
         self.refresh()
 
     def refresh(self) -> Self:
-        """Catch up with what has been published. Every run begins with this."""
-        self.version = max(self._versions(), default=0)
-        state = json.loads(self._version_file(self.version).read_text()) if self.version else {}
-        self.properties: dict[str, Any] = state.get("properties", {})
-        self._folders: dict[str, list[str]] = state.get("folders", {})
+        """Catch up with what has been published, reading only the versions not seen yet. Every run begins with this."""
+        latest = max(self._versions(), default=0)
+        unread = []
+        for version in range(latest, self.version, -1):
+            unread.append(json.loads(self._version_file(version).read_text()))
+            if "folders" in unread[-1]:
+                self._forget()
+                self._full_version = version
+                break
+        for change in reversed(unread):
+            self.properties |= change["properties"]
+            for name, paths in change.get("dropped", {}).items():
+                self._unlist(name, paths)
+            for name, paths in change.get("folders", change.get("added")).items():
+                self._list(name, paths)
+        self.version = latest
         return self
 
     def folders(
@@ -71,14 +87,15 @@ class TableStore:
     ) -> list[Folder]:
         """The folders in use: all of them, or those of some partitions, or those of one run."""
         return [
-            folder
-            for folder in (_parse_folder(table, path) for path in self._folders.get(table.name, []))
-            if (partitions is None or folder.partition in partitions) and run_id in (None, folder.run_id)
+            Folder(run_folder + below, run_folder.removeprefix("run_id="), _parse_partition(table, below))
+            for below, run_folders in self._runs.get(table.name, {}).items()
+            if partitions is None or _parse_partition(table, below) in partitions
+            for run_folder in (run_folders if run_id is None else run_folders.keys() & {f"run_id={run_id}"})
         ]
 
     def partitions(self, table: Table) -> set[Partition]:
         """The values of the folder columns that have rows. No data is read."""
-        return {folder.partition for folder in self.folders(table)}
+        return {_parse_partition(table, below) for below in self._runs.get(table.name, {})}
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions; the others are not even listed."""
@@ -106,20 +123,21 @@ class TableStore:
             yield self.run_id
             return
         self.refresh()
-        before = self._to_json()
+        before = copy.deepcopy(self.properties)
         self.run_id = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        self._added: dict[str, list[str]] = {}
+        self._dropped: dict[str, list[str]] = {}
         try:
             with packing_by_size(self.spark):
                 yield self.run_id
-            if self._to_json() != before:
-                self._publish()
+            self._publish({name: value for name, value in self.properties.items() if value != before.get(name)})
             self._remove_transient_folders()
         except BaseException:
+            self._forget()
             self.refresh()
             raise
         finally:
             self.run_id = None
-            self._made_in_run = {}
 
     def append(self, table: Table, rows: DataFrame, shuffle: bool = True, rows_per_file: int = 0) -> set[Partition]:
         """Add rows to a table, at most once per run, and return the partitions that got any.
@@ -134,18 +152,22 @@ class TableStore:
             rows = spread_over_folders(rows, keys)
         if table.file_order:
             rows = rows.sortWithinPartitions(*keys, *table.file_order)
-        target = self._made_in_run[table] = NewFolder(self.root / table.name, run_folder)
+        target = NewFolder(self.root / table.name, run_folder)
         writer = rows.write.mode("append").options(maxRecordsPerFile=rows_per_file, **NO_SIDE_FILES)
         writer.partitionBy(keys).parquet(target.path)
         written = (self.root / table.name).glob("/".join([run_folder, *(f"{key}=*" for key in keys)]))
-        self._folders[table.name] = self._folders.get(table.name, []) + written
-        return {_parse_folder(table, path).partition for path in written}
+        self._made[table, self.run_id] = target, written
+        self._added[table.name] = written
+        self._list(table.name, written)
+        return {_parse_partition(table, _split_path(path)[1]) for path in written}
 
     def drop(self, table: Table, partitions: Collection[Partition]) -> None:
         """Take partitions out of a table. Their files stay until `retired_paths` are cleared away."""
         self._open_run()
-        if table.name in self._folders:
-            self._folders[table.name] = [f.path for f in self.folders(table) if f.partition not in partitions]
+        paths, added = {folder.path for folder in self.folders(table, partitions)}, self._added.get(table.name, [])
+        self._unlist(table.name, paths)
+        self._dropped.setdefault(table.name, []).extend(sorted(paths.difference(added)))
+        self._added[table.name] = [path for path in added if path not in paths]
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Put `rows` in the place of some partitions, or of the whole table."""
@@ -153,15 +175,19 @@ class TableStore:
         self.append(table, rows)
 
     def retired_paths(self) -> list[str]:
-        """What was dropped, replaced or left by stopped runs, and the folder lists of earlier runs.
+        """What was dropped, replaced or left by stopped runs, and the versions that no reader needs.
 
         Their space can be freed. They are listed rather than deleted, because a report that began
         earlier may still read them.
         """
-        retired = [self._version_file(version).path for version in self._versions() if version < self.version]
+        retired = [self._version_file(version).path for version in self._versions() if version < self._full_version]
+        by_run: dict[str, set[str]] = {}
+        for name, paths in self._full_list().items():
+            for path in paths:
+                by_run.setdefault(f"{name}/{_split_path(path)[0]}", set()).add(path)
         for run_path in self.root.glob("*/run_id=*"):
             name, run_folder = run_path.split("/")
-            in_use = {path for path in self._folders.get(name, []) if path.startswith(run_folder)}
+            in_use = by_run.get(run_path)
             if in_use:
                 siblings = (self.root / name).glob(run_folder + "/*=*" * min(in_use).count("/"))
                 retired += [f"{self.root.path}/{name}/{path}" for path in siblings if path not in in_use]
@@ -169,6 +195,36 @@ class TableStore:
                 retired.append(f"{self.root.path}/{run_path}")
         return retired
 
+    def remove_own_retired(self) -> None:
+        """Delete the folders that this very object wrote and that are out of use. No reader may still need them."""
+        for (table, run_id), (made, written) in self._made.items():
+            in_use = {folder.path for folder in self.folders(table, run_id=run_id)}
+            for path in set(written) - in_use:
+                made.remove_part(_split_path(path)[1].lstrip("/"))
+
+    def _forget(self) -> None:
+        self.version = self._full_version = 0
+        self.properties: dict[str, Any] = {}
+        # By table and path below a run's folder: the run folders that hold that partition, as an ordered set.
+        self._runs: dict[str, dict[str, dict[str, None]]] = {}
+
+    def _list(self, name: str, paths: Iterable[str]) -> None:
+        partitions = self._runs.setdefault(name, {})
+        for run_folder, below in map(_split_path, paths):
+            partitions.setdefault(below, {})[run_folder] = None
+
+    def _unlist(self, name: str, paths: Iterable[str]) -> None:
+        for run_folder, below in map(_split_path, paths):
+            del self._runs[name][below][run_folder]
+            if not self._runs[name][below]:
+                del self._runs[name][below]
+
+    def _full_list(self) -> dict[str, list[str]]:
+        return {
+            name: [run_folder + below for below, run_folders in partitions.items() for run_folder in run_folders]
+            for name, partitions in self._runs.items()
+        }
+
     def _versions(self) -> list[int]:
         return [int(name.removesuffix(".json")) for name in (self.root / VERSIONS_FOLDER).glob("*.json")]
 
@@ -182,27 +238,38 @@ class TableStore:
 
     def _remove_transient_folders(self) -> None:
         """Free what this run both wrote and dropped, such as its staged rows. No reader ever saw it."""
-        for table, made in self._made_in_run.items():
-            if all(folder.run_id != self.run_id for folder in self.folders(table)):
-                made.remove()
-
-    def _to_json(self) -> str:
-        folders = {name: paths for name, paths in self._folders.items() if paths}
-        return json.dumps({"properties": self.properties, "folders": folders}, indent=1, sort_keys=True)
+        for table, run_id in list(self._made):
+            if run_id == self.run_id and not self._added[table.name]:
+                self._made.pop((table, run_id))[0].remove()
 
-    def _publish(self) -> None:
+    def _publish(self, changed_properties: dict[str, Any]) -> None:
+        if not (changed_properties or any(self._added.values()) or any(self._dropped.values())):
+            return
+        is_full = self.version % FULL_LIST_EVERY == 0
+        if is_full:
+            content = {"properties": self.properties, "folders": self._full_list()}
+        else:
+            content = {"properties": changed_properties, "added": self._added, "dropped": self._dropped}
         overtaken = ConcurrentRunError(f"another run has changed {self.root.path}")
         # A rival's file may since have been cleared away, so its absence alone proves nothing.
         if max(self._versions(), default=0) != self.version:
             raise overtaken
         try:
-            self._version_file(self.version + 1).create_text(self._to_json())
+            self._version_file(self.version + 1).create_text(json.dumps(content))
         except FileExistsError as error:
             raise overtaken from error
         self.version += 1
+        if is_full:
+            self._full_version = self.version
+
+
+def _split_path(path: str) -> tuple[str, str]:
+    """A folder's path as its run's folder and the rest, which is empty or starts with a slash."""
+    run_folder, slash, below = path.partition("/")
+    return run_folder, slash + below
 
 
-def _parse_folder(table: Table, path: str) -> Folder:
-    run_id, *values = (part.split("=", 1)[1] for part in path.split("/"))
-    kinds = table.folder_types.values()
-    return Folder(path, run_id, tuple(_PARSERS[kind](value) for kind, value in zip(kinds, values, strict=True)))
+@cache
+def _parse_partition(table: Table, below: str) -> Partition:
+    values = [part.split("=", 1)[1] for part in below.split("/")[1:]]
+    return tuple(_PARSERS[kind](value) for kind, value in zip(table.folder_types.values(), values, strict=True))
