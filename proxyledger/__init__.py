@@ -1,3 +1,3 @@
 """Load web-proxy access logs into a star-schema warehouse on Spark, and report on them."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

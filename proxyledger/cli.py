@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 import os
 import time
@@ -12,10 +13,12 @@ from pyspark.sql import SparkSession
 
 from proxyledger.catalog import QUERIES
 from proxyledger.operators.parsing import parse_records
-from proxyledger.plans import compaction, load, transfer, upkeep
+from proxyledger.plans import compaction, erasure, existing, load, merging, transfer, upkeep
 from proxyledger.schemas import LOAD_RUNS, QUARANTINE, TRAFFIC, WAREHOUSE_TABLES
 from proxyledger.session import build_session
 from proxyledger.sources.database import DIALECTS, EMBEDDED, Database, DatabaseOptions
+from proxyledger.sources.existing import DatabaseTables, Layout
+from proxyledger.sources.filesystem import Location
 from proxyledger.sources.log_files import read_log_folder
 from proxyledger.sources.warehouse import Warehouse
 from proxyledger.streaming.alerts import ChallengeAnswers, ErrorWindows
@@ -117,7 +120,28 @@ def _mirror(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _import_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy a SQL database's star schema into a new warehouse."""
-    transfer.import_from_database(_database(spark, options), Warehouse(spark, options.warehouse, options.time_zone))
+    warehouse = Warehouse(spark, options.warehouse, options.time_zone)
+    transfer.import_from_database(_database(spark, options), warehouse, _layout(spark, options))
+
+
+def _load_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the log files of many proxies into the existing tables of a SQL database."""
+    target, lines = DatabaseTables(_database(spark, options)), read_log_folder(spark, options.logs)
+    layout, time_zone = _layout(spark, options), options.time_zone or "UTC"
+    existing.load_existing(target, layout, lines, options.quarantine, time_zone).show(truncate=False)
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold a branch's warehouse into this one, and print the new numbers of its proxies."""
+    branch = _warehouse_at(spark, options.branch)
+    for old, new in merging.merge_branch(_existing_warehouse(spark, options), branch).items():
+        print(f"proxy {old} of the branch is now proxy {new}")
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase the users who have left, and print the old paths that must be deleted to complete that."""
+    for path in erasure.erase_departed(_existing_warehouse(spark, options), options.idle_days):
+        print(path)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -136,12 +160,20 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _existing_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    warehouse = Warehouse(spark, options.warehouse)
+    return _warehouse_at(spark, options.warehouse)
+
+
+def _warehouse_at(spark: SparkSession, location: str) -> Warehouse:
+    warehouse = Warehouse(spark, location)
     if not warehouse.version:
-        raise FileNotFoundError(f"no warehouse at {options.warehouse}")
+        raise FileNotFoundError(f"no warehouse at {location}")
     return warehouse
 
 
+def _layout(spark: SparkSession, options: argparse.Namespace) -> Layout:
+    return Layout(**json.loads(Location(spark, options.layout).read_text())) if options.layout else Layout()
+
+
 def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
     given = {name.removeprefix("db_"): value for name, value in vars(options).items() if name.startswith("db_")}
     return Database(spark, DatabaseOptions(password=os.environ.get(PASSWORD_VARIABLE, ""), **given))
@@ -175,18 +207,23 @@ def _parser() -> argparse.ArgumentParser:
     housekeeping.add_argument("--retention-days", type=int, default=upkeep.RETENTION_DAYS)
     add("recover", _recover, "--warehouse", "--logs").add_argument("what", choices=["late-records", "missing-ids"])
     add("retired", _retired, "--warehouse")
+    add("merge", _merge, "--warehouse", "--branch")
+    add("erase-departed", _erase, "--warehouse").add_argument("--idle-days", type=int, default=erasure.IDLE_DAYS)
 
     mirror = add("mirror", _mirror, "--warehouse")
     from_database = add("import-database", _import_database, "--warehouse")
+    into_database = add("load-database", _load_database, "--logs", "--quarantine")
     add("export", _export, "--warehouse", "--output")
 
     query = add("query", _query, "--data")
     query.add_argument("name", choices=QUERIES, metavar="name", help=f"one of {', '.join(QUERIES)}")
     query.add_argument("--output", metavar="PATH", help="write the result as Parquet instead of showing its first rows")
 
-    for subparser in (one_proxy, many_proxies, from_database):
-        subparser.add_argument("--time-zone", help="the zone of a new warehouse's days and hours; UTC by default")
-    for subparser in (mirror, from_database):
+    for subparser in (one_proxy, many_proxies, from_database, into_database):
+        subparser.add_argument("--time-zone", help="the zone of the summaries' days and hours; UTC by default")
+    for subparser in (from_database, into_database):
+        subparser.add_argument("--layout", metavar="PATH", help="a JSON file with the database's names and time unit")
+    for subparser in (mirror, from_database, into_database):
         _add_database_options(subparser)
     return parser
 

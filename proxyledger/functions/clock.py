@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, time
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,6 +63,16 @@ def midnight_s(day: Column | str, time_zone: Column | str = UTC) -> Column:
     return F.unix_seconds(F.to_utc_timestamp(wall_clock, time_zone))
 
 
+def day_at(ms: int, time_zone: str = UTC) -> date:
+    """`day_of` for a single number."""
+    return datetime.fromtimestamp(ms // SECOND_MS, ZoneInfo(time_zone)).date()
+
+
+def start_of_day_s(day: date, time_zone: str = UTC) -> int:
+    """`midnight_s` for a single day, as a number that filters can push down to the files."""
+    return int(datetime.combine(day, time(), ZoneInfo(time_zone)).timestamp())
+
+
 def monday_of(day: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
 

@@ -47,7 +47,7 @@ def path_of(site: Column | str) -> Column:
 
 def file_extension(path: Column | str) -> Column:
     """A path's ending such as `.png`; empty if it has none."""
-    return F.regexp_extract(path, r"\.[A-Za-z][A-Za-z0-9]{0,7}\z", 0)
+    return F.regexp_extract(path, r"\.[A-Za-z][A-Za-z0-9]*+\z", 0)
 
 
 def query_of(site: Column | str) -> Column:

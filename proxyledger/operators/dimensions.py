@@ -4,17 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proxyledger.frames import fits_broadcast, union_all
+from proxyledger.frames import fits_broadcast, small_frame, union_all
 from proxyledger.operators.joins import lookup
-from proxyledger.operators.ordered import sum_before, with_running
 from proxyledger.schemas import ADDRESS, LOGIN, NO_LOGIN, Dimension
 from proxyledger.sources.scratch import materialize
 
-NAMES_PER_TASK = 1_000_000
-
 Members = Mapping[Dimension, DataFrame]
 
 
@@ -42,19 +39,22 @@ def unseen_names(records: DataFrame, members: Members) -> DataFrame:
     return names.distinct().join(stack_members(members), ["kind", "member_name"], "anti")
 
 
-def number_names(names: DataFrame, count: int, last_id: int) -> DataFrame:
-    """Give `count` distinct values of `member_name` the next ids after `last_id`, as `member_id`.
+def number_names(names: DataFrame, last_ids: Mapping[str, int]) -> tuple[DataFrame, dict[str, int]]:
+    """Give distinct rows of `kind` and `member_name` a `member_id`: their kind's last id plus their rank by name.
 
-    The ids depend only on the set of names, so a retried task gives the same ones. As many names as
-    one task should sort are numbered in name order; more are numbered hash block by hash block.
+    Returns them with the new last id of each kind that had any. Each task of a range sort numbers its
+    own names, and only a row per task and kind is collected to line those numbers up.
     """
-    blocks = -(-count // NAMES_PER_TASK)
-    block = F.pmod(F.xxhash64("member_name"), F.lit(blocks))
-    if blocks > 1:
-        ranked = with_running(names, [], "member_name", block, rank=sum_before(F.lit(1)))
-    else:
-        ranked = names.withColumn("rank", F.row_number().over(Window.partitionBy(block).orderBy("member_name")) - 1)
-    return ranked.select((F.col("rank").cast("bigint") + last_id + 1).alias("member_id"), "member_name")
+    positions = {"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = materialize(names.orderBy("kind", "member_name").withColumns(positions))
+    shifts, reached = [], {}
+    for kind, task, first, count in sorted(placed.groupBy("kind", "task").agg(F.min("place"), F.count("*")).collect()):
+        before = reached.get(kind, last_ids[kind])
+        shifts.append((kind, task, before + 1 - first))
+        reached[kind] = before + count
+    one_per_task = F.broadcast(small_frame(names.sparkSession, shifts, "kind string, task int, shift bigint"))
+    member_id = (F.col("place") + F.col("shift")).alias("member_id")
+    return placed.join(one_per_task, ["kind", "task"]).select("kind", member_id, "member_name"), reached
 
 
 def ids_by_name(records: DataFrame, members: Members) -> Members:

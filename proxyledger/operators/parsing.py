@@ -9,11 +9,13 @@ All functions take a batch or streaming DataFrame with a `line` column and keep
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proxyledger.functions.text import digest, is_wholly
+from proxyledger.operators.joins import lookup
 from proxyledger.schemas import ESCAPED_QUOTE
+from proxyledger.sources.scratch import materialize
 
 BLANK = "blank"
 VALID = "valid"
@@ -32,6 +34,7 @@ FIELD_POSITIONS = {
     "mime": 9,
 }
 _TEXT_FIELDS = ("ipaddress", "httpstatus", "http_method", "site", "login", "upstream", "mime")
+_PLACE_COLUMNS = ("file_id", "file_path", "line_no")
 
 
 def escape_quotes(line: Column) -> Column:
@@ -94,11 +97,23 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
-    """The lines that are neither blank nor valid, with the `reason`, and their place in a file if it is known."""
-    place = [name if name in classified.columns else F.lit(None).alias(name) for name in ("file_id", "line_no")]
-    return classified.where(is_rejected()).select(*place, "numproxy", "line", F.col("verdict").alias("reason"))
+    """The lines that are neither blank nor valid, with the `reason` and as much as is known of where they stand."""
+    rejected = classified.where(is_rejected())
+    if "read_order" in classified.columns:
+        rejected = _with_line_no(rejected, classified)
+    place = [name if name in rejected.columns else F.lit(None).alias(name) for name in _PLACE_COLUMNS]
+    return rejected.select(*place, "numproxy", "line", F.col("verdict").alias("reason"))
 
 
 def distinct_lines(records: DataFrame, *columns: str) -> DataFrame:
     """`numproxy` and `columns` of each line, once however often the proxy delivered it."""
     return records.select("numproxy", digest("line").alias("line_digest"), *columns).distinct().drop("line_digest")
+
+
+def _with_line_no(wanted: DataFrame, all_lines: DataFrame) -> DataFrame:
+    """Number lines within their files. A file is read in splits, and only a count per split is shuffled."""
+    split = ["file_path", "split_start"]
+    splits = all_lines.groupBy(split).agg(F.min("read_order").alias("first"), F.count("*").alias("lines"))
+    lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("lines")
+    shifts = materialize(splits.select(*split, (lines_before + 1 - F.col("first")).alias("shift")))
+    return lookup(wanted, shifts, split).withColumn("line_no", F.col("read_order") + F.col("shift"))

@@ -6,14 +6,17 @@ progress is instead its mark: the latest time among its stored requests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxyledger.functions.clock import SECOND_MS, day_of_second, midnight_s
+from proxyledger.frames import small_frame, union_all
+from proxyledger.functions.clock import UTC, midnight_s
 from proxyledger.operators.dimensions import Members, decode
 from proxyledger.operators.joins import lookup, repeat_rows
 from proxyledger.schemas import STAGING
-from proxyledger.sources.scratch import materialize
 
 # What identifies a request in both a log line and a stored row whose ids may be missing.
 REQUEST_IDENTITY = ("numproxy", "ts_ms", "sizeinbytes", "site")
@@ -23,9 +26,10 @@ def high_water_marks(traffic: DataFrame) -> DataFrame:
     return traffic.groupBy("numproxy").agg(F.max("ts_ms").alias("mark_ms"))
 
 
-def refresh_cut_offs(summary: DataFrame) -> DataFrame:
-    """The midnight that starts each proxy's last summarised day, from which its summaries may be incomplete."""
-    return summary.groupBy("numproxy").agg(midnight_s(day_of_second(F.max("ts_s"))).alias("refresh_from_s"))
+def at_marks(traffic: DataFrame, marks: Mapping[int, int]) -> DataFrame:
+    """The requests at each proxy's mark. The marks are pushed to the files, which skip all else."""
+    pairs = [f"{numproxy}/{mark_ms}" for numproxy, mark_ms in marks.items()]
+    return traffic.where(F.col("ts_ms").isin(list(marks.values())) & F.concat_ws("/", "numproxy", "ts_ms").isin(pairs))
 
 
 def new_records(records: DataFrame, traffic: DataFrame, members: Members) -> DataFrame:
@@ -33,12 +37,12 @@ def new_records(records: DataFrame, traffic: DataFrame, members: Members) -> Dat
 
     `traffic` needs to hold no more than each proxy's latest requests.
     """
-    marks = materialize(high_water_marks(traffic))
-    at_mark = F.col("ts_ms") == F.col("mark_ms")
-    arriving = lookup(records.select(STAGING.columns), marks, ["numproxy"])
-    stored_ties = decode(lookup(traffic, marks, ["numproxy"], "inner").where(at_mark), members)
+    marks = dict(high_water_marks(traffic).collect())
+    arriving = lookup(records.select(STAGING.columns), _mark_rows(traffic.sparkSession, marks), ["numproxy"])
+    stored_ties = decode(at_marks(traffic, marks), members)
     balance = (
-        arriving.where(at_mark)
+        arriving.where(F.col("ts_ms") == F.col("mark_ms"))
+        .drop("mark_ms")
         .withColumn("copies", F.lit(1))
         .unionByName(stored_ties.withColumn("copies", F.lit(-1)))
         .groupBy(STAGING.columns)
@@ -48,20 +52,32 @@ def new_records(records: DataFrame, traffic: DataFrame, members: Members) -> Dat
     return later.select(STAGING.columns).unionByName(repeat_rows(balance, "copies"))
 
 
-def find_resume_points(traffic: DataFrame, summary: DataFrame) -> DataFrame:
-    """Each proxy's mark and refresh cut-off, with the number of requests at the one and since the other."""
-    points = materialize(high_water_marks(traffic).join(refresh_cut_offs(summary), "numproxy", "full"))
-    pending = F.col("refresh_from_s").isNull() | (F.col("ts_ms") >= F.col("refresh_from_s") * SECOND_MS)
-    counts = (
-        lookup(traffic.select("numproxy", "ts_ms"), points, ["numproxy"], "inner")
+def find_resume_points(
+    latest: DataFrame, pending: DataFrame, summarised: Mapping[int, date], time_zone: str = UTC
+) -> DataFrame:
+    """Each proxy's mark and refresh cut-off, with the number of requests at the one and since the other.
+
+    `latest` holds each proxy's latest requests, and `pending` those from its last `summarised` day on.
+    """
+    spark, marks = latest.sparkSession, dict(high_water_marks(latest).collect())
+    days = small_frame(spark, summarised.items(), "numproxy bigint, day date")
+    facts = [
+        _mark_rows(spark, marks),
+        at_marks(latest, marks).select("numproxy", F.lit(1).alias("at_mark")),
+        days.select("numproxy", midnight_s("day", time_zone).alias("refresh_from_s")),
+        pending.select("numproxy", F.lit(1).alias("pending")),
+    ]
+    return (
+        union_all(facts)
         .groupBy("numproxy")
         .agg(
-            F.count_if(F.col("ts_ms") == F.col("mark_ms")).alias("rows_at_mark"),
-            F.count_if(pending).alias("pending_requests"),
+            F.max("mark_ms").alias("mark_ms"),
+            F.count("at_mark").alias("rows_at_mark"),
+            F.max("refresh_from_s").alias("refresh_from_s"),
+            F.count("pending").alias("pending_requests"),
         )
     )
-    return (
-        points.join(counts, "numproxy", "left")
-        .fillna(0, ["rows_at_mark", "pending_requests"])
-        .select("numproxy", "mark_ms", "rows_at_mark", "refresh_from_s", "pending_requests")
-    )
+
+
+def _mark_rows(spark: SparkSession, marks: Mapping[int, int]) -> DataFrame:
+    return small_frame(spark, marks.items(), "numproxy bigint, mark_ms bigint")

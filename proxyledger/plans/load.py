@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import logging
 import time
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
@@ -20,12 +21,23 @@ from pyspark.sql import functions as F
 from proxyledger.frames import fits_broadcast, small_frame
 from proxyledger.functions.clock import day_of
 from proxyledger.operators.dimensions import encode, ids_by_name, number_names, unseen_names
+from proxyledger.operators.joins import lookup
 from proxyledger.operators.parsing import BLANK, classify_lines, is_rejected, is_valid, rejected_lines
 from proxyledger.operators.resume import new_records
 from proxyledger.operators.summaries import summarise
-from proxyledger.schemas import AUDIT_MESSAGE, DIMENSIONS, LOAD_RUNS, QUARANTINE, STAGING, SUMMARY, TRAFFIC, Dimension
+from proxyledger.schemas import (
+    AUDIT_MESSAGE,
+    DIMENSIONS,
+    LOAD_RUNS,
+    QUARANTINE,
+    SET_ASIDE,
+    STAGING,
+    SUMMARY,
+    TRAFFIC,
+    Dimension,
+)
 from proxyledger.session import in_parallel
-from proxyledger.sources.layout import is_clustered
+from proxyledger.sources.layout import survey_folders
 from proxyledger.sources.log_files import read_log
 from proxyledger.sources.scratch import materialize, scratch_scope
 from proxyledger.sources.warehouse import ProxyDay, Warehouse
@@ -52,6 +64,15 @@ class LineCounts:
         return self.read - self.blank - self.rejected
 
 
+@dataclass(frozen=True)
+class Stored:
+    """What became of some records: per proxy, those added and those set aside, and the days that got any."""
+
+    added: Counter[int] = field(default_factory=Counter)
+    set_aside: Counter[int] = field(default_factory=Counter)
+    days: set[ProxyDay] = field(default_factory=set)
+
+
 def log_progress(step: str) -> None:
     logger.info("wrote %s", step)
 
@@ -115,8 +136,7 @@ def load_parsed(
             writes.append(partial(warehouse.append, QUARANTINE, rejected_lines(parsed)))
         in_parallel(warehouse.spark, writes)
         progress("staging")
-        added = _publish(warehouse, counts, progress)
-        _append_audit_rows(warehouse, counts, added, started, batch_no)
+        _append_audit_rows(warehouse, counts, _publish(warehouse, counts, progress), started, batch_no)
         progress("audit")
     return run_id
 
@@ -125,8 +145,9 @@ def publish_staging(warehouse: Warehouse, progress: Progress = log_progress) ->
     """Store everything that lies in staging, whatever its age, and return the run's id."""
     started = time.time()
     with scratch_scope(), warehouse.run() as run_id:
-        added = _publish(warehouse, {numproxy for (numproxy,) in warehouse.partitions(STAGING)}, progress)
-        _append_audit_rows(warehouse, {numproxy: LineCounts(rows) for numproxy, rows in added.items()}, added, started)
+        stored = _publish(warehouse, {numproxy for (numproxy,) in warehouse.partitions(STAGING)}, progress)
+        counts = {numproxy: LineCounts(rows) for numproxy, rows in (stored.added + stored.set_aside).items()}
+        _append_audit_rows(warehouse, counts, stored, started)
         progress("audit")
     return run_id
 
@@ -150,28 +171,49 @@ def stage_records(warehouse: Warehouse, records: DataFrame, proxies: Collection[
 
 def add_unseen_members(warehouse: Warehouse, records: DataFrame) -> None:
     """Give the next free ids to the logins, addresses and statuses in `records` that have none."""
+    with warehouse.run():
+        add_members(warehouse, unseen_names(records, warehouse.dimensions()))
+
+
+def add_members(warehouse: Warehouse, unseen: DataFrame) -> None:
+    """Give the next free ids, in name order, to distinct rows of `kind` and `member_name`."""
 
     def append(dimension: Dimension) -> None:
-        count, last_id = counts[dimension.kind], warehouse.last_id(dimension)
-        numbered = number_names(unseen.where(F.col("kind") == dimension.kind), count, last_id)
-        warehouse.append(dimension.table, numbered.toDF(dimension.id_column, dimension.name_column), shuffle=False)
-        warehouse.reserve_ids(dimension, last_id + count)
+        own = numbered.where(F.col("kind") == dimension.kind).drop("kind")
+        warehouse.append(dimension.table, own.toDF(dimension.id_column, dimension.name_column), shuffle=False)
+        warehouse.reserve_ids(dimension, last_ids[dimension.kind])
 
     with warehouse.run():
-        unseen = materialize(unseen_names(records, warehouse.dimensions()))
-        counts = dict(unseen.groupBy("kind").count().collect())
-        in_parallel(warehouse.spark, [partial(append, each) for each in DIMENSIONS if each.kind in counts])
+        numbered, last_ids = number_names(unseen, {each.kind: warehouse.last_id(each) for each in DIMENSIONS})
+        in_parallel(warehouse.spark, [partial(append, each) for each in DIMENSIONS if each.kind in last_ids])
+
 
+def store_records(warehouse: Warehouse, records: DataFrame, progress: Progress = log_progress) -> Stored:
+    """Add stored `records` to the dimensions and the requests.
 
-def append_requests(warehouse: Warehouse, records: DataFrame, clustered: bool = False) -> set[ProxyDay]:
-    """Store records whose names are all in the dimensions, and return the days they belong to.
+    Records of an expired day are set aside instead. The requests that would show whether they are
+    repeats are gone, and their bytes may already be in the day's summaries.
 
-    Records that are `clustered` by proxy and day, as those of log files are, need no shuffle at all,
+    Records that lie together by proxy and day, as those of log files do, need no shuffle at all,
     unless a dimension is too large to broadcast.
     """
+    dated = records.withColumn("day", day_of("ts_ms", warehouse.time_zone))
+    survey = partial(survey_folders, dated.select("numproxy", "day"))
+    (counts, clustered), _ = in_parallel(warehouse.spark, [survey, partial(add_unseen_members, warehouse, records)])
+    progress("dimensions")
+    stored = Stored(days=warehouse.unsealed(counts))
+    for day, rows in counts.items():
+        (stored.added if day in stored.days else stored.set_aside)[day[0]] += rows
+    if stored.set_aside:
+        logger.warning("set %d records of expired days aside", stored.set_aside.total())
+        expired = small_frame(warehouse.spark, counts.keys() - stored.days, TRAFFIC.folder_ddl)
+        too_late = lookup(dated, expired, expired.columns, "semi")
+        warehouse.append(SET_ASIDE, too_late.withColumn("reason", F.lit("day_expired")))
+        records = lookup(dated, expired, expired.columns, "anti")
     ids = ids_by_name(records, warehouse.dimensions())
     stays_clustered = clustered and all(map(fits_broadcast, ids.values()))
-    return warehouse.append(TRAFFIC, encode(records, ids), shuffle=not stays_clustered)
+    warehouse.append(TRAFFIC, encode(records, ids), shuffle=not stays_clustered)
+    return stored
 
 
 def open_days(warehouse: Warehouse, proxies: Collection[int], added: Collection[ProxyDay] = ()) -> set[ProxyDay]:
@@ -200,43 +242,33 @@ def summarise_days(warehouse: Warehouse, days: Collection[ProxyDay]) -> set[Prox
     return redone
 
 
-def _publish(warehouse: Warehouse, proxies: Collection[int], progress: Progress) -> dict[int, int]:
-    """Move the staged rows of the `proxies` into the star schema, and return how many each had."""
+def _publish(warehouse: Warehouse, proxies: Collection[int], progress: Progress) -> Stored:
+    """Move the staged rows of the `proxies` into the star schema."""
     partitions = {(numproxy,) for numproxy in proxies}
-    added, added_days = [], set()
+    stored = Stored()
     if warehouse.folders(STAGING, partitions):
-        staged = warehouse.read(STAGING, partitions)
-        added, clustered, _ = in_parallel(
-            warehouse.spark,
-            [
-                staged.groupBy("numproxy").count().collect,
-                partial(is_clustered, staged.select("numproxy", day_of("ts_ms", warehouse.time_zone))),
-                partial(add_unseen_members, warehouse, staged),
-            ],
-        )
-        progress("dimensions")
-        added_days = append_requests(warehouse, staged, clustered)
+        stored = store_records(warehouse, warehouse.read(STAGING, partitions), progress)
         warehouse.drop(STAGING, partitions)
     progress("requests")
-    summarise_days(warehouse, open_days(warehouse, proxies, added_days))
+    summarise_days(warehouse, open_days(warehouse, proxies, stored.days))
     progress("summaries")
-    return dict(added)
+    return stored
 
 
 def _append_audit_rows(
     warehouse: Warehouse,
     counts: Mapping[int, LineCounts],
-    added: Mapping[int, int],
+    stored: Stored,
     started: float,
     batch_no: int | None = None,
 ) -> None:
     times = (int(started), int(time.time()))
     rows = []
     for numproxy, lines in counts.items():
-        new = added.get(numproxy, 0)
+        new = stored.added[numproxy]
         message = AUDIT_MESSAGE.format(read=lines.read, added=new)
         logger.info("proxy %d: %s", numproxy, message)
-        outcome = (lines.read, lines.blank, lines.rejected, lines.valid - new, new)
+        outcome = (lines.read, lines.blank, lines.rejected, lines.valid - new, new, stored.set_aside[numproxy])
         rows.append((*times, message, numproxy, batch_no, *outcome))
     if rows:
         warehouse.append(LOAD_RUNS, small_frame(warehouse.spark, rows, LOAD_RUNS.ddl).coalesce(1), shuffle=False)

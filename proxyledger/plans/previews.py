@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from proxyledger.frames import union_all
-from proxyledger.functions.clock import day_of_second
+from proxyledger.frames import small_frame, union_all
+from proxyledger.functions.clock import day_of, day_of_second
 from proxyledger.operators.dimensions import Members, stack_by_kind, stack_members
 from proxyledger.operators.joins import lookup
-from proxyledger.operators.measures import sums, utc_day, volume
+from proxyledger.operators.measures import volume
 from proxyledger.operators.parsing import BLANK, is_rejected, is_valid, parse_records
 from proxyledger.operators.resume import REQUEST_IDENTITY, high_water_marks, new_records
 from proxyledger.plans.load import parse_for_load
+from proxyledger.schemas import STAGING, SUMMARY, TRAFFIC
 from proxyledger.sources.scratch import materialize
+from proxyledger.sources.tables import Tables
 
 
 def load_outcome(lines: DataFrame, traffic: DataFrame, members: Members) -> DataFrame:
@@ -38,36 +40,40 @@ def load_outcome(lines: DataFrame, traffic: DataFrame, members: Members) -> Data
     )
 
 
-def losses_by_delivery(archive: DataFrame, traffic: DataFrame) -> DataFrame:
+def losses_by_delivery(archive: DataFrame, tables: Tables) -> DataFrame:
     """The distinct requests that one load per delivery would skip as too old although they were never stored.
 
     Most skipped records are harmless repeats. These are the others: late lines, files that come out
     of order, and whatever follows a clock that jumped ahead. Each counts in its first delivery.
     """
-    records = materialize(parse_records(archive).select("batch_no", *REQUEST_IDENTITY))
+    records = materialize(parse_records(archive).select("batch_no", *STAGING.columns))
     earlier = Window.partitionBy("numproxy").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
     marks = materialize(
         records.groupBy("numproxy", "batch_no")
         .agg(F.max("ts_ms").alias("latest_ms"))
-        .join(high_water_marks(traffic), "numproxy", "left")
+        .join(high_water_marks(tables.latest_requests()), "numproxy", "left")
         .select("numproxy", "batch_no", F.greatest("mark_ms", F.max("latest_ms").over(earlier)).alias("mark_ms"))
     )
-    first_seen = records.groupBy(*REQUEST_IDENTITY).agg(F.min("batch_no").alias("batch_no"))
-    too_old = lookup(first_seen, marks, ["numproxy", "batch_no"], "inner", key_source=records).where("ts_ms < mark_ms")
-    [oldest_ms] = records.agg(F.min("ts_ms")).first()
-    stored = traffic.where(F.col("ts_ms") >= oldest_ms).select(*REQUEST_IDENTITY).distinct()
+    first_seen = records.groupBy(STAGING.columns).agg(F.min("batch_no").alias("batch_no"))
+    marked = lookup(first_seen, marks, ["numproxy", "batch_no"], "inner", key_source=records)
+    too_old = materialize(marked.where("ts_ms < mark_ms").select("batch_no", "mark_ms", *REQUEST_IDENTITY))
+    first_days = dict(too_old.groupBy("numproxy").agg(day_of(F.min("ts_ms"), tables.time_zone)).collect())
+    stored = tables.read_from(TRAFFIC, first_days, other_proxies=False).select(*REQUEST_IDENTITY).distinct()
     return (
-        too_old.join(stored, list(REQUEST_IDENTITY), "anti")
+        lookup(too_old, stored, REQUEST_IDENTITY, "anti")
         .groupBy("batch_no", "numproxy", "mark_ms")
         .agg(*volume(), F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"))
     )
 
 
-def refresh_work(traffic: DataFrame, summary: DataFrame) -> DataFrame:
-    """The proxy days that a refresh would redo, with the summary rows it would discard and the requests it reads."""
-    stored = summary.select("numproxy", day_of_second("ts_s").alias("utc_day"), F.lit(1).alias("discarded_rows"))
-    requests = traffic.select("numproxy", utc_day(), F.lit(1).alias("requests"))
-    days = union_all([stored, requests]).groupBy("numproxy", "utc_day").agg(*sums("discarded_rows", "requests"))
-    later_days = Window.partitionBy("numproxy").orderBy(F.desc("utc_day")).rowsBetween(Window.unboundedPreceding, -1)
-    is_open = F.count("discarded_rows").over(later_days) == 0
-    return days.withColumn("is_open", is_open).where("is_open").drop("is_open").fillna(0)
+def refresh_work(tables: Tables) -> DataFrame:
+    """The proxy days that a refresh would redo, with the summary rows it would discard and the requests it reads.
+
+    They are the days from each proxy's last summarised one on, in the tables' time zone, unless they have expired.
+    """
+    first_open, zone = tables.last_summarised_days(), tables.time_zone
+    stored = tables.read_from(SUMMARY, first_open).withColumn("day", day_of_second("ts_s", zone))
+    requests = tables.read_from(TRAFFIC, first_open).withColumn("day", day_of("ts_ms", zone))
+    counts = F.count("ts_s").alias("discarded_rows"), F.count("ts_ms").alias("requests")
+    days = union_all([stored, requests]).groupBy("numproxy", "day").agg(*counts)
+    return days.join(small_frame(tables.spark, tables.sealed_days(), SUMMARY.folder_ddl), ["numproxy", "day"], "anti")

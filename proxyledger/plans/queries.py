@@ -18,18 +18,28 @@ from proxyledger.operators.dimensions import decode, encode, ids_by_name, stack_
 from proxyledger.operators.parsing import classify_lines, is_valid, parse_records, rejected_lines
 from proxyledger.operators.resume import find_resume_points
 from proxyledger.operators.summaries import daily_totals, site_seconds, user_site_hours
-from proxyledger.plans import compaction, load, previews, transfer, upkeep
-from proxyledger.schemas import DIMENSIONS, LOAD_RUNS, LOGIN, QUARANTINE, STAGING, SUMMARY, TRAFFIC, USER_GRAIN
+from proxyledger.plans import compaction, erasure, load, previews, transfer, upkeep
+from proxyledger.schemas import (
+    CLOCK_CHANGE_LOG,
+    DIMENSIONS,
+    LOAD_RUNS,
+    LOGIN,
+    QUARANTINE,
+    STAGING,
+    SUMMARY,
+    TRAFFIC,
+    USER_GRAIN,
+)
 from proxyledger.session import in_parallel
 from proxyledger.sources.database import embedded_database
-from proxyledger.sources.log_files import read_log_folder, restore_deliveries, restore_log_files
+from proxyledger.sources.log_files import read_log_folder, restore_deliveries, restore_log_files, restore_named_files
 from proxyledger.sources.scratch import materialize, work_folder
 from proxyledger.sources.tables import Tables, empty_warehouse
 from proxyledger.sources.warehouse import Warehouse
 
 DIMENSION_TABLES = tuple(dimension.table for dimension in DIMENSIONS)
 LOAD_INTERVAL_MS = 8 * HOUR_MS
-HALF_HOUR_ZONE = "Asia/Kolkata"
+CLOCK_CHANGE_ZONE = "Australia/Adelaide"
 
 
 class PlannedStop(Exception):
@@ -46,31 +56,46 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = empty_warehouse(spark)
     with warehouse.run():
         warehouse.append(QUARANTINE, rejected_lines(classify_lines(Tables(spark, data_dir).access_log)))
-    return warehouse.read(QUARANTINE)
+    return warehouse.read(QUARANTINE).drop("file_path")
+
+
+def trace_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all log files in one run, and return the file and line at which each rejected line stands."""
+    logs = restore_named_files(Tables(spark, data_dir).access_log)
+    warehouse = empty_warehouse(spark)
+    load.load_lines(warehouse, read_log_folder(spark, logs.path))
+    return warehouse.read(QUARANTINE).select(
+        "numproxy",
+        F.substring_index("file_path", "/", -1).alias("file_name"),
+        F.col("line_no").alias("file_line"),
+        F.regexp_replace("line", r"\r\z", "").alias("line"),
+        "reason",
+    )
 
 
 def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each proxy's next load and next summary refresh begin."""
     tables = Tables(spark, data_dir)
-    return find_resume_points(tables.traffic, tables.summary)
+    summarised = tables.last_summarised_days()
+    pending = tables.read_from(TRAFFIC, summarised)
+    return find_resume_points(tables.latest_requests(), pending, summarised, tables.time_zone)
 
 
 def preview_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: what loading all log files would read, reject, skip and add for each proxy."""
     tables = Tables(spark, data_dir)
-    return previews.load_outcome(tables.access_log, tables.traffic, tables.dimensions())
+    return previews.load_outcome(tables.access_log, tables.latest_requests(), tables.dimensions())
 
 
 def preview_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the requests that loading each delivery in turn would lose, which call for a backfill."""
     tables = Tables(spark, data_dir)
-    return previews.losses_by_delivery(tables.access_log, tables.traffic)
+    return previews.losses_by_delivery(tables.access_log, tables)
 
 
 def preview_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the days that a summary refresh would redo, and how many rows it would discard and read."""
-    tables = Tables(spark, data_dir)
-    return previews.refresh_work(tables.traffic, tables.summary)
+    return previews.refresh_work(Tables(spark, data_dir))
 
 
 def stage_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +150,9 @@ def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def local_time_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a warehouse whose hours and days are those of a half-hour time zone, and return what each day holds."""
-    warehouse = empty_warehouse(spark, HALF_HOUR_ZONE)
-    load.load_lines(warehouse, Tables(spark, data_dir).access_log)
+    """Load logs from around two clock changes into a warehouse in their own zone, and return what each day holds."""
+    warehouse = empty_warehouse(spark, CLOCK_CHANGE_ZONE)
+    load.load_lines(warehouse, Tables(spark, data_dir).read(CLOCK_CHANGE_LOG))
     return (
         warehouse.scan(SUMMARY)
         .groupBy("numproxy", F.col("day").alias("local_day"), "par")
@@ -243,6 +268,30 @@ def expire_old_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _totals_by_day(warehouse)
 
 
+def erase_departed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the users who have been idle for two weeks, and return what each login id still stands for."""
+    warehouse = Tables(spark, data_dir).working_copy([LOGIN.table, TRAFFIC, SUMMARY, STAGING])
+    erasure.erase_departed(warehouse)
+    traffic, summary = warehouse.read(TRAFFIC), warehouse.read(SUMMARY)
+    facts = [
+        warehouse.read(LOGIN.table),
+        traffic.select("login_id", F.col("sizeinbytes").alias("request_bytes")),
+        summary.select("login_id", F.col("sizeinbytes").alias("summary_bytes")),
+        union_all([traffic, summary]).select("login_id", "ip_id").distinct(),
+        traffic.select("login_id", "site").distinct(),
+    ]
+    figures = {
+        "login": F.max("login"),
+        "requests": F.count("request_bytes"),
+        "request_bytes": F.zeroifnull(F.sum("request_bytes")),
+        "summary_rows": F.count("summary_bytes"),
+        "summary_bytes": F.zeroifnull(F.sum("summary_bytes")),
+        "addresses": F.count("ip_id"),
+        "sites": F.count("site"),
+    }
+    return union_all(facts).groupBy("login_id").agg(*(figure.alias(name) for name, figure in figures.items()))
+
+
 def compact_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the requests as three loads a day would, compact them, and return each folder's rows and files."""
     traffic = Tables(spark, data_dir).traffic

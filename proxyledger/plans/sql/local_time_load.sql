@@ -1,6 +1,6 @@
--- The zone is always five and a half hours ahead of UTC.
+-- Reads clock_change_log as access_log.
 WITH clocks AS (
-    SELECT *, epoch_ms(ts_ms + 19800000) AS clock FROM log_records
+    SELECT *, timezone('Australia/Adelaide', timezone('UTC', epoch_ms(ts_ms))) AS clock FROM log_records
 )
 SELECT numproxy, clock::DATE AS local_day, 1 AS par,
        count(DISTINCT (hour(clock), site_key, login, ipaddress, httpstatus)) AS summary_rows,

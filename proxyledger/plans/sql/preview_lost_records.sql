@@ -1,5 +1,6 @@
 WITH first_seen AS (
-    SELECT numproxy, ts_ms, sizeinbytes, site, min(batch_no) AS batch_no FROM log_records GROUP BY ALL
+    SELECT ts_ms, numproxy, ipaddress, login, httpstatus, sizeinbytes, site, http_method, mime, min(batch_no) AS batch_no
+    FROM log_records GROUP BY ALL
 ), marked AS (
     SELECT *, greatest((SELECT max(ts_ms) FROM traffic t WHERE t.numproxy = r.numproxy),
                        (SELECT max(ts_ms) FROM first_seen e

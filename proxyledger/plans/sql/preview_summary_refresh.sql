@@ -1,4 +1,4 @@
-SELECT numproxy, utc_day, count(par) AS discarded_rows, count(ts_ms) AS requests
+SELECT numproxy, utc_day AS day, count(par) AS discarded_rows, count(ts_ms) AS requests
 FROM (SELECT numproxy, utc_day, par FROM dated_summaries
       UNION ALL BY NAME
       SELECT numproxy, utc_day, ts_ms FROM named_requests)

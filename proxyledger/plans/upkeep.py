@@ -15,7 +15,7 @@ from proxyledger.operators.dimensions import Members, encode, ids_by_name
 from proxyledger.operators.joins import lookup
 from proxyledger.operators.resume import REQUEST_IDENTITY, high_water_marks
 from proxyledger.operators.summaries import daily_totals, summarise
-from proxyledger.plans.load import add_unseen_members, append_requests, open_days, summarise_days
+from proxyledger.plans.load import open_days, store_records, summarise_days
 from proxyledger.schemas import DIMENSIONS, LOGIN, LOGIN_MERGES, STAGING, STALE_DAYS, SUMMARY, TRAFFIC, Table
 from proxyledger.session import in_parallel
 from proxyledger.sources.scratch import materialize, scratch_scope
@@ -42,8 +42,8 @@ def rebuild_broken_days(warehouse: Warehouse) -> set[ProxyDay]:
 def expire_requests(warehouse: Warehouse, retention_days: int = RETENTION_DAYS) -> set[ProxyDay]:
     """Keep the requests of the latest days only, and return the expired days.
 
-    Those are summarised afresh first, because afterwards their summaries are all that is left. Requests
-    that were stored on a day after it had expired are added to its summaries instead.
+    Those are summarised afresh first, because afterwards their summaries are all that is left. Loads
+    add nothing to such a day; requests that are imported into it later are added to its summaries.
     """
     if retention_days < 1:
         raise ValueError("at least the latest day must be kept")
@@ -60,15 +60,17 @@ def expire_requests(warehouse: Warehouse, retention_days: int = RETENTION_DAYS)
 
 
 def backfill_records(warehouse: Warehouse, records: DataFrame) -> str:
-    """Store, once each, the records below their proxy's mark that were never stored. Returns the run's id."""
+    """Store, once each, the records below their proxy's mark that were never stored. Returns the run's id.
+
+    For an expired day that can no longer be told, so its records go to the table `set_aside`.
+    """
     with scratch_scope(), warehouse.run() as run_id:
         marks = materialize(high_water_marks(warehouse.read(TRAFFIC, warehouse.last_days(TRAFFIC).items())))
         marked = lookup(records.select(STAGING.columns), marks, ["numproxy"], "inner")
         late = materialize(marked.where(F.col("ts_ms") < F.col("mark_ms")).select(STAGING.columns).distinct())
         stored = warehouse.read(TRAFFIC, warehouse.proxy_days(late)).select(*REQUEST_IDENTITY).distinct()
         missing = materialize(lookup(late, stored, REQUEST_IDENTITY, "anti"))
-        add_unseen_members(warehouse, missing)
-        summarise_days(warehouse, append_requests(warehouse, missing))
+        summarise_days(warehouse, store_records(warehouse, missing).days)
     return run_id
 
 
@@ -112,9 +114,7 @@ def merge_logins(warehouse: Warehouse) -> DataFrame:
     """
 
     def repoint(table: Table) -> None:
-        uses = warehouse.scan(table).select("numproxy", "day", "login_id").distinct()
-        days = {tuple(row) for row in uses.join(merges, "login_id").select("numproxy", "day").distinct().collect()}
-        if days:
+        if days := days_with_logins(warehouse, table, merges):
             rows = lookup(warehouse.read(table, days), merges, ["login_id"])
             warehouse.replace(table, rows.withColumn("login_id", F.coalesce("surviving_id", "login_id")), days)
 
@@ -128,6 +128,12 @@ def merge_logins(warehouse: Warehouse) -> DataFrame:
     return merges
 
 
+def days_with_logins(warehouse: Warehouse, table: Table, logins: DataFrame) -> set[ProxyDay]:
+    """The days on which a table has rows with a `login_id` of `logins`."""
+    uses = warehouse.scan(table).select("numproxy", "day", "login_id").distinct()
+    return {tuple(row) for row in uses.join(logins, "login_id").select("numproxy", "day").distinct().collect()}
+
+
 def _null_ids() -> Column:
     return reduce(add, (F.isnull(dimension.id_column).cast("int") for dimension in DIMENSIONS))
 

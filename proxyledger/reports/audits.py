@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proxyledger.frames import small_frame, union_all
-from proxyledger.functions.clock import HOUR_MS, day_of_second, period_no, period_start
+from proxyledger.functions.clock import HOUR_MS, UTC, day_of_second, period_no, period_start
 from proxyledger.functions.text import digest
 from proxyledger.operators.dimensions import Members, stack_by_kind, stack_members
 from proxyledger.operators.joins import lookup
@@ -80,8 +80,8 @@ def file_overlaps(archive: DataFrame) -> DataFrame:
     )
 
 
-def summary_verdicts(traffic: DataFrame, summary: DataFrame) -> DataFrame:
-    """Per proxy and day, the bytes in the requests and in each grain, and a verdict on whether they agree."""
+def summary_verdicts(traffic: DataFrame, summary: DataFrame, time_zone: str = UTC) -> DataFrame:
+    """Per proxy and day of the summaries' zone: the bytes in the requests and in each grain, and whether they agree."""
     requests, by_user, by_site = F.col("request_bytes"), F.col("par1_bytes"), F.col("par2_bytes")
     verdict = (
         F.when(requests.isNull(), "no_requests")
@@ -91,7 +91,7 @@ def summary_verdicts(traffic: DataFrame, summary: DataFrame) -> DataFrame:
         .when((by_user == by_site) & (by_user - requests == requests), "doubled")
         .otherwise("differs")
     )
-    days = daily_totals(traffic, summary).where(F.coalesce(requests, by_user, by_site).isNotNull())
+    days = daily_totals(traffic, summary, time_zone).where(F.coalesce(requests, by_user, by_site).isNotNull())
     return days.select("numproxy", F.col("day").alias("utc_day"), requests, by_user, by_site, verdict.alias("verdict"))
 
 

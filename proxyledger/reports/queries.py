@@ -12,8 +12,7 @@ from proxyledger.sources.tables import Tables
 
 def monthly_login_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's monthly bytes from the stored summary, topped up with the requests it does not cover yet."""
-    tables = Tables(spark, data_dir)
-    return users.monthly_statement(tables.summary, tables.traffic, tables.logins)
+    return users.monthly_statement(Tables(spark, data_dir))
 
 
 def daily_login_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +161,7 @@ def overlapping_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether both summary grains hold the same bytes as the requests, for each proxy and day."""
     tables = Tables(spark, data_dir)
-    return audits.summary_verdicts(tables.traffic, tables.summary)
+    return audits.summary_verdicts(tables.traffic, tables.summary, tables.time_zone)
 
 
 def check_dimension_references(spark: SparkSession, data_dir: str) -> DataFrame:

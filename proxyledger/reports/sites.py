@@ -33,12 +33,12 @@ def domain_hours(traffic: DataFrame) -> DataFrame:
 
 def heaviest_hosts_by_day(traffic: DataFrame, logins: DataFrame, places: int = 10) -> DataFrame:
     """The hosts that took the most bytes on each proxy and day, each with its heaviest known user."""
-    requests = traffic.select("numproxy", utc_day(), host(), "login_id", "sizeinbytes")
+    by_id = traffic.groupBy("numproxy", utc_day(), host(), "login_id").agg(*volume())
     heaviest = F.min(F.when(is_signed_in(), F.struct(-F.col("total_bytes"), "login")))
     by_host = (
-        decode(requests, {LOGIN: logins})
+        decode(by_id, {LOGIN: logins})
         .groupBy("numproxy", "utc_day", "host", "login")
-        .agg(*volume())
+        .agg(*sums("requests", "total_bytes"))
         .groupBy("numproxy", "utc_day", "host")
         .agg(*sums("requests", "total_bytes"), heaviest["login"].alias("top_login"))
     )

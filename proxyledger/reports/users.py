@@ -2,43 +2,51 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from proxyledger.frames import union_all
+from proxyledger.frames import small_frame, union_all
 from proxyledger.functions.addresses import UNKNOWN_SUBNET, subnet_of
-from proxyledger.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, day_of, day_of_second, month_label, period_no
-from proxyledger.operators.dimensions import decode, is_signed_in, signed_in_requests, stack_by_kind
+from proxyledger.functions.clock import HOUR_MS, MINUTE_MS, day_of, day_of_second, month_label, period_no
+from proxyledger.operators.dimensions import decode, is_signed_in, signed_in_requests, stack_by_kind, stack_members
 from proxyledger.operators.joins import lookup
 from proxyledger.operators.measures import host, sums, utc_day, volume
 from proxyledger.operators.ordered import magnitude_block, sum_before, sum_overall, top_per_key, with_running
-from proxyledger.operators.resume import refresh_cut_offs
-from proxyledger.schemas import ADDRESS, LOGIN, USER_GRAIN
+from proxyledger.schemas import ADDRESS, LOGIN, TRAFFIC, USER_GRAIN
 from proxyledger.sources.scratch import materialize
+from proxyledger.sources.tables import Tables
 
 DAILY_QUOTA_BYTES = 10_000_000
 
 
-def monthly_statement(summary: DataFrame, traffic: DataFrame, logins: DataFrame) -> DataFrame:
-    """Bytes per month and login: from the summary up to each proxy's cut-off, and from requests after it."""
-    cut_offs = materialize(refresh_cut_offs(summary))
+def monthly_statement(tables: Tables) -> DataFrame:
+    """Bytes per month and login: from the summary up to each proxy's last summarised day, and from requests after.
+
+    Days and months are those of the tables' time zone. An expired day counts by its summary even if it is the last.
+    """
+    sealed, zone, logins = tables.sealed_days(), tables.time_zone, tables.logins
+    first_open = {
+        numproxy: day + timedelta((numproxy, day) in sealed) for numproxy, day in tables.last_summarised_days().items()
+    }
+    cut_offs = small_frame(tables.spark, first_open.items(), "numproxy bigint, first_open date")
+    by_user = tables.summary.where(F.col("par") == USER_GRAIN).withColumn("day", day_of_second("ts_s", zone))
     summarised = (
-        lookup(summary.where(F.col("par") == USER_GRAIN), cut_offs, ["numproxy"], "inner")
-        .where(F.col("ts_s") < F.col("refresh_from_s"))
-        .select(day_of_second("ts_s").alias("utc_day"), "login_id", F.col("sizeinbytes").alias("summary_bytes"))
+        lookup(by_user, cut_offs, ["numproxy"], "inner")
+        .where(F.col("day") < F.col("first_open"))
+        .select("day", "login_id", F.col("sizeinbytes").alias("summary_bytes"))
     )
-    recent = (
-        lookup(traffic, cut_offs, ["numproxy"])
-        .where(F.col("refresh_from_s").isNull() | (F.col("ts_ms") >= F.col("refresh_from_s") * SECOND_MS))
-        .select(utc_day(), "login_id", F.col("sizeinbytes").alias("recent_bytes"))
+    recent = tables.read_from(TRAFFIC, first_open).select(
+        day_of("ts_ms", zone).alias("day"), "login_id", F.col("sizeinbytes").alias("recent_bytes")
     )
     both = sums("summary_bytes", "recent_bytes")
     return (
         union_all([summarised, recent])
-        .groupBy("utc_day", "login_id")
+        .groupBy("day", "login_id")
         .agg(*both)
         .join(logins, "login_id", "left")
-        .groupBy(month_label("utc_day").alias("utc_month"), "login")
+        .groupBy(month_label("day").alias("utc_month"), "login")
         .agg(*both)
         .fillna(0)
         .withColumn("total_bytes", F.col("summary_bytes") + F.col("recent_bytes"))
@@ -47,14 +55,18 @@ def monthly_statement(summary: DataFrame, traffic: DataFrame, logins: DataFrame)
 
 def daily_usage(traffic: DataFrame, logins: DataFrame) -> DataFrame:
     """Per login and day: volume, minutes online, distinct hosts, and the bytes of the last seven days."""
-    requests = traffic.select("login_id", utc_day(), "ts_ms", host(), "sizeinbytes")
+    # A day has 1,440 minutes, so their sets are small and spare a second distinct count over all requests.
+    minutes = F.collect_set(period_no("ts_ms", MINUTE_MS)).alias("minutes")
+    by_id = traffic.groupBy("login_id", utc_day(), host()).agg(*volume(), minutes)
+    visits = decode(by_id, {LOGIN: logins}).select("*", F.posexplode("minutes").alias("place", "minute"))
+    once = {name: F.when(F.col("place") == 0, F.col(name)) for name in ("requests", "total_bytes")}
     last_week = Window.partitionBy("login").orderBy(F.unix_date("utc_day")).rangeBetween(-6, 0)
     return (
-        decode(requests, {LOGIN: logins})
+        visits.withColumns(once)
         .groupBy("login", "utc_day")
         .agg(
-            *volume(),
-            F.count_distinct(period_no("ts_ms", MINUTE_MS)).alias("active_minutes"),
+            *sums("requests", "total_bytes"),
+            F.size(F.collect_set("minute")).cast("bigint").alias("active_minutes"),
             F.count_distinct("host").alias("hosts"),
         )
         .withColumn("bytes_7d", F.sum("total_bytes").over(last_week))
@@ -85,8 +97,9 @@ def usage_shares(traffic: DataFrame, logins: DataFrame) -> DataFrame:
 
 def heaviest_hosts(traffic: DataFrame, logins: DataFrame, places: int = 5) -> DataFrame:
     """Each user's heaviest hosts by place, and one more row, without a host, for all the rest."""
-    requests = signed_in_requests(traffic.select("login_id", host(), "sizeinbytes"), logins)
-    by_host = requests.groupBy("login", "host").agg(F.lit(1).cast("bigint").alias("hosts"), *volume())
+    by_id = signed_in_requests(traffic.groupBy("login_id", host()).agg(*volume()), logins)
+    one_host = F.lit(1).cast("bigint").alias("hosts")
+    by_host = by_id.groupBy("login", "host").agg(one_host, *sums("requests", "total_bytes"))
     figures = ("hosts", "requests", "total_bytes")
     top = top_per_key(by_host, ["login"], [F.desc("total_bytes"), "host"], places)
     # The rest is everything less the top, so no user's hosts are ever sorted in full.
@@ -124,17 +137,18 @@ def daily_quota_crossings(
     traffic: DataFrame, logins: DataFrame, addresses: DataFrame, quota_bytes: int = DAILY_QUOTA_BYTES
 ) -> DataFrame:
     """The millisecond at which each login or address went over a day's quota, and its use after that."""
-    named = decode(traffic.select("login_id", "ip_id", "ts_ms", "sizeinbytes"), {LOGIN: logins, ADDRESS: addresses})
-    holders = {LOGIN.kind: F.when(is_signed_in(), F.col("login")), ADDRESS.kind: "ipaddress"}
-    charges = stack_by_kind(named, holders, "holder", "ts_ms", "sizeinbytes").dropna().select("*", utc_day())
-    hour = period_no("ts_ms", HOUR_MS).alias("hour")
-    account = ["kind", "holder", "utc_day"]
+    members = {LOGIN: logins.where(is_signed_in()), ADDRESS: addresses}
+    holders = stack_members(members).withColumnRenamed("member_name", "holder")
+    ids = stack_by_kind(traffic, {each.kind: each.id_column for each in members}, "member_id", "ts_ms", "sizeinbytes")
+    charges = ids.dropna().withColumn("hour", period_no("ts_ms", HOUR_MS))
+    member, account = ["kind", "member_id"], ["kind", "holder", "utc_day"]
 
     # Hourly sums tell the hour of the crossing, and only that hour's requests are then put in order.
-    hours = charges.groupBy(*account, hour).agg(*volume()).withColumn("spent", F.lit(0))
-    crossing_hours = materialize(_crossing_step(hours, account, "hour", quota_bytes))
+    by_id = charges.groupBy(*member, utc_day(), "hour").agg(*volume()).join(holders, member)
+    hours = by_id.groupBy(*account, "hour").agg(*sums("requests", "total_bytes")).withColumn("spent", F.lit(0))
+    crossing_hours = materialize(_crossing_step(hours, account, "hour", quota_bytes).join(holders, ["kind", "holder"]))
     instants = (
-        lookup(charges.select("*", hour), crossing_hours, [*account, "hour"], "inner")
+        lookup(charges, crossing_hours, [*member, "hour"], "inner")
         .groupBy(*account, "ts_ms", "spent", F.struct("requests_after", "bytes_after").alias("later"))
         .agg(*volume())
     )

@@ -67,6 +67,7 @@ SITE_GRAIN = 2
 AUDIT_MESSAGE = "{read} entries read, of which new {added} added"
 
 ACCESS_LOG = Table("access_log", "file_id bigint, line_no bigint, numproxy bigint, batch_no int, line string")
+CLOCK_CHANGE_LOG = Table("clock_change_log", ACCESS_LOG.ddl)
 STAGING = Table(
     "staged_requests",
     "ts_ms bigint, numproxy bigint, ipaddress string, login string, httpstatus string, "
@@ -87,12 +88,17 @@ SUMMARY = Table(
     "numproxy bigint, day date",
     file_order=("par", "ts_s"),
 )
+# The audit columns that every layout has. This library's own warehouses add counters to them.
+PLAIN_RUNS = Table("load_runs", "datestart bigint, dateend bigint, message string")
 LOAD_RUNS = Table(
-    "load_runs",
-    "datestart bigint, dateend bigint, message string, numproxy bigint, batch_no int, "
-    "lines_read bigint, blank bigint, rejected bigint, skipped bigint, added bigint",
+    PLAIN_RUNS.name,
+    f"{PLAIN_RUNS.ddl}, numproxy bigint, batch_no int, "
+    "lines_read bigint, blank bigint, rejected bigint, skipped bigint, added bigint, set_aside bigint",
 )
-QUARANTINE = Table("quarantine", "file_id bigint, line_no bigint, numproxy bigint, line string, reason string")
+QUARANTINE = Table(
+    "quarantine", "file_id bigint, line_no bigint, numproxy bigint, line string, reason string, file_path string"
+)
+SET_ASIDE = Table("set_aside", f"{STAGING.ddl}, reason string")
 LOGIN_MERGES = Table("login_merges", "login_id bigint, surviving_id bigint")
 STALE_DAYS = Table("stale_days", "numproxy bigint, day date, removed_rows bigint")
 

@@ -28,11 +28,13 @@ def spread_over_folders(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *keys)
 
 
-def is_clustered(folder_keys: DataFrame) -> bool:
-    """Whether rows already lie so close together by folder that writing them as they are gives few files."""
-    pieces = folder_keys.select(F.spark_partition_id().alias("task"), F.xxhash64("*").alias("folder")).distinct()
-    files, tasks, folders = pieces.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("folder")).first()
-    return files <= 2 * (tasks + folders)
+def survey_folders(folder_keys: DataFrame) -> tuple[dict[tuple, int], bool]:
+    """The rows per folder, and whether they lie so close together that writing them as they are gives few files."""
+    placed = folder_keys.withColumn("task", F.spark_partition_id())
+    pieces = placed.groupBy(placed.columns).count()
+    found = pieces.groupBy(folder_keys.columns).agg(F.sum("count"), F.count("*"), F.max("task")).collect()
+    files, tasks = sum(row[-2] for row in found), max((row[-1] + 1 for row in found), default=0)
+    return {tuple(row[:-3]): row[-3] for row in found}, files <= 2 * (tasks + len(found))
 
 
 def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:

@@ -2,21 +2,23 @@
 
 A log folder holds one subfolder per proxy, `numproxy=<n>`, so one job can load any number of
 proxies. An inbox, which streams read, holds one such log folder per delivery, `batch_no=<n>`.
+Every line comes with its `file_path`, and outside streams with what is needed to work out its number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from proxyledger.frames import small_frame
+from proxyledger.frames import small_frame, union_all
 from proxyledger.sources.filesystem import NO_SIDE_FILES, Location
 from proxyledger.sources.scratch import work_folder
 
 # Only a line feed ends a line. By default Spark would also split at a carriage return within one.
 _LINE_END = "\n"
+_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_log(spark: SparkSession, paths: str | Sequence[str], numproxy: int) -> DataFrame:
@@ -26,7 +28,7 @@ def read_log(spark: SparkSession, paths: str | Sequence[str], numproxy: int) ->
     if missing or not paths:
         raise FileNotFoundError(f"no log at {', '.join(missing)}")
     lines = spark.read.text(paths, lineSep=_LINE_END, recursiveFileLookup=True)
-    return lines.select(F.lit(numproxy).cast("bigint").alias("numproxy"), F.col("value").alias("line"))
+    return lines.select(F.lit(numproxy).cast("bigint").alias("numproxy"), *_line_and_file(), *_position())
 
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +42,7 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     if not logs.glob("numproxy=*/[^._]*"):
         return small_frame(spark, [], "numproxy bigint, line string")
     lines = spark.read.schema("value string, numproxy bigint").text(folder, lineSep=_LINE_END)
-    return lines.select("numproxy", F.col("value").alias("line"))
+    return lines.select("numproxy", *_line_and_file(), *_position())
 
 
 def stream_inbox(spark: SparkSession, inbox: str) -> DataFrame:
@@ -48,16 +50,30 @@ def stream_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     # By default Spark passes over a file that was last changed a week before the newest one.
     reader = spark.readStream.option("maxFileAge", "36500d")
     lines = reader.schema("value string, batch_no int, numproxy bigint").text(inbox, lineSep=_LINE_END)
-    return lines.select("batch_no", "numproxy", F.col("value").alias("line"))
+    return lines.select("batch_no", "numproxy", *_line_and_file())
 
 
 def restore_log_files(archive: DataFrame, folders: Sequence[str] = ("numproxy",)) -> Location:
     """Write archived lines back to text files in a scratch folder, so that they can be loaded again."""
     target = work_folder(archive.sparkSession, "logs")
-    # Readers drop a byte order mark at the start of a file, so a line that begins with one must not come first.
-    has_mark = F.col("line").startswith("\N{BYTE ORDER MARK}")
-    lines = archive.select(*folders, "line").sortWithinPartitions(*folders, has_mark)
-    lines.write.mode("append").options(**NO_SIDE_FILES).partitionBy(list(folders)).text(target.path, lineSep=_LINE_END)
+    lines, has_mark = archive.select(*folders, "line"), F.col("line").startswith(_MARK)
+    # The few lines with a mark get a file per folder, in which it is known which comes first.
+    place = F.row_number().over(Window.partitionBy(*folders, has_mark).orderBy("line"))
+    _write_lines(union_all([lines.where(~has_mark), lines.where(has_mark).withColumn("place", place)]), folders, target)
+    return target
+
+
+def restore_named_files(archive: DataFrame) -> Location:
+    """Restore archived lines as a log folder with one file `<file_id>.log` per file, its lines in their order."""
+    spark = archive.sparkSession
+    written, target = work_folder(spark, "files"), work_folder(spark, "logs")
+    folders = ("numproxy", "file_id")
+    place = F.row_number().over(Window.partitionBy(*folders).orderBy("line_no"))
+    _write_lines(archive.withColumn("place", place), folders, written)
+    for path in written.glob("numproxy=*/file_id=*/part-*"):
+        proxy_folder, file_folder, _ = path.split("/")
+        (target / proxy_folder).make_folder()
+        (written / path).rename_to(target / f"{proxy_folder}/{file_folder.removeprefix('file_id=')}.log")
     return target
 
 
@@ -66,3 +82,20 @@ def restore_deliveries(archive: DataFrame) -> dict[int, Location]:
     restored = restore_log_files(archive, ("batch_no", "numproxy"))
     numbers = sorted(int(name.removeprefix("batch_no=")) for name in restored.glob("batch_no=*"))
     return {batch_no: restored / f"batch_no={batch_no}" for batch_no in numbers}
+
+
+def _write_lines(lines: DataFrame, folders: Sequence[str], target: Location) -> None:
+    """Readers take a byte order mark at the start of a file for its encoding, so a first line with one gets two."""
+    line = F.col("line")
+    marked = F.when((F.col("place") == 1) & line.startswith(_MARK), F.concat(F.lit(_MARK), line)).otherwise(line)
+    rows = lines.sortWithinPartitions(*folders, "place").select(*folders, marked)
+    rows.write.mode("append").options(**NO_SIDE_FILES).partitionBy(list(folders)).text(target.path, lineSep=_LINE_END)
+
+
+def _line_and_file() -> list[Column]:
+    return [F.col("value").alias("line"), F.col("_metadata.file_path")]
+
+
+def _position() -> list[Column]:
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return [split_start, F.monotonically_increasing_id().alias("read_order")]

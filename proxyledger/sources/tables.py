@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxyledger.frames import union_all
-from proxyledger.functions.clock import DAY_MS, day_of
+from proxyledger.functions.clock import SECOND_MS, UTC, day_of, day_of_second, start_of_day_s
 from proxyledger.schemas import (
     ACCESS_LOG,
     ADDRESS,
+    CLOCK_CHANGE_LOG,
     DIMENSIONS,
     LOAD_RUNS,
     LOGIN,
@@ -29,7 +31,7 @@ from proxyledger.session import in_parallel
 from proxyledger.sources.filesystem import Location
 from proxyledger.sources.scratch import work_folder
 from proxyledger.sources.store import VERSIONS_FOLDER, Partition
-from proxyledger.sources.warehouse import Warehouse
+from proxyledger.sources.warehouse import ProxyDay, Warehouse
 
 
 class Tables:
@@ -40,7 +42,7 @@ class Tables:
         self.data_dir = str(data_dir).rstrip("/")
 
     def read(self, table: Table) -> DataFrame:
-        if table != ACCESS_LOG and self._warehouse:
+        if table not in (ACCESS_LOG, CLOCK_CHANGE_LOG) and self._warehouse:
             return self._warehouse.read(table)
         return self.spark.read.schema(table.ddl).parquet(f"{self.data_dir}/{table.name}.parquet")
 
@@ -79,22 +81,48 @@ class Tables:
     def dimensions(self) -> dict[Dimension, DataFrame]:
         return {dimension: self.read(dimension.table) for dimension in DIMENSIONS}
 
+    @property
+    def time_zone(self) -> str:
+        """The zone in which the summaries keep their days and hours. That of a snapshot is UTC."""
+        return self._warehouse.time_zone if self._warehouse else UTC
+
+    def sealed_days(self) -> set[ProxyDay]:
+        return self._warehouse.sealed_days() if self._warehouse else set()
+
+    def last_summarised_days(self) -> dict[int, date]:
+        """Per proxy with summaries, the day from which they may be incomplete."""
+        if self._warehouse:
+            return self._warehouse.last_days(SUMMARY)
+        return dict(self.summary.groupBy("numproxy").agg(day_of_second(F.max("ts_s"))).collect())
+
+    def latest_requests(self) -> DataFrame:
+        """Requests among which are each proxy's latest. A warehouse reads only their days."""
+        return self.read_from(TRAFFIC, self._warehouse.last_days(TRAFFIC)) if self._warehouse else self.traffic
+
+    def read_from(self, table: Table, first_days: Mapping[int, date], other_proxies: bool = True) -> DataFrame:
+        """The requests or summaries of each proxy from its first day on, and all or none of the other proxies'.
+
+        A warehouse does not even list the earlier days. For a snapshot, the bounds are pushed to the files.
+        """
+        if not self._warehouse:
+            others = ~F.col("numproxy").isin(list(first_days)) if other_proxies else F.lit(False)
+            return self.read(table).where(_is_from(table, first_days, UTC) | others)
+        default = date.min if other_proxies else date.max
+        days = {each for each in self._warehouse.partitions(table) if each[1] >= first_days.get(each[0], default)}
+        return self._warehouse.read(table, days)
+
     def working_copy(self, tables: Sequence[Table] = WAREHOUSE_TABLES) -> Warehouse:
         """Copy tables into a scratch warehouse, on which a job can be tried without changing the original."""
-        warehouse = empty_warehouse(self.spark, self._time_zone)
+        warehouse = empty_warehouse(self.spark, self.time_zone)
         import_tables(warehouse, {table: self.read(table) for table in tables})
         return warehouse
 
     def copy_beside_requests(self, tables: Sequence[Table]) -> Warehouse:
         """A `working_copy` for jobs that only read the requests, which are by far the largest table."""
-        warehouse = _BorrowedRequests(self.traffic, work_folder(self.spark, "warehouse").path, self._time_zone)
+        warehouse = _BorrowedRequests(self.traffic, work_folder(self.spark, "warehouse").path, self.time_zone)
         import_tables(warehouse, {table: self.read(table) for table in tables})
         return warehouse
 
-    @property
-    def _time_zone(self) -> str | None:
-        return self._warehouse.time_zone if self._warehouse else None
-
     @cached_property
     def _warehouse(self) -> Warehouse | None:
         is_warehouse = Location(self.spark, f"{self.data_dir}/{VERSIONS_FOLDER}").exists()
@@ -122,9 +150,7 @@ class _BorrowedRequests(Warehouse):
             return super().read(table, partitions)
         if partitions is None:
             return self._requests
-        first_day = min((day for _, day in partitions), default=date.min)
-        # The bound reaches the files. It lies a day early, so that it holds in every time zone.
-        recent = self._requests.where(F.col("ts_ms") >= (F.unix_date(F.lit(first_day)).cast("bigint") - 1) * DAY_MS)
+        recent = self._requests.where(_is_from(TRAFFIC, dict(sorted(partitions, reverse=True)), self.time_zone))
         partition = F.concat_ws("/", "numproxy", day_of("ts_ms", self.time_zone))
         return recent.where(partition.isin([f"{numproxy}/{day}" for numproxy, day in partitions]))
 
@@ -141,6 +167,17 @@ def import_tables(warehouse: Warehouse, contents: Mapping[Table, DataFrame]) ->
         in_parallel(warehouse.spark, [*writes, partial(_reserve_used_ids, warehouse, list(contents.values()))])
 
 
+def _is_from(table: Table, first_days: Mapping[int, date], time_zone: str) -> Column:
+    """Whether a row is of one of these proxies, from its day on, in a form that Parquet can skip by."""
+    time_column, per_second = ("ts_s", 1) if table == SUMMARY else ("ts_ms", SECOND_MS)
+    conditions = [F.lit(False)]
+    for day in sorted(set(first_days.values())):
+        midnight = start_of_day_s(day, time_zone) * per_second
+        proxies = [numproxy for numproxy, own in first_days.items() if own == day]
+        conditions.append(F.col("numproxy").isin(proxies) & (F.col(time_column) >= midnight))
+    return reduce(or_, conditions)
+
+
 def _reserve_used_ids(warehouse: Warehouse, contents: Sequence[DataFrame]) -> None:
     # Requests and summaries count too: they can hold the ids of deleted members.
     rows = union_all(contents)

@@ -63,12 +63,19 @@ class Warehouse(TableStore):
         if up_to > self.last_id(dimension):
             self.properties.setdefault("last_ids", {})[dimension.kind] = up_to
 
+    def sealed_days(self) -> set[ProxyDay]:
+        """The days that have lost their requests to expiry, so that their summaries are all that remains."""
+        sealed = self.properties.get("sealed_days", {})
+        days = {(int(numproxy), date.fromisoformat(day)) for numproxy, own in sealed.items() for day in own}
+        # Version 0.1 noted only each proxy's last expired day.
+        if through := self.properties.get("sealed_through"):
+            days |= {each for each in self.partitions(SUMMARY) if each[1].isoformat() <= through.get(str(each[0]), "")}
+        return days
+
     def unsealed(self, days: Collection[ProxyDay]) -> set[ProxyDay]:
-        """Those of the days that have not lost requests to expiry, so that their summaries can be made again."""
-        sealed = self.properties.get("sealed_through", {})
-        return {(numproxy, day) for numproxy, day in days if day.isoformat() > sealed.get(str(numproxy), "")}
+        """Those of the days whose summaries can be made again."""
+        return set(days) - self.sealed_days()
 
     def seal(self, days: Collection[ProxyDay]) -> None:
-        """Record that each proxy's summaries up to these days cover requests that are no longer stored."""
         for numproxy, day in sorted(self.unsealed(days)):
-            self.properties.setdefault("sealed_through", {})[str(numproxy)] = day.isoformat()
+            self.properties.setdefault("sealed_days", {}).setdefault(str(numproxy), []).append(day.isoformat())

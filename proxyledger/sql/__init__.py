@@ -22,8 +22,12 @@ def statement_for(query: Callable[..., object]) -> str | None:
 
 
 def with_subqueries(body: str) -> str:
-    """Put the shared subqueries that a statement reads in front of it."""
-    subqueries = ",\n".join(f"{name} AS (\n{text})" for name, text in _subqueries(body).items())
+    """Put the shared subqueries that a statement reads in front of it.
+
+    A comment `-- Reads <other> as <table>.` points them at another table with the same columns.
+    """
+    aliases = {table: f"SELECT * FROM {other}" for other, table in re.findall(r"-- Reads (\w+) as (\w+)\.", body)}
+    subqueries = ",\n".join(f"{name} AS (\n{text})" for name, text in (aliases | _subqueries(body)).items())
     return f"WITH {subqueries}\nSELECT * FROM (\n{body})" if subqueries else body
 
 

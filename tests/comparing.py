@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from proxyledger.catalog import Query
-from proxyledger.schemas import ACCESS_LOG, WAREHOUSE_TABLES
+from proxyledger.schemas import ACCESS_LOG, CLOCK_CHANGE_LOG, WAREHOUSE_TABLES
 from proxyledger.sql import statement_for
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -18,7 +18,7 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in (ACCESS_LOG, *WAREHOUSE_TABLES):
+    for table in (ACCESS_LOG, CLOCK_CHANGE_LOG, *WAREHOUSE_TABLES):
         connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM '{data_dir}/{table.name}.parquet'")
     return connection
 

@@ -13,6 +13,7 @@ from proxyledger.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
 from proxyledger.schemas import (
     ACCESS_LOG,
     ADDRESS,
+    CLOCK_CHANGE_LOG,
     LOAD_RUNS,
     LOGIN,
     STAGING,
@@ -25,6 +26,8 @@ from proxyledger.schemas import (
 
 # 2024-10-27 00:00 UTC, a Sunday on which Europe's clocks went back.
 MIDNIGHT_MS = 1_729_987_200_000
+# 2024-04-06 16:30 UTC, when Adelaide's clocks went back.
+CLOCK_CHANGE_MS = 1_712_421_000_000
 
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
@@ -102,7 +105,7 @@ def request(
 
 def write_snapshot(folder: Path, contents: Mapping[Table, Sequence[tuple]]) -> Path:
     """Write a data folder. Tables that are not given are empty, and missing trailing values are null."""
-    for table in (ACCESS_LOG, *WAREHOUSE_TABLES):
+    for table in (ACCESS_LOG, CLOCK_CHANGE_LOG, *WAREHOUSE_TABLES):
         schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.types.items()])
         records = [dict(zip(table.columns, row, strict=False)) for row in contents.get(table, [])]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{table.name}.parquet")
@@ -120,6 +123,7 @@ def awkward_tables(seed: int) -> dict[Table, list[tuple]]:
     traffic += [request(MIDNIGHT_MS + tick * 6_000, ip_id=3, status_id=5) for tick in range(-12, 4)]
     logged = [stored[:300] + latest * 3, latest * 4 + _records(chance, 150, [1, 2, 4], [4, 5, 6], fresh_names=True)]
     logged += [logged[1] + _records(chance, 150, [1, 4], [5, 6, 7], fresh_names=True)]
+    around_change = [(ts_ms - MIDNIGHT_MS + CLOCK_CHANGE_MS, *values) for ts_ms, *values in stored]
     return {
         LOGIN.table: [*enumerate(LOGINS, 1), (2**40, "unused")],
         ADDRESS.table: [*enumerate(ADDRESSES, 1), (2**40, "unused")],
@@ -129,6 +133,7 @@ def awkward_tables(seed: int) -> dict[Table, list[tuple]]:
         STAGING: _records(chance, 40, [1, 3, 6], [-1, 6], fresh_names=True),
         LOAD_RUNS: [_audit_row(chance) for _ in range(30)],
         ACCESS_LOG: [row for batch_no, records in enumerate(logged, 1) for row in _delivery(chance, batch_no, records)],
+        CLOCK_CHANGE_LOG: _delivery(chance, 1, around_change),
     }
 
 

@@ -1,5 +1,6 @@
 """The log lines here are made up for the tests."""
 
+import gzip
 import time
 from datetime import date
 from pathlib import Path
@@ -11,7 +12,9 @@ from proxyledger.frames import small_frame
 from proxyledger.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from proxyledger.operators.dimensions import decode
 from proxyledger.plans.load import STEPS, load_lines, load_log
-from proxyledger.schemas import ADDRESS, LOAD_RUNS, LOGIN, QUARANTINE, STAGING, STATUS, SUMMARY, TRAFFIC
+from proxyledger.schemas import ACCESS_LOG, ADDRESS, LOAD_RUNS, LOGIN, QUARANTINE, STAGING, STATUS, SUMMARY, TRAFFIC
+from proxyledger.session import default_setting
+from proxyledger.sources.log_files import read_log_folder, restore_log_files, restore_named_files
 from proxyledger.sources.tables import import_tables
 from proxyledger.sources.warehouse import Warehouse
 from tests.comparing import rows_of
@@ -158,3 +161,23 @@ def test_bad_options_are_refused_before_any_write(spark, tmp_path, options):
     with pytest.raises((ValueError, FileNotFoundError)):
         load_log(spark, **{"log": str(log), "warehouse_location": str(location), **options})
     assert not location.exists()
+
+
+def test_a_rejected_line_names_its_file_and_line_even_in_split_and_compressed_files(spark, warehouse, tmp_path):
+    text = "".join(f"{'cut' if n % 70 == 0 else log_line(n) if n % 3 else ''}\n" for n in range(1, 300))
+    (tmp_path / "a.log").write_text(text)
+    (tmp_path / "b.log.gz").write_bytes(gzip.compress(text.encode()))
+    with default_setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        load_log(spark, str(tmp_path / "*.log*"), warehouse.root.path)
+    rejected = rows_of(warehouse.refresh().read(QUARANTINE), "file_path", "line_no")
+    places = [(Path(path).name, line_no) for path, line_no in rejected]
+    assert places == [(name, line_no) for name in ("a.log", "b.log.gz") for line_no in (70, 140, 210, 280)]
+
+
+@pytest.mark.parametrize("restore", [restore_log_files, restore_named_files])
+def test_a_lone_line_with_a_byte_order_mark_stays_rejected_when_restored(spark, warehouse, restore):
+    line = f"\N{BYTE ORDER MARK}{log_line(MIDNIGHT_MS)}"
+    logs = restore(small_frame(spark, [(1, 1, 1, 1, line)], ACCESS_LOG.ddl))
+    load_lines(warehouse, read_log_folder(spark, logs.path))
+    assert rows_of(warehouse.read(QUARANTINE), "line", "reason") == [(line, "bad_timestamp")]
+    assert warehouse.read(TRAFFIC).isEmpty()

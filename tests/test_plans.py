@@ -40,3 +40,9 @@ def test_the_size_limit_of_the_largest_downloads_reaches_the_files(plan_of):
 def test_large_dimensions_are_not_broadcast(plan_of):
     joins = [line for line in plan_of("encode_staged_requests").splitlines() if "BroadcastHashJoin" in line]
     assert all("_bucket" in join for join in joins)
+
+
+@pytest.mark.parametrize("name", ["monthly_login_statement", "resume_points", "preview_summary_refresh"])
+def test_the_open_days_of_a_snapshot_are_pushed_to_its_files(spark, awkward_dir, capsys, name):
+    QUERIES[name](spark, str(awkward_dir)).explain("formatted")
+    assert "GreaterThanOrEqual(ts_ms" in capsys.readouterr().out

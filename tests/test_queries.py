@@ -9,12 +9,7 @@ from proxyledger.sql import statement_for
 from tests.comparing import assert_matches_statement
 
 STATED = [name for name, query in QUERIES.items() if statement_for(query)]
-READ_ONLY = [name for name in STATED if QUERIES[name].__module__.split(".")[1] not in ("plans", "streaming")]
-CASES = [
-    *(("awkward", name) for name in STATED),
-    *(("sample", name) for name in ["first_load", "incremental_load", *READ_ONLY]),
-    *(("empty", name) for name in STATED),
-]
+CASES = [(data, name) for data in ("awkward", "sample", "empty") for name in STATED]
 
 
 @pytest.fixture(scope="module")

@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 
 import pytest
@@ -5,7 +6,9 @@ import pytest
 from proxyledger.frames import small_frame
 from proxyledger.schemas import Table
 from proxyledger.session import in_parallel
-from proxyledger.sources.layout import is_clustered
+from proxyledger.sources import store as store_module
+from proxyledger.sources.filesystem import Location
+from proxyledger.sources.layout import survey_folders
 from proxyledger.sources.scratch import materialize, scratch_scope, shared_root, work_folder
 from proxyledger.sources.store import ConcurrentRunError, TableStore
 from tests.comparing import rows_of
@@ -52,7 +55,8 @@ def test_the_slower_of_two_runs_is_refused(spark, store):
     assert store.partitions(NOTES) == {(1,)}
 
 
-def test_a_slow_run_is_refused_even_after_old_versions_were_cleared_away(spark, store):
+def test_a_slow_run_is_refused_even_after_old_versions_were_cleared_away(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FULL_LIST_EVERY", 1)
     rival = TableStore(spark, store.root.path)
     with pytest.raises(ConcurrentRunError), store.run():
         store.drop(NOTES, {(1,)})
@@ -68,7 +72,8 @@ def test_a_location_with_wildcards_is_refused(spark, tmp_path):
         TableStore(spark, str(tmp_path / "store[1]"))
 
 
-def test_retired_paths_spare_live_and_unpublished_folders(spark, store):
+def test_retired_paths_spare_live_and_unpublished_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FULL_LIST_EVERY", 1)
     dropped, kept = store.folders(NOTES)
     with pytest.raises(KeyboardInterrupt), store.run() as stopped_run:
         store.append(NOTES, notes(spark, (2, "lost")))
@@ -83,6 +88,35 @@ def test_retired_paths_spare_live_and_unpublished_folders(spark, store):
     assert all(Path(path).exists() for path in retired) and kept in store.folders(NOTES)
 
 
+def test_a_long_folder_list_is_read_once_and_a_run_publishes_only_its_changes(spark, tmp_path, monkeypatch):
+    paths = [f"run_id={run}/shelf={shelf}" for run in range(2000) for shelf in range(100)]
+    (tmp_path / "_versions").mkdir()
+    (tmp_path / "_versions/00000001.json").write_text(json.dumps({"properties": {}, "folders": {"notes": paths}}))
+    reads, read_text = [], Location.read_text
+    monkeypatch.setattr(Location, "read_text", lambda file: reads.append(file) or read_text(file))
+    store = TableStore(spark, str(tmp_path))
+    for shelf in (100, 101):
+        with store.run():
+            store.append(NOTES, notes(spark, (shelf, "new")))
+    assert len(store.partitions(NOTES)) == 102 and len(reads) == 1
+    assert (tmp_path / "_versions/00000003.json").stat().st_size < 200
+    assert TableStore(spark, str(tmp_path)).folders(NOTES) == store.folders(NOTES)
+
+
+def test_old_and_new_readers_agree_across_full_lists(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FULL_LIST_EVERY", 3)
+    left_behind = TableStore(spark, store.root.path)
+    for shelf in range(1, 5):
+        with store.run():
+            store.replace(NOTES, notes(spark, (shelf + 2, "c")), {(shelf,)})
+            store.properties[f"shelf{shelf}"] = shelf
+    for path in store.retired_paths():
+        if path.endswith(".json"):
+            Path(path).unlink()
+    for reader in (left_behind.refresh(), TableStore(spark, store.root.path)):
+        assert (reader.partitions(NOTES), reader.properties) == ({(5,), (6,)}, store.properties)
+
+
 def test_only_the_wanted_partitions_are_read(store):
     [file] = store.read(NOTES, {(2,), (9,)}).inputFiles()
     assert "shelf=2" in file
@@ -95,14 +129,15 @@ def test_changes_need_a_run(store):
 
 def test_only_rows_in_folder_order_count_as_clustered(spark):
     rows = spark.range(1000, numPartitions=10)
-    assert is_clustered(rows.selectExpr("id div 30"))
-    assert not is_clustered(rows.selectExpr("id % 30"))
+    assert survey_folders(rows.selectExpr("id div 25 AS shelf")) == ({(shelf,): 25 for shelf in range(40)}, True)
+    assert survey_folders(rows.selectExpr("id % 40 AS shelf")) == ({(shelf,): 25 for shelf in range(40)}, False)
 
 
 def test_a_scope_frees_only_the_scratch_folders_made_in_it(spark):
     kept = materialize(spark.range(3))
-    with scratch_scope():
+    with scratch_scope() as keep:
+        result = keep(materialize(spark.range(2)))
         [made] = in_parallel(spark, [lambda: work_folder(spark, "test")])
         assert made.exists() and made.path.startswith(shared_root(spark))
     assert not made.exists()
-    assert kept.count() == 3
+    assert (kept.count(), result.count()) == (3, 2)

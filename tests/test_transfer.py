@@ -7,17 +7,25 @@ import pytest
 from proxyledger.frames import small_frame
 from proxyledger.functions.clock import DAY_MS
 from proxyledger.plans import transfer, upkeep
-from proxyledger.schemas import LOGIN, SUMMARY, TRAFFIC
+from proxyledger.plans.existing import LAID_OUT_TABLES, load_existing
+from proxyledger.plans.load import load_lines
+from proxyledger.schemas import LOAD_RUNS, LOGIN, PLAIN_RUNS, STAGING, SUMMARY, TRAFFIC
 from proxyledger.sources.csv_files import read_csv, write_csv
 from proxyledger.sources.database import DIALECTS, Database, DatabaseOptions, embedded_database
+from proxyledger.sources.existing import DatabaseTables, Layout
 from proxyledger.sources.store import RowCountError
 from proxyledger.sources.tables import empty_warehouse, import_tables
 from tests.comparing import in_order, rows_of
-from tests.samples import MIDNIGHT_MS, request
+from tests.samples import MIDNIGHT_MS, log_line, request
 
 # Made up for the tests.
 PASSWORD = "not-a-real-password"
 REQUESTS = [request(login_id=None, ip_id=2**62), request(MIDNIGHT_MS + 20 * DAY_MS, site="\U0001d4b6" * 70_000)]
+OTHER_LAYOUT = Layout(
+    tables={"traffic": "hits", "traffic_summary": "sums", "dim_login": "people"},
+    columns={"traffic": {"ts_ms": "date", "login_id": "login"}, "dim_login": {"login_id": "id", "login": "name"}},
+    time_unit="s",
+)
 
 
 @pytest.fixture
@@ -33,6 +41,72 @@ def filled(spark, warehouse):
     return warehouse
 
 
+@pytest.fixture
+def laid_out(spark, database):
+    """A database with other names and times in seconds: one request, a stale and a closed summary, two staged rows."""
+    contents = {
+        TRAFFIC: [request(login_id=8)],
+        SUMMARY: [(MIDNIGHT_MS // 1000 - seconds, 1, 1, 1, 1, 1, "stored", 5) for seconds in (0, 1)],
+        STAGING: [(0, numproxy, "a", "u", "s", 1, "site", "GET", "-") for numproxy in (1, 2)],
+        LOGIN.table: [(3, "ann")],
+    }
+    for table in LAID_OUT_TABLES:
+        rows = small_frame(spark, contents.get(table, []), table.ddl)
+        database.append(OTHER_LAYOUT.theirs(table).name, OTHER_LAYOUT.to_theirs(table, rows))
+    return database
+
+
+def lines_of(spark, *lines):
+    return small_frame(spark, [(1, line) for line in lines], "numproxy bigint, line string")
+
+
+def test_a_load_into_existing_tables_keeps_their_layout(spark, laid_out, tmp_path):
+    def read(table, *columns):
+        return rows_of(laid_out.read(OTHER_LAYOUT.theirs(table)), *columns)
+
+    second = MIDNIGHT_MS // 1000
+    times_and_logins = [(-1, "ann"), (900, "ann"), (1500, "bob")]
+    lines = lines_of(spark, *(log_line(MIDNIGHT_MS + ms, login=login) for ms, login in times_and_logins), "cut")
+    audits = [load_existing(DatabaseTables(laid_out), OTHER_LAYOUT, lines, str(tmp_path)) for _ in range(2)]
+    assert [audit.first().added for audit in audits] == [2, 0]
+    assert read(TRAFFIC, "date", "login") == [(second, 3), (second, 8), (second + 1, 9)]
+    assert read(LOGIN.table) == [(3, "ann"), (9, "bob")]
+    assert read(SUMMARY, "par", "sizeinbytes") == [(1, 5), (1, 100), (1, 100), (1, 100), (2, 100), (2, 200)]
+    assert read(STAGING, "numproxy") == [(2,)]
+    assert read(PLAIN_RUNS, "message") == [(f"4 entries read, of which new {added} added",) for added in (0, 2)]
+    assert rows_of(spark.read.parquet(str(tmp_path)), "line") == [("cut",)] * 2
+
+
+def test_a_failed_write_to_existing_tables_changes_nothing(spark, laid_out, tmp_path):
+    laid_out.execute('ALTER TABLE load_runs ADD CHECK ("datestart" < 0)')
+    lines = lines_of(spark, log_line(MIDNIGHT_MS + 5000))
+    with pytest.raises(Exception, match="check constraint"):
+        load_existing(DatabaseTables(laid_out), OTHER_LAYOUT, lines, str(tmp_path))
+    assert [laid_out.count(name) for name in ("hits", "sums", "staged_requests")] == [1, 2, 2]
+
+
+def test_tables_with_other_names_and_times_in_seconds_are_imported(laid_out, warehouse):
+    transfer.import_from_database(laid_out, warehouse, OTHER_LAYOUT)
+    assert rows_of(warehouse.read(TRAFFIC)) == [request(login_id=8)]
+    assert rows_of(warehouse.read(LOGIN.table)) == [(3, "ann")]
+
+
+def test_unfit_tables_are_refused_before_any_write(spark, laid_out, filled, tmp_path):
+    wrong = Layout({"dim_login": "people"}, {"dim_login": {"login_id": "name"}})
+    complaints = "people.name does not hold numbers; people has no column login; there is no table traffic"
+    with pytest.raises(ValueError, match=complaints):
+        load_existing(DatabaseTables(laid_out), wrong, lines_of(spark, "cut"), str(tmp_path / "quarantine"))
+    with pytest.raises(ValueError, match="dim_ip has no column folder_id"):
+        transfer.mirror_to_database(filled, laid_out)
+    assert not (tmp_path / "quarantine").exists() and not laid_out.has_table("traffic")
+
+
+def test_the_mirror_carries_the_audit_trail(spark, warehouse, database):
+    load_lines(warehouse, lines_of(spark, log_line(MIDNIGHT_MS), ""))
+    transfer.mirror_to_database(warehouse, database)
+    assert rows_of(database.read(LOAD_RUNS), "numproxy", "message") == [(1, "2 entries read, of which new 1 added")]
+
+
 @pytest.mark.parametrize("options", [{"kind": "paper"}, {"user": ""}, {"name": ""}, {"batch_size": 0}])
 def test_bad_connection_options_are_refused(options):
     with pytest.raises(ValueError):

@@ -6,12 +6,15 @@ from proxyledger.frames import small_frame
 from proxyledger.functions.clock import DAY_MS
 from proxyledger.plans import upkeep
 from proxyledger.plans.compaction import compact, rows_by_file
-from proxyledger.schemas import LOGIN, LOGIN_MERGES, STAGING, STALE_DAYS, SUMMARY, TRAFFIC
+from proxyledger.plans.erasure import erase_departed
+from proxyledger.plans.load import load_lines, publish_staging
+from proxyledger.plans.merging import MERGED_IDS, merge_branch
+from proxyledger.schemas import LOAD_RUNS, LOGIN, LOGIN_MERGES, SET_ASIDE, STAGING, STALE_DAYS, SUMMARY, TRAFFIC
 from proxyledger.sources.store import RowCountError
-from proxyledger.sources.tables import Tables, import_tables
+from proxyledger.sources.tables import Tables, empty_warehouse, import_tables
 from proxyledger.sources.warehouse import Warehouse
 from tests.comparing import in_order, rows_of
-from tests.samples import MIDNIGHT_MS, request
+from tests.samples import MIDNIGHT_MS, log_line, request
 
 SUNDAY, MONDAY = (1, date(2024, 10, 27)), (1, date(2024, 10, 28))
 ON_MONDAY = request(MIDNIGHT_MS + DAY_MS)
@@ -75,6 +78,65 @@ def test_no_later_job_loses_the_bytes_of_an_expired_day(warehouse):
     assert rows_of(warehouse.read(SUMMARY, {SUNDAY}).groupBy("par").sum("sizeinbytes")) == [(1, 105), (2, 105)]
 
 
+def test_backfills_and_reloads_never_count_an_expired_day_twice(spark, warehouse):
+    times = [MIDNIGHT_MS, MIDNIGHT_MS + 20 * DAY_MS]
+    by_proxy = [*((1, log_line(ms)) for ms in times), (2, log_line(MIDNIGHT_MS))]
+    lines = small_frame(spark, by_proxy, "numproxy bigint, line string")
+    logged = records(spark, *((ms, "ann") for ms in [MIDNIGHT_MS - DAY_MS, *times]))
+    for _ in range(2):
+        run_id = load_lines(warehouse, lines)
+        upkeep.expire_requests(warehouse)
+        upkeep.backfill_records(warehouse, logged)
+        assert (1, date(2024, 10, 26)) in warehouse.partitions(SUMMARY)
+    upkeep.expire_requests(warehouse)
+    assert rows_of(warehouse.read(SUMMARY).groupBy("par").sum("sizeinbytes")) == [(1, 400), (2, 400)]
+    assert rows_of(warehouse.read_run(LOAD_RUNS, run_id), "numproxy", "added", "set_aside") == [(1, 0, 0), (2, 0, 1)]
+    assert rows_of(warehouse.read(SET_ASIDE).groupBy("reason").count()) == [("day_expired", 4)]
+
+
+def test_publishing_empties_staging_and_writes_an_audit_row(spark, warehouse):
+    import_tables(warehouse, {STAGING: records(spark, (MIDNIGHT_MS, "ann"), (MIDNIGHT_MS, "bob"))})
+    publish_staging(warehouse)
+    assert [warehouse.read(table).count() for table in (STAGING, TRAFFIC)] == [0, 2]
+    assert rows_of(warehouse.read(LOAD_RUNS), "numproxy", "message") == [(1, "2 entries read, of which new 2 added")]
+
+
+@pytest.mark.parametrize("own_files", [True, False])
+def test_erasure_strips_departed_users_and_deletes_only_its_own_files(spark, warehouse, own_files):
+    latest = MIDNIGHT_MS + 14 * DAY_MS
+    logins = [(1, "gone"), (2, "twice"), (3, "twice"), (4, "staged"), (5, "-"), (6, "just in time")]
+    stay = [request(login_id=2), request(MIDNIGHT_MS + DAY_MS, login_id=6), request(latest, login_id=3)]
+    fill(warehouse, {TRAFFIC: [request(site="a.example.test/private"), *stay], LOGIN.table: logins})
+    import_tables(warehouse, {STAGING: records(spark, (latest, "staged"))})
+    upkeep.refresh_open_days(warehouse)
+    erasing = warehouse if own_files else Warehouse(spark, warehouse.root.path)
+    left_over = erase_departed(erasing)
+    assert rows_of(erasing.read(LOGIN.table)) == logins[1:]
+    assert rows_of(erasing.read(TRAFFIC)) == in_order([request(login_id=None, ip_id=None, site="example.test"), *stay])
+    assert rewritten(erasing, TRAFFIC) == rewritten(erasing, SUMMARY) == {SUNDAY}
+    on_disk = spark.read.schema("login_id long").parquet(warehouse.root.path, recursiveFileLookup=True)
+    assert len(left_over) == on_disk.where("login_id = 1").count() == (0 if own_files else 3)
+    version = erasing.version
+    erase_departed(erasing)
+    assert erasing.version == version
+
+
+def test_a_branch_gets_free_proxy_numbers_and_the_ids_of_the_main_warehouse(spark, warehouse):
+    given = [request(login_id=9), request(numproxy=3)]
+    fill(warehouse, {TRAFFIC: given, LOGIN.table: [(4, "ann"), (5, "ann")]})
+    branch = empty_warehouse(spark)
+    ids = {"ip_id": None, "status_id": 0}
+    arriving = [request(login_id=1, **ids), request(numproxy=7, login_id=2, **ids), request(login_id=4, **ids)]
+    fill(branch, {TRAFFIC: arriving, LOGIN.table: [(1, "bob"), (2, "ann")]})
+    assert merge_branch(warehouse, branch) == {1: 2, 7: 4}
+    merged = [request(numproxy=numproxy, login_id=login, **ids) for numproxy, login in ((2, 10), (4, 4), (2, None))]
+    assert rows_of(warehouse.read(TRAFFIC)) == in_order(given + merged)
+    maps = [("login", 1, 10), ("login", 2, 4), ("proxy", 1, 2), ("proxy", 7, 4)]
+    assert rows_of(warehouse.read(MERGED_IDS).drop("branch")) == maps
+    with pytest.raises(ValueError, match="already part"):
+        merge_branch(warehouse, branch)
+
+
 def test_a_backfill_touches_only_its_days_and_only_once(spark, warehouse):
     fill(warehouse, {TRAFFIC: [ON_MONDAY]})
     late = records(spark, (MIDNIGHT_MS, "ann"), (MIDNIGHT_MS, "ann"), (MIDNIGHT_MS + 2 * DAY_MS, "ann"))
