@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxyledger.frames import fits_broadcast, union_all
+from proxyledger.frames import union_all
 from proxyledger.functions.clock import MINUTE_MS, SECOND_MS, day_of, day_of_second
 from proxyledger.functions.statuses import is_challenge, is_server_error
 from proxyledger.operators.dimensions import Members, is_signed_in, stack_by_kind, stack_members
+from proxyledger.operators.measures import sums
 from proxyledger.operators.ordered import over_recent
 from proxyledger.operators.parsing import parse_records
 from proxyledger.schemas import Table
-from proxyledger.streaming.follower import InboxFollower
+from proxyledger.streaming.follower import RevisingFollower
 from proxyledger.streaming.state import (
-    BY_DAY,
+    BY_PROXY_DAY,
+    Footprint,
     append_unseen,
-    days_of,
-    hours_touched,
+    events_table,
     identified_records,
-    in_hours,
     seen_lines_table,
 )
 
@@ -30,64 +30,61 @@ ALARM_MIN_PERCENT = 10
 ANSWER_WITHIN_MS = 10 * SECOND_MS
 
 
-class ErrorWindows(InboxFollower):
+class ErrorWindows(RevisingFollower):
     """Requests and server errors per proxy and sliding window, with an alarm that late records can revise."""
 
-    output = Table(
-        "error_windows", "numproxy bigint, window_s bigint, requests bigint, errors bigint, alarm boolean", BY_DAY
-    )
+    output = Table("error_windows", "numproxy bigint, window_s bigint, requests bigint, errors bigint", BY_PROXY_DAY)
     seen = seen_lines_table("is_error boolean")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         records = identified_records(lines).withColumn("is_error", is_server_error("httpstatus"))
         return records.select("batch_no", *self.seen.columns)
 
-    def merge(self, rows: DataFrame, batch_no: int) -> None:
-        hours = hours_touched(rows)
-        days = days_of(hours, back_ms=WINDOW_MS - SLIDE_MS)
+    def changes(self, rows: DataFrame, batch_no: int) -> DataFrame:
         window = F.window(F.timestamp_millis("ts_ms"), f"{WINDOW_MS} milliseconds", f"{SLIDE_MS} milliseconds")
-        fresh = (
-            append_unseen(self.store, self.seen, rows, hours)
+        return (
+            append_unseen(self.store, self.seen, rows)
             .select("numproxy", window, F.lit(1).alias("requests"), F.col("is_error").cast("int").alias("errors"))
             .withColumn("window_s", F.unix_seconds("window.start"))
         )
-        counts = (
-            union_all([self.store.read(self.output, days), fresh])
-            .groupBy("numproxy", "window_s")
-            .agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
-        )
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy("numproxy", "window_s").agg(*sums("requests", "errors"))
+        return counts.withColumn("day", day_of_second("window_s"))
+
+    def result(self) -> DataFrame:
         alarm = (F.col("errors") >= ALARM_MIN_ERRORS) & (F.col("errors") * 100 >= F.col("requests") * ALARM_MIN_PERCENT)
-        self.store.replace(self.output, counts.withColumns({"alarm": alarm, "day": day_of_second("window_s")}), days)
+        return super().result().withColumn("alarm", alarm)
 
 
-class ChallengeAnswers(InboxFollower):
+class ChallengeAnswers(RevisingFollower):
     """Each request for credentials with the signed-in retry that answered it, whichever arrived first."""
 
     exchange = ("numproxy", "ipaddress", "site")
-    answers = Table("answers", "numproxy bigint, ipaddress string, site string, ts_ms bigint, login string", BY_DAY)
-    output = Table("challenges", f"{answers.ddl}, delay_ms bigint", BY_DAY)
+    answers = events_table("answers", "numproxy bigint, ipaddress string, site string, ts_ms bigint, login string")
+    output = Table("challenges", f"{answers.ddl}, delay_ms bigint", BY_PROXY_DAY, ("ts_ms",))
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         records = parse_records(lines).withColumn("challenged", is_challenge("httpstatus"))
         relevant = records.where(F.col("challenged") | is_signed_in())
         return relevant.select("batch_no", "challenged", *self.answers.columns)
 
-    def merge(self, rows: DataFrame, batch_no: int) -> None:
-        answers = rows.where(~F.col("challenged")).distinct()
-        self.store.append(self.answers, answers.withColumn("day", day_of("ts_ms")), shuffle=False)
-        hours = hours_touched(rows)
-        days = days_of(hours, back_ms=ANSWER_WITHIN_MS)
-        stored = self.store.read(self.output, days)
-        # Only challenges in or just before the delivery's hours are matched again, with the answers near them.
-        affected = in_hours(hours) | in_hours(hours, ANSWER_WITHIN_MS)
-        challenges = union_all([stored.where(affected), rows.where("challenged")])
-        nearby = self.store.read(self.answers, days_of(hours, ANSWER_WITHIN_MS, ANSWER_WITHIN_MS))
+    def changes(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """The new challenges, and those in or just before the delivery's times that have a better answer now."""
+        footprint = Footprint(rows)
+        footprint.append(self.store, self.answers, rows.where(~F.col("challenged")).distinct())
+        stored = footprint.read(self.store, self.output, back_ms=ANSWER_WITHIN_MS)
+        challenges = union_all([stored, rows.where("challenged")])
         events = [
             challenges.select(*self.exchange, "ts_ms", F.lit(True).alias("challenged")),
-            nearby.where(affected | in_hours(hours, -ANSWER_WITHIN_MS)),
+            footprint.read(self.store, self.answers, ANSWER_WITHIN_MS, ANSWER_WITHIN_MS),
         ]
-        revised = union_all([stored.where(~affected), self._answered(union_all(events))])
-        self.store.replace(self.output, revised.withColumn("day", day_of("ts_ms")), days)
+        return self._answered(union_all(events)).select(stored.columns).subtract(stored)
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        soonest = F.min(F.when(F.col("login").isNotNull(), F.struct("delay_ms", "login"))).alias("answer")
+        challenges = rows.groupBy(*self.exchange, "ts_ms").agg(soonest)
+        return challenges.select(*self.exchange, "ts_ms", "answer.*", day_of("ts_ms").alias("day"))
 
     def _answered(self, events: DataFrame) -> DataFrame:
         """One row per distinct challenge among the events, with the next answer if that came in time."""
@@ -104,7 +101,7 @@ class ChallengeAnswers(InboxFollower):
         )
 
 
-class UnknownClients(InboxFollower):
+class UnknownClients(RevisingFollower):
     """A watch list of the names in arriving logs that the given dimensions lack, with when they were seen."""
 
     output = Table(
@@ -117,20 +114,15 @@ class UnknownClients(InboxFollower):
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         names = {dimension.kind: dimension.name_column for dimension in self.members}
-        sightings = stack_by_kind(parse_records(lines), names, "member_name", "batch_no", "ts_ms")
-        # Small dimensions keep known names out of the spool. Large ones are only joined to distinct names later.
-        known = stack_members(self.members)
-        return sightings.join(known, ["kind", "member_name"], "anti") if fits_broadcast(known) else sightings
-
-    def merge(self, rows: DataFrame, batch_no: int) -> None:
-        name = ["kind", "member_name"]
-        seen = rows.groupBy(name).agg(
-            F.lit(batch_no).alias("first_batch"), F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms")
-        )
-        watched = self.store.read(self.output).unionByName(seen.join(stack_members(self.members), name, "anti"))
-        merged = watched.groupBy(name).agg(
+        return stack_by_kind(parse_records(lines), names, "member_name", "batch_no", "ts_ms")
+
+    def changes(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        sightings = {"first_batch": F.lit(batch_no), "first_ms": F.col("ts_ms"), "last_ms": F.col("ts_ms")}
+        return self.fold(rows.withColumns(sightings)).join(stack_members(self.members), ["kind", "member_name"], "anti")
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("kind", "member_name").agg(
             F.min("first_batch").alias("first_batch"),
             F.min("first_ms").alias("first_ms"),
             F.max("last_ms").alias("last_ms"),
         )
-        self.store.replace(self.output, merged)

@@ -19,6 +19,7 @@ from proxyledger.sources.filesystem import NO_SIDE_FILES, Location
 from proxyledger.sources.log_files import restore_deliveries, stream_inbox
 from proxyledger.sources.scratch import scratch_scope, work_folder
 from proxyledger.sources.store import TableStore
+from proxyledger.streaming.state import Ledger
 
 SPOOL_FOLDER = "spool"
 
@@ -87,6 +88,24 @@ class InboxFollower(ABC):
         return len(pending)
 
 
+class RevisingFollower(InboxFollower):
+    """A follower whose later deliveries revise earlier rows. Its output is a `Ledger`, so read it with `result`."""
+
+    @abstractmethod
+    def changes(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """What the prepared rows of one delivery add to the output."""
+
+    @abstractmethod
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """Combine output rows and changes into one row per key."""
+
+    def merge(self, rows: DataFrame, batch_no: int) -> None:
+        Ledger(self.output, self.fold).upsert(self.store, self.changes(rows, batch_no))
+
+    def result(self) -> DataFrame:
+        return Ledger(self.output, self.fold).read(self.store)
+
+
 def spent_spool_paths(store: TableStore) -> list[str]:
     """The spool folders of a follower's store that have been applied, so that their space can be freed."""
     spool, last_poll = store.root / SPOOL_FOLDER, _position(store)[0]

@@ -13,7 +13,7 @@ from proxyledger.schemas import LOAD_RUNS, STAGING, TRAFFIC, Table
 from proxyledger.sources.scratch import materialize
 from proxyledger.sources.warehouse import Warehouse
 from proxyledger.streaming.follower import InboxFollower
-from proxyledger.streaming.state import BY_DAY, append_unseen, hours_touched
+from proxyledger.streaming.state import append_unseen, events_table
 
 
 class WarehouseLoader(InboxFollower):
@@ -39,14 +39,14 @@ class WarehouseLoader(InboxFollower):
 class DistinctRecords(InboxFollower):
     """Appends each distinct request once, with the delivery that first brought it."""
 
-    output = Table("distinct_records", f"{STAGING.ddl}, first_batch int", BY_DAY)
+    output = events_table("distinct_records", f"{STAGING.ddl}, first_batch int")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return parse_records(lines).select("batch_no", *STAGING.columns)
 
     def merge(self, rows: DataFrame, batch_no: int) -> None:
         labelled = rows.withColumn("first_batch", F.lit(batch_no))
-        append_unseen(self.store, self.output, labelled, hours_touched(rows), STAGING.columns)
+        append_unseen(self.store, self.output, labelled, STAGING.columns)
 
 
 class ProxyLag(InboxFollower):

@@ -2,26 +2,34 @@
 
 Records can be days late and one proxy's clock can run ahead of the others, so a watermark would
 drop rows, and a state store without one would hold every line ever seen. The state therefore lies
-in tables with one folder per day of event time, and a delivery reads only the days it touches.
+in tables, and a delivery pays only for itself: it reads the folders of its own hours, with its times
+and proxies pushed to the files, and it writes only its own changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from datetime import date, timedelta
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proxyledger.functions.clock import DAY_MS, HOUR_MS, day_of, period_start
+from proxyledger.functions.clock import HOUR_MS, day_of, period_no
 from proxyledger.functions.text import digest
 from proxyledger.operators.parsing import parse_records
 from proxyledger.schemas import Table
 from proxyledger.sources.store import Partition, TableStore
 
-BY_DAY = "day date"
+BY_PROXY_DAY = "numproxy bigint, day date"
+# A bit of `hours` is set for each hour of the day that a folder's delivery touched. That prunes like a
+# folder per hour, without making up to 24 small files of every delivery.
+BY_HOURS = "day date, hours int"
+FOLDERS_PER_FOLD = 32
 
 _EPOCH = date(1970, 1, 1)
+_ALL_HOURS = (1 << 24) - 1
 
 
 def identified_records(lines: DataFrame) -> DataFrame:
@@ -29,42 +37,83 @@ def identified_records(lines: DataFrame) -> DataFrame:
     return parse_records(lines).withColumn("line_digest", digest("line"))
 
 
-def seen_lines_table(ddl: str) -> Table:
-    """The memory of the lines already counted, with the columns `ddl` that a follower needs of each."""
-    return Table("seen_lines", f"numproxy bigint, line_digest binary, ts_ms bigint, {ddl}", BY_DAY)
+def events_table(name: str, ddl: str) -> Table:
+    """An append-only table with `numproxy` and `ts_ms`, laid out for `Footprint.read`."""
+    return Table(name, ddl, BY_HOURS)
 
 
-def hours_touched(rows: DataFrame) -> set[int]:
-    """The starts of the hours in which a delivery has rows, in epoch milliseconds."""
-    return {hour_ms for (hour_ms,) in rows.select(period_start("ts_ms", HOUR_MS)).distinct().collect()}
-
+def seen_lines_table(ddl: str) -> Table:
+    """The memory of the lines already counted, with the columns `ddl` that a follower needs of each."""
+    return events_table("seen_lines", f"numproxy bigint, line_digest binary, ts_ms bigint, {ddl}")
+
+
+class Footprint:
+    """The proxies, hours and times of a delivery, held as one row per day."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        hour = F.pmod(period_no("ts_ms", HOUR_MS), F.lit(24)).cast("int")
+        days = rows.groupBy(day_of("ts_ms").alias("day")).agg(
+            F.min("ts_ms").alias("first_ms"),
+            F.max("ts_ms").alias("last_ms"),
+            F.bit_or(F.call_function("shiftleft", F.lit(1), hour)).alias("hours"),
+            F.collect_set("numproxy").alias("proxies"),
+        )
+        self._days = days.collect()
+
+    def read(self, store: TableStore, table: Table, back_ms: int = 0, ahead_ms: int = 0) -> DataFrame:
+        """The stored rows of the delivery's proxies and times, stretched back and ahead by up to an hour."""
+        proxies = {numproxy for day in self._days for numproxy in day.proxies}
+        steps = range(-bool(back_ms), bool(ahead_ms) + 1)
+        hours = {hour + step for day in self._days for hour in _hour_numbers(day.day, day.hours) for step in steps}
+
+        def is_touched(partition: Partition) -> bool:
+            folder = dict(zip(table.folder_types, partition, strict=True))
+            in_time = not hours.isdisjoint(_hour_numbers(folder["day"], folder.get("hours", _ALL_HOURS)))
+            return in_time and ("numproxy" not in folder or folder["numproxy"] in proxies)
+
+        stored = store.read(table, set(filter(is_touched, store.partitions(table))))
+        spans = [f"ts_ms >= {day.first_ms - back_ms} AND ts_ms <= {day.last_ms + ahead_ms}" for day in self._days]
+        return stored.where(F.col("numproxy").isin(list(proxies))).where(" OR ".join(spans) or "false")
+
+    def append(self, store: TableStore, table: Table, rows: DataFrame) -> DataFrame:
+        """Add some of the delivery's rows to an `events_table`, and return them as stored."""
+        entries = [f"DATE '{day.day}', {day.hours}" for day in self._days]
+        hours = F.expr(f"map({', '.join(entries)})[day]") if entries else F.lit(0)
+        store.append(table, rows.withColumn("day", day_of("ts_ms")).withColumn("hours", hours), shuffle=False)
+        return store.read_run(table, store.run_id)
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """A table whose rows are revised by appending changes, which `fold` combines into one row per key.
+
+    Readers fold as they read. A partition is rewritten, folded, only once it has many folders. The
+    result of `fold` has the table's columns and its folder columns, and can be folded again.
+    """
 
-def in_hours(hours: Collection[int], shift_ms: int = 0) -> Column:
-    """Whether `ts_ms`, moved by `shift_ms`, lies in one of the hours."""
-    return period_start(F.col("ts_ms") + shift_ms, HOUR_MS).isin(list(hours))
+    table: Table
+    fold: Callable[[DataFrame], DataFrame]
 
+    def upsert(self, store: TableStore, changes: DataFrame) -> None:
+        folders = Counter(folder.partition for folder in store.folders(self.table))
+        crowded = {partition for partition, count in folders.items() if count >= FOLDERS_PER_FOLD}
+        rows = store.read(self.table, crowded).unionByName(changes.select(self.table.columns))
+        store.replace(self.table, self.fold(rows), crowded)
 
-def days_of(hours: Collection[int], back_ms: int = 0, ahead_ms: int = 0) -> set[Partition]:
-    """The day partitions that these hours lie in, if each is stretched back and ahead."""
-    return {
-        (_EPOCH + timedelta(day_no),)
-        for hour_ms in hours
-        for day_no in range((hour_ms - back_ms) // DAY_MS, (hour_ms + HOUR_MS - 1 + ahead_ms) // DAY_MS + 1)
-    }
+    def read(self, store: TableStore) -> DataFrame:
+        return self.fold(store.read(self.table)).select(self.table.columns)
 
 
 def append_unseen(
-    store: TableStore,
-    table: Table,
-    rows: DataFrame,
-    hours: Collection[int],
-    identity: Sequence[str] = ("numproxy", "line_digest"),
+    store: TableStore, table: Table, rows: DataFrame, identity: Sequence[str] = ("numproxy", "line_digest")
 ) -> DataFrame:
-    """Append, once each, the rows that `table` does not hold yet, and return them.
+    """Append, once each, the rows that an `events_table` does not hold yet, and return them.
 
-    A repeat has the time of its original, so only the stored rows of the delivery's `hours` are compared.
+    A repeat has the time and proxy of its original, so only the delivery's footprint is compared.
     """
-    stored = store.read(table, days_of(hours)).where(in_hours(hours))
-    unseen = rows.distinct().join(stored, list(identity), "anti")
-    store.append(table, unseen.withColumn("day", day_of("ts_ms")), shuffle=False)
-    return store.read_run(table, store.run_id)
+    footprint = Footprint(rows)
+    return footprint.append(store, table, rows.distinct().join(footprint.read(store, table), list(identity), "anti"))
+
+
+def _hour_numbers(day: date, hours: int) -> list[int]:
+    return [(day - _EPOCH).days * 24 + hour for hour in range(24) if hours >> hour & 1]

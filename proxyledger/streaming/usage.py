@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,59 +9,45 @@ from proxyledger.frames import union_all
 from proxyledger.functions.clock import MINUTE_MS, day_of, day_of_second, hour_start_s, month_label, period_no
 from proxyledger.functions.urls import site_key
 from proxyledger.operators.dimensions import is_signed_in
+from proxyledger.operators.joins import on_shelves_of, shelf_of
+from proxyledger.operators.measures import sums
 from proxyledger.operators.ordered import with_session_start
 from proxyledger.schemas import Table
-from proxyledger.streaming.follower import InboxFollower
-from proxyledger.streaming.state import (
-    BY_DAY,
-    append_unseen,
-    days_of,
-    hours_touched,
-    identified_records,
-    seen_lines_table,
-)
+from proxyledger.streaming.follower import InboxFollower, RevisingFollower
+from proxyledger.streaming.state import BY_PROXY_DAY, Ledger, append_unseen, identified_records, seen_lines_table
 
 MONTHLY_QUOTA_BYTES = 10_000_000
 CLIENT_SESSION_GAP_MS = 15 * MINUTE_MS
 
 
-class HourlyUsage(InboxFollower):
+class HourlyUsage(RevisingFollower):
     """Requests and bytes per proxy, hour, login and site key. Late records correct their hours."""
 
     output = Table(
         "hourly_usage",
         "numproxy bigint, hour_s bigint, login string, site_key string, requests bigint, total_bytes bigint",
-        BY_DAY,
+        BY_PROXY_DAY,
     )
     seen = seen_lines_table("login string, site_key string, sizeinbytes bigint")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return identified_records(lines).withColumn("site_key", site_key("site")).select("batch_no", *self.seen.columns)
 
-    def merge(self, rows: DataFrame, batch_no: int) -> None:
-        hours = hours_touched(rows)
-        days = days_of(hours)
-        fresh = append_unseen(self.store, self.seen, rows, hours).withColumns(
-            {"hour_s": hour_start_s("ts_ms"), "requests": F.lit(1), "total_bytes": F.col("sizeinbytes")}
-        )
-        usage = (
-            union_all([self.store.read(self.output, days), fresh])
-            .groupBy("numproxy", "hour_s", "login", "site_key")
-            .agg(F.sum("requests").alias("requests"), F.sum("total_bytes").alias("total_bytes"))
-        )
-        self.store.replace(self.output, usage.withColumn("day", day_of_second("hour_s")), days)
+    def changes(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        return _as_volume(append_unseen(self.store, self.seen, rows)).withColumn("hour_s", hour_start_s("ts_ms"))
 
+    def fold(self, rows: DataFrame) -> DataFrame:
+        usage = rows.groupBy("numproxy", "hour_s", "login", "site_key").agg(*sums("requests", "total_bytes"))
+        return usage.withColumn("day", day_of_second("hour_s"))
 
-class ClientSessions(InboxFollower):
-    """Each address's activity sessions. A late record extends a session, or joins the two that it bridges.
 
-    A session is stored under the day it ends on, so those that ended before a delivery began stay unread.
-    """
+class ClientSessions(RevisingFollower):
+    """Each address's activity sessions. A late record extends a session, or joins the two that it bridges."""
 
     output = Table(
         "client_sessions",
         "ipaddress string, start_ms bigint, end_ms bigint, requests bigint, total_bytes bigint",
-        BY_DAY,
+        "day date",
     )
     seen = seen_lines_table("ipaddress string, sizeinbytes bigint")
 
@@ -74,31 +58,15 @@ class ClientSessions(InboxFollower):
     def prepare(self, lines: DataFrame) -> DataFrame:
         return identified_records(lines).select("batch_no", *self.seen.columns)
 
-    def merge(self, rows: DataFrame, batch_no: int) -> None:
-        hours = hours_touched(rows)
-        first_day = min(days_of(hours, back_ms=self.gap_ms), default=(date.max,))
-        fresh = (
-            append_unseen(self.store, self.seen, rows, hours)
-            .groupBy("ipaddress", period_no("ts_ms", self.gap_ms))
-            .agg(
-                F.min("ts_ms").alias("start_ms"),
-                F.max("ts_ms").alias("end_ms"),
-                F.count("*").alias("requests"),
-                F.sum("sizeinbytes").alias("total_bytes"),
-            )
-        )
-        within_reach = {day for day in self.store.partitions(self.output) if day >= first_day}
-        spans = self.store.read(self.output, within_reach).unionByName(fresh.select(self.output.columns))
-        sessions = (
-            with_session_start(spans, ["ipaddress"], self.gap_ms)
-            .groupBy("ipaddress", F.col("session_ms").alias("start_ms"))
-            .agg(
-                F.max("end_ms").alias("end_ms"),
-                F.sum("requests").alias("requests"),
-                F.sum("total_bytes").alias("total_bytes"),
-            )
-        )
-        self.store.replace(self.output, sessions.withColumn("day", day_of("end_ms")), within_reach)
+    def changes(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        instant = {"start_ms": F.col("ts_ms"), "end_ms": F.col("ts_ms")}
+        return _as_volume(append_unseen(self.store, self.seen, rows)).withColumns(instant)
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        joined = F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), *sums("requests", "total_bytes")
+        spans = rows.groupBy("ipaddress", period_no("start_ms", self.gap_ms)).agg(*joined)
+        sessions = with_session_start(spans, ["ipaddress"], self.gap_ms).groupBy("ipaddress", "session_ms").agg(*joined)
+        return sessions.withColumn("day", day_of("end_ms"))
 
 
 class QuotaBlocklist(InboxFollower):
@@ -106,7 +74,7 @@ class QuotaBlocklist(InboxFollower):
 
     output = Table("blocklist", "login string, utc_month string, batch_no int, used_bytes bigint")
     usage = Table(
-        "monthly_usage", "login string, utc_month string, earlier_bytes bigint, used_bytes bigint", "utc_month string"
+        "monthly_usage", "login string, utc_month string, shelf int, used_bytes bigint", "utc_month string", ("shelf",)
     )
     seen = seen_lines_table("login string, sizeinbytes bigint")
 
@@ -118,16 +86,23 @@ class QuotaBlocklist(InboxFollower):
         return identified_records(lines).where(is_signed_in()).select("batch_no", *self.seen.columns)
 
     def merge(self, rows: DataFrame, batch_no: int) -> None:
-        hours = hours_touched(rows)
-        months = {(f"{day:%Y-%m}",) for (day,) in days_of(hours)}
-        fresh = append_unseen(self.store, self.seen, rows, hours).withColumn("utc_month", month_label(day_of("ts_ms")))
-        earlier, arrived = F.zeroifnull(F.sum("used_bytes")), F.zeroifnull(F.sum("sizeinbytes"))
-        usage = (
-            union_all([self.store.read(self.usage, months), fresh])
-            .groupBy("login", "utc_month")
-            .agg(earlier.alias("earlier_bytes"), (earlier + arrived).alias("used_bytes"))
+        account = ["login", "utc_month", "shelf"]
+        fresh = append_unseen(self.store, self.seen, rows).select(
+            "login", month_label(day_of("ts_ms")).alias("utc_month"), shelf_of("login"), "sizeinbytes"
+        )
+        months = {tuple(row) for row in fresh.select("utc_month").distinct().collect()}
+        earlier, arrived = F.zeroifnull(F.sum("used_bytes")), F.sum("sizeinbytes")
+        blocked = (
+            union_all([on_shelves_of(self.store.read(self.usage, months), fresh, "login"), fresh])
+            .groupBy(account)
+            .agg(earlier.alias("earlier_bytes"), (earlier + arrived).alias("total_bytes"))
+            .where((F.col("earlier_bytes") <= self.quota_bytes) & (F.col("total_bytes") > self.quota_bytes))
         )
-        self.store.replace(self.usage, usage, months)
-        crossed = (F.col("earlier_bytes") <= self.quota_bytes) & (F.col("used_bytes") > self.quota_bytes)
-        blocked = self.store.read(self.usage, months).where(crossed)
-        self.store.append(self.output, blocked.withColumn("batch_no", F.lit(batch_no)))
+        entry = {"batch_no": F.lit(batch_no), "used_bytes": F.col("total_bytes")}
+        self.store.append(self.output, blocked.withColumns(entry))
+        totals = Ledger(self.usage, lambda usage: usage.groupBy(account).agg(*sums("used_bytes")))
+        totals.upsert(self.store, fresh.withColumnRenamed("sizeinbytes", "used_bytes"))
+
+
+def _as_volume(records: DataFrame) -> DataFrame:
+    return records.withColumns({"requests": F.lit(1), "total_bytes": F.col("sizeinbytes")})

@@ -5,11 +5,14 @@ import shutil
 
 import pytest
 
-from proxyledger.functions.clock import DAY_MS, MINUTE_MS
+from proxyledger.frames import small_frame
+from proxyledger.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from proxyledger.schemas import LOAD_RUNS, QUARANTINE, SUMMARY
+from proxyledger.streaming import state
 from proxyledger.streaming.alerts import ChallengeAnswers, ErrorWindows
 from proxyledger.streaming.follower import spent_spool_paths
 from proxyledger.streaming.loading import DistinctRecords, ProxyLag, WarehouseLoader
+from proxyledger.streaming.state import Footprint
 from proxyledger.streaming.usage import ClientSessions, HourlyUsage, QuotaBlocklist
 from tests.comparing import rows_of
 from tests.samples import MIDNIGHT_MS, log_line
@@ -95,13 +98,41 @@ def test_empty_and_very_old_files_are_taken_in(inbox):
     assert rows_of(inbox.polled(DistinctRecords).result(), "ts_ms") == [(5,)]
 
 
-def test_a_late_record_rewrites_only_its_day(inbox):
+def test_a_late_record_corrects_its_hour(inbox):
     inbox.deliver(log_line(MIDNIGHT_MS), log_line(MIDNIGHT_MS + 30 * DAY_MS))
-    untouched = max(inbox.polled(HourlyUsage).store.folders(HourlyUsage.output))
+    inbox.polled(HourlyUsage)
     inbox.deliver(log_line(MIDNIGHT_MS), log_line(MIDNIGHT_MS + 1))
-    usage = inbox.polled(HourlyUsage)
-    assert [requests for _, requests in rows_of(usage.result(), "hour_s", "requests")] == [2, 1]
-    assert untouched in usage.store.folders(HourlyUsage.output)
+    assert [requests for _, requests in rows_of(inbox.polled(HourlyUsage).result(), "hour_s", "requests")] == [2, 1]
+
+
+@pytest.mark.parametrize("follower", [HourlyUsage, ErrorWindows, ClientSessions, QuotaBlocklist, ChallengeAnswers])
+def test_a_one_line_delivery_writes_only_its_own_rows(inbox, follower):
+    statuses, table = ["TCP_DENIED/407", "TCP_MISS/200"], getattr(follower, "usage", follower.output)
+    inbox.deliver(*(log_line(MIDNIGHT_MS + n * 20 * MINUTE_MS, f"a{n}", f"u{n}", statuses[n % 2]) for n in range(60)))
+    before = set(inbox.polled(follower).store.folders(table))
+    inbox.deliver(log_line(MIDNIGHT_MS + 1, httpstatus=statuses[0]))
+    store = inbox.polled(follower).store
+    assert before < set(store.folders(table))
+    assert store.scan(table, set(store.folders(table)) - before).count() <= 3
+
+
+def test_a_delivery_reads_only_the_folders_of_its_hours_and_pushes_its_bounds(spark, inbox, capsys):
+    for hour in (1, 5):
+        inbox.deliver(log_line(hour * HOUR_MS))
+    store = inbox.polled(HourlyUsage).store
+    delivery = small_frame(spark, [(1, 5 * HOUR_MS)], "numproxy bigint, ts_ms bigint")
+    stored = Footprint(delivery).read(store, HourlyUsage.seen)
+    stored.explain("formatted")
+    pushed = next(line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
+    assert all(bound in pushed for bound in ("GreaterThanOrEqual(ts_ms", "LessThanOrEqual(ts_ms", "EqualTo(numproxy"))
+    assert len(stored.inputFiles()) == stored.count() == 1
+
+
+def test_changes_are_folded_once_a_day_has_many_folders(inbox, monkeypatch):
+    monkeypatch.setattr(state, "FOLDERS_PER_FOLD", 2)
+    for ts_ms in (1, 2, 3):
+        inbox.deliver(log_line(ts_ms))
+    assert rows_of(inbox.polled(HourlyUsage).store.read(HourlyUsage.output), "requests") == [(3,)]
 
 
 def test_a_follower_carries_on_once_retired_paths_are_cleared_away(inbox):
