@@ -31,7 +31,7 @@ def user_visits(traffic: DataFrame, logins: DataFrame) -> DataFrame:
 def visit_day_links(visits: DataFrame) -> DataFrame:
     """The graph of users and hosts. A link weighs its days with a visit, so one long session counts little."""
     days = visits.groupBy(F.col("login").alias("user"), F.col("host").alias("item"))
-    return materialize(days.agg(F.count_distinct("utc_day").alias("weight")))
+    return materialize(days.agg(F.count_distinct("utc_day").alias("weight"), F.min("ts_ms").alias("first_ms")))
 
 
 def shared_audiences(

@@ -45,7 +45,7 @@ def cluster_login_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_unexpected_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last week's first visits of users to hosts, scored by how out of character they are."""
+    """Each user's first visit to each host, scored by how out of character it is."""
     tables = Tables(spark, data_dir)
     return users.unexpected_visits(tables.traffic, tables.logins)
 

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from fractions import Fraction
+from itertools import starmap
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proxyledger.functions.clock import DAY_MS, HOUR_MS, period_no
+from proxyledger.functions.clock import HOUR_MS, period_no
 from proxyledger.learning.hosts import user_visits, visit_day_links
 from proxyledger.operators.communities import find_communities
 from proxyledger.operators.dimensions import is_signed_in
 from proxyledger.operators.joins import lookup
-from proxyledger.operators.measures import latest_midnight_ms, sum_if
+from proxyledger.operators.measures import sum_if
 from proxyledger.operators.similarity import similar_sets
 from proxyledger.sources.scratch import materialize
 
 HOURS = range(24)
-CLUSTER_STARTS = ("k-means||", "random", "random")
-CLUSTER_ITERATIONS = 50
+SETTLED_DISTANCE = 1e-6
+
+Profile = list[float]
 
 # A peer group's own habits count as much as everybody's once it has this many members.
 PEER_PRIOR = 5
@@ -52,37 +56,29 @@ def rhythm_clusters(traffic: DataFrame, logins: DataFrame, clusters: int = 4, mi
     assigned = _with_cluster_no(users, clusters)
     mean = F.array(*(F.avg(F.col("profile")[each]) for each in HOURS))
     one_per_cluster = F.broadcast(assigned.groupBy("cluster_no").agg(mean.alias("mean")))
-    squares = F.zip_with("profile", "mean", lambda share, usual: (share - usual) ** 2)
-    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square).alias("distance")
+    distance = _squared_distance(F.col("mean")).alias("distance")
     return assigned.join(one_per_cluster, "cluster_no").select("login", "requests", "cluster_no", distance)
 
 
-def unexpected_visits(traffic: DataFrame, logins: DataFrame, recent_days: int = 7) -> DataFrame:
-    """Score each user's first visits to hosts in the latest days by how unusual they are among their peers.
+def unexpected_visits(traffic: DataFrame, logins: DataFrame) -> DataFrame:
+    """Score every user's first visit to every host by how unusual that host is among their peers.
 
-    Peer groups of users who use the same hosts are learned from the earlier days. `expected` is the share
-    of the user's peers who had visited the host, drawn towards the share of all users when peers are few,
-    and `surprise` is its negative binary logarithm. A user without history has no peers.
+    Peers are the other members of the user's community. `expected` is the share of them who visit the
+    host, drawn towards the share of all other users when peers are few, so a visit never vouches for
+    itself. `surprise` is the negative binary logarithm of that.
     """
-    cut_ms = latest_midnight_ms(traffic) - (recent_days - 1) * DAY_MS
-    history = visit_day_links(user_visits(traffic.where(F.col("ts_ms") < cut_ms), logins))
-    groups = find_communities(history).users.drop("degree")
+    visits = visit_day_links(user_visits(traffic, logins))
+    groups = find_communities(visits).users.select("user", "community")
     sizes = groups.groupBy("community").agg((F.count("*") - 1).alias("peers"))
-    habits = materialize(
-        lookup(history, groups, ["user"], "inner").groupBy("community", "item").agg(F.count("*").alias("peer_visitors"))
-    )
-    popularity = habits.groupBy("item").agg(F.sum("peer_visitors").alias("all_visitors"))
-    visits = materialize(
-        user_visits(traffic.where(F.col("ts_ms") >= cut_ms), logins)
-        .groupBy(F.col("login").alias("user"), F.col("host").alias("item"))
-        .agg(F.min("ts_ms").alias("first_ms"))
-        .join(history, ["user", "item"], "anti")
-    )
-    with_peers = lookup(lookup(visits, groups, ["user"]), sizes, ["community"])
-    compared = lookup(lookup(with_peers, habits, ["community", "item"]), popularity, ["item"], key_source=visits)
-    general = (F.col("all_visitors") + 0.5) / (groups.count() + 1)
+    grouped = materialize(lookup(visits, groups, ["user"], "inner"))
+    habits = materialize(grouped.groupBy("community", "item").agg((F.count("*") - 1).alias("peer_visitors")))
+    popularity = visits.groupBy("item").agg((F.count("*") - 1).alias("all_visitors"))
+    compared = grouped
+    for table, keys in ((sizes, ["community"]), (habits, ["community", "item"]), (popularity, ["item"])):
+        compared = lookup(compared, table, keys, "inner", key_source=grouped)
+    general = (F.col("all_visitors") + 0.5) / max(groups.count(), 1)
     expected = (F.col("peer_visitors") + general * PEER_PRIOR) / (F.col("peers") + PEER_PRIOR)
-    return compared.fillna(0).select(
+    return compared.select(
         F.col("user").alias("login"),
         F.col("item").alias("host"),
         "first_ms",
@@ -94,15 +90,43 @@ def unexpected_visits(traffic: DataFrame, logins: DataFrame, recent_days: int =
     )
 
 
+def settled_centres(profiles: DataFrame, centres: Sequence[Profile], wanted: int) -> list[Profile]:
+    """Take k-means steps over weighted `profiles` until there are `wanted` clusters and no centre moves.
+
+    A cluster that is missing or ends up empty starts again at the profile farthest from its centre.
+    """
+    mean = F.array(*(F.sum(F.col("profile")[each] * F.col("count")) / F.sum("count") for each in HOURS)).alias("mean")
+    farthest = F.max(F.struct("nearest.distance", "profile")).alias("farthest")
+    while True:
+        assigned = profiles.withColumn("nearest", _nearest(centres))
+        clusters = sorted(assigned.groupBy("nearest.cluster_no").agg(mean, farthest).collect())
+        means = [cluster.mean for cluster in clusters]
+        if len(means) < wanted:
+            means.append(max(cluster.farthest for cluster in clusters).profile)
+        elif max(map(math.dist, means, centres)) <= SETTLED_DISTANCE:
+            return list(centres)
+        centres = means
+
+
 def _with_cluster_no(users: DataFrame, clusters: int) -> DataFrame:
-    """Fit on the distinct profiles, weighted by their users, and start again if a cluster ends up empty."""
-    features = array_to_vector(F.col("profile")).alias("features")
-    profiles = materialize(users.groupBy("profile").count()).select(features, "count")
+    """Fit on the distinct profiles, weighted by their users."""
+    profiles = materialize(users.groupBy("profile").count())
     wanted = min(clusters, profiles.count())
     if wanted < 2:
         return users.withColumn("cluster_no", F.lit(0))
-    for seed, start in enumerate(CLUSTER_STARTS):
-        model = KMeans(k=wanted, initMode=start, seed=seed, maxIter=CLUSTER_ITERATIONS, weightCol="count").fit(profiles)
-        if all(model.summary.clusterSizes):
-            break
-    return model.setPredictionCol("cluster_no").transform(users.select("*", features)).drop("features")
+    fitter = KMeans(k=wanted, seed=0, maxIter=2**31 - 1, tol=SETTLED_DISTANCE, weightCol="count")
+    fitted = fitter.fit(profiles.withColumn("features", array_to_vector(F.col("profile"))))
+    centres = settled_centres(profiles, [centre.tolist() for centre in fitted.clusterCenters()], wanted)
+    return users.withColumn("cluster_no", _nearest(centres)["cluster_no"])
+
+
+def _nearest(centres: Sequence[Profile]) -> Column:
+    def option(cluster_no: int, centre: Profile) -> Column:
+        return F.struct(_squared_distance(F.lit(centre)).alias("distance"), F.lit(cluster_no).alias("cluster_no"))
+
+    return F.array_min(F.array(*starmap(option, enumerate(centres))))
+
+
+def _squared_distance(centre: Column) -> Column:
+    squares = F.zip_with("profile", centre, lambda share, usual: (share - usual) ** 2)
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)

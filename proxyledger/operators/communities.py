@@ -15,32 +15,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proxyledger.operators.joins import lookup
-from proxyledger.sources.scratch import materialize
+from proxyledger.sources.scratch import materialize, release, scratch_scope
 
-SWEEPS = 4
+# A smaller rise in modularity is rounding noise.
+LEAST_RISE = 1e-9
 
 # Many communities merge at once, so each must gain this share of its own links. Chance ties then merge nothing.
 MIN_MERGE_GAIN = 0.1
 
 
 class Communities(NamedTuple):
-    """The `community` and summed link weight, `degree`, of each `user` and of each `item`."""
+    """The `community` and summed link weight, `degree`, of each `user` and `item`, and an item's `gain` over chance."""
 
     users: DataFrame
     items: DataFrame
 
 
-def find_communities(links: DataFrame, sweeps: int = SWEEPS) -> Communities:
-    """`links` is a stored table with one row per `user` and `item`, and a positive whole `weight`."""
+def find_communities(links: DataFrame) -> Communities:
+    """`links` is a stored table with one row per `user` and `item`, and a positive whole `weight`.
+
+    Sweeps go on, with merges while those help and then without, until one no longer raises modularity.
+    """
     degrees = {side: _degrees(links, side) for side in ("user", "item")}
     graph = materialize(lookup(lookup(links, degrees["user"], ["user"]), degrees["item"], ["item"], key_source=links))
     total = graph.agg(F.sum("weight")).first()[0] or 1
     users = _seed_users(graph, total)
-    items = _follow(graph, "item", "user", users, total)
-    for _ in range(sweeps - 1):
-        users = _follow(graph, "user", "item", _merged(graph, users, items, total), total)
-        items = _follow(graph, "item", "user", users, total)
-    return Communities(users, items)
+    found = Communities(users, _follow(graph, "item", "user", users, total))
+    reached = _modularity(found, total)
+    for merging in (True, False):
+        while (modularity := _modularity(swept := _sweep(graph, found, total, merging), total)) > reached + LEAST_RISE:
+            release(*found)
+            found, reached = swept, modularity
+        release(*swept)
+    return found
+
+
+def _sweep(graph: DataFrame, found: Communities, total: int, merging: bool) -> Communities:
+    items = found.items
+    if merging:
+        with scratch_scope() as keep:
+            items = keep(_merged(graph, *found, total))
+    users = _follow(graph, "user", "item", items, total)
+    if merging:
+        release(items)
+    return Communities(users, _follow(graph, "item", "user", users, total))
+
+
+def _modularity(found: Communities, total: int) -> float:
+    return (found.items.agg(F.sum("gain")).first()[0] or 0) / total
 
 
 def _degrees(links: DataFrame, side: str) -> DataFrame:
@@ -57,19 +79,20 @@ def _seed_users(graph: DataFrame, total: int) -> DataFrame:
 def _follow(graph: DataFrame, side: str, other_side: str, others: DataFrame, total: int) -> DataFrame:
     """Put each node of one side into the community that it links to most beyond chance."""
     votes = (
-        lookup(graph, others.drop("degree"), [other_side], "inner")
+        lookup(graph, others.select(other_side, "community"), [other_side], "inner")
         .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community")
         .agg(F.sum("weight").alias("weight"))
     )
     volumes = others.groupBy("community").agg(F.sum("degree").alias("volume"))
     gain = F.col("weight") - F.col("degree") * (F.col("volume") / total)
     options = lookup(votes, volumes, ["community"], "inner", key_source=others).groupBy(side, "degree")
-    return materialize(options.agg(F.max(F.struct(gain, "community"))["community"].alias("community")))
+    best = F.max(F.struct(gain.alias("gain"), "community"))
+    return materialize(options.agg(best["community"].alias("community"), best["gain"].alias("gain")))
 
 
 def _merged(graph: DataFrame, users: DataFrame, items: DataFrame, total: int) -> DataFrame:
     """The items after each community joined the larger one, if any, with which it gains most."""
-    volumes = (
+    volumes = materialize(
         users.select("community", F.col("degree").alias("used"), F.lit(0).alias("offered"))
         .union(items.select("community", F.lit(0), "degree"))
         .groupBy("community")
@@ -77,18 +100,16 @@ def _merged(graph: DataFrame, users: DataFrame, items: DataFrame, total: int) ->
     )
     ends = lookup(graph, users.select("user", F.col("community").alias("a")), ["user"], "inner")
     ends = lookup(ends, items.select("item", F.col("community").alias("b")), ["item"], "inner", key_source=graph)
-    pairs = (
-        ends.where(F.col("a") != F.col("b"))
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.sum("weight").alias("weight"))
-        .join(volumes.toDF("a", "volume_a"), "a")
-        .join(volumes.toDF("b", "volume_b"), "b")
-        .withColumns({"small": F.least("volume_a", "volume_b"), "large": F.greatest("volume_a", "volume_b")})
-    )
+    unordered = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    between = ends.where(F.col("a") != F.col("b")).groupBy(*unordered)
+    pairs = weights = materialize(between.agg(F.sum("weight").alias("weight")))
+    for end in ("a", "b"):
+        pairs = lookup(pairs, volumes.toDF(end, f"volume_{end}"), [end], "inner", key_source=weights)
+    pairs = pairs.withColumns({"small": F.least("volume_a", "volume_b"), "large": F.greatest("volume_a", "volume_b")})
     small, large = F.col("small"), F.col("large")
     gain = F.col("weight") - small["used"] * (large["offered"] / total) - large["used"] * (small["offered"] / total)
     best = F.max(F.struct(gain, "large.community"))["community"]
     worthwhile = gain > (small["used"] + small["offered"]) * MIN_MERGE_GAIN
     moves = pairs.where(worthwhile).groupBy("small.community").agg(best.alias("target"))
     moved = lookup(items, materialize(moves), ["community"])
-    return materialize(moved.select("item", "degree", F.coalesce("target", "community").alias("community")))
+    return moved.select("item", "degree", F.coalesce("target", "community").alias("community"))

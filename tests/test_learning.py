@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from proxyledger.frames import small_frame
 from proxyledger.functions.clock import DAY_MS, HOUR_MS
 from proxyledger.learning import forecasts, hosts, templates, users
+from proxyledger.operators.communities import find_communities
 from proxyledger.operators.measures import latest_midnight_ms
 from proxyledger.schemas import LOGIN, STATUS, TRAFFIC
 from proxyledger.sources.tables import Tables
@@ -68,17 +69,36 @@ def test_communities_of_the_sample_hold_far_more_links_than_chance(sample):
     assert beyond_chance / len(links) > 0.3
 
 
-def test_a_visit_to_another_team_is_more_surprising_than_one_at_home(spark, logins, team_requests):
-    visited = {(row[3], row[6]) for row in team_requests}
-    recent = [(user, f"team{team}-0.test") for user in [*range(1, 30), 150] for team in range(TEAMS)]
-    rows = team_requests + [request(MIDNIGHT_MS + 7 * DAY_MS, login_id=user, site=site) for user, site in recent]
-    scores = users.unexpected_visits(small_frame(spark, rows, TRAFFIC.ddl), logins).collect()
-    assert {(int(row.login[4:]), row.host) for row in scores} == set(recent) - visited
-    by_place = defaultdict(list)
-    for row in scores:
-        at_home = int(row.login[4:]) % TEAMS == int(row.host[4])
-        by_place["newcomer" if row.peers == 0 else "home" if at_home else "away"].append(row.surprise)
-    assert max(by_place["home"]) < min(by_place["newcomer"]) <= max(by_place["newcomer"]) < min(by_place["away"])
+def test_one_more_sweep_gains_nothing(sample):
+    links = hosts.visit_day_links(hosts.user_visits(sample.traffic, sample.logins))
+    found = find_communities(links)
+    weights = links.toPandas().pivot(index="user", columns="item", values="weight").fillna(0)
+    excess = weights - np.outer(weights.sum(axis=1), weights.sum()) / weights.to_numpy().sum()
+    by_item_group = excess.T.groupby(dict(rows_of(found.items, "item", "community"))).sum().T
+    reached = excess.groupby(dict(rows_of(found.users, "user", "community"))).sum().max().sum()
+    assert by_item_group.max(axis=1).sum() <= reached + 1e-3
+
+
+def test_a_visit_to_another_team_is_more_surprising_than_any_at_home(spark, logins, team_requests):
+    away = {user: f"team{(user + 1) % TEAMS}-{user}.test" for user in range(1, 12)}
+    strays = [request(MIDNIGHT_MS - user * DAY_MS, login_id=user, site=site) for user, site in away.items()]
+    scores = users.unexpected_visits(small_frame(spark, team_requests + strays, TRAFFIC.ddl), logins).collect()
+    assert len(scores) == TEAMS * TEAM_SIZE * 9 + len(strays)
+    most_surprising = sorted(scores, key=lambda row: -row.surprise)[: len(strays)]
+    expected = {(f"user{user}", site, 0) for user, site in away.items()}
+    assert {(row.login, row.host, row.peer_visitors) for row in most_surprising} == expected
+
+
+def test_every_first_visit_of_the_sample_is_scored(sample):
+    scores = users.unexpected_visits(sample.traffic, sample.logins).where("expected > 0 AND expected < 1")
+    first_visits = exact(sample, "SELECT login, host, min(ts_ms) FROM user_requests GROUP BY ALL")
+    assert_same_rows(rows_of(scores, "login", "host", "first_ms"), first_visits)
+
+
+def test_empty_clusters_start_again_until_the_centres_settle(spark):
+    profiles = [[float(hour == busy) for hour in range(24)] for busy in (3, 9, 15)]
+    weighted = small_frame(spark, [(profile, 5) for profile in profiles], "profile array<double>, count bigint")
+    assert sorted(users.settled_centres(weighted, [[0.0] * 24, [9.0] * 24, [9.0] * 24], 3)) == sorted(profiles)
 
 
 def test_rhythm_clusters_are_tight_and_their_distances_exact(sample):
