@@ -82,10 +82,10 @@ def _count_shared(candidates: DataFrame, shareable: DataFrame, chunks: int) -> D
     """Intersect each pair chunk by chunk, so that no row ever holds a whole large set."""
     chunk = F.pmod(F.xxhash64("item"), F.lit(chunks)).alias("chunk")
     items = materialize(shareable.groupBy("name", chunk).agg(F.collect_list("item").alias("items")))
-    return (
-        spread(candidates, ["small", "large"])
-        .join(items.toDF("small", "chunk", "small_items"), "small")
-        .join(items.toDF("large", "chunk", "large_items"), ["large", "chunk"])
-        .groupBy(candidates.columns)
-        .agg(F.sum(F.size(F.array_intersect("small_items", "large_items"))).alias("shared"))
-    )
+    chunked = materialize(candidates).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    paired = spread(chunked, ["small", "large"])
+    for side in ("small", "large"):
+        own_items = items.toDF(side, "chunk", f"{side}_items")
+        paired = lookup(paired, own_items, [side, "chunk"], "inner", key_source=chunked)
+    shared = F.sum(F.size(F.array_intersect("small_items", "large_items"))).alias("shared")
+    return paired.groupBy(candidates.columns).agg(shared)

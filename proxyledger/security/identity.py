@@ -31,13 +31,11 @@ SIGN_IN_VALID_MS = 15 * MINUTE_MS
 
 def user_sessions(traffic: DataFrame, logins: DataFrame, gap_ms: int = BROWSING_GAP_MS) -> DataFrame:
     """Each user's sessions, which end at a gap of more than `gap_ms`, with volume, hosts and entry host."""
-    requests = signed_in_requests(traffic.select("login_id", "ts_ms", host(), "sizeinbytes"), logins)
-    extent = [F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")]
-    visits = materialize(
-        requests.groupBy("login", period_no("ts_ms", gap_ms).alias("period"), "host").agg(
-            F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), *volume()
-        )
+    by_id = traffic.groupBy("login_id", period_no("ts_ms", gap_ms).alias("period"), host()).agg(
+        F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), *volume()
     )
+    visits = materialize(signed_in_requests(by_id, logins))
+    extent = [F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")]
     periods = with_session_start(visits.groupBy("login", "period").agg(*extent), ["login"], gap_ms)
     return (
         visits.join(periods.select("login", "period", "session_ms"), ["login", "period"])

@@ -3,7 +3,8 @@
 Requests are never paired with requests. Time is cut into periods as long as the allowed distance, and
 a login's use of one address in one period becomes a single cell, which has at most one instant per
 millisecond. Only cells of the same login and period meet. A cell also knows its address's nearest
-instants in the periods before and after, so no close pair is lost at a boundary.
+instants in the periods before and after, so no close pair is lost at a boundary. A period with many
+addresses is hashed into blocks, and each pair of blocks can go to a task of its own.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from proxyledger.operators.joins import lookup, spread
 from proxyledger.sources.scratch import materialize
 
 SIMULTANEOUS_MS = 5 * MINUTE_MS
+ADDRESSES_PER_BLOCK = 64
+
+_MEETING = ["login", "period", "block_a", "block_b"]
 
 
 def simultaneous_addresses(
@@ -28,16 +32,17 @@ def simultaneous_addresses(
     """
     requests = signed_in_requests(traffic.select("login_id", "ip_id", "ts_ms"), logins, addresses)
     requests = requests.withColumn("period", period_no("ts_ms", within_ms))
-    contested = lookup(requests, materialize(_contested_periods(requests)), ["login", "period"], "inner")
-    cells = spread(materialize(_cells(contested)), ["login", "period"])
+    contested = materialize(_contested_periods(requests))
+    cells = materialize(_cells(lookup(requests, contested, ["login", "period"], "semi")))
+    cells = lookup(cells, contested, ["login", "period"], "inner")
     a, b = F.col("a"), F.col("b")
     gap_across = F.least(_gap_across_periods(a, b), _gap_across_periods(b, a))
     both_active = _is_active(a) & _is_active(b)
     close = F.concat(_close_instants(a, b, within_ms), _close_instants(b, a, within_ms))
     close_requests = F.aggregate("close.count", F.lit(0).cast("bigint"), lambda total, count: total + count)
     return (
-        cells.toDF("login", "period", "address_a", "a")
-        .join(cells.toDF("login", "period", "address_b", "b").hint("merge"), ["login", "period"])
+        _side(cells, "a", "b")
+        .join(_side(cells, "b", "a").hint("merge"), _MEETING)
         .where((F.col("address_a") < F.col("address_b")) & (both_active | (gap_across <= within_ms)))
         .withColumn("close", F.explode(F.array(close)))
         .groupBy("login", "address_a", "address_b")
@@ -59,8 +64,9 @@ def _contested_periods(requests: DataFrame) -> DataFrame:
         .agg(F.min("ipaddress").alias("lowest"), F.count("*").alias("addresses"))
         .withColumn("several", F.max("addresses").over(nearby) > 1)
         .withColumn("changing", F.min("lowest").over(nearby) != F.max("lowest").over(nearby))
+        .withColumn("blocks", F.ceil(F.max("addresses").over(nearby) / ADDRESSES_PER_BLOCK).cast("int"))
         .where("several OR changing")
-        .select("login", "period")
+        .select("login", "period", "blocks")
     )
 
 
@@ -83,6 +89,19 @@ def _cells(requests: DataFrame) -> DataFrame:
     )
 
 
+def _side(cells: DataFrame, own: str, other: str) -> DataFrame:
+    """Each cell in its own block, once for every block of the other side."""
+    copies = cells.select(
+        "login",
+        "period",
+        F.pmod(F.hash("ipaddress"), F.col("blocks")).alias(f"block_{own}"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(f"block_{other}"),
+        F.col("ipaddress").alias(f"address_{own}"),
+        F.col("cell").alias(own),
+    )
+    return spread(copies, _MEETING)
+
+
 def _times(cell: Column) -> Column:
     return cell["instants"]["ts_ms"]
 

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from contextlib import ExitStack
 from fractions import Fraction
 
 import pytest
@@ -79,12 +80,55 @@ def test_rows_are_repeated_in_runs(spark, monkeypatch):
     assert rows_of(joins.repeat_rows(rows, "copies")) == [(1,)] + [(4,)] * 4 + [(9,)] * 9
 
 
-def test_many_names_get_dense_ids_whatever_their_order(spark, monkeypatch):
-    monkeypatch.setattr(dimensions, "NAMES_PER_TASK", 16)
-    names = small_frame(spark, [(f"user{number}",) for number in range(100)], "member_name string")
-    numbered = rows_of(dimensions.number_names(names, 100, last_id=2**40))
-    assert [member_id for member_id, _ in numbered] == list(range(2**40 + 1, 2**40 + 101))
-    assert rows_of(dimensions.number_names(names.repartition(3), 100, last_id=2**40)) == numbered
+@pytest.mark.parametrize("one_task", ["true", "false"])
+def test_names_are_numbered_in_name_order_however_many_tasks_share_them(spark, one_task):
+    users = [f"user{number}" for number in range(100)]
+    names = small_frame(spark, [(kind, user) for user in users for kind in "ab"], "kind string, member_name string")
+    with default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", one_task):
+        numbered, last_ids = dimensions.number_names(names.repartition(3), {"a": 0, "b": 2**40, "c": 7})
+    first_ids = {"a": 1, "b": 2**40 + 1}
+    assert rows_of(numbered) == [(kind, *pair) for kind in "ab" for pair in enumerate(sorted(users), first_ids[kind])]
+    assert last_ids == {"a": 100, "b": 2**40 + 100}
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_hot_key_finds_its_rows_under_another_integer_type(spark):
+    rows = spark.range(800, numPartitions=8).selectExpr("7 AS key")
+    assert joins.lookup(rows, small_frame(spark, [(7,), (2**40,)], "key bigint"), ["key"], "inner").count() == 800
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_repeated_lookup_shuffles_only_the_table_again(spark, capsys):
+    with joins.repeated_lookup(spark.range(800).selectExpr("id % 3 AS key"), ["key"], "inner") as look_up:
+        joined = look_up(spark.range(2).toDF("key"))
+        assert len(joined.collect()) == 534
+        joined.explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("InMemoryRelation")[0]
+
+
+def test_a_setting_stays_until_its_last_user_is_done(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    first, second = (default_setting(spark, name, "7") for _ in range(2))
+    with ExitStack() as outlasting:
+        with first:
+            outlasting.enter_context(second)
+        assert spark.conf.get(name) == "7"
+    assert spark.conf.get(name, None) is None
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_pairs_of_a_hub_set_are_verified_by_many_tasks(spark, monkeypatch):
+    def watched_lookup(*arguments, **options):
+        joined.append(joins.lookup(*arguments, **options))
+        return joined[-1]
+
+    joined = []
+    monkeypatch.setattr(similarity, "lookup", watched_lookup)
+    rows = [(name, item) for item in range(1, 801) for name in (0, item)]
+    with default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert similarity.similar_sets(small_frame(spark, rows, "name int, item int"), Fraction(1, 800)).count() == 800
+        per_task = joined[-1].groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) >= 4 and max(row["count"] for row in per_task) < 400
 
 
 @pytest.mark.parametrize(("threshold", "min_shared"), [(Fraction(1, 5), 5), (Fraction(1, 2), 1), (Fraction(7, 10), 2)])

@@ -1,11 +1,15 @@
 """Hand-checked cases at the limits of the security analyses."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from proxyledger.frames import small_frame
 from proxyledger.functions.clock import DAY_MS, MINUTE_MS
+from proxyledger.operators import graphs, joins
 from proxyledger.schemas import ADDRESS, LOGIN, TRAFFIC
 from proxyledger.security import identity, sharing, threats
+from proxyledger.sources.filesystem import Location
+from proxyledger.sources.scratch import shared_root
 from tests.comparing import rows_of
 from tests.samples import MIDNIGHT_MS, request
 
@@ -27,6 +31,25 @@ def test_exposure_runs_down_a_chain_within_one_millisecond_but_never_back_in_tim
     assert set(analyse(threats.exposure, rows)) == expected
 
 
+def test_a_chain_within_one_millisecond_takes_few_hops_and_leaves_only_its_result(spark, analyse, monkeypatch):
+    def watched(*arguments):
+        reads.append(joins.on_shelves_of(*arguments).count())
+        return joins.on_shelves_of(*arguments)
+
+    reads, scratch = [], Location(spark, shared_root(spark))
+    monkeypatch.setattr(graphs, "on_shelves_of", watched)
+    chain = [request(100, login_id=n + step, ip_id=n) for n in range(1, 31) for step in (0, 1)]
+    tables_before = len(scratch.glob("*"))
+    assert len(analyse(threats.exposure, [request(100, sizeinbytes=10**9), *chain])) == 61
+    assert len(reads) <= 3 and reads[0] <= 4
+    assert len(scratch.glob("*")) == tables_before + 1
+
+
+def test_a_chain_through_time_has_no_length_limit(analyse):
+    chain = [request(2 * n + step, login_id=n + step, ip_id=n) for n in range(1, 7) for step in (0, 1)]
+    assert ("login", "u7", 13) in analyse(threats.exposure, [request(1, sizeinbytes=10**9), *chain])
+
+
 def test_a_longer_but_earlier_path_improves_an_exposure(analyse):
     contacts = [(90, 3, 1), (2, 2, 1), (3, 2, 2), (4, 3, 2), (5, 3, 3)]
     rows = [request(1, sizeinbytes=10**9), *(request(ms, login_id=login, ip_id=ip) for ms, login, ip in contacts)]
@@ -55,3 +78,19 @@ def test_addresses_exactly_five_minutes_apart_are_simultaneous(analyse):
     assert analyse(sharing.simultaneous_addresses, [request(ms, ip_id=ip) for ms, ip in uses]) == [
         ("u1", "a1", "a2", 3, 7, span)
     ]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_address_pairs_of_one_login_are_spread_over_all_tasks(spark, monkeypatch):
+    def watched(rows, keys):
+        sides.append(joins.spread(rows, keys))
+        return sides[-1]
+
+    sides = []
+    monkeypatch.setattr(sharing, "spread", watched)
+    traffic = small_frame(spark, [request(MIDNIGHT_MS + n, ip_id=n) for n in range(1000)], TRAFFIC.ddl)
+    addresses = small_frame(spark, [(n, f"a{n}") for n in range(1000)], ADDRESS.table.ddl)
+    pairs = sharing.simultaneous_addresses(traffic, small_frame(spark, [(1, "u1")], LOGIN.table.ddl), addresses)
+    assert rows_of(pairs.agg(F.count("*"), F.sum("close_requests"), F.max("min_gap_ms"))) == [(499_500, 999_000, 999)]
+    cells = [row["count"] for row in sides[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert len(cells) == 8 and max(cells) < 2 * sum(cells) / 8
