@@ -3,7 +3,8 @@
 It uses prefix and positional filtering (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near
 Duplicate Detection", 2008). With items ordered from rare to common, two sets that must share `k`
 items share one that has `k - 1` more after it in both. So sets meet only on their rarer items, and
-an item that nearly every set has brings no pair together.
+an item that nearly every set has brings no pair together. Looking two items further, they even share
+three (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012), which spares most verifications.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from proxyledger.sources.scratch import materialize
 ITEMS_PER_CHUNK = 20_000
 SETS_PER_LANE = 2_000
 BLOCKS_PER_FREQUENCY = 16
+PREFIX_MATCHES = 3
 
 
 def similar_sets(memberships: DataFrame, threshold: Fraction, min_shared: int = 1, min_size: int = 1) -> DataFrame:
@@ -54,10 +56,10 @@ def _suffices(shared: Column, both_sizes: Column, threshold: Fraction, min_share
 
 
 def _candidates(shareable: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
-    """The pairs that share an item from which on both sets still have enough items to qualify."""
+    """The pairs that share several items early enough in both sets to still qualify."""
     block = F.struct(-F.col("frequency"), F.pmod(F.hash("item"), F.lit(BLOCKS_PER_FREQUENCY)))
     placed = with_running(shareable, ["name"], "item", block, commoner=sum_before(F.lit(1)))
-    reach, size = F.col("commoner") + 1, F.col("size")
+    reach, size = F.least(F.col("commoner") + PREFIX_MATCHES, "size"), F.col("size")
     lanes = F.ceil(F.col("frequency") / SETS_PER_LANE).cast("int")
     entry = F.struct("size", "name", reach.alias("reach"))
     prefixes = materialize(placed.where(_suffices(reach, size + reach, threshold, min_shared)))
@@ -73,8 +75,10 @@ def _candidates(shareable: DataFrame, threshold: Fraction, min_shared: int) -> D
         spread(large, ["item", "lane"])
         .join(small, ["item", "lane"])
         .where((F.col("small") < F.col("large")) & promising)
-        .select(F.col("small.name").alias("small"), F.col("large.name").alias("large"), sizes.alias("sizes"))
-        .distinct()
+        .groupBy(F.col("small.name").alias("small"), F.col("large.name").alias("large"), sizes.alias("sizes"))
+        .count()
+        .where((F.col("count") >= PREFIX_MATCHES) | _suffices(F.col("count"), F.col("sizes"), threshold, min_shared))
+        .drop("count")
     )
 
 
