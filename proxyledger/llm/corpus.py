@@ -33,6 +33,12 @@ def document_key(*content: Column | str) -> Column:
     return F.unhex(F.concat_ws("", *(F.lpad(F.hex(part), 16, "0") for part in parts)))
 
 
+def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
+    """At most `size` rows, chosen by a hash of `doc_id`. A few times as many reach the task that picks them."""
+    draw = F.pmod(F.xxhash64("doc_id"), 1 << 52) / (1 << 52)
+    return rows.where(draw < (2 * size + 100) / max(rows.count(), 1)).orderBy(draw, "doc_id").limit(size)
+
+
 def whole_row() -> Column:
     """All columns as the struct `row`, in which their names cannot clash with an operator's own."""
     return F.struct("*").alias("row")

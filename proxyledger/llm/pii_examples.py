@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from proxyledger.llm.corpus import sample_by_id
 from proxyledger.llm.pii_candidates import CUES, digits_of, luhn_sum
 
 # In a shape, each of these signs stands for a random character, and `!` for a Luhn check digit.
@@ -113,7 +114,7 @@ def plant_examples(documents: DataFrame, sample_size: int = 1_000, examples: int
     `spans` has the `kind`, `start` and `end` of the planted value, or nothing if that is harmless. The
     documents are chosen by a hash of their id; without any, the values stand alone.
     """
-    ids = documents.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_size)
+    ids = sample_by_id(documents.select("doc_id"), sample_size)
     opening = F.regexp_extract("text", r"(?<!\pL)\pL{1,20}(?:[ ,.]{1,2}\pL{1,20}){2}", 0).alias("words")
     sample = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "semi").select(opening)
     contexts = sample.select(F.sort_array(F.array_append(F.collect_set("words"), ""))).scalar()

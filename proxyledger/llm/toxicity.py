@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proxyledger.llm.arrays import ASCII_NON_ALPHANUMERIC, HashSet, Words, mix, text_slices
-from proxyledger.llm.corpus import document_key, working_space
+from proxyledger.llm.corpus import document_key, sample_by_id, working_space
 from proxyledger.llm.ordinal import SparseRows, chances_above, fit_ordinal
 from proxyledger.sources.scratch import materialize
 
@@ -113,8 +113,8 @@ def _fit(terms: HashSet, features: SparseRows, grades: np.ndarray, penalty: floa
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, sample_size: int) -> DataFrame:
     graded = labels.dropna().groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    present = graded.join(documents.select("doc_id"), "doc_id", "semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size)
+    present = materialize(documents.select("doc_id").join(graded, "doc_id").distinct())
+    chosen = sample_by_id(present, sample_size)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     key = F.min(document_key("text")).alias("key")
     return materialize(texts.groupBy("text").agg(key, F.max("grade").alias("grade")))
