@@ -103,6 +103,20 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", n_removed, n_spans, F.sha2("kept", 256).alias("kept_sha256"))
 
 
+QUERIES = (
+    source_mix,
+    personal_data,
+    toxicity_grades,
+    near_duplicates,
+    quality_verdicts,
+    token_counts,
+    archived_pages,
+    benchmark_contamination,
+    balanced_shards,
+    repeated_strings,
+)
+
+
 def _of_kind(spans: Column, kind: str) -> Column:
     return F.filter(spans, lambda span: span["kind"] == kind)
 

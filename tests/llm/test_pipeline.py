@@ -7,25 +7,18 @@ import pytest
 
 import corpus_pipeline
 from proxyledger.llm import queries
+from proxyledger.llm.__main__ import main
 from proxyledger.sources.scratch import materialize
 from tests.llm.samples import ODD_TEXTS, document_rows, frame_of, prose, with_clashing_columns, words_of, write_corpus
 
-QUERIES = [
-    queries.source_mix,
-    queries.personal_data,
-    queries.toxicity_grades,
-    queries.near_duplicates,
-    queries.quality_verdicts,
-    queries.token_counts,
-    queries.archived_pages,
-    queries.benchmark_contamination,
-    queries.balanced_shards,
-    queries.repeated_strings,
-    corpus_pipeline.run,
-]
-
-
-@pytest.mark.parametrize("query", QUERIES)
+
+def test_the_command_line_writes_a_query_result(spark, tmp_path):
+    folder, output = write_corpus(tmp_path, documents=document_rows(["one two"])), str(tmp_path / "result")
+    main(["benchmark_contamination", "--data", folder, "--output", output])
+    assert spark.read.parquet(output).first().n_words == 2
+
+
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
