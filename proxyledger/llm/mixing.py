@@ -89,7 +89,7 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> Mix:
     slots = spark.range(supply.shards).mapInArrow(
         partial(_fill_shards, supply), "shard long, slot long, source_no long, epoch long, block long, filled long"
     )
-    placed = _block_pieces(packed, recipe.block_words).join(slots.hint("shuffle_hash"), ["source_no", "block"])
+    placed = _block_pieces(packed, recipe.block_words).join(slots.hint("merge"), ["source_no", "block"])
     n_words = F.least("n_words", F.col("filled") - F.col("offset")).alias("n_words")
     pieces = placed.select("key", "doc_id", "source", "epoch", "shard", "slot", "offset", "first_word", n_words)
     return Mix(packed.select("key", "doc_id", "source", "size", "source_size", "target"), pieces.where("n_words > 0"))
