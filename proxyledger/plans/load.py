@@ -37,7 +37,7 @@ from proxyledger.schemas import (
     Dimension,
 )
 from proxyledger.session import in_parallel
-from proxyledger.sources.layout import survey_folders
+from proxyledger.sources.layout import rows_per_folder
 from proxyledger.sources.log_files import read_log
 from proxyledger.sources.scratch import materialize, scratch_scope
 from proxyledger.sources.warehouse import ProxyDay, Warehouse
@@ -198,8 +198,8 @@ def store_records(warehouse: Warehouse, records: DataFrame, progress: Progress =
     unless a dimension is too large to broadcast.
     """
     dated = records.withColumn("day", day_of("ts_ms", warehouse.time_zone))
-    survey = partial(survey_folders, dated.select("numproxy", "day"))
-    (counts, clustered), _ = in_parallel(warehouse.spark, [survey, partial(add_unseen_members, warehouse, records)])
+    count = partial(rows_per_folder, dated.select("numproxy", "day"))
+    (counts, clustered), _ = in_parallel(warehouse.spark, [count, partial(add_unseen_members, warehouse, records)])
     progress("dimensions")
     stored = Stored(days=warehouse.unsealed(counts))
     for day, rows in counts.items():

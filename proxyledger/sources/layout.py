@@ -28,7 +28,7 @@ def spread_over_folders(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *keys)
 
 
-def survey_folders(folder_keys: DataFrame) -> tuple[dict[tuple, int], bool]:
+def rows_per_folder(folder_keys: DataFrame) -> tuple[dict[tuple, int], bool]:
     """The rows per folder, and whether they lie so close together that writing them as they are gives few files."""
     placed = folder_keys.withColumn("task", F.spark_partition_id())
     pieces = placed.groupBy(placed.columns).count()

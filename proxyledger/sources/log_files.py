@@ -57,7 +57,7 @@ def restore_log_files(archive: DataFrame, folders: Sequence[str] = ("numproxy",)
     """Write archived lines back to text files in a scratch folder, so that they can be loaded again."""
     target = work_folder(archive.sparkSession, "logs")
     lines, has_mark = archive.select(*folders, "line"), F.col("line").startswith(_MARK)
-    # The few lines with a mark get a file per folder, in which it is known which comes first.
+    # The few lines with a mark meet in one file per folder, and the first of them starts it.
     place = F.row_number().over(Window.partitionBy(*folders, has_mark).orderBy("line"))
     _write_lines(union_all([lines.where(~has_mark), lines.where(has_mark).withColumn("place", place)]), folders, target)
     return target
@@ -88,7 +88,7 @@ def _write_lines(lines: DataFrame, folders: Sequence[str], target: Location) ->
     """Readers take a byte order mark at the start of a file for its encoding, so a first line with one gets two."""
     line = F.col("line")
     marked = F.when((F.col("place") == 1) & line.startswith(_MARK), F.concat(F.lit(_MARK), line)).otherwise(line)
-    rows = lines.sortWithinPartitions(*folders, "place").select(*folders, marked)
+    rows = lines.sortWithinPartitions(*folders, F.asc_nulls_last("place")).select(*folders, marked)
     rows.write.mode("append").options(**NO_SIDE_FILES).partitionBy(list(folders)).text(target.path, lineSep=_LINE_END)
 
 

@@ -48,13 +48,14 @@ def test_only_line_feeds_end_lines(spark, tmp_path):
     (tmp_path / "access.log").write_bytes(b"a\rb\r\n\n" + b"x" * 70_000)
     (tmp_path / "access.log.1.gz").write_bytes(gzip.compress(b"rotated\n"))
     lines = read_log(spark, f"{tmp_path}/access.log*", numproxy=7)
-    assert rows_of(lines) == [(7, ""), (7, "a\rb\r"), (7, "rotated"), (7, "x" * 70_000)]
+    assert rows_of(lines, "numproxy", "line") == [(7, ""), (7, "a\rb\r"), (7, "rotated"), (7, "x" * 70_000)]
 
 
 def test_restored_files_hold_the_archived_lines(spark):
     lines = [f"\N{BYTE ORDER MARK}{LINE}", "", "\r", LINE, LINE, ""]
     folder = restore_log_files(lines_frame(spark, lines).coalesce(1))
-    assert rows_of(read_log_folder(spark, folder.path)) == in_order((1, line) for line in lines)
+    restored = read_log_folder(spark, folder.path)
+    assert rows_of(restored, "numproxy", "line") == in_order((1, line) for line in lines)
 
 
 def test_a_file_without_a_proxy_is_refused(spark, tmp_path):

@@ -8,7 +8,7 @@ from proxyledger.schemas import Table
 from proxyledger.session import in_parallel
 from proxyledger.sources import store as store_module
 from proxyledger.sources.filesystem import Location
-from proxyledger.sources.layout import survey_folders
+from proxyledger.sources.layout import rows_per_folder
 from proxyledger.sources.scratch import materialize, scratch_scope, shared_root, work_folder
 from proxyledger.sources.store import ConcurrentRunError, TableStore
 from tests.comparing import rows_of
@@ -129,8 +129,8 @@ def test_changes_need_a_run(store):
 
 def test_only_rows_in_folder_order_count_as_clustered(spark):
     rows = spark.range(1000, numPartitions=10)
-    assert survey_folders(rows.selectExpr("id div 25 AS shelf")) == ({(shelf,): 25 for shelf in range(40)}, True)
-    assert survey_folders(rows.selectExpr("id % 40 AS shelf")) == ({(shelf,): 25 for shelf in range(40)}, False)
+    assert rows_per_folder(rows.selectExpr("id div 25 AS shelf")) == ({(shelf,): 25 for shelf in range(40)}, True)
+    assert rows_per_folder(rows.selectExpr("id % 40 AS shelf")) == ({(shelf,): 25 for shelf in range(40)}, False)
 
 
 def test_a_scope_frees_only_the_scratch_folders_made_in_it(spark):
