@@ -4,11 +4,14 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from proxyledger.llm import queries
 from proxyledger.llm.__main__ import main
+from proxyledger.llm.corpus import read_table
 from proxyledger.sources.scratch import materialize
+from tests.comparing import rows_of
 from tests.llm.samples import ODD_TEXTS, document_rows, frame_of, prose, with_clashing_columns, words_of, write_corpus
 
 
@@ -23,6 +26,22 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("query", [queries.archived_pages, queries.source_mix, queries.balanced_shards])
+def test_tasks_that_die_halfway_change_no_result(spark, data_root, monkeypatch, query):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made up for the test: this executor is lost")
+
+    def read_unreliably(*arguments):
+        table = read_table(*arguments).repartition(3)
+        return table.mapInArrow(die_once, table.schema)
+
+    expected = rows_of(query(spark, data_root / "sf0.001"))
+    monkeypatch.setattr(queries, "read_table", read_unreliably)
+    assert rows_of(query(spark, data_root / "sf0.001")) == expected
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rng = random.Random(1)
     clean, question = [prose(rng, 200) for _ in range(100)], prose(rng, 30)
