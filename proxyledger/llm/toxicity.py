@@ -24,6 +24,8 @@ from proxyledger.sources.scratch import materialize
 PREFIX_BYTES = range(3, 8)
 # The likelihood-ratio statistic that a term unrelated to the labels exceeds about once in ten thousand.
 LEAST_EVIDENCE = 15.0
+# In a large sample even everyday terms lean one way. A telling one is so many times as common in toxic texts.
+LEAST_LIFT = 3
 
 _ENCODED = "key binary, grade int, terms array<long>, values array<double>"
 
@@ -135,8 +137,8 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
         return sum(F.when(seen > 0, 2 * seen * F.log(seen / (share * of))).otherwise(0.0) for seen, of in cells)
 
     evidence = surprise(F.col("toxic"), F.col("clean")) + surprise(toxic - F.col("toxic"), clean - F.col("clean"))
-    leaning = counts.where(F.col("toxic") * clean > F.col("clean") * toxic).withColumn("evidence", evidence)
-    best = leaning.where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(max_terms)
+    leaning = counts.where(F.col("toxic") * clean > LEAST_LIFT * F.col("clean") * toxic)
+    best = leaning.where(evidence >= LEAST_EVIDENCE).orderBy(evidence.desc(), "term").limit(max_terms)
     return np.array([row.term for row in best.collect()], np.int64).view(np.uint64)
 
 
