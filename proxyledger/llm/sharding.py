@@ -14,13 +14,12 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from proxyledger.llm.corpus import working_space
+from proxyledger.llm.corpus import whole_text, working_space
 from proxyledger.operators.ordered import sum_before, with_running
+from proxyledger.session import shuffle_partitions
 from proxyledger.sources.scratch import materialize
 
 ID_BYTES = 8
-# The rows of a group are numbered in so many lanes, so that a huge group does not fall to one task.
-LANES = 4096
 GROUPS_PER_CUT = 256
 
 Extent = tuple[int, int]
@@ -29,14 +28,16 @@ Extent = tuple[int, int]
 def assign_shards(documents: DataFrame, shards: int, columns: Sequence[Column | str] = ("*",)) -> DataFrame:
     """`columns` of each input row, with its `size`, its `shard` from 0 and its `slot` there, gapless from 0.
 
-    A row's size is the UTF-8 bytes of its text plus 8 for its id. Null texts have no bytes and form
-    one group. Repeated rows each get a slot. Columns named like the three new ones are replaced. With
+    A row's size is the UTF-8 bytes of its text plus 8 for its id. A null text counts as an empty
+    one. Repeated rows each get a slot. Columns named like the three new ones are replaced. With
     fewer groups than shards, the last shards stay empty.
     """
+    # A group's rows stand in the order of a hash, whose ranges spread even a huge group over all tasks.
+    scatter = F.pmod(F.xxhash64("doc_id"), 1 << 31)
     rows = documents.select(
-        F.unhex(F.coalesce(F.sha2("text", 256), F.lit(""))).alias("group"),
-        F.pmod(F.xxhash64("doc_id"), LANES).alias("lane"),
-        (F.zeroifnull(F.octet_length("text")).cast("long") + ID_BYTES).alias("size"),
+        F.unhex(F.sha2(whole_text(), 256)).alias("group"),
+        F.shiftright(scatter * shuffle_partitions(documents.sparkSession), 31).alias("lane"),
+        (F.octet_length(whole_text()).cast("long") + ID_BYTES).alias("size"),
         "doc_id",
         F.struct(*columns).alias("row"),
     )
@@ -44,7 +45,7 @@ def assign_shards(documents: DataFrame, shards: int, columns: Sequence[Column |
         lanes = keep(_place_lanes(rows, shards))
     # The hint keeps the join on the keys of the window, so the rows are shuffled once.
     placed = rows.join(lanes.hint("merge"), ["group", "lane"])
-    in_lane = Window.partitionBy("group", "lane").orderBy("doc_id")
+    in_lane = Window.partitionBy("group", "lane").orderBy(scatter, "doc_id")
     slot = F.col("first_slot") + F.row_number().over(in_lane) - 1
     numbered = placed.select("row", "size", "shard", slot.alias("slot"))
     own = [name for name in rows.schema["row"].dataType.names if name.lower() not in ("size", "shard", "slot")]
@@ -127,17 +128,18 @@ def _place_lanes(rows: DataFrame, shards: int) -> DataFrame:
     start, end = F.col("start"), F.col("end")
     extent = F.min(start).alias("start"), F.max(start + F.col("bytes")).alias("end")
     groups = materialize(lanes.groupBy("group").agg(*extent, F.min("row").alias("row")).drop("group"))
-
-    def first_by(order: Column, count: int) -> list[Extent]:
-        ranked = groups.withColumn("rank", order).orderBy("rank", start)
-        return [(group.start, group.end) for group in ranked.limit(count).collect()]
+    total, count = groups.select(F.zeroifnull(F.max(end)), F.count("*")).first()
+    reach = GROUPS_PER_CUT * total // (2 * count + 1)
 
     def near(cuts: list[int]) -> list[Extent]:
+        around = groups.where(" OR ".join(f"start <= {cut + reach} AND `end` >= {cut - reach}" for cut in cuts))
         distance = F.array_min(F.transform(_longs(cuts), lambda cut: F.greatest(start - cut, cut - end)))
-        return first_by(distance, GROUPS_PER_CUT * len(cuts))
+        nearest = around.withColumn("distance", distance).orderBy("distance", start).limit(GROUPS_PER_CUT * len(cuts))
+        return [(group.start, group.end) for group in nearest.collect()]
 
-    total = groups.select(F.max(end)).first()[0] or 0
-    cuts = minimax_cuts(total, shards, first_by(start - end, GROUPS_PER_CUT + shards), near)
+    # No more than `GROUPS_PER_CUT * shards` groups can have so large a share.
+    largest = groups.where(end - start > total // (GROUPS_PER_CUT * shards)).select(start, end)
+    cuts = minimax_cuts(total, shards, map(tuple, largest.collect()), near)
     first_rows = dict(groups.where(start.isin(cuts)).select(start, "row").collect())
     shard = F.size(F.filter(_longs(cuts), lambda cut: cut <= start)) - 1
     first_slot = F.col("row") - _longs([first_rows.get(cut, 0) for cut in cuts])[F.col("shard")]

@@ -65,9 +65,9 @@ def test_few_groups_repeated_rows_and_written_files(spark, tmp_path):
     assert sorted(sharded.columns) == sorted(documents.columns)
     write_shards(sharded, str(tmp_path / "shards"))
     assert rows_of(spark.read.parquet(str(tmp_path / "shards")), "shard", "slot", "size", "group") == [
-        (0, 0, 8, "theirs"),
-        (0, 1, 8, "theirs"),
-        (1, 0, 1_000_008, "theirs"),
-        (1, 1, 1_000_008, "theirs"),
-        (2, 0, 8, "theirs"),
+        (0, 0, 1_000_008, "theirs"),
+        (0, 1, 1_000_008, "theirs"),
+        (1, 0, 8, "theirs"),
+        (1, 1, 8, "theirs"),
+        (1, 2, 8, "theirs"),
     ]
