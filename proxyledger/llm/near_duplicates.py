@@ -25,9 +25,15 @@ from proxyledger.llm.corpus import whole_row, working_space
 from proxyledger.llm.superminhash import band_keys, band_width, shingle_sets, signatures
 from proxyledger.operators.graphs import connected_components
 from proxyledger.operators.joins import lookup, spread
+from proxyledger.operators.ordered import top_per_key
 from proxyledger.sources.scratch import materialize
 
+# The work in a block can grow with the square of its documents, however short they are.
+DOCUMENTS_PER_BLOCK = 1024
+
 _SKETCHES = "doc_id long, n_shingles long, n_bytes long, digest_1 long, digest_2 long, bands array<long>"
+_HOLDER = ("doc_id", "n_shingles")
+_BANDS = pa.list_(pa.int64())
 _LINKS = pa.schema({"doc_id": pa.int64(), "linked_id": pa.int64()})
 
 
@@ -73,8 +79,7 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     dropped = near_duplicate_groups(documents, likeness).where(~F.col("kept")).select("doc_id")
     unnamed_text = F.when(F.col("doc_id").isNull(), F.sha2("text", 256)).alias("unnamed_text")
     rows = documents.select("doc_id", unnamed_text, whole_row()).join(dropped, "doc_id", "anti")
-    first_row = F.min_by("row", F.struct("row.text")).alias("row")
-    return rows.groupBy("doc_id", "unnamed_text").agg(first_row).select("row.*")
+    return top_per_key(rows, ["doc_id", "unnamed_text"], ["row.text"], places=1).select("row.*")
 
 
 def _neighbourhoods(distinct_sets: DataFrame) -> DataFrame:
@@ -88,11 +93,12 @@ def _neighbourhoods(distinct_sets: DataFrame) -> DataFrame:
 def _link_similar(texts: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
     """Links that connect all documents which the verified pairs of each neighbourhood connect."""
     texts = materialize(texts.join(materialize(members.select("doc_id").distinct()), "doc_id", "semi").distinct())
-    sizes = materialize(members.groupBy("pivot").agg(_blocks_for(F.sum("n_bytes"), likeness).alias("blocks")))
+    blocks = F.ceil(_load(likeness) / likeness.block_bytes).alias("blocks")
+    sizes = materialize(members.groupBy("pivot").agg(blocks))
     members = lookup(members, sizes, ["pivot"], "inner")
     is_pivot = F.col("doc_id") == F.col("pivot")
-    blocks = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block_among("blocks")))
-    tiles = members.withColumn("block", F.explode(blocks)).select(
+    homes = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block_among("blocks")))
+    tiles = members.withColumn("block", F.explode(homes)).select(
         F.array("pivot", "block").alias("tile"), "doc_id", F.col("doc_id").alias("component_id")
     )
     links = _verify(tiles, texts, likeness)
@@ -102,32 +108,32 @@ def _link_similar(texts: DataFrame, members: DataFrame, likeness: Likeness) -> D
     unsettled = _unsettled(_with_component(members.where(F.col("blocks") > 1), roots), likeness)
     if unsettled.isEmpty():
         return roots
-    unsettled = _unsettled(unsettled.join(_linkable(unsettled, texts, likeness), "doc_id", "semi"), likeness)
+    unsettled = _unsettled(unsettled.join(_unlinkable(unsettled, texts, likeness), "doc_id", "anti"), likeness)
     return roots.union(_verify(_tiles_across_blocks(unsettled), texts, likeness))
 
 
 def _unsettled(members: DataFrame, likeness: Likeness) -> DataFrame:
     """The members of neighbourhoods that have strays outside their `main` component, and how to block them."""
     members = materialize(members.select("pivot", "doc_id", "n_bytes", "component_id"))
-    components = members.groupBy("pivot", "component_id").agg(F.sum("n_bytes").alias("n_bytes"))
+    components = members.groupBy("pivot", "component_id").agg(_load(likeness).alias("load"))
     layout = components.groupBy("pivot").agg(
-        F.max(F.struct("n_bytes", "component_id"))["component_id"].alias("main"),
-        _blocks_for(F.max("n_bytes"), likeness).alias("main_blocks"),
-        _blocks_for(F.sum("n_bytes") - F.max("n_bytes"), likeness).alias("stray_blocks"),
+        F.max(F.struct("load", "component_id"))["component_id"].alias("main"),
+        F.ceil(F.max("load") / likeness.block_bytes).alias("main_blocks"),
+        F.ceil((F.sum("load") - F.max("load")) / likeness.block_bytes).alias("stray_blocks"),
     )
     return lookup(members, materialize(layout.where(F.col("stray_blocks") > 0)), ["pivot"], "inner")
 
 
-def _linkable(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members with enough shingles in other components for a new link. A shared passage alone is too few."""
-    documents = texts.join(members.select("doc_id", "component_id").distinct(), "doc_id")
-    columns = "doc_id long, component_id long, n_shingles long, shingles array<long>"
-    sets = materialize(documents.mapInArrow(partial(_list_shingles, likeness), columns))
-    shingles = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    holders = shingles.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("several"))
-    shared = lookup(shingles, materialize(holders.where("several").select("shingle")), ["shingle"], "semi")
-    counts = shared.groupBy("doc_id", "n_shingles").count()
-    return counts.where(100 * F.col("count") >= likeness.percent * F.col("n_shingles")).select("doc_id")
+def _unlinkable(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members with too many shingles of their own for any link, such as those that share just a passage."""
+    documents = texts.join(members.select("doc_id"), "doc_id", "semi")
+    columns = "shingle long, holders long, doc_id long, n_shingles long"
+    counts = documents.mapInArrow(partial(_count_holders, likeness), columns).groupBy("shingle")
+    holders = counts.agg(F.sum("holders").alias("holders"), *(F.max(name).alias(name) for name in _HOLDER))
+    own = holders.where(F.col("holders") == 1).groupBy(*_HOLDER).count()
+    too_many = own.where(100 * F.col("count") > (100 - likeness.percent) * F.col("n_shingles"))
+    several_texts = documents.groupBy("doc_id").count().where(F.col("count") > 1)
+    return too_many.select("doc_id").join(several_texts, "doc_id", "anti")
 
 
 def _tiles_across_blocks(members: DataFrame) -> DataFrame:
@@ -142,8 +148,9 @@ def _tiles_across_blocks(members: DataFrame) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    filled = spread(tiles.join(texts, "doc_id"), ["tile"]).select("tile", "doc_id", "component_id", "text")
-    links = filled.sortWithinPartitions("tile", "doc_id").mapInArrow(
+    filled = lookup(tiles, texts, ["doc_id"], "inner").select("tile", "doc_id", "component_id", "text")
+    in_order = spread(filled, ["tile"]).sortWithinPartitions("tile", "doc_id")
+    links = in_order.mapInArrow(
         lambda batches: batches_of(_link_tiles(likeness, batches), _LINKS), "doc_id long, linked_id long"
     )
     return materialize(links)
@@ -154,8 +161,9 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _blocks_for(n_bytes: Column, likeness: Likeness) -> Column:
-    return F.ceil(n_bytes / likeness.block_bytes)
+def _load(likeness: Likeness) -> Column:
+    """The bytes of a group of members, each counting as at least its share of a block."""
+    return F.sum(F.greatest("n_bytes", F.lit(likeness.block_bytes // DOCUMENTS_PER_BLOCK)))
 
 
 def _block_among(blocks: str) -> Column:
@@ -175,17 +183,20 @@ def _sketch(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                     "n_bytes": [len(text) for text in texts],
                     "digest_1": _sum_per_set(shingles, sizes),
                     "digest_2": _sum_per_set(mix(shingles), sizes),
-                    "bands": _as_lists(bands.ravel(), np.full(len(texts), bands.shape[1])),
+                    "bands": pa.FixedSizeListArray.from_arrays(bands.ravel(), bands.shape[1]).cast(_BANDS),
                 }
             )
 
 
-def _list_shingles(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_holders(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct shingle of a few texts, with the number of them that hold it, and one of those."""
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
             shingles, sizes = shingle_sets(texts, likeness.shingle_words)
-            names = {name: batch[name][rows] for name in ("doc_id", "component_id")}
-            yield pa.record_batch({**names, "n_shingles": sizes, "shingles": _as_lists(shingles, sizes)})
+            distinct, places, holders = np.unique(shingles.view(np.int64), return_index=True, return_counts=True)
+            holder = runs(sizes)[0][places]
+            doc_ids = batch["doc_id"][rows].take(holder)
+            yield pa.record_batch([distinct, holders, doc_ids, sizes[holder]], ["shingle", "holders", *_HOLDER])
 
 
 def _link_tiles(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
@@ -225,7 +236,3 @@ def _merge_components(components: np.ndarray, texts: list[bytes], likeness: Like
 
 def _sum_per_set(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(values.astype(np.int64))[bounds_of(sizes)])
-
-
-def _as_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), values.view(np.int64))
