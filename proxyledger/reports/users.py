@@ -55,18 +55,19 @@ def monthly_statement(tables: Tables) -> DataFrame:
 
 def daily_usage(traffic: DataFrame, logins: DataFrame) -> DataFrame:
     """Per login and day: volume, minutes online, distinct hosts, and the bytes of the last seven days."""
-    # A day has 1,440 minutes, so their sets are small and spare a second distinct count over all requests.
-    minutes = F.collect_set(period_no("ts_ms", MINUTE_MS)).alias("minutes")
-    by_id = traffic.groupBy("login_id", utc_day(), host()).agg(*volume(), minutes)
-    visits = decode(by_id, {LOGIN: logins}).select("*", F.posexplode("minutes").alias("place", "minute"))
-    once = {name: F.when(F.col("place") == 0, F.col(name)) for name in ("requests", "total_bytes")}
+    # With a bit per minute and a number per hour, minutes need no second distinct count over all requests.
+    minute = F.pmod(period_no("ts_ms", MINUTE_MS), F.lit(60)).cast("int")
+    hour = F.pmod(period_no("ts_ms", HOUR_MS), F.lit(24)).alias("hour")
+    minutes = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), minute)).alias("minutes")
+    active = " + ".join(f"bit_count(bit_or(if(hour = {each}, minutes, 0)))" for each in range(24))
+    by_id = traffic.groupBy("login_id", utc_day(), hour, host()).agg(*volume(), minutes)
     last_week = Window.partitionBy("login").orderBy(F.unix_date("utc_day")).rangeBetween(-6, 0)
     return (
-        visits.withColumns(once)
+        decode(by_id, {LOGIN: logins})
         .groupBy("login", "utc_day")
         .agg(
             *sums("requests", "total_bytes"),
-            F.size(F.collect_set("minute")).cast("bigint").alias("active_minutes"),
+            F.expr(active).cast("bigint").alias("active_minutes"),
             F.count_distinct("host").alias("hosts"),
         )
         .withColumn("bytes_7d", F.sum("total_bytes").over(last_week))
