@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from proxyledger.frames import small_frame, union_all
+from proxyledger.frames import fits_broadcast, small_frame, union_all
 from proxyledger.functions.addresses import UNKNOWN_SUBNET, subnet_of
 from proxyledger.functions.clock import HOUR_MS, MINUTE_MS, day_of, day_of_second, month_label, period_no
 from proxyledger.operators.dimensions import decode, is_signed_in, signed_in_requests, stack_by_kind, stack_members
@@ -55,20 +56,22 @@ def monthly_statement(tables: Tables) -> DataFrame:
 
 def daily_usage(traffic: DataFrame, logins: DataFrame) -> DataFrame:
     """Per login and day: volume, minutes online, distinct hosts, and the bytes of the last seven days."""
-    # With a bit per minute and a number per hour, minutes need no second distinct count over all requests.
+    # With a bit per minute in a number per hour, one grouping makes both the minutes and the hosts distinct.
     minute = F.pmod(period_no("ts_ms", MINUTE_MS), F.lit(60)).cast("int")
-    hour = F.pmod(period_no("ts_ms", HOUR_MS), F.lit(24)).alias("hour")
-    minutes = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), minute)).alias("minutes")
-    active = " + ".join(f"bit_count(bit_or(if(hour = {each}, minutes, 0)))" for each in range(24))
-    by_id = traffic.groupBy("login_id", utc_day(), hour, host()).agg(*volume(), minutes)
+    minutes = F.call_function("shiftleft", F.lit(1).cast("bigint"), minute).alias("minutes")
+    hours = traffic.select("login_id", utc_day(), period_no("ts_ms", HOUR_MS).alias("hour"), minutes)
+    hosts = traffic.select("login_id", utc_day(), host(), *_own_volume())
+    keys, totals = ["utc_day", "hour", "host"], [*sums("requests", "total_bytes"), F.bit_or("minutes").alias("minutes")]
     last_week = Window.partitionBy("login").orderBy(F.unix_date("utc_day")).rangeBetween(-6, 0)
     return (
-        decode(by_id, {LOGIN: logins})
+        decode(_ready_for_names(union_all([hours, hosts]), logins, keys, totals), {LOGIN: logins})
+        .groupBy("login", *keys)
+        .agg(*totals)
         .groupBy("login", "utc_day")
         .agg(
             *sums("requests", "total_bytes"),
-            F.expr(active).cast("bigint").alias("active_minutes"),
-            F.count_distinct("host").alias("hosts"),
+            F.sum(F.bit_count("minutes")).alias("active_minutes"),
+            F.count("host").alias("hosts"),
         )
         .withColumn("bytes_7d", F.sum("total_bytes").over(last_week))
     )
@@ -98,9 +101,10 @@ def usage_shares(traffic: DataFrame, logins: DataFrame) -> DataFrame:
 
 def heaviest_hosts(traffic: DataFrame, logins: DataFrame, places: int = 5) -> DataFrame:
     """Each user's heaviest hosts by place, and one more row, without a host, for all the rest."""
-    by_id = signed_in_requests(traffic.groupBy("login_id", host()).agg(*volume()), logins)
+    totals = sums("requests", "total_bytes")
+    visits = _ready_for_names(traffic.select("login_id", host(), *_own_volume()), logins, ["host"], totals)
     one_host = F.lit(1).cast("bigint").alias("hosts")
-    by_host = by_id.groupBy("login", "host").agg(one_host, *sums("requests", "total_bytes"))
+    by_host = signed_in_requests(visits, logins).groupBy("login", "host").agg(one_host, *totals)
     figures = ("hosts", "requests", "total_bytes")
     top = top_per_key(by_host, ["login"], [F.desc("total_bytes"), "host"], places)
     # The rest is everything less the top, so no user's hosts are ever sorted in full.
@@ -199,3 +203,13 @@ def _crossing_step(steps: DataFrame, account: list[str], order: str, quota_bytes
         }
     )
     return placed.where((F.col("spent") <= quota_bytes) & (F.col("spent") + F.col("total_bytes") > quota_bytes))
+
+
+def _own_volume() -> list[Column]:
+    """A single request's part of `volume`."""
+    return [F.lit(1).cast("bigint").alias("requests"), F.col("sizeinbytes").alias("total_bytes")]
+
+
+def _ready_for_names(rows: DataFrame, logins: DataFrame, keys: Sequence[str], totals: Sequence[Column]) -> DataFrame:
+    """Rows that are to be totalled by login and `keys`. If finding the names takes a shuffle, total by id first."""
+    return rows if fits_broadcast(logins) else rows.groupBy("login_id", *keys).agg(*totals)

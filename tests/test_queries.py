@@ -10,6 +10,14 @@ from tests.comparing import assert_matches_statement
 
 STATED = [name for name, query in QUERIES.items() if statement_for(query)]
 CASES = [(data, name) for data in ("awkward", "sample", "empty") for name in STATED]
+WITH_LOOKUPS = (
+    "incremental_load",
+    "repair_missing_ids",
+    "quota_crossings",
+    "similar_logins",
+    "daily_login_usage",
+    "top_hosts_per_login",
+)
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +42,6 @@ def test_estimates_and_models_of_no_rows_are_empty(spark, empty_dir, name):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("name", ["incremental_load", "repair_missing_ids", "quota_crossings", "similar_logins"])
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
 def test_tables_too_large_to_broadcast(spark, awkward_dir, name):
     assert_matches_statement(spark, QUERIES[name], awkward_dir)
