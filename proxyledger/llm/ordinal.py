@@ -37,12 +37,13 @@ def chances_above(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(features: SparseRows, grades: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds that maximise the likelihood, less `penalty` times the sum of the weights.
+    """The weights and thresholds that maximise the likelihood, less `penalty` times half the squared weights.
 
-    `grades` has every value from 0 to its largest. Weights are held non-negative, so the penalty is a
-    lasso, and harmless words cannot be added to a text to hide others. The thresholds are fitted as
-    the first one and the gaps after it, which keeps them in order. The optimiser is projected Adam
-    with a step that shrinks to nothing.
+    `grades` has every value from 0 to its largest. The ridge penalty gives weight to each of several
+    features that go together in the sample, since a new row may have only one of them. Weights are
+    held non-negative, so no feature can cancel another. The thresholds are fitted as the first one and
+    the gaps after it, which keeps them in order. The optimiser is projected Adam with a step that
+    shrinks to nothing.
     """
     n_weights = features.shape[1]
     shares = np.cumsum(np.bincount(grades))[:-1] / len(grades)
@@ -52,7 +53,7 @@ def fit_ordinal(features: SparseRows, grades: np.ndarray, penalty: float) -> tup
     for step in range(1, STEPS + 1):
         by_score, by_threshold = _slopes(features.times(parameters), np.cumsum(parameters[n_weights:]), grades)
         by_gap = np.cumsum(by_threshold[::-1])[::-1]
-        gradient = np.concatenate([features.transposed().times(by_score) + penalty, by_gap])
+        gradient = np.concatenate([features.transposed().times(by_score) + penalty * parameters[:n_weights], by_gap])
         momentum += 0.1 * (gradient - momentum)
         scale += 0.02 * (gradient**2 - scale)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.98**step)) + 1e-9)

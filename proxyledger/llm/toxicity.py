@@ -22,10 +22,12 @@ from proxyledger.llm.ordinal import SparseRows, chances_above, fit_ordinal
 from proxyledger.sources.scratch import materialize
 
 PREFIX_BYTES = range(3, 8)
-# The likelihood-ratio statistic that a term unrelated to the labels exceeds about once in ten thousand.
-LEAST_EVIDENCE = 15.0
+# The likelihood-ratio statistic that a term unrelated to the labels exceeds at most about once in a hundred.
+LEAST_EVIDENCE = 6.6
 # In a large sample even everyday terms lean one way. A telling one is so many times as common in toxic texts.
 LEAST_LIFT = 3
+# A text counts for a term in whole steps of this fraction, so that sums do not depend on their order.
+PRESENCE_STEPS = 64
 
 _ENCODED = "key binary, grade int, terms array<long>, values array<double>"
 
@@ -53,7 +55,7 @@ def fit_toxicity(
     top_tiers: int = 1,
     sample_size: int = 20_000,
     max_terms: int = 2_000,
-    penalty: float = 0.3,
+    penalty: float = 0.1,
 ) -> ToxicityModel:
     """Fit a model on at most `sample_size` labelled documents, chosen by a hash of `doc_id`.
 
@@ -123,13 +125,18 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, sample_size: int)
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms that are most clearly more common in toxic documents, by a G-test on document counts."""
+    """The terms that are most clearly more common in toxic documents, by a G-test on document counts.
+
+    A document counts only in part for a term that is sparse in it. Otherwise a few long toxic texts
+    would vouch for all the rare words that they happen to share.
+    """
     flagged = sample.select("text", (F.col("grade") > 0).alias("flagged"))
     toxic, clean = flagged.select(F.count_if("flagged"), F.count_if(~F.col("flagged"))).first()
     if not toxic or not clean:
         return np.zeros(0, np.uint64)
     partial_counts = flagged.mapInArrow(_count_terms, "term long, toxic long, clean long")
-    counts = partial_counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    in_documents = ((F.sum(side) / PRESENCE_STEPS).alias(side) for side in ("toxic", "clean"))
+    counts = partial_counts.groupBy("term").agg(*in_documents)
 
     def surprise(toxic_count: Column, clean_count: Column) -> Column:
         share = (toxic_count + clean_count) / (toxic + clean)
@@ -142,6 +149,11 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     return np.array([row.term for row in best.collect()], np.int64).view(np.uint64)
 
 
+def _words(texts: list[bytes]) -> Words:
+    """Lower-cased in every script, so that a shouted insult is the same term."""
+    return Words.split([text.decode(errors="replace").lower().encode() for text in texts], ASCII_NON_ALPHANUMERIC)
+
+
 def _terms(words: Words) -> Iterator[np.ndarray]:
     """For each kind of term, its hash at every word."""
     yield words.hashes()
@@ -150,27 +162,35 @@ def _terms(words: Words) -> Iterator[np.ndarray]:
         yield mix(heads << np.uint64(64 - 8 * length) | np.uint64(length))
 
 
+def _density(uses: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """The logarithm of one plus the uses per hundred words."""
+    return np.log1p(100 * uses / n_words)
+
+
 def _features(texts: list[bytes], terms: HashSet) -> SparseRows:
-    """Per text and known term: the logarithm of one plus its uses per hundred words."""
-    words = Words.split(texts, ASCII_NON_ALPHANUMERIC)
+    """The density of each known term in each text."""
+    words = _words(texts)
     width = max(len(terms.hashes), 1)
     uses = [words.text_of(word) * width + term for word, term in map(terms.find, _terms(words))]
     cells, counts = np.unique(np.concatenate(uses), return_counts=True)
     rows, columns = np.divmod(cells, width)
-    return SparseRows(rows, columns, np.log1p(100 * counts / words.counts[rows]), (len(texts), len(terms.hashes)))
+    return SparseRows(rows, columns, _density(counts, words.counts[rows]), (len(texts), len(terms.hashes)))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
-            words = Words.split(texts, ASCII_NON_ALPHANUMERIC)
+            words = _words(texts)
             text = np.repeat(np.arange(len(texts)), words.counts)
             flagged = batch["flagged"][rows].to_numpy(zero_copy_only=False)
             for hashes in _terms(words):
                 terms, numbers = np.unique(hashes, return_inverse=True)
-                uses = np.sort(numbers * len(texts) + text)
-                term, holder = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(texts))
-                toxic, clean = (np.bincount(term[flagged[holder] == side], minlength=len(terms)) for side in (1, 0))
+                cells, uses = np.unique(numbers * len(texts) + text, return_counts=True)
+                term, holder = np.divmod(cells, len(texts))
+                presence = np.rint(PRESENCE_STEPS * np.minimum(_density(uses, words.counts[holder]), 1))
+                toxic, clean = (
+                    np.bincount(term, presence * (flagged[holder] == side)).astype(np.int64) for side in (True, False)
+                )
                 yield pa.record_batch({"term": terms.view(np.int64), "toxic": toxic, "clean": clean})
 
 

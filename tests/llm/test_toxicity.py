@@ -69,3 +69,36 @@ def test_held_out_accuracy_on_sample_data(spark, data_root):
     pairs = scored.join(labels.where(held_out).select("doc_id", F.col("toxic").alias("label")), "doc_id")
     flagged = dict(pairs.groupBy("label").agg(F.avg(F.col("toxic").cast("int"))).collect())
     assert flagged[1] > 0.95 and flagged[0] < 0.01
+
+
+def test_a_few_hundred_labels_find_most_toxic_documents_of_another_corpus(spark, data_root):
+    small, large = (
+        [read_table(spark, data_root / size, name) for name in ("documents", "labels")] for size in ("sf0.01", "sf0.1")
+    )
+    scored = score_toxicity(large[0], fit_toxicity(*small, top_tiers=3))
+    pairs = scored.join(large[1].select("doc_id", F.col("toxic").alias("label")), "doc_id")
+    flagged = dict(pairs.groupBy("label").agg(F.avg(F.col("toxic").cast("int"))).collect())
+    assert flagged[1] > 0.85 and flagged[0] < 0.01
+
+
+def test_a_stray_word_of_long_toxic_texts_is_no_term(spark):
+    rng = random.Random(4)
+    # Made up for the test: "zorx" is an insult, and "kayak" is not.
+    texts = [f"{'one two ' * 1000} {'zorx ' * 60} kayak {no}" for no in range(5)]
+    texts += [f"one two {prose(rng, 50)}" for _ in range(95)]
+    labels = frame_of(spark, "labels", [(no, 1, int(no < 5)) for no in range(len(texts))])
+    with_stray, without = (
+        fit_toxicity(documents_of(spark, [text.replace("kayak", word) for text in texts]), labels)
+        for word in ("kayak", "one")
+    )
+    assert len(without.terms.hashes) and np.array_equal(with_stray.terms.hashes, without.terms.hashes)
+
+
+def test_capitals_of_any_script_change_no_score(spark):
+    rng = random.Random(5)
+    # The insult is made up for the test.
+    texts = [f"{prose(rng, 60)} {'éжör ' * 3 * (no < 10)}" for no in range(100)]
+    labels = frame_of(spark, "labels", [(no, 1, int(no < 10)) for no in range(len(texts))])
+    fitted = fit_toxicity(documents_of(spark, texts), labels)
+    _, (quiet, shouted) = fitted.predict([texts[0].encode(), texts[0].upper().encode()])
+    assert quiet == shouted > 0.5
