@@ -9,7 +9,7 @@ from proxyledger.frames import small_frame, union_all
 from proxyledger.functions.clock import HOUR_MS, UTC, day_of_second, period_no, period_start
 from proxyledger.functions.text import digest
 from proxyledger.operators.dimensions import Members, stack_by_kind, stack_members
-from proxyledger.operators.joins import lookup
+from proxyledger.operators.joins import lookup, spread
 from proxyledger.operators.measures import sum_if, sums
 from proxyledger.operators.ordered import max_before, sum_before, time_block, with_running
 from proxyledger.operators.parsing import BLANK, classify_lines, is_rejected, is_valid, parse_records
@@ -18,6 +18,7 @@ from proxyledger.schemas import AUDIT_MESSAGE
 from proxyledger.sources.scratch import materialize
 
 LINES_PER_BLOCK = 50_000
+FILES_PER_BLOCK = 500
 OVERLONG_RUN_S = 900
 
 
@@ -49,24 +50,11 @@ def file_overlaps(archive: DataFrame) -> DataFrame:
     """The pairs of one proxy's files that share valid lines: `same`, `contained` or `overlap`.
 
     Lines are first counted per combination of files that holds them, so the work of pairing files is
-    done once per combination and not once per line.
+    done once per combination and not once per line. No row or task holds a whole large combination.
     """
     content = materialize(parse_records(archive).select("numproxy", "file_id", digest("line").alias("text")).distinct())
-    combinations = (
-        content.groupBy("numproxy", "text")
-        .agg(F.sort_array(F.collect_list("file_id")).alias("files"))
-        .where(F.size("files") > 1)
-        .groupBy("numproxy", "files")
-        .agg(F.count("*").alias("shared_lines"))
-    )
-    shared = (
-        combinations.withColumn("file_a", F.explode("files"))
-        .repartition("numproxy", "file_a")
-        .withColumn("file_b", F.explode("files"))
-        .where(F.col("file_a") < F.col("file_b"))
-        .groupBy("numproxy", "file_a", "file_b")
-        .agg(*sums("shared_lines"))
-    )
+    pairs = _file_pairs(materialize(lookup(content, _file_combinations(content), ["numproxy", "text"], "inner")))
+    shared = pairs.groupBy("numproxy", "file_a", "file_b").agg(*sums("shared_lines"))
     sizes = content.groupBy("file_id").count()
     relation = (
         F.when(F.col("shared_lines") == F.greatest("lines_a", "lines_b"), "same")
@@ -158,3 +146,28 @@ def silences(traffic: DataFrame, longer_than_ms: int = HOUR_MS) -> DataFrame:
     counted = with_running(timeline, [], "ts_ms", time_block(), earlier=sum_before("n"))
     signed = F.when(F.col("ts_ms") == F.col("until_ms"), F.col("earlier")).otherwise(-F.col("earlier"))
     return bounds.join(counted, "ts_ms").groupBy(gaps.columns).agg(F.sum(signed).alias("other_requests"))
+
+
+def _file_combinations(content: DataFrame) -> DataFrame:
+    """Per set of several files: the `shared_lines` that just those `files` hold, and one such `text`.
+
+    A set is known by its size and the exclusive or of its members' 128-bit hashes, so it is never gathered.
+    """
+    holders = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "file_id")) for half in (1, 2)))
+    texts = content.groupBy("numproxy", "text").agg(F.count("*").alias("files"), holders.alias("holders"))
+    alike = texts.where(F.col("files") > 1).groupBy("numproxy", "files", "holders")
+    return materialize(alike.agg(F.min("text").alias("text"), F.count("*").alias("shared_lines")).drop("holders"))
+
+
+def _file_pairs(members: DataFrame) -> DataFrame:
+    """Each two files of a combination, `file_a` below `file_b`. A task pairs one block of files with another."""
+    blocks = F.ceil(F.col("files") / FILES_PER_BLOCK)
+    own, every = F.pmod(F.xxhash64("file_id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+
+    def side(this: str, other: str, *columns: str) -> DataFrame:
+        place = own.alias(f"block_{this}"), every.alias(f"block_{other}")
+        return members.select("numproxy", "text", F.col("file_id").alias(f"file_{this}"), *place, *columns)
+
+    tile = ["numproxy", "text", "block_a", "block_b"]
+    paired = spread(side("a", "b", "shared_lines"), tile).join(side("b", "a").hint("merge"), tile)
+    return paired.where(F.col("file_a") < F.col("file_b"))

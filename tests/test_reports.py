@@ -1,8 +1,11 @@
 """Hand-computed cases for reports that have no other independent check."""
 
+import random
+from itertools import combinations
+
 from proxyledger.frames import small_frame
-from proxyledger.reports import proxies, sites
-from proxyledger.schemas import STATUS, TRAFFIC
+from proxyledger.reports import audits, proxies, sites
+from proxyledger.schemas import ACCESS_LOG, STATUS, TRAFFIC
 from tests.comparing import rows_of
 from tests.samples import request
 
@@ -27,3 +30,18 @@ def test_an_object_is_saved_if_it_was_used_within_the_lifetime_on_the_same_proxy
     savings = run(spark, proxies.savings_by_lifetime, rows).where("numproxy = 1")
     expected = [(60, 1), (600, 2), (3600, 2), (86_400, 3), (604_800, 3)]
     assert rows_of(savings) == [(1, lifetime_s, 5, 407, hits, 100 * hits) for lifetime_s, hits in expected]
+
+
+def test_a_line_in_many_files_pairs_them_all_across_blocks(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(audits, "FILES_PER_BLOCK", 7)
+    rng = random.Random(1)
+    seconds = {file_id: {0, *rng.sample(range(1, 30), rng.randint(0, 5))} for file_id in range(60)}
+    # The log lines are made up for the test. Each stands twice in its file.
+    rows = [
+        (file_id, line_no, file_id % 2, 1, f"{second} 1 192.0.2.1 TCP_MISS/200 1 GET a.test - - -")
+        for file_id, own in seconds.items()
+        for line_no, second in enumerate([*own, *own], 1)
+    ]
+    overlaps = audits.file_overlaps(small_frame(spark, rows, ACCESS_LOG.ddl))
+    expected = [(a, b, len(seconds[a] & seconds[b])) for a, b in combinations(seconds, 2) if a % 2 == b % 2]
+    assert rows_of(overlaps, "file_a", "file_b", "shared_lines") == expected
