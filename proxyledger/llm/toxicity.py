@@ -28,6 +28,8 @@ LEAST_EVIDENCE = 6.6
 LEAST_LIFT = 3
 # A text counts for a term in whole steps of this fraction, so that sums do not depend on their order.
 PRESENCE_STEPS = 64
+# A text is scored as if it had so many more words, about those of an ordinary document.
+PIVOT_WORDS = 900
 
 _ENCODED = "key binary, grade int, terms array<long>, values array<double>"
 
@@ -162,19 +164,24 @@ def _terms(words: Words) -> Iterator[np.ndarray]:
         yield mix(heads << np.uint64(64 - 8 * length) | np.uint64(length))
 
 
-def _density(uses: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """The logarithm of one plus the uses per hundred words."""
-    return np.log1p(100 * uses / n_words)
+def _density(uses: np.ndarray, n_words: np.ndarray, pivot_words: int = 0) -> np.ndarray:
+    """The logarithm of one plus the uses per hundred words, with `pivot_words` added to both lengths."""
+    return np.log1p((100 + pivot_words) * uses / (n_words + pivot_words))
 
 
 def _features(texts: list[bytes], terms: HashSet) -> SparseRows:
-    """The density of each known term in each text."""
+    """The density of each known term in each text, by pivoted length (Singhal, Buckley and Mitra, 1996).
+
+    In a text of ordinary length the number of uses matters most, so harmless padding does not hide a
+    few insults. In a very long one their rate does, so stray matches do not add up.
+    """
     words = _words(texts)
     width = max(len(terms.hashes), 1)
     uses = [words.text_of(word) * width + term for word, term in map(terms.find, _terms(words))]
     cells, counts = np.unique(np.concatenate(uses), return_counts=True)
     rows, columns = np.divmod(cells, width)
-    return SparseRows(rows, columns, _density(counts, words.counts[rows]), (len(texts), len(terms.hashes)))
+    densities = _density(counts, words.counts[rows], PIVOT_WORDS)
+    return SparseRows(rows, columns, densities, (len(texts), len(terms.hashes)))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -102,3 +102,13 @@ def test_capitals_of_any_script_change_no_score(spark):
     fitted = fit_toxicity(documents_of(spark, texts), labels)
     _, (quiet, shouted) = fitted.predict([texts[0].encode(), texts[0].upper().encode()])
     assert quiet == shouted > 0.5
+
+
+def test_a_few_insults_are_not_diluted_by_a_longer_text_than_any_labelled(spark):
+    rng = random.Random(6)
+    # The insult is made up for the test.
+    texts = [f"{prose(rng, rng.randint(100, 300))} {'zorx ' * 4 * (no < 30)}" for no in range(200)]
+    labels = frame_of(spark, "labels", [(no, 1, int(no < 30)) for no in range(len(texts))])
+    fitted = fit_toxicity(documents_of(spark, texts), labels)
+    article, book = (f"{prose(rng, n_words)} {'zorx ' * 4}".encode() for n_words in (1_200, 200_000))
+    assert (fitted.predict([article, book])[1] > 0.5).tolist() == [True, False]
