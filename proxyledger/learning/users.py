@@ -16,7 +16,7 @@ from proxyledger.functions.clock import HOUR_MS, period_no
 from proxyledger.learning.hosts import user_visits, visit_day_links
 from proxyledger.operators.communities import find_communities
 from proxyledger.operators.dimensions import is_signed_in
-from proxyledger.operators.joins import lookup
+from proxyledger.operators.joins import lean_lookup
 from proxyledger.operators.measures import sum_if
 from proxyledger.operators.similarity import similar_sets
 from proxyledger.sources.scratch import materialize
@@ -70,12 +70,12 @@ def unexpected_visits(traffic: DataFrame, logins: DataFrame) -> DataFrame:
     visits = visit_day_links(user_visits(traffic, logins))
     groups = find_communities(visits).users.select("user", "community")
     sizes = groups.groupBy("community").agg((F.count("*") - 1).alias("peers"))
-    grouped = materialize(lookup(visits, groups, ["user"], "inner"))
+    grouped = materialize(lean_lookup(visits, groups, ["user"], "inner"))
     habits = materialize(grouped.groupBy("community", "item").agg((F.count("*") - 1).alias("peer_visitors")))
     popularity = visits.groupBy("item").agg((F.count("*") - 1).alias("all_visitors"))
     compared = grouped
     for table, keys in ((sizes, ["community"]), (habits, ["community", "item"]), (popularity, ["item"])):
-        compared = lookup(compared, table, keys, "inner", key_source=grouped)
+        compared = lean_lookup(compared, table, keys, "inner", key_source=grouped)
     general = (F.col("all_visitors") + 0.5) / max(groups.count(), 1)
     expected = (F.col("peer_visitors") + general * PEER_PRIOR) / (F.col("peers") + PEER_PRIOR)
     return compared.select(

@@ -9,13 +9,14 @@ communities follows from the data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proxyledger.operators.joins import lookup
-from proxyledger.sources.scratch import materialize, release, scratch_scope
+from proxyledger.operators.joins import TINY_TABLE_BYTES, lean_lookup, repeated_lookup
+from proxyledger.sources.scratch import materialize, next_step, release, scratch_scope
 
 # A smaller rise in modularity is rounding noise.
 LEAST_RISE = 1e-9
@@ -31,34 +32,52 @@ class Communities(NamedTuple):
     items: DataFrame
 
 
+class _Graph(NamedTuple):
+    """The links, their summed weight, and their joins to a table of users or items, which reuse one shuffle each."""
+
+    links: DataFrame
+    total: int
+    join_on: dict[str, Callable[[DataFrame], DataFrame]]
+
+
 def find_communities(links: DataFrame) -> Communities:
     """`links` is a stored table with one row per `user` and `item`, and a positive whole `weight`.
 
     Sweeps go on, with merges while those help and then without, until one no longer raises modularity.
     """
-    degrees = {side: _degrees(links, side) for side in ("user", "item")}
-    graph = materialize(lookup(lookup(links, degrees["user"], ["user"]), degrees["item"], ["item"], key_source=links))
-    total = graph.agg(F.sum("weight")).first()[0] or 1
-    users = _seed_users(graph, total)
-    found = Communities(users, _follow(graph, "item", "user", users, total))
-    reached = _modularity(found, total)
+    with_degrees = links.select("user", "item", "weight")
+    for side in ("user", "item"):
+        with_degrees = lean_lookup(with_degrees, _degrees(links, side), [side], key_source=links)
+    stored = materialize(with_degrees)
+    total = stored.agg(F.sum("weight")).first()[0] or 1
+    with (
+        repeated_lookup(stored.drop("user_degree"), ["user"], "inner", TINY_TABLE_BYTES) as on_user,
+        repeated_lookup(stored.drop("item_degree"), ["item"], "inner", TINY_TABLE_BYTES) as on_item,
+    ):
+        return _settled(_Graph(stored, total, {"user": on_user, "item": on_item}))
+
+
+def _settled(graph: _Graph) -> Communities:
+    users = _seed_users(graph)
+    found = Communities(users, _follow(graph, "item", "user", users))
+    reached = _modularity(found, graph.total)
     for merging in (True, False):
-        while (modularity := _modularity(swept := _sweep(graph, found, total, merging), total)) > reached + LEAST_RISE:
+        while (modularity := _modularity(swept := _sweep(graph, found, merging), graph.total)) > reached + LEAST_RISE:
             release(*found)
             found, reached = swept, modularity
         release(*swept)
     return found
 
 
-def _sweep(graph: DataFrame, found: Communities, total: int, merging: bool) -> Communities:
+def _sweep(graph: _Graph, found: Communities, merging: bool) -> Communities:
     items = found.items
     if merging:
         with scratch_scope() as keep:
-            items = keep(_merged(graph, *found, total))
-    users = _follow(graph, "user", "item", items, total)
+            items = keep(_merged(graph, *found))
+    users = _follow(graph, "user", "item", items)
     if merging:
         release(items)
-    return Communities(users, _follow(graph, "item", "user", users, total))
+    return Communities(users, _follow(graph, "item", "user", users))
 
 
 def _modularity(found: Communities, total: int) -> float:
@@ -69,28 +88,29 @@ def _degrees(links: DataFrame, side: str) -> DataFrame:
     return links.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree"))
 
 
-def _seed_users(graph: DataFrame, total: int) -> DataFrame:
+def _seed_users(graph: _Graph) -> DataFrame:
     """Start each user at their most telling item: neither one that everybody uses nor one that nobody else does."""
-    oddness = F.abs(F.log(F.col("item_degree") / total**0.5))
-    seeds = graph.groupBy("user", F.col("user_degree").alias("degree"))
+    oddness = F.abs(F.log(F.col("item_degree") / graph.total**0.5))
+    seeds = graph.links.groupBy("user", F.col("user_degree").alias("degree"))
     return materialize(seeds.agg(F.min(F.struct(oddness, "item"))["item"].alias("community")))
 
 
-def _follow(graph: DataFrame, side: str, other_side: str, others: DataFrame, total: int) -> DataFrame:
+def _follow(graph: _Graph, side: str, other_side: str, others: DataFrame) -> DataFrame:
     """Put each node of one side into the community that it links to most beyond chance."""
+    volumes = others.groupBy("community").agg(F.sum("degree").alias("volume"))
+    voters = materialize(lean_lookup(others.select(other_side, "community"), volumes, ["community"], "inner"))
     votes = (
-        lookup(graph, others.select(other_side, "community"), [other_side], "inner")
-        .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community")
+        graph.join_on[other_side](voters)
+        .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community", "volume")
         .agg(F.sum("weight").alias("weight"))
     )
-    volumes = others.groupBy("community").agg(F.sum("degree").alias("volume"))
-    gain = F.col("weight") - F.col("degree") * (F.col("volume") / total)
-    options = lookup(votes, volumes, ["community"], "inner", key_source=others).groupBy(side, "degree")
+    gain = F.col("weight") - F.col("degree") * (F.col("volume") / graph.total)
+    options = votes.groupBy(side, "degree")
     best = F.max(F.struct(gain.alias("gain"), "community"))
-    return materialize(options.agg(best["community"].alias("community"), best["gain"].alias("gain")))
+    return next_step(voters, options.agg(best["community"].alias("community"), best["gain"].alias("gain")))
 
 
-def _merged(graph: DataFrame, users: DataFrame, items: DataFrame, total: int) -> DataFrame:
+def _merged(graph: _Graph, users: DataFrame, items: DataFrame) -> DataFrame:
     """The items after each community joined the larger one, if any, with which it gains most."""
     volumes = materialize(
         users.select("community", F.col("degree").alias("used"), F.lit(0).alias("offered"))
@@ -98,18 +118,19 @@ def _merged(graph: DataFrame, users: DataFrame, items: DataFrame, total: int) ->
         .groupBy("community")
         .agg(F.struct(F.sum("offered").alias("offered"), F.sum("used").alias("used"), "community").alias("volume"))
     )
-    ends = lookup(graph, users.select("user", F.col("community").alias("a")), ["user"], "inner")
-    ends = lookup(ends, items.select("item", F.col("community").alias("b")), ["item"], "inner", key_source=graph)
+    ends = graph.join_on["item"](items.select("item", F.col("community").alias("b")))
+    homes = users.select("user", F.col("community").alias("a"))
+    ends = lean_lookup(ends, homes, ["user"], "inner", key_source=graph.links)
     unordered = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     between = ends.where(F.col("a") != F.col("b")).groupBy(*unordered)
     pairs = weights = materialize(between.agg(F.sum("weight").alias("weight")))
     for end in ("a", "b"):
-        pairs = lookup(pairs, volumes.toDF(end, f"volume_{end}"), [end], "inner", key_source=weights)
+        pairs = lean_lookup(pairs, volumes.toDF(end, f"volume_{end}"), [end], "inner", key_source=weights)
     pairs = pairs.withColumns({"small": F.least("volume_a", "volume_b"), "large": F.greatest("volume_a", "volume_b")})
-    small, large = F.col("small"), F.col("large")
+    small, large, total = F.col("small"), F.col("large"), graph.total
     gain = F.col("weight") - small["used"] * (large["offered"] / total) - large["used"] * (small["offered"] / total)
     best = F.max(F.struct(gain, "large.community"))["community"]
     worthwhile = gain > (small["used"] + small["offered"]) * MIN_MERGE_GAIN
     moves = pairs.where(worthwhile).groupBy("small.community").agg(best.alias("target"))
-    moved = lookup(items, materialize(moves), ["community"])
+    moved = lean_lookup(items, materialize(moves), ["community"])
     return moved.select("item", "degree", F.coalesce("target", "community").alias("community"))

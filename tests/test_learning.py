@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from proxyledger.frames import small_frame
 from proxyledger.functions.clock import DAY_MS, HOUR_MS
 from proxyledger.learning import forecasts, hosts, templates, users
+from proxyledger.operators import communities
 from proxyledger.operators.communities import find_communities
 from proxyledger.operators.measures import latest_midnight_ms
 from proxyledger.schemas import LOGIN, STATUS, TRAFFIC
+from proxyledger.sources.scratch import materialize
 from proxyledger.sources.tables import Tables
 from proxyledger.sql import with_subqueries
 from tests.comparing import assert_same_rows, connect, rows_of
@@ -95,6 +97,24 @@ def test_every_first_visit_of_the_sample_is_scored(sample):
     assert_same_rows(rows_of(scores, "login", "host", "first_ms"), first_visits)
 
 
+def test_scoring_visits_broadcasts_no_table_of_all_users_or_hosts(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    for module in (communities, users):
+        monkeypatch.setattr(module, "materialize", explained)
+    # Made up for the test: teams of four users with four hosts of their own, all named by hashes.
+    logins = spark.range(8_000).selectExpr("id AS login_id", "sha2(string(id), 256) AS login")
+    site = "sha2(string(id div 16 * 4 + id % 4), 256) AS site"
+    traffic = spark.range(32_000).selectExpr("id div 4 AS login_id", site, "id AS ts_ms")
+    scores = explained(users.unexpected_visits(traffic, logins))
+    assert rows_of(scores.groupBy("peers", "peer_visitors", "all_visitors").count()) == [(3, 3, 3, 32_000)]
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join " in line]
+    on_nodes = [join for join in joins if "user#" in join or "item#" in join]
+    assert on_nodes and not [join for join in on_nodes if "Broadcast" in join]
+
+
 def test_empty_clusters_start_again_until_the_centres_settle(spark):
     profiles = [[float(hour == busy) for hour in range(24)] for busy in (3, 9, 15)]
     weighted = small_frame(spark, [(profile, 5) for profile in profiles], "profile array<double>, count bigint")

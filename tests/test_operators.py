@@ -13,6 +13,7 @@ from proxyledger.functions.clock import HOUR_MS, period_no
 from proxyledger.operators import dimensions, joins, ordered, similarity
 from proxyledger.operators.graphs import connected_components
 from proxyledger.session import default_setting
+from proxyledger.sources.scratch import scratch_scope
 from tests.comparing import assert_same_rows, in_order, rows_of
 
 
@@ -106,6 +107,22 @@ def test_a_repeated_lookup_shuffles_only_the_table_again(spark, capsys):
     assert "Exchange" not in capsys.readouterr().out.partition("InMemoryRelation")[0]
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_repeated_lookup_outlives_the_scratch_scope_of_its_first_use(spark):
+    with joins.repeated_lookup(spark.range(800).selectExpr("id % 3 AS key"), ["key"], "inner") as look_up:
+        with scratch_scope():
+            assert look_up(spark.range(1).toDF("key")).count() == 267
+        assert look_up(spark.range(2).toDF("key")).count() == 534
+
+
+@pytest.mark.parametrize(("table_rows", "is_broadcast"), [(100, True), (100_000, False)])
+def test_a_lean_lookup_broadcasts_only_a_tiny_table(spark, capsys, table_rows, is_broadcast):
+    joined = joins.lean_lookup(spark.range(800).toDF("key"), spark.range(table_rows).toDF("key"), ["key"], "inner")
+    assert len(joined.collect()) == min(table_rows, 800)
+    joined.explain()
+    assert ("BroadcastHashJoin [key" in capsys.readouterr().out) == is_broadcast
+
+
 def test_a_setting_stays_until_its_last_user_is_done(spark):
     name = "spark.sql.files.maxRecordsPerFile"
     first, second = (default_setting(spark, name, "7") for _ in range(2))
